@@ -14,11 +14,14 @@ _COMPACT = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
 _EXTENDED = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
 
+def utc_reading(moment: datetime) -> datetime:
+    """Give what a clock in UTC shows at a moment. One without a zone is taken as UTC."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime) -> Column:
-    """Write a moment as a `timestamp_ntz` in UTC. One without a zone is taken as UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    """Write a moment as a `timestamp_ntz` in UTC."""
+    return F.expr(f"TIMESTAMP_NTZ '{utc_reading(moment)}'")
 
 
 def to_utc_time(text: Column) -> Column:

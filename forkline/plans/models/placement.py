@@ -144,7 +144,7 @@ def _usable_zones(spark: SparkSession, source: Source, homes: DataFrame) -> Data
 def _within_reach(demand: DataFrame) -> DataFrame:
     reach = F.percentile_approx("distance", DEMAND_SHARE)
     own = demand.groupBy("restaurant_id", "cbsa_name").agg(reach.alias("own"), F.count("*").alias("n"))
-    usual = own.groupBy("cbsa_name").agg(F.expr("sum(own * n) / sum(n)").alias("usual"))
+    usual = demand.groupBy("cbsa_name").agg(reach.alias("usual"))
     blended = F.expr(f"(n * own + {METRO_WEIGHT} * usual) / (n + {METRO_WEIGHT})").alias("reach")
     limits = lookup(own, usual, "cbsa_name").select("restaurant_id", blended)
     return lookup(demand, limits, "restaurant_id").where(F.col("distance") <= F.col("reach") + 1e-9)

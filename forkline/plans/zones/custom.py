@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import subprocess
+from functools import cache
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -38,9 +39,13 @@ def user_jvm_function(
     )
 
 
+@cache
 def build_example(spark: SparkSession) -> str:
-    """Compile the example into a jar in scratch space, and return the jar's path."""
-    scheme, _, path = scratch_folder(spark, "jar").uri.partition(":")
+    """Compile the example into a jar, once per session, and return the jar's path.
+
+    The jar has to stay, because any later task of the session may fetch it.
+    """
+    scheme, _, path = scratch_folder(spark, "jar", lasting=True).uri.partition(":")
     if scheme != "file":
         raise RuntimeError("the compiler cannot write to the shared folder; pass a built archive")
     build, java_file = Path(path), Path(__file__).with_name("PointInPolygon.java")

@@ -1,6 +1,6 @@
 """Catalog statements for external Parquet tables and their partitions.
 
-They work with the in-memory catalog and with a Hive metastore, and never touch data files.
+They are plain Spark SQL against the session's catalog, and never touch data files.
 """
 
 from __future__ import annotations

@@ -51,8 +51,8 @@ class QualityGate:
     def offer(self, rows: DataFrame, run_id: str) -> Audit:
         """Publish a run if it passes, and set it aside if it does not."""
         served, current = self.table.read(), self.table.current_run()
-        converted = convert(rows.schema[self.column], served.schema[self.column].dataType)
-        is_bad = F.col(self.column).isNotNull() & converted.isNull()
+        given, wanted = (side.select(self.column).schema[0] for side in (rows, served))
+        is_bad = F.col(self.column).isNotNull() & convert(given, wanted.dataType).isNull()
         row_count, bad_count = rows.agg(F.count("*"), F.count_if(is_bad)).first()
 
         if bad_count > self.max_bad_share * row_count:

@@ -10,6 +10,7 @@ import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from forkline.functions.times import utc_reading
 from forkline.sources.storage import Folder
 
 RUN_COLUMN = "run_id"
@@ -57,8 +58,8 @@ class Run:
 
 
 def run_id_at(moment: datetime | None = None) -> str:
-    """Name a run after a moment, by default the present minute in UTC."""
-    return (moment or datetime.now(timezone.utc)).strftime(RUN_ID_FORMAT)
+    """Name a run after a minute in UTC, by default the present one."""
+    return utc_reading(moment or datetime.now(timezone.utc)).strftime(RUN_ID_FORMAT)
 
 
 def run_id_after(runs: list[Run]) -> str:

@@ -33,11 +33,12 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Create a fresh folder below the shared root."""
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> Folder:
+    """Create a fresh folder below the shared root. A `lasting` one outlives any `scratch_scope`."""
     name = f"forkline_{purpose}_{uuid.uuid4().hex[:16]}"
     folder = Folder.at(spark, f"{shared_root(spark)}/{name}").create()
-    _made_in_scope.get([]).append(folder)
+    if not lasting:
+        _made_in_scope.get([]).append(folder)
     return folder
 
 

@@ -89,7 +89,7 @@ def test_service_areas_match_a_fine_scan(spark, data_dir):
         polygons = list(map(rings_of, owned[restaurant]))
         heights = [y for rings in polygons for ring in rings for _, y in ring]
         scale = 111.195**2 * abs(math.cos(math.radians((min(heights) + max(heights)) / 2)))
-        assert km2 == pytest.approx(brute_force.union_area(polygons, 8) * scale, rel=0.005)
+        assert km2 == pytest.approx(brute_force.union_area(polygons) * scale, rel=0.005)
 
 
 def assert_simplified(ring: list, lean: list) -> None:
@@ -156,7 +156,8 @@ def test_repaired_zones_pass_validation_and_sound_ones_are_left_alone(spark, lar
     repaired = repair_zones(spark, large_dir)
     source = {"geom": repaired.select("geom_id", "cust_id", "g"), "restaurant": load(spark, large_dir, "restaurant")}
     after = {zone: status for zone, _, status in tuples(zone_validation(spark, source))}
-    for zone, status in tuples(repaired.select("geom_id", "status")):
-        assert (status == "sound") == (before[zone] in usable)
+    for zone, status, repairs in tuples(repaired.select("geom_id", "status", "repairs")):
+        # A swapped zone can be a valid polygon in the wrong place, which validation cannot see.
+        assert repairs == "swapped_axes" or (status == "sound") == (before[zone] in usable)
         assert (status != "beyond_repair") == (after[zone] in usable)
     assert set(after.values()) <= usable | {"missing", "not_polygon", "unreadable"}
