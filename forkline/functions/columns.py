@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,21 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def by_name[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Let a function of a column also take the column's name, and remember what it builds for it.
+
+    Building an expression calls into the JVM for every node, which adds up in a job that applies
+    the same large expression to batch after batch.
+    """
+    remembered = lru_cache(maxsize=1024)(lambda name, *rest: build(F.col(name), *rest))
+
+    @wraps(build)
+    def builder(column: Column | str, *rest) -> Built:
+        return remembered(column, *rest) if isinstance(column, str) else build(column, *rest)
+
+    return builder
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value once, however often the expression built by `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -8,15 +8,11 @@ whose end is reached only if the line is one whole value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
-
-from forkline.functions.columns import let, quote_name
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-MEMBERS = "map<string,variant>"
+from forkline.functions.columns import by_name, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -29,12 +25,14 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[ \t]*+\z")
 
 
+@by_name
 def is_record(line: Column) -> Column:
     """Tell whether a line is exactly one JSON object, without converting any of its values."""
     return F.coalesce(let(_open_envelope(line, StructType()), _holds_one_object), F.lit(False))
 
 
-def read_checked(line: Column, schema: StructType) -> Column:
+@by_name
+def read_checked(line: Column, schema: StructType | MapType) -> Column:
     """Read a line under a schema, as `struct<record, fits>`, or null if it is not a record.
 
     Unknown keys are dropped and a string field takes any value as text. Another value of the
@@ -49,11 +47,13 @@ def read_checked(line: Column, schema: StructType) -> Column:
     return let(_open_envelope(line, schema), unpack)
 
 
-def read_record(line: Column, schema: StructType) -> Column:
+@by_name
+def read_record(line: Column, schema: StructType | MapType) -> Column:
     """Read a line as a struct of the schema, or null if it is blank or broken."""
     return read_checked(line, schema)["record"]
 
 
+@by_name
 def first_misfit(line: Column, schema: StructType) -> Column:
     """Name the first top-level field of a record that holds a wrongly typed value at any depth."""
     faults = [
@@ -64,67 +64,7 @@ def first_misfit(line: Column, schema: StructType) -> Column:
     return F.coalesce(*faults, F.lit(None).cast("string"))
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Make `read_members` keep the last of a repeated key instead of rejecting the line.
-
-    Spark offers this only as a session setting.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def read_value(line: Column, data_type: str = "variant") -> Column:
-    """Read a line without a schema, or give null if it is not a record."""
-
-    def unpack(envelope: Column) -> Column:
-        is_whole = F.try_variant_get(envelope, "$[1].end_of_line", "boolean")
-        return F.when(is_whole, F.try_variant_get(envelope, "$[0]", data_type))
-
-    envelope = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',{"end_of_line":true}]')))
-    return F.when(line.rlike(r"^\s*+\{"), let(envelope, unpack))
-
-
-def read_members(line: Column) -> Column:
-    """Read a line as a map from its keys to their values, or give null if it is not a record."""
-    return read_value(line, MEMBERS)
-
-
-def members_of(value: Column) -> Column:
-    """Open a variant as a map. Anything but an object has no members."""
-    return F.coalesce(value.try_cast(MEMBERS), F.create_map().cast(MEMBERS))
-
-
-def key_list(members: Column) -> Column:
-    """Join the keys of a map by commas, in code point order."""
-    return F.array_join(F.sort_array(F.map_keys(members)), ",")
-
-
-def project_entries(array: Column, keys: Sequence[str]) -> Column:
-    """Cut the objects of a variant array down to some keys. Absent ones appear as null."""
-    entry = ", ".join(f"{quote_name(key)}: variant" for key in keys)
-    return array.try_cast(f"array<struct<{entry}>>")
-
-
-def json_type(value: Column) -> Column:
-    """Name a variant's JSON type. An `integer` is a number with no fraction or exponent."""
-
-    def name(sql_type: Column) -> Column:
-        beyond_bigint = sql_type.like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
-        return (
-            F.when(sql_type == "STRING", "string")
-            .when(sql_type.startswith("ARRAY"), "array")
-            .when(sql_type.startswith("OBJECT"), "object")
-            .when(sql_type == "BOOLEAN", "boolean")
-            .when(sql_type == "VOID", "null")
-            .when((sql_type == "BIGINT") | beyond_bigint, "integer")
-            .otherwise("number")
-        )
-
-    # Most of a profile's bytes are in arrays; a look at one element saves typing them all.
-    has_element = F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    return F.when(has_element, "array").otherwise(let(F.schema_of_variant(value), name))
-
-
-def _open_envelope(line: Column, schema: StructType) -> Column:
+def _open_envelope(line: Column, schema: StructType | MapType) -> Column:
     envelope = (
         StructType().add("values", ArrayType(schema)).add("end", "boolean").add("fault", "string")
     )

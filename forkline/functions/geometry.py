@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forkline.functions.columns import let
+from forkline.functions.columns import by_name, let
 from forkline.functions.text import NUMBER, is_finite
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -33,6 +33,7 @@ def read_vertex(text: Column) -> Column:
     )
 
 
+@by_name
 def read_polygon(wkt: Column) -> Column:
     """Read `POLYGON((x y, ...), ...)` into rings, or give null if the text is anything else.
 
@@ -49,6 +50,7 @@ def read_polygon(wkt: Column) -> Column:
     return F.when(wkt.rlike(_POLYGON), let(rings, lambda read: F.when(F.forall(read, is_sound), read)))
 
 
+@by_name
 def write_polygon(rings: Column) -> Column:
     """Write rings as text from which `read_polygon` gets exactly the same numbers back."""
 
@@ -59,6 +61,7 @@ def write_polygon(rings: Column) -> Column:
     return F.concat(F.lit("POLYGON(("), body, F.lit("))"))
 
 
+@by_name
 def bounds(rings: Column) -> dict[str, Column]:
     """Give the columns `min_x`, `min_y`, `max_x` and `max_y` of a polygon's bounding box."""
     vertices = F.flatten(rings)
@@ -71,6 +74,7 @@ def bounds(rings: Column) -> dict[str, Column]:
     }
 
 
+@by_name
 def edges(rings: Column) -> Column:
     """List the edges of all rings as `struct<x0, y0, x1, y1>`, each with its lower end first.
 
@@ -118,16 +122,6 @@ def ids_inside(wkt: Column, points: Column, id_field: str) -> Column:
     return let(edges(read_polygon(wkt)), inside)[id_field]
 
 
-def edges_cross(a: Column, b: Column) -> Column:
-    """Tell whether two edges cross at a point inside both. Touching and overlapping do not count."""
-    return _boxes_meet(a, b) & (_straddle(a, b) < 0) & (_straddle(b, a) < 0)
-
-
-def edges_meet(a: Column, b: Column) -> Column:
-    """Tell whether two edges share any point."""
-    return _boxes_meet(a, b) & (_straddle(a, b) <= 0) & (_straddle(b, a) <= 0)
-
-
 def in_range(lat: Column, lon: Column) -> Column:
     """Tell whether coordinates denote a place on the globe."""
     return lat.between(-90, 90) & lon.between(-180, 180)
@@ -139,25 +133,3 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     east = F.sin(F.radians(lon_b - lon_a) / 2)
     share = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
     return F.asin(F.sqrt(F.when(share > 1, 1.0).otherwise(share))) * (2 * EARTH_RADIUS_M)
-
-
-def _boxes_meet(a: Column, b: Column) -> Column:
-    return (
-        (a["y0"] <= b["y1"])
-        & (b["y0"] <= a["y1"])
-        & (F.least(a["x0"], a["x1"]) <= F.greatest(b["x0"], b["x1"]))
-        & (F.least(b["x0"], b["x1"]) <= F.greatest(a["x0"], a["x1"]))
-    )
-
-
-def _straddle(line: Column, edge: Column) -> Column:
-    """Give -1 if an edge's ends lie on both sides of a line, 0 if one lies on it, else 1."""
-    x0, y0 = line["x0"], line["y0"]
-    dx, dy = line["x1"] - x0, line["y1"] - y0
-    slack = (F.abs(dx) + dy) * ON_LINE_TOLERANCE
-
-    def side(x: Column, y: Column) -> Column:
-        turn = dx * (y - y0) - dy * (x - x0)
-        return F.when(turn > slack, 1).when(turn < -slack, -1).otherwise(0)
-
-    return side(edge["x0"], edge["y0"]) * side(edge["x1"], edge["y1"])

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from forkline.functions.columns import first_match
+from forkline.functions.columns import by_name, first_match
 
 NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -23,6 +23,7 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+@by_name
 def to_number(text: Column, data_type: DataType | str = "double") -> Column:
     """Read a finite double or float, ignoring spaces around it."""
     number = _matching(text, NUMBER).try_cast(data_type)

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forkline.functions.columns import by_name
+
 EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 
@@ -24,6 +26,7 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{utc_reading(moment)}'")
 
 
+@by_name
 def to_utc_time(text: Column) -> Column:
     """Read a time as `timestamp_ntz`, moved to UTC. Anything unreadable gives null.
 

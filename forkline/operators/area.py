@@ -29,7 +29,7 @@ def union_area(shapes: DataFrame, owner: str, shape_id: str, rings: str) -> Data
     edge, middle = F.col("edge"), (F.col("low") + F.col("high")) / 2
     bands = F.sequence(cell_index(edge["y0"], BAND_HEIGHT), cell_index(edge["y1"], BAND_HEIGHT))
     outlines = (
-        shapes.select(owner, shape_id, F.explode(edges(F.col(rings))).alias("edge"))
+        shapes.select(owner, shape_id, F.explode(edges(rings)).alias("edge"))
         .where(edge["y0"] < edge["y1"])
         .withColumn("band", F.explode(bands))
     )

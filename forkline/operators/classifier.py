@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ def score_by_regression(
     """Fit on the training rows, and give the `keep` columns of all rows with a `score`.
 
     The score estimates the chance that the boolean label is true, strictly between 0 and 1. A
-    feature that is null or not finite counts as 0. Fitting takes a handful of passes that each
-    return one small matrix, and scoring is a plain expression.
+    feature that is null or not finite counts as 0. Fitting uses every training row, and
+    scoring is a plain expression.
     """
     values = rows.select(
         *keep,
@@ -38,9 +38,7 @@ def score_by_regression(
     if positives in (0, count):
         return examples.select(*keep, F.lit((positives + 1) / (count + 2)).alias("score"))
 
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="_label", regParam=1 / count, tol=1e-3
-    )
+    regression = LogisticRegression(family="binomial", labelCol="_label", regParam=1 / count, tol=1e-5)
     model = regression.fit(training.withColumn("features", array_to_vector(F.array(*features))))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))

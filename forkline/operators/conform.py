@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkline.functions.columns import quote_name
+from forkline.functions.columns import by_name, quote_name
 from forkline.functions.text import to_boolean, to_decimal, to_integer, to_number
 from forkline.functions.times import as_instant, to_utc_time, to_written_date
 
@@ -18,6 +18,7 @@ class ColumnMismatchError(ValueError):
     """A data set's column names do not match those of its target."""
 
 
+@by_name
 def from_text(text: Column, target: T.DataType) -> Column:
     """Read text as a value of the target type, or null if it does not fit."""
     match target:
@@ -49,7 +50,7 @@ def convert(field: T.StructField, target: T.DataType, strict: bool = False) -> C
     if field.dataType.simpleString() == target.simpleString():
         return column
     is_text = isinstance(field.dataType, T.StringType)
-    converted = from_text(column, target) if is_text else column.try_cast(target)
+    converted = from_text(quote_name(field.name), target) if is_text else column.try_cast(target)
     if not strict:
         return converted
     message = F.lit(f"{field.name} holds a value that is no {target.simpleString()}: ")

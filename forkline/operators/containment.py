@@ -109,16 +109,16 @@ def _cut_into_bands(polygons: DataFrame, wkt: str, fine: float) -> DataFrame:
     coarse = fine * COARSE_FACTOR
     rings, size, row = F.col("_rings"), F.col("_size"), F.col("_row")
     bottom, top, low, high = F.col("_bottom"), F.col("_top"), F.col("_low"), F.col("_high")
-    box = bounds(rings)
+    box = bounds("_rings")
     span = F.greatest(box["max_x"] - box["min_x"], box["max_y"] - box["min_y"])
     first_row, last_row = cell_index(bottom, size), cell_index(top, size)
     passing = F.filter("_outline", lambda edge: (edge["y0"] < high) & (edge["y1"] > low))
     return (
-        polygons.withColumn("_rings", once(read_polygon(F.col(wkt))))
+        polygons.withColumn("_rings", once(read_polygon(wkt)))
         .where(rings.isNotNull())
         .withColumns(
             {
-                "_outline": edges(rings),
+                "_outline": edges("_rings"),
                 "_bottom": box["min_y"],
                 "_top": box["max_y"],
                 "_size": F.when(span <= coarse, fine).otherwise(coarse),
@@ -147,14 +147,18 @@ def _list_under_cells(bands: DataFrame, fine: float, carried: Sequence[str]) ->
     is_wide = last - first >= MAX_CELLS_PER_BAND
     tier = F.when(size == fine, _FINE).when(is_wide, _ROW).otherwise(_COARSE)
     columns = F.when(is_wide, F.array(F.lit(0))).otherwise(F.sequence(first, last))
+    # Rays run to the right, so edges that end left of a cell are of no use to it.
+    column = F.col("_column")
+    wall = F.when(~is_wide & (column > first), column * size).otherwise(float("-inf"))
+    ahead = F.filter("_edges", lambda edge: F.greatest(edge["x0"], edge["x1"]) >= F.col("_wall"))
     return (
         bands.withColumn("_xs", once(F.flatten(F.transform("_edges", ends_within_band))))
         .withColumns({"_left": F.array_min("_xs"), "_right": F.array_max("_xs")})
         .where("_left IS NOT NULL")
         .withColumn("_column", F.explode(columns))
-        .select(
-            *carried, cell_id(tier, F.col("_row"), F.col("_column")).alias("_cell"), *_BAND_COLUMNS
-        )
+        .withColumn("_wall", once(wall))
+        .withColumn("_edges", ahead)
+        .select(*carried, cell_id(tier, F.col("_row"), column).alias("_cell"), *_BAND_COLUMNS)
     )
 
 

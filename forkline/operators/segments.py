@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import once
-from forkline.functions.geometry import edges, edges_cross, edges_meet, read_polygon, x_at
+from forkline.functions.geometry import ON_LINE_TOLERANCE, edges, read_polygon, x_at
 from forkline.functions.grid import COARSE_FACTOR, FINE_CELL, cell_id, cell_index
 from forkline.operators.containment import PolygonIndex
 from forkline.operators.ranking import latest
@@ -22,6 +22,19 @@ EDGES_PER_TASK = 5_000
 _MARGIN = 1e-10
 _SMALLEST_CELL = 1e-6
 
+# An edge as its box, its midpoint and the vector from there to one end. Flat columns that cannot
+# be null keep the generated comparison short enough for the JVM to compile.
+_SEGMENT = {
+    "west": "least(edge.x0, edge.x1)",
+    "east": "greatest(edge.x0, edge.x1)",
+    "south": "edge.y0",
+    "north": "edge.y1",
+    "mid_x": "(edge.x0 + edge.x1) / 2",
+    "mid_y": "(edge.y0 + edge.y1) / 2",
+    "half_x": "(edge.x1 - edge.x0) / 2",
+    "half_y": "(edge.y1 - edge.y0) / 2",
+}
+
 
 def self_crossing(shapes: DataFrame, shape_id: str, rings: str) -> DataFrame:
     """List the ids of polygons in which two edges, of one ring or of two, properly cross.
@@ -32,16 +45,15 @@ def self_crossing(shapes: DataFrame, shape_id: str, rings: str) -> DataFrame:
     length = F.aggregate(outline, F.lit(0.0), lambda total, edge: total + _extent(edge))
     size = F.greatest(length * 2 / F.size(outline), F.lit(_SMALLEST_CELL))
     pieces = _list_under_cells(
-        shapes.select(shape_id, once(edges(F.col(rings))).alias("_outline"))
+        shapes.select(F.col(shape_id).alias("_id"), once(edges(rings)).alias("_outline"))
         .withColumns({"_size": size, "_tier": F.lit(0)})
-        .select(shape_id, "_size", "_tier", F.posexplode(outline).alias("position", "edge"))
+        .select("_id", "_size", "_tier", F.posexplode(outline).alias("position", "edge"))
     )
-    others = pieces.withColumnsRenamed({"position": "other_position", "edge": "other_edge"})
     return (
-        pieces.join(others.hint("merge"), [shape_id, "_cell"])
+        pieces.join(_as_other(pieces).hint("merge"), ["_id", "_cell"])
         .where(F.col("position") < F.col("other_position"))
-        .where(edges_cross(F.col("edge"), F.col("other_edge")))
-        .select(shape_id)
+        .where(_edges_intersect(touching_counts=False))
+        .select(F.col("_id").alias(shape_id))
         .distinct()
     )
 
@@ -57,7 +69,7 @@ def meeting_shapes(shapes: DataFrame, group: str) -> DataFrame:
     largest = latest(sizes, [group], ["count", "largest"]).drop("count")
     is_bulk = F.coalesce(F.col("owner") == F.col("largest"), F.lit(False))
     marked = lookup(shapes, largest, group, "left").withColumn("is_bulk", is_bulk).drop("largest")
-    parsed = marked.withColumn("rings", once(read_polygon(F.col("wkt")))).dropna(subset="rings")
+    parsed = marked.withColumn("rings", once(read_polygon("wkt"))).dropna(subset="rings")
     readable = materialize(parsed)
 
     found = _edges_meeting(readable, group).unionByName(_rings_inside(readable, group))
@@ -72,7 +84,7 @@ def _edges_meeting(shapes: DataFrame, group: str) -> DataFrame:
     """Compare short edges on a fine grid, and pairs with a long edge on a coarse one."""
     coarse = FINE_CELL * COARSE_FACTOR
     both_short, second_long, only_first_long = range(3)
-    outlines = shapes.withColumn("edge", F.explode(edges(F.col("rings")))).drop("rings", "wkt")
+    outlines = shapes.withColumn("edge", F.explode(edges("rings"))).drop("rings", "wkt")
 
     def listed(rows: DataFrame, if_short: list[int], if_long: list[int]) -> DataFrame:
         tiers = F.when(_extent(F.col("edge")) <= coarse, F.lit(if_short)).otherwise(F.lit(if_long))
@@ -88,7 +100,7 @@ def _edges_meeting(shapes: DataFrame, group: str) -> DataFrame:
     return (
         salted_join(first, _as_other(second), ["_cell", group], EDGES_PER_TASK)
         .where(F.col("is_bulk") | (F.col("shape_id") < F.col("other_shape_id")))
-        .where(_are_rivals() & edges_meet(F.col("edge"), F.col("other_edge")))
+        .where(_are_rivals() & _edges_intersect(touching_counts=True))
         .select(group, "shape_id", "other_shape_id")
     )
 
@@ -105,7 +117,22 @@ def _rings_inside(shapes: DataFrame, group: str) -> DataFrame:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in ("shape_id", "owner", "edge")})
+    names = ("shape_id", "owner", "position", *_SEGMENT)
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
+
+
+def _edges_intersect(touching_counts: bool) -> Column:
+    """Test that neither edge's line separates the two.
+
+    Seen across one edge's line, the other's midpoint must be no farther off than its ends reach.
+    """
+    reach = "abs(half_x * other_half_y - half_y * other_half_x)"
+    tests = ["south <= other_north", "other_south <= north", "west <= other_east", "other_west <= east"]
+    for u, v in (("half_x", "half_y"), ("other_half_x", "other_half_y")):
+        offset = f"abs({u} * (other_mid_y - mid_y) - {v} * (other_mid_x - mid_x))"
+        slack = f"(abs({u}) + {v}) * {ON_LINE_TOLERANCE}"
+        tests.append(f"{offset} <= {reach} + {slack}" if touching_counts else f"{offset} < {reach} - {slack}")
+    return F.expr(" AND ".join(tests))
 
 
 def _are_rivals() -> Column:
@@ -130,5 +157,6 @@ def _list_under_cells(rows: DataFrame) -> DataFrame:
         rows.withColumn("_row", F.explode(F.sequence(first_row, last_row)))
         .withColumn("_column", F.explode(columns))
         .withColumn("_cell", cell_id(F.col("_tier"), row, F.col("_column")))
-        .drop("_tier", "_size", "_row", "_column")
+        .withColumns({name: F.expr(f"coalesce({value}, 0)") for name, value in _SEGMENT.items()})
+        .drop("edge", "_tier", "_size", "_row", "_column")
     )

@@ -27,10 +27,10 @@ def closest_sets(
     and each class nominates only the few sets that could win on hubs alone.
     """
     rows = materialize(memberships.select(F.col(set_id).alias("id"), F.col(member).alias("member")))
-    hubs = materialize(rows.groupBy("member").count().where(F.col("count") > max_list))
-    shares = _shared_by_lists(lookup(rows, hubs, "member", "anti"))
-    if not hubs.isEmpty():
-        shares = _add_hubs(shares, materialize(lookup(rows, hubs, "member", "semi")), k)
+    lists, hub_rows = _lists_and_hubs(rows, ["member"], max_list)
+    shares = _shared_by_lists(lists)
+    if hub_rows:
+        shares = _add_hubs(shares, hub_rows, k)
 
     best = top_k(shares, ["id"], [F.desc("shared"), "other_id"], k, "rank")
     sizes = rows.groupBy("id").agg(F.count("*").alias("size"))
@@ -40,38 +40,61 @@ def closest_sets(
 
 
 def greedy_cover(
-    memberships: DataFrame, group: str, set_id: str, member: str, picks: int
+    memberships: DataFrame, group: str, set_id: str, member: str, picks: int, max_list: int = MAX_SETS_PER_LIST
 ) -> DataFrame:
     """Pick sets one by one in each group, always the one that adds most uncovered members.
 
     The result has `group`, `pick_no`, `set_id`, `gain` and the running `total`. Ties go to the
-    smaller id. All groups advance together, so the number of steps is the number of picks, and
-    each step recounts only the members that the last pick covered.
+    smaller id. Members are reduced to the lists of their sets, and equal lists are counted
+    together. All groups then advance at once, and each pick is one scan of those lists that
+    shuffles only partial counts. Members of more than `max_list` sets stay as single rows.
     """
-    rows = materialize(memberships.select(group, set_id, member))
-    gains = materialize(rows.groupBy(group, set_id).agg(F.count("*").alias("gain")))
-    chosen: list[DataFrame] = []
+    rows = materialize(memberships.select(group, F.col(set_id).alias("id"), F.col(member).alias("member")))
+    keys = [group, "member"]
+    lists, hub_rows = _lists_and_hubs(rows, keys, max_list)
+    lists = materialize(lists)
+
+    chosen = None
     for pick_no in range(1, picks + 1):
+        open_lists, open_hubs = lists, hub_rows
         if chosen:
-            picked = lookup(rows, reduce(DataFrame.union, chosen), [group, set_id])
-            first_cover = picked.groupBy(group, member).agg(F.min("pick_no").alias("pick_no"))
-            just_covered = first_cover.where(F.col("pick_no") == pick_no - 1)
-            lost = lookup(rows, just_covered, [group, member], "semi").select(group, set_id, F.lit(-1))
-            updated = gains.union(lost).groupBy(group, set_id).agg(F.sum("gain").alias("gain"))
-            gains = materialize(updated.where("gain > 0"))
-        best = top_k(gains, [group], [F.desc("gain"), set_id], 1, "pick_no")
-        chosen.append(materialize(best.withColumn("pick_no", F.lit(pick_no))))
+            taken = chosen.select(group, F.col("picks.id").alias("taken"))
+            open_lists = lookup(lists, taken, group).where(~F.arrays_overlap("ids", "taken"))
+            if hub_rows:
+                reached = lookup(hub_rows, taken, group).where("array_contains(taken, id)")
+                open_hubs = lookup(hub_rows, reached.select(keys), keys, "anti")
+        offers = open_lists.select(group, F.explode("ids").alias("id"), "count")
+        if hub_rows:
+            offers = offers.union(open_hubs.select(group, "id", F.lit(1)))
+        chosen = materialize(_with_best_offer(chosen, offers, group, pick_no))
 
     total = F.sum("gain").over(Window.partitionBy(group).orderBy("pick_no")).alias("total")
-    return reduce(DataFrame.union, chosen).select(group, "pick_no", set_id, "gain", total)
+    flat = chosen.select(group, F.inline("picks"))
+    return flat.select(group, "pick_no", F.col("id").alias(set_id), "gain", total)
+
+
+def _with_best_offer(chosen: DataFrame | None, offers: DataFrame, group: str, pick_no: int) -> DataFrame:
+    """Append the set with the greatest gain, if there is one, to each group's array of `picks`."""
+    gains = offers.groupBy(group, "id").agg(F.sum("count").alias("gain"))
+    rows = gains.selectExpr(group, f"array(struct({pick_no} AS pick_no, id, gain)) AS pick", "(-gain, id) AS rank")
+    rows = rows.unionByName(chosen, True) if chosen else rows.withColumn("picks", F.array())
+    best = F.coalesce(F.min_by("pick", "rank"), F.array())
+    return rows.groupBy(group).agg(F.concat(F.first("picks", ignorenulls=True), best).alias("picks"))
+
+
+def _lists_and_hubs(rows: DataFrame, keys: list[str], max_list: int) -> tuple[DataFrame, DataFrame | None]:
+    """Count the ordinary members per list of `ids`, and set apart the rows of hubs, if any."""
+    hubs = materialize(rows.groupBy(keys).count().where(F.col("count") > max_list).select(keys))
+    hub_rows = None
+    if not hubs.isEmpty():
+        rows, hub_rows = lookup(rows, hubs, keys, "anti"), materialize(lookup(rows, hubs, keys, "semi"))
+    lists = rows.groupBy(keys).agg(F.sort_array(F.collect_list("id")).alias("ids")).drop("member")
+    return lists.groupBy(lists.columns).count(), hub_rows
 
 
-def _shared_by_lists(rows: DataFrame) -> DataFrame:
-    lists = rows.groupBy("member").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+def _shared_by_lists(lists: DataFrame) -> DataFrame:
     return (
-        lists.groupBy("ids")
-        .count()
-        .withColumn("id", F.explode("ids"))
+        lists.withColumn("id", F.explode("ids"))
         .select("id", F.explode("ids").alias("other_id"), "count")
         .where("id <> other_id")
         .groupBy("id", "other_id")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions.columns import quote_name
 from forkline.sources.scratch import materialize
 
 ROWS_PER_TASK = 50_000
@@ -35,9 +36,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_looked_up_{key}" for key in keys}
     alike = _alike_keys(rows, table, keys)
-    matches = _hash_of(alike) == _hash_of([renamed[key] for key in alike])
-    for key, other in renamed.items():
-        matches &= F.col(key) == F.col(other)
+    tests = [f"{quote_name(key)} = {quote_name(other)}" for key, other in renamed.items()]
+    matches = F.expr(" AND ".join([f"{_hash_of(alike)} = {_hash_of(map(renamed.get, alike))}", *tests]))
     if condition is not None:
         matches &= condition
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -56,10 +56,11 @@ def salted_join(
     Partners are usually exploded from far fewer rows, which makes their estimated size
     meaningless. They are never broadcast.
     """
-    key_hash = _hash_of(_alike_keys(rows, partners, on))
+    key_hash = F.expr(_hash_of(_alike_keys(rows, partners, on)))
+    # The limit proves the broadcast small. A hot key beyond it is left to adaptive execution.
     hot = (
         rows.groupBy(key_hash.alias("_key"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_task), F.lit(MAX_SALTS)).alias("_salts"))
+        .agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {MAX_SALTS}) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_SALTED_KEYS)
@@ -104,5 +105,5 @@ def _alike_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[
     return [key for key in keys if left.schema[key].simpleString() == right.schema[key].simpleString()]
 
 
-def _hash_of(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def _hash_of(keys: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(map(quote_name, keys)) or 0})"

@@ -155,7 +155,7 @@ def located_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
 def with_coordinates(addresses: DataFrame) -> DataFrame:
     """Turn the texts in `lat` and `lon` into numbers, each null if unreadable."""
-    return addresses.withColumns({axis: to_number(F.col(axis)) for axis in ("lat", "lon")})
+    return addresses.withColumns({axis: to_number(axis) for axis in ("lat", "lon")})
 
 
 def numeric_addresses(spark: SparkSession, source: Source) -> DataFrame:

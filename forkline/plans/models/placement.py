@@ -137,7 +137,7 @@ def _usable_zones(spark: SparkSession, source: Source, homes: DataFrame) -> Data
         return offset < MAX_ZONE_SPAN / 2 - ZONE_MARGIN
 
     zones = polygon_zones(spark, source).selectExpr("cust_id AS restaurant_id", "g AS wkt")
-    parsed = lookup(zones, homes, "restaurant_id").withColumn("rings", once(read_polygon(F.col("wkt"))))
+    parsed = lookup(zones, homes, "restaurant_id").withColumn("rings", once(read_polygon("wkt")))
     return parsed.where(F.forall(F.flatten("rings"), is_near)).select("restaurant_id", "wkt", "rings")
 
 

@@ -41,7 +41,7 @@ def campaign_engagement(spark: SparkSession, source: Source) -> DataFrame:
             any_true(f"engaged.{flag}" for flag in OPEN_FLAGS).alias("opened"),
             any_true(f"engaged.{flag}" for flag in CLICK_FLAGS).alias("clicked"),
             any_true(["converted"]).alias("converted"),
-            F.max(to_utc_time(F.col("last_received"))).alias("last_received"),
+            F.max(to_utc_time("last_received")).alias("last_received"),
         )
         .groupBy(*keys)
         .agg(
@@ -93,7 +93,7 @@ def canvas_step_reach(spark: SparkSession, source: Source) -> DataFrame:
         .select("system_id", "api_canvas_id", F.inline_outer(F.concat(steps, F.array(F.lit(None)))))
         .withColumnsRenamed({"api_canvas_id": "canvas_id", "api_canvas_step_id": "step_id"})
         .groupBy("system_id", "canvas_id", "step_id")
-        .agg(F.max(to_utc_time(F.col("last_received"))).alias("last_received"))
+        .agg(F.max(to_utc_time("last_received")).alias("last_received"))
         .groupBy("canvas_id", "step_id")
         .agg(F.count("*").alias("reached"), F.max("last_received").alias("last_received"))
     )

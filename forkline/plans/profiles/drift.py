@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import once
-from forkline.functions.documents import allow_repeated_keys, json_type, members_of, read_members
+from forkline.functions.members import json_type, members_of, read_members
 from forkline.operators.flatten import KnownKeys
 from forkline.plans.profiles.schema import PROFILE_LAYOUT, PROFILE_SCHEMA
 from forkline.plans.profiles.staging import archived_lines, exported_lines
@@ -28,7 +28,6 @@ def inferred_profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Count each export's keys by JSON type, and flag the undeclared ones and the new ones."""
-    allow_repeated_keys(spark)
 
     def typed_keys(members: Column, scope: str) -> Column:
         return F.transform(
@@ -46,7 +45,7 @@ def profile_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     kind = ["key_scope", "key_name", "json_type"]
     counts = (
         archived_lines(spark, source)
-        .select("export_date", once(read_members(F.col("json_text"))).alias("members"))
+        .select("export_date", once(read_members("json_text")).alias("members"))
         .select("export_date", F.inline(keys))
         .groupBy("export_date", *kind)
         .agg(F.count("*").alias("line_count"))

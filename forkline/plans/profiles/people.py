@@ -48,8 +48,8 @@ def profile_activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("system_id", *keys)
         .agg(
             F.sum(F.coalesce("amount", F.lit(0))).alias("amount"),
-            F.min(to_utc_time(F.col("first"))).alias("first"),
-            F.max(to_utc_time(F.col("last"))).alias("last"),
+            F.min(to_utc_time("first")).alias("first"),
+            F.max(to_utc_time("last")).alias("last"),
         )
         .groupBy(*keys)
         .agg(

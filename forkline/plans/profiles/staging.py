@@ -118,7 +118,7 @@ def line_brands(spark: SparkSession, source: Source) -> DataFrame:
 def profile_file_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Report what each export file contributed: rows, broken lines, missing ids and profiles."""
     profile = F.col("profile")
-    record = once(read_record(F.col("json_text"), profile_fields())).alias("profile")
+    record = once(read_record("json_text", profile_fields())).alias("profile")
     return (
         exported_lines(spark, source)
         .select("file_path", record)

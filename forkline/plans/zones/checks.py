@@ -77,7 +77,7 @@ def order_zone_audit(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["order_id", "cust_id", "placed_at", "lat", "lon"]
     orders = materialize(typed_orders(spark, source, *keys).distinct())
     periods = validity_periods(load(spark, source, "geom"), load(spark, source, "geom_change"), "geom_id")
-    versions = materialize(periods.where(read_polygon(F.col("g")).isNotNull()).drop("geom_id"))
+    versions = materialize(periods.where(read_polygon("g").isNotNull()).drop("geom_id"))
 
     was_valid = F.expr("(placed_at < valid_from OR placed_at >= valid_to) IS NOT TRUE")
     complete = orders.dropna()

@@ -18,7 +18,7 @@ from forkline.sources.tables import Source, load
 
 def zones_with_rings(spark: SparkSession, source: Source) -> DataFrame:
     """Add to every zone its `rings`, null where its text is not a readable polygon."""
-    return spread(load(spark, source, "geom")).withColumn("rings", once(read_polygon(F.col("g"))))
+    return spread(load(spark, source, "geom")).withColumn("rings", once(read_polygon("g")))
 
 
 def parse_polygons(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +41,7 @@ def simplify_zones(spark: SparkSession, source: Source, tolerance: float = 0.000
         "geom_id",
         _vertex_count(F.col("rings")).alias("vertices_before"),
         _vertex_count(F.col("lean")).alias("vertices_after"),
-        write_polygon(F.col("lean")).alias("wkt"),
+        write_polygon("lean").alias("wkt"),
     )
 
 
@@ -51,10 +51,10 @@ def restaurant_service_area(spark: SparkSession, source: Source, scope: Scope =
         metro_zones(spark, source, scope)
         .groupBy("restaurant_id", "wkt")
         .agg(F.min("geom_id").alias("zone_id"))
-        .select("restaurant_id", "zone_id", once(read_polygon(F.col("wkt"))).alias("rings"))
+        .select("restaurant_id", "zone_id", once(read_polygon("wkt")).alias("rings"))
         .dropna(subset="rings")
     )
-    box = bounds(F.col("rings"))
+    box = bounds("rings")
     restaurants = shapes.groupBy("restaurant_id").agg(
         F.count("*").alias("zone_count"),
         ((F.min(box["min_y"]) + F.max(box["max_y"])) / 2).alias("lat"),

@@ -42,9 +42,8 @@ class SnapshotTable:
         history: A table that serves all retained runs by `run_id`, from the same files.
         partition_by: The columns by which each run is laid out.
         keep: How many runs to retain, or None for all.
-        max_files: The most files per write and partition. Within it Spark sizes the files by
-            `spark.sql.adaptive.advisoryPartitionSizeInBytes`. It also limits the writing tasks,
-            so raise it for a large table, or pass None for no limit.
+        max_files: The most files per write and partition. It also limits the writing tasks, so
+            raise it for a large table, or pass None for no limit.
         exact_files: Spread every run over all `max_files` files, however small they get.
     """
 
@@ -247,11 +246,13 @@ class SnapshotTable:
         return conform(rows, schema)
 
     def _write_files(self, rows: DataFrame, run: Run) -> None:
+        # Without a shuffle, a file limit below the number of cores would throttle the computation.
+        is_throttling = self.max_files and self.max_files < self.spark.sparkContext.defaultParallelism
         if self.exact_files:
             rows = rows.repartition(self.max_files)
-        else:
+        elif self.partition_by or is_throttling:
             # Rebalancing merges small partitions and splits a hot one over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.coalesce(self.max_files) if self.max_files else rows
+        rows = rows.coalesce(self.max_files) if self.max_files else rows
         writer = rows.write.mode("append").partitionBy(*self.partition_by)
         writer.parquet(run.folder.uri, compression="snappy")

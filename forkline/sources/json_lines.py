@@ -9,14 +9,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.functions.columns import once
-from forkline.functions.documents import allow_repeated_keys, is_blank, read_record, read_value
+from forkline.functions.documents import is_blank, is_record, read_record
 from forkline.sources.storage import Folder
 
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _PART_OF_FILE = r"(?:^|/)file_path=([^/]+)/[^/]+\z"
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
@@ -52,7 +53,7 @@ def land_lines(lines: DataFrame, root: str, folders: Sequence[str] = ()) -> None
 def read_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Replace `json_text` by the schema's fields. A broken line keeps its row, with null fields."""
     carried = [name for name in lines.columns if name != "json_text"]
-    record = once(read_record(F.col("json_text"), schema)).alias("_record")
+    record = once(read_record("json_text", schema)).alias("_record")
     return lines.select(*carried, record).select(*carried, "_record.*")
 
 
@@ -62,8 +63,14 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     Integers give bigint and other numbers double. Values of mixed kinds, and values that are
     always null, give string. Blank and broken lines add nothing.
     """
-    allow_repeated_keys(lines.sparkSession)
-    merged = lines.agg(F.schema_of_variant_agg(read_value(F.col("json_text")))).first()[0]
+    value = F.when(is_record("json_text"), F.try_parse_json("json_text"))
+    settings = lines.sparkSession.conf
+    original = settings.get(_ALLOW_REPEATED_KEYS)
+    settings.set(_ALLOW_REPEATED_KEYS, "true")
+    try:
+        merged = lines.agg(F.schema_of_variant_agg(value)).first()[0]
+    finally:
+        settings.set(_ALLOW_REPEATED_KEYS, original)
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged)
     schema = _widen(T.DataType.fromDDL(ddl))
     return schema if isinstance(schema, T.StructType) else T.StructType()
@@ -97,7 +104,7 @@ def _widen(data_type: T.DataType) -> T.DataType:
 
 
 def _with_lineage(text: DataFrame, root: str) -> DataFrame:
-    def unescape(path):
+    def unescape(path: Column) -> Column:
         return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
     prefix = re.sub(_SCHEME_AND_HOST, "", Folder.at(text.sparkSession, root).uri).rstrip("/")

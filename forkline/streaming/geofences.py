@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from forkline.operators.change_feed import CHANGE_ORDER, as_initial_state, with_adjacent_change
 from forkline.operators.containment import PolygonIndex
 from forkline.operators.ranking import latest
-from forkline.operators.skew import lookup
+from forkline.operators.skew import lookup, spread
 from forkline.plans.coverage.inputs import (
     diner_points,
     eligible_zones,
@@ -138,7 +138,7 @@ class ZoneReach:
         self._spark = spark = workspace.spark
         self._fixed = {name: load(spark, source, name) for name in ("restaurant", "postal_code_dim")}
         self._points = materialize(diner_points(spark, source))
-        initial = as_initial_state(load(spark, source, "geom"))
+        initial = as_initial_state(spread(load(spark, source, "geom")))
         schema = initial.drop("g").schema.add("diner_count", "long")
         newest = partial(latest, keys=["geom_id"], order=CHANGE_ORDER)
         self.table = MergedTable(spark, workspace.path("zone_reach"), schema, newest)

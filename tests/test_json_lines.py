@@ -2,17 +2,13 @@ import json
 from datetime import datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forkline.functions.documents import (
-    allow_repeated_keys,
-    first_misfit,
-    is_record,
-    json_type,
-    read_members,
-    read_record,
-)
+from forkline.functions.documents import first_misfit, is_record, read_record
+from forkline.functions.members import json_type, member_text, read_members, write_object
 from forkline.operators.flatten import flatten, promote_from_overflow
 from forkline.plans.profiles.schema import PROFILE_LAYOUT
 from forkline.sources.json_lines import field_paths, infer_schema, land_lines, read_lines, read_records
@@ -48,8 +44,7 @@ def lines(frame):
     return lambda *texts: frame("json_text string", [(text,) for text in texts])
 
 
-def test_only_one_whole_object_is_a_record(spark, lines):
-    allow_repeated_keys(spark)
+def test_only_one_whole_object_is_a_record(lines):
     sound = ["{}", ' \t{ "id" : 1 } ', '{"id":"wrong type"}', '{"id":1,"id":2,"x":{"k":1,"k":2}}']
     text = F.col("json_text")
     verdicts = lines(*BROKEN, *sound).select(
@@ -100,10 +95,30 @@ def test_json_types_tell_integers_from_other_numbers(lines):
     assert dict(tuples(lines(*expected).select("json_text", json_type(read_members(wrapped)["v"])))) == expected
 
 
+TRICKY_TEXT = st.text('~:"\\,[]{}-1tfn é\n', max_size=4)
+JSON_VALUES = st.recursive(
+    TRICKY_TEXT | st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TRICKY_TEXT, inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.dictionaries(TRICKY_TEXT, JSON_VALUES | TRICKY_TEXT, max_size=5), min_size=30, max_size=30))
+def test_members_are_written_back_with_the_values_that_were_read(lines, objects):
+    texts = [json.dumps(value) for value in objects] + [json.dumps(v).replace("~", "\\u007e") for v in objects]
+    members = read_members("json_text")
+    plain = F.transform_values(members, lambda _, member: member_text(member))
+    for original, (written, read) in zip(objects * 2, lines(*texts).select(write_object(members), plain).collect()):
+        assert json.loads(written) == {key: value for key, value in original.items() if value is not None}
+        for key, value in original.items():
+            assert value == (read[key] if isinstance(value, str | None) else json.loads(read[key]))
+
+
 def test_inference_widens_numbers_and_gives_up_on_mixed_kinds(lines):
     rows = lines(
         '{"n":1,"x":1,"mixed":{"a":1},"blank":"","never":null,"a/b~":[],"OBJECT<`":[[{"k":true}]]}',
-        '{"n":2,"x":1.0,"mixed":[1],"blank":1}',
+        '{"n":"replaced","n":2,"x":1.0,"mixed":[1],"blank":1}',
         *BROKEN,
     )
     assert dict(field_paths(infer_schema(rows))) == {
