@@ -33,21 +33,22 @@ def union_area(shapes: DataFrame, owner: str, shape_id: str, rings: str) -> Data
         .where(edge["y0"] < edge["y1"])
         .withColumn("band", F.explode(bands))
     )
+    line = [owner, "band", "slab"]
     crossings = (
         lookup(outlines, _slabs(shapes, owner, F.col(rings)).hint("merge"), [owner, "band"])
         .where((edge["y0"] <= middle) & (middle < edge["y1"]))
-        .select(owner, shape_id, "low", "high", x_at(edge, middle).alias("x"))
-        .repartition(owner, "low")
+        .select(*line, shape_id, F.expr("high - low AS height"), x_at(edge, middle).alias("x"))
+        .repartition(*line)
     )
 
     # Along a scan line, the crossings of one polygon alternately enter and leave it.
-    of_shape = Window.partitionBy(owner, "low", shape_id).orderBy("x")
-    of_line = Window.partitionBy(owner, "low").orderBy("x")
+    of_shape = Window.partitionBy(*line, shape_id).orderBy("x")
+    of_line = Window.partitionBy(*line).orderBy("x")
     depth = F.sum("step").over(of_line.rowsBetween(Window.unboundedPreceding, 0))
     stretch = F.lead("x").over(of_line) - F.col("x")
     return (
         crossings.withColumn("step", F.row_number().over(of_shape) % 2 * 2 - 1)
-        .withColumn("covered", F.when(depth > 0, stretch * (F.col("high") - F.col("low"))))
+        .withColumn("covered", F.when(depth > 0, stretch * F.col("height")))
         .groupBy(owner)
         .agg(F.sum("covered").alias("area"))
     )
@@ -76,9 +77,9 @@ def _slabs(shapes: DataFrame, owner: str, rings: Column) -> DataFrame:
         .groupBy(owner, cell_index(y, BAND_HEIGHT).alias("band"), bucket)
         .agg(F.min(y).alias("low"))
     )
-    next_cut = F.lead("low").over(Window.partitionBy(owner, "band").orderBy("low"))
-    high = F.coalesce(next_cut, (F.col("band") + 1) * BAND_HEIGHT)
-    return cuts.select(owner, "band", "low", high.alias("high")).where("low < high")
+    of_band = Window.partitionBy(owner, "band").orderBy("low")
+    high = F.coalesce(F.lead("low").over(of_band), (F.col("band") + 1) * BAND_HEIGHT).alias("high")
+    return cuts.select(owner, "band", F.row_number().over(of_band).alias("slab"), "low", high).where("low < high")
 
 
 def _thickness(rings: Column) -> Column:

@@ -42,6 +42,7 @@ class PolygonIndex:
 
     bands: DataFrame
     cell_size: float
+    is_stored: bool = False
 
     @classmethod
     def build(
@@ -58,8 +59,12 @@ class PolygonIndex:
         return cls(_list_under_cells(bands, cell_size, carried), cell_size)
 
     def stored(self) -> PolygonIndex:
-        """Compute the index once, for use by several joins or by every batch of a stream."""
-        return replace(self, bands=materialize(self.bands))
+        """Compute the index once, for use by several joins or by every batch of a stream.
+
+        Its size is then known, so Spark may broadcast whichever side of a match is small and
+        merely scan the other.
+        """
+        return replace(self, bands=materialize(self.bands), is_stored=True)
 
     def match(
         self,
@@ -84,7 +89,9 @@ class PolygonIndex:
         )
         if condition is not None:
             is_near &= condition
-        candidates = salted_join(probes, self.bands, ["_cell", *on], rows_per_task)
+        # Spark's size estimate ignores that a polygon becomes many bands, so it must not broadcast them.
+        bands = self.bands if self.is_stored else self.bands.hint("merge")
+        candidates = salted_join(probes, bands, ["_cell", *on], rows_per_task)
         pairs = candidates.where(is_near & encloses(F.col("_edges"), px, py))
         return pairs.drop("_cell", *_BAND_COLUMNS)
 

@@ -52,9 +52,6 @@ def salted_join(
     that multiplies its rows. So keys are counted first, the rows of the hottest ones are salted
     by their content, and their partners are repeated once per salt. All other keys join as they
     are. `rows` is read twice, so store it first if it is costly to compute.
-
-    Partners are usually exploded from far fewer rows, which makes their estimated size
-    meaningless. They are never broadcast.
     """
     key_hash = F.expr(_hash_of(_alike_keys(rows, partners, on)))
     # The limit proves the broadcast small. A hot key beyond it is left to adaptive execution.
@@ -67,7 +64,7 @@ def salted_join(
         .toArrow()
     )
     if hot.num_rows == 0:
-        return rows.join(partners.hint("merge"), list(on))
+        return rows.join(partners, list(on))
 
     salt_counts = F.broadcast(rows.sparkSession.createDataFrame(hot))
     salts = F.coalesce("_salts", F.lit(1))

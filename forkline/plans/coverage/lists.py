@@ -16,14 +16,14 @@ from forkline.plans.coverage.inputs import (
     ALL_METROS,
     Scope,
     active_diners,
+    diner_points,
     eligible_zones,
+    metro_zones,
     numbered_zones,
-    polygon_zones,
 )
 from forkline.plans.coverage.pairs import match_in_metro
-from forkline.plans.orders.extract import typed_orders
 from forkline.sources.scratch import materialize
-from forkline.sources.tables import Source
+from forkline.sources.tables import Source, load
 
 POINTS_PER_TEST = 10_000
 
@@ -53,7 +53,10 @@ def points_in_polygon_lists(
 
     inhabited = lookup(zones, points.select("cbsa_name").distinct(), "cbsa_name", "semi")
     ids = F.coalesce("diner_ids", F.array())
-    return inhabited.join(lists.hint("merge"), keys, "left").select(
+    # One left join would leave all the lists of a huge zone in a single task.
+    filled = lookup(lists.hint("merge"), inhabited, keys)
+    empty = inhabited.join(lists.select(keys).distinct(), keys, "anti")
+    return filled.unionByName(empty, allowMissingColumns=True).select(
         "restaurant_id",
         "wkt",
         "cbsa_name",
@@ -68,19 +71,23 @@ def unpacked_zone_lists(spark: SparkSession, source: Source, scope: Scope = ALL_
     return lists.select(F.explode("diner_ids").alias("diner_id"), "restaurant_id", "cbsa_name")
 
 
-def customers_inside_zones(spark: SparkSession, source: Source) -> DataFrame:
-    """List, for each zone, which of the addresses that ordered from its restaurant lie inside.
+def diners_kept_by_redraw(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
+    """Count, for each redraw of a zone, how many of its present diner addresses stay inside.
 
     This is the list form of the polygon test: one polygon against one array of points per row.
     """
-    addresses = typed_orders(spark, source, "cust_id", "diner_id", "lat", "lon").dropna().distinct()
-    point = F.struct("diner_id", "lat", "lon")
-    lists = pack(addresses, ["cust_id"], point, "points", POINTS_PER_TEST)
-    return lookup(polygon_zones(spark, source), lists.hint("merge"), "cust_id").select(
-        "geom_id",
-        F.col("cust_id").alias("restaurant_id"),
-        F.size("points").alias("address_count"),
-        ids_inside(F.col("g"), F.col("points"), "diner_id").alias("diner_ids"),
+    points = materialize(diner_points(spark, source, scope))
+    inside = match_in_metro(points, metro_zones(spark, source, scope))
+    point = ["diner_id", "lat", "lon"]
+    addresses = inside.select("geom_id", *point).distinct()
+    lists = pack(addresses, ["geom_id"], F.struct(point), "points", POINTS_PER_TEST)
+
+    redraws = load(spark, source, "geom_change").where("NOT is_delete").distinct()
+    kept = F.coalesce(ids_inside(F.col("g"), F.col("points"), "diner_id"), F.array())
+    return (
+        lookup(redraws, lists.hint("merge"), "geom_id")
+        .groupBy("change_id", "geom_id")
+        .agg(F.sum(F.size("points")).alias("address_count"), F.sum(F.size(kept)).alias("kept_count"))
     )
 
 

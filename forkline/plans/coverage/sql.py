@@ -1,6 +1,5 @@
 """What the coverage jobs return with their default scope, in DuckDB SQL."""
 
-from forkline.plans.orders.sql import TYPED
 from forkline.plans.profiles.sql import CURRENT
 from forkline.plans.sql import containment, number, polygons
 
@@ -116,13 +115,14 @@ ZONE_LISTS = f"""WITH {matches()},
     WHERE cbsa_name IN (SELECT cbsa_name FROM diners)"""
 UNPACKED_ZONE_LISTS = f"WITH {matches()} SELECT diner_id, restaurant_id, cbsa_name FROM matches"
 
-CUSTOMERS_INSIDE_ZONES = f"""WITH {TYPED}, {polygons("SELECT g FROM geom")}, {containment("FROM typed")},
-    addresses AS (
-        SELECT * FROM (SELECT DISTINCT cust_id, diner_id, lat, lon FROM typed) WHERE COLUMNS(*) IS NOT NULL)
-    SELECT geom_id, cust_id AS restaurant_id, count(*)::INT AS address_count,
-           coalesce(list(diner_id ORDER BY diner_id) FILTER (inside.shape IS NOT NULL), []) AS diner_ids
-    FROM (SELECT geom_id, cust_id, md5(g) AS shape FROM ({POLYGON_ZONES}))
-    JOIN addresses USING (cust_id) LEFT JOIN inside USING (shape, lat, lon) GROUP BY geom_id, cust_id"""
+ADDRESSES_KEPT_BY_REDRAWS = f"""
+    WITH present AS (
+        WITH {matches()} SELECT DISTINCT geom_id, diner_id, lat, lon
+        FROM matches JOIN placed_zones USING (restaurant_id, shape, cbsa_name)),
+    redrawn AS (WITH {polygons("SELECT g FROM geom_change")}, {containment("FROM present")} FROM inside)
+    SELECT change_id, geom_id, count(*) AS address_count, count(redrawn.shape) AS kept_count
+    FROM (SELECT DISTINCT change_id, geom_id, md5(g) AS shape FROM geom_change WHERE NOT is_delete)
+    JOIN present USING (geom_id) LEFT JOIN redrawn USING (shape, lat, lon) GROUP BY ALL"""
 
 RESTAURANT_REACH = f"""WITH {matches()},
     described AS (

@@ -12,7 +12,7 @@ from forkline.functions.geometry import bounds, in_range, read_polygon
 from forkline.operators.change_feed import validity_periods
 from forkline.operators.containment import PolygonIndex
 from forkline.operators.segments import self_crossing
-from forkline.operators.skew import lookup
+from forkline.operators.skew import lookup, spread
 from forkline.plans.orders.extract import typed_orders
 from forkline.plans.zones.shapes import zones_with_rings
 from forkline.sources.scratch import materialize
@@ -76,7 +76,8 @@ def order_zone_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     keys = ["order_id", "cust_id", "placed_at", "lat", "lon"]
     orders = materialize(typed_orders(spark, source, *keys).distinct())
-    periods = validity_periods(load(spark, source, "geom"), load(spark, source, "geom_change"), "geom_id")
+    zones, redraws = spread(load(spark, source, "geom")), load(spark, source, "geom_change")
+    periods = validity_periods(zones, redraws, "geom_id")
     versions = materialize(periods.where(read_polygon("g").isNotNull()).drop("geom_id"))
 
     was_valid = F.expr("(placed_at < valid_from OR placed_at >= valid_to) IS NOT TRUE")

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forkline.sources.storage import Folder
 from forkline.sources.templates import quote_text
 
-_made_in_scope: ContextVar[list[Folder]] = ContextVar("scratch folders of the innermost scope")
+_scope: ContextVar[ExitStack] = ContextVar("the innermost scratch scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,24 +38,19 @@ def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) ->
     name = f"forkline_{purpose}_{uuid.uuid4().hex[:16]}"
     folder = Folder.at(spark, f"{shared_root(spark)}/{name}").create()
     if not lasting:
-        _made_in_scope.get([]).append(folder)
+        _scope.get(ExitStack()).callback(folder.discard)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread creates inside the block when it ends.
+    """Remove the scratch folders and workspaces that this thread creates in the block when it ends.
 
     DataFrames are lazy, so write or collect results before leaving the block.
     """
-    made: list[Folder] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -86,6 +81,7 @@ class Workspace:
         """Open an empty workspace in scratch space."""
         folder = scratch_folder(spark, purpose)
         spark.sql(f"CREATE DATABASE {folder.name} LOCATION {quote_text(folder.uri)}")
+        _scope.get(ExitStack()).callback(spark.sql, f"DROP DATABASE {folder.name} CASCADE")
         return cls(spark, folder.uri, folder.name)
 
     def path(self, name: str) -> str:

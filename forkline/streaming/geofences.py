@@ -24,7 +24,6 @@ from forkline.plans.coverage.inputs import (
     postal_metros,
     with_coordinates,
 )
-from forkline.plans.coverage.pairs import match_in_metro
 from forkline.sinks.merged import MergedTable
 from forkline.sources.scratch import Workspace, materialize, scratch_scope
 from forkline.sources.tables import Source, load
@@ -157,7 +156,8 @@ class ZoneReach:
 
     def _with_diner_counts(self, zones: DataFrame) -> DataFrame:
         placed = metro_zones(self._spark, self._fixed | {"geom": zones})
-        inside = match_in_metro(self._points, placed.select("geom_id", "wkt", "cbsa_name"))
+        index = PolygonIndex.build(placed.select("geom_id", "wkt", "cbsa_name")).stored()
+        inside = index.match(self._points, on=["cbsa_name"])
         counts = inside.groupBy("geom_id").agg(F.count_distinct("diner_id").alias("diner_count"))
         return zones.join(counts, "geom_id", "left").fillna({"diner_count": 0})
 
