@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ from forkline.plans.coverage.pairs import publish_delivery_coverage
 from forkline.plans.coverage.refresh import refresh_coverage
 from forkline.plans.profiles.flattening import FLAT_SCHEMA
 from forkline.plans.profiles.schema import PROFILE_LAYOUT
-from forkline.plans.profiles.staging import STAGING_RUNS_KEPT, stage_files
+from forkline.plans.profiles.staging import STAGING_RUNS_KEPT, staged_rows
 from forkline.sinks.snapshots import SnapshotTable
 from forkline.sources.json_lines import read_lines
 from forkline.sources.scratch import Workspace, scratch_scope
@@ -44,15 +45,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Find every job: the public functions that take a session and a source."""
-    found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and leading == ["spark", "source"] and function.__annotations__["return"] == "DataFrame":
-                    found[name] = function
-    return found
+    packages = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    modules = [importlib.import_module(module.name) for module in chain.from_iterable(packages)]
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 
 def list_jobs() -> None:
@@ -77,7 +72,7 @@ def run(spark: SparkSession, arguments: Arguments) -> None:
 
 def stage_profiles(spark: SparkSession, arguments: Arguments) -> None:
     """Load JSON Lines profile exports, branded by their paths, as a new run of a staging table."""
-    stage_files(_table(spark, arguments), arguments.landing, arguments.only, arguments.run_id)
+    _table(spark, arguments).publish(staged_rows(spark, arguments.landing, arguments.only), arguments.run_id)
 
 
 def flatten_profiles(spark: SparkSession, arguments: Arguments) -> None:
@@ -106,20 +101,27 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
 
 def roll_back(spark: SparkSession, arguments: Arguments) -> None:
     """Make a table serve one of its retained runs again."""
-    _table(spark, arguments).roll_back(arguments.run_id)
+    _existing_table(spark, arguments).roll_back(arguments.run_id)
 
 
 def compact(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite the retained runs that have more than --max-files files."""
-    _table(spark, arguments).compact()
+    _existing_table(spark, arguments).compact()
 
 
 def expire(spark: SparkSession, arguments: Arguments) -> None:
     """Unregister all but the newest runs, and print the folders that are now safe to delete."""
-    for folder in _table(spark, arguments).expire(arguments.dry_run).left_in_place:
+    for folder in _existing_table(spark, arguments).expire(arguments.dry_run).left_in_place:
         print(folder)
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forkline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -200,3 +202,8 @@ def _table(spark: SparkSession, arguments: Arguments) -> SnapshotTable:
         arguments.keep,
         arguments.max_files,
     )
+
+
+def _existing_table(spark: SparkSession, arguments: Arguments) -> SnapshotTable:
+    """Open a table that must be in the catalog already, checking the options against it."""
+    return _table(spark, arguments).create(spark.table(arguments.table).schema)

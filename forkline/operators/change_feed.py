@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.times import hour_of
+from forkline.functions.columns import first_match
+from forkline.functions.times import EPOCH, time_literal
 from forkline.operators.ranking import latest, with_adjacent
 from forkline.operators.skew import lookup
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# The lengths of time slots in seconds, from two seconds to about three weeks.
+_SLOT_LENGTHS = (2, 2**6, 2**11, 2**16, 2**21)
+
 
 def as_initial_state(table: DataFrame) -> DataFrame:
     """Give a table's rows the columns of a feed, as the state before any change."""
@@ -44,23 +48,48 @@ def apply_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     return settled.where(~F.col("is_delete")).select(table.columns)
 
 
-def with_adjacent_change(
-    changes: DataFrame, key: str, value: Column, name: str, following: bool = False
-) -> DataFrame:
-    """Add to distinct changes a value from the key's change before, or from the one after."""
-    bucket = hour_of(F.col("changed_at"))
-    return with_adjacent(changes, [key], CHANGE_ORDER, bucket, value, name, following)
-
-
 def validity_periods(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """List every version of the table's rows, valid from `valid_from` until before `valid_to`.
 
     Null stands for no limit.
     """
     changes = feed.select(*table.columns, "is_delete", *CHANGE_ORDER).distinct()
-    later = with_adjacent_change(changes, key, F.col("changed_at"), "valid_to", following=True)
+    later = with_adjacent(changes, [key], CHANGE_ORDER, F.col("changed_at"), "valid_to", following=True)
     later = later.where(~F.col("is_delete")).withColumnRenamed("changed_at", "valid_from")
     first_changes = feed.groupBy(key).agg(F.min("changed_at").alias("valid_to"))
     initial = lookup(table, first_changes, key, "left")
     versions = later.unionByName(initial, allowMissingColumns=True)
-    return versions.select(*table.columns, "valid_from", "valid_to")
+    lasting = versions.where("(valid_from = valid_to) IS NOT TRUE")
+    return lasting.select(*table.columns, "valid_from", "valid_to")
+
+
+def slots_of_period(start: Column, end: Column) -> Column:
+    """List the one or two time slots that cover a period, of the shortest length that suffices.
+
+    A moment in the period shares exactly one of them through `slots_of_moment`. So joining on
+    the slot spares a moment from meeting every version of a key that changes all the time.
+    """
+    first, last = _seconds(start), _seconds(end)
+    cases = [
+        (last - first < length, F.array(_slot(first, length), _slot(last, length))) for length in _SLOT_LENGTHS
+    ]
+    return F.array_distinct(first_match(cases, default=F.array(_all_time())))
+
+
+def slots_of_moment(moment: Column) -> Column:
+    """List the time slots that hold a moment, one of each length."""
+    seconds = _seconds(moment)
+    return F.array(*(_slot(seconds, length) for length in _SLOT_LENGTHS), _all_time())
+
+
+def _seconds(moment: Column) -> Column:
+    return (moment - time_literal(EPOCH)).cast("bigint")
+
+
+def _slot(seconds: Column, length: int) -> Column:
+    """Name a slot by its middle, which no slot of another length has."""
+    return F.floor(seconds / length) * length + length // 2
+
+
+def _all_time() -> Column:
+    return F.lit(0).cast("bigint")

@@ -19,6 +19,7 @@ from forkline.sources.scratch import materialize
 
 SUMMARY_SIZE = 60_000
 
+_AXES = ("lat", "lon")
 _RESTARTS = 3
 _SEEDING_STEPS = 100
 
@@ -36,32 +37,35 @@ def kmeans(
     centres = materialize(_seed(spots, group, k, summary_size))
     resting = []
     while True:
-        step = materialize(_lloyd_step(spots, centres, group, tolerance))
+        step = materialize(_lloyd_step(spots, centres, group, k, tolerance))
         resting.append(step.where("is_resting").select(group, F.inline("clusters")))
         centres = step.where("NOT is_resting").select(group, "wanted", "centres")
         if centres.isEmpty():
             return reduce(DataFrame.union, resting)
 
 
-def _lloyd_step(spots: DataFrame, centres: DataFrame, group: str, tolerance: float) -> DataFrame:
-    here, weight = F.struct("lat", "lon"), F.col("weight")
-    options = F.transform(
-        "centres",
-        lambda centre, index: F.struct(
-            _squared_distance(centre, here).alias("gap"), (index + 1).alias("number"), centre.alias("centre")
-        ),
-    )
-    mean = F.struct(*((F.sum(weight * F.col(a)) / F.sum(weight)).alias(a) for a in ("lat", "lon")))
-    clusters = (
+def _lloyd_step(spots: DataFrame, centres: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
+    gaps = (_squared_distance(F.get("centres", index), F.struct(*_AXES)) for index in range(k))
+    weight = F.col("weight")
+    sums = (
         lookup(spots, centres, group)
-        .withColumn("nearest", F.array_min(options))
-        .groupBy(group, "wanted", "nearest.number", "nearest.centre")
+        .withColumn("gaps", F.array(*gaps))
+        .withColumn("gap", F.array_min("gaps"))
+        .groupBy(group, F.array_position("gaps", F.col("gap")).cast("int").alias("number"))
         .agg(
             F.sum(weight).alias("size"),
-            mean.alias("mean"),
-            F.max(F.struct("nearest.gap", here.alias("spot"))).alias("outlier"),
+            F.max("gap").alias("gap"),
+            *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in _AXES),
+            *(F.max_by(axis, "gap").alias(f"far_{axis}") for axis in _AXES),
         )
     )
+    clusters = sums.join(centres, group).withColumns(
+        {
+            "centre": F.element_at("centres", F.col("number")),
+            "mean": F.struct(*_AXES),
+            "outlier": F.expr("struct(gap, struct(far_lat AS lat, far_lon AS lon) AS spot)"),
+        }
+    )
     # A centre that lost all its points starts again at one of the worst served spots.
     vacancies = (F.col("wanted") - F.count("*")).cast("int")
     restarts = F.slice(F.sort_array(F.collect_list("outlier"), asc=False), 1, vacancies)["spot"]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.operators.skew import lookup
+from forkline.sources.scratch import materialize
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -37,26 +38,27 @@ def with_adjacent(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
     value: Column,
     name: str,
     following: bool = False,
 ) -> DataFrame:
     """Add the `value` of the row before, or of the row after, among the rows of the same key.
 
-    A plain `lag` would sort a hot key's whole history in one task. Here rows are sorted only
-    within a `bucket`, such as the hour, which must never fall as `order` rises. One row per
-    bucket carries the value across to the next. Keys and buckets must not be null.
+    A plain `lag` would sort a hot key's whole history in one task. Here the rows are first cut
+    into evenly sized ranges, and are sorted only within a range. Where a key spans several, one
+    row carries the value across each border. Keys must not be null.
     """
     shift, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    marked = rows.withColumns({"_bucket": bucket, "_own": F.struct(value.alias("value"))})
-    across = Window.partitionBy(*keys).orderBy("_bucket")
+    marks = {"_range": F.spark_partition_id(), "_own": F.struct(value.alias("value"))}
+    marked = materialize(rows.repartitionByRange(*keys, *order).withColumns(marks))
+    across = Window.partitionBy(*keys).orderBy("_range")
     handed_over = (
-        marked.groupBy(*keys, "_bucket")
+        marked.groupBy(*keys, "_range")
         .agg(outermost("_own", F.struct(*order)).alias("_own"))
-        .select(*keys, "_bucket", shift("_own").over(across).alias("_outside"))
+        .select(*keys, "_range", shift("_own").over(across).alias("_outside"))
+        .dropna(subset="_outside")
     )
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
     ordered = marked.withColumn("_inside", shift("_own").over(within))
-    joined = lookup(ordered, handed_over, [*keys, "_bucket"])
+    joined = lookup(ordered, handed_over, [*keys, "_range"], "left")
     return joined.select(*rows.columns, F.coalesce("_inside", "_outside")["value"].alias(name))

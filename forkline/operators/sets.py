@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +38,12 @@ def closest_sets(
 
 
 def greedy_cover(
-    memberships: DataFrame, group: str, set_id: str, member: str, picks: int, max_list: int = MAX_SETS_PER_LIST
+    memberships: DataFrame,
+    group: str,
+    set_id: str,
+    member: str,
+    picks: int,
+    max_list: int = MAX_SETS_PER_LIST,
 ) -> DataFrame:
     """Pick sets one by one in each group, always the one that adds most uncovered members.
 
@@ -76,7 +79,8 @@ def greedy_cover(
 def _with_best_offer(chosen: DataFrame | None, offers: DataFrame, group: str, pick_no: int) -> DataFrame:
     """Append the set with the greatest gain, if there is one, to each group's array of `picks`."""
     gains = offers.groupBy(group, "id").agg(F.sum("count").alias("gain"))
-    rows = gains.selectExpr(group, f"array(struct({pick_no} AS pick_no, id, gain)) AS pick", "(-gain, id) AS rank")
+    pick = f"array(struct({pick_no} AS pick_no, id, gain)) AS pick"
+    rows = gains.selectExpr(group, pick, "(-gain, id) AS rank")
     rows = rows.unionByName(chosen, True) if chosen else rows.withColumn("picks", F.array())
     best = F.coalesce(F.min_by("pick", "rank"), F.array())
     return rows.groupBy(group).agg(F.concat(F.first("picks", ignorenulls=True), best).alias("picks"))
@@ -103,12 +107,17 @@ def _shared_by_lists(lists: DataFrame) -> DataFrame:
 
 
 def _add_hubs(shares: DataFrame, hub_rows: DataFrame, k: int) -> DataFrame:
-    classes = materialize(hub_rows.groupBy("id").agg(_fingerprint(F.col("member")).alias("kind")))
-    hubs_of_class = lookup(hub_rows, classes, "id").select("member", "kind").distinct()
+    # Hubs that are in exactly the same sets, such as all diners of one tower, count as one heavy hub.
+    twins = hub_rows.groupBy("member").agg(_fingerprint(F.col("id")).alias("sets"))
+    weights = twins.groupBy("sets").agg(F.min("member").alias("member"), F.count("*").alias("weight"))
+    weighted = materialize(lookup(hub_rows, weights.drop("sets"), "member"))
+
+    classes = materialize(weighted.groupBy("id").agg(_fingerprint(F.col("member")).alias("kind")))
+    hubs_of_class = lookup(weighted, classes, "id").select("member", "kind", "weight").distinct()
     common = materialize(
-        lookup(hubs_of_class, hubs_of_class.toDF("member", "other_kind"), "member")
+        lookup(hubs_of_class, hubs_of_class.selectExpr("member", "kind AS other_kind"), "member")
         .groupBy("kind", "other_kind")
-        .agg(F.count("*").alias("hubs"))
+        .agg(F.sum("weight").alias("hubs"))
     )
 
     # One more than k, because a set is among its own class's nominees.

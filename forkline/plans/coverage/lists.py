@@ -21,7 +21,7 @@ from forkline.plans.coverage.inputs import (
     metro_zones,
     numbered_zones,
 )
-from forkline.plans.coverage.pairs import match_in_metro
+from forkline.plans.coverage.pairs import match_in_metro, stored_with_repeats
 from forkline.sources.scratch import materialize
 from forkline.sources.tables import Source, load
 
@@ -47,7 +47,7 @@ def points_in_polygon_lists(
 ) -> DataFrame:
     """List the ids of the active diners inside each zone whose metro area has any active diners."""
     keys = ["zone_id", "cbsa_name"]
-    points = materialize(active_diners(spark, source, scope))
+    points = stored_with_repeats(active_diners(spark, source, scope))
     zones = materialize(numbered_zones(spark, source, scope))
     lists = pack(match_in_metro(points, zones), keys, F.col("diner_id"), "diner_ids", max_items)
 

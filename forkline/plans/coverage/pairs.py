@@ -31,6 +31,11 @@ def match_in_metro(points: DataFrame, zones: DataFrame) -> DataFrame:
     return containment_join(points, zones, on=["cbsa_name"])
 
 
+def stored_with_repeats(diners: DataFrame) -> DataFrame:
+    """Store points with a serial number, which lets salting part even exact copies."""
+    return materialize(diners.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def zone_matches(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
     """Give one row per distinct address of an active diner and eligible zone that contains it."""
     points = materialize(diner_points(spark, source, scope))
@@ -54,7 +59,7 @@ def delivery_coverage(spark: SparkSession, source: Source, scope: Scope = HOME_M
     listed twice. The inputs are read through the catalog; a folder is registered there first.
     """
     tables = in_catalog(spark, source, DELIVERY_TABLES)
-    points = materialize(active_diners(spark, tables, scope))
+    points = stored_with_repeats(active_diners(spark, tables, scope))
     pairs = match_in_metro(points, eligible_zones(spark, tables, scope))
     return pairs.select(F.col("diner_id").cast("bigint"), F.col("restaurant_id").cast("bigint"))
 

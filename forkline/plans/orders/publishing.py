@@ -45,9 +45,9 @@ def history_summary(table: SnapshotTable) -> DataFrame:
 def publish_orders(
     spark: SparkSession, source: Source, workspace: Workspace | None = None, **options
 ) -> SnapshotTable:
-    """Publish every run, oldest first, to an order table with these `SnapshotTable` options."""
+    """Publish every new run, oldest first, to an order table with these `SnapshotTable` options."""
     table = order_table(spark, workspace, **options)
-    table.publish_all(order_runs(spark, source))
+    table.publish_all(table.pending(order_runs(spark, source)))
     return table
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from forkline.functions.documents import first_misfit, is_blank, read_checked, r
 from forkline.operators.skew import spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, brand, profile_fields
 from forkline.sinks.catalog import create_external_table
-from forkline.sinks.runs import Run
+from forkline.sinks.runs import run_id_at
 from forkline.sinks.snapshots import SnapshotTable
 from forkline.sources.json_lines import land_lines, read_lines, read_records
 from forkline.sources.scratch import Workspace, scratch_folder
@@ -22,6 +23,8 @@ from forkline.sources.tables import Source, load
 STAGING_FILES = 200
 STAGING_RUNS_KEPT = 2
 
+_DAY_PREFIX = "export_date="
+
 
 def archived_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Read the table of raw export lines, spread over all cores for parsing."""
@@ -54,15 +57,21 @@ def staging_table(workspace: Workspace) -> SnapshotTable:
     return table.create(PROFILE_SCHEMA[:].add("brand", "string"))
 
 
-def stage_files(
-    table: SnapshotTable,
-    landing: str,
-    locations: Sequence[str] | None = None,
-    run_id: str | None = None,
-) -> Run:
-    """Publish the files of a landing folder, or of some places in it, as one staging run."""
-    lines = read_lines(table.spark, landing, locations)
-    return table.publish(branded_profiles(lines).drop("file_path"), run_id)
+def staged_rows(spark: SparkSession, landing: str, locations: Sequence[str] | None = None) -> DataFrame:
+    """Read the files of a landing folder, or of some places in it, as rows of the staging table."""
+    return branded_profiles(read_lines(spark, landing, locations)).drop("file_path")
+
+
+def export_days(landing: Folder) -> dict[str, str]:
+    """Map the run id of each day in a landing folder, oldest first, to the day's subfolder."""
+    days = [day for day in landing.folders() if day.name.startswith(_DAY_PREFIX)]
+    return {run_id_at(datetime.fromisoformat(day.name.removeprefix(_DAY_PREFIX))): day.uri for day in days}
+
+
+def stage_days(table: SnapshotTable, landing: str, days: Mapping[str, str]) -> None:
+    """Stage each day that is still pending as a run of its own. After a stop, call it again."""
+    for run_id, folder in table.pending(days).items():
+        table.publish(staged_rows(table.spark, landing, [folder]), run_id)
 
 
 def stage_profiles(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
@@ -71,7 +80,7 @@ def stage_profiles(spark: SparkSession, source: Source, workspace: Workspace | N
     A broken line keeps its row and its brand, with all other fields null.
     """
     table = staging_table(workspace or Workspace.fresh(spark, "profiles"))
-    stage_files(table, restore_exports(spark, source).uri)
+    table.publish(staged_rows(spark, restore_exports(spark, source).uri))
     return table.read()
 
 
@@ -81,17 +90,16 @@ def stage_profiles_daily(
     """Stage each day's export as a run of its own, and list the profiles in the retained runs.
 
     The last day doubles as a recovery drill. Its first attempt ends once the files are written,
-    while readers still see the day before, and the job then starts over for that day.
+    while readers still see the day before, and the job is then started again.
     """
     table = staging_table(workspace or Workspace.fresh(spark, "profiles"))
     landing = restore_exports(spark, source)
-    days = landing.folders()
-    for day in days:
-        run_id = day.name.removeprefix("export_date=").replace("-", "") + "_0000"
-        if day == days[-1]:
-            lines = read_lines(spark, landing.uri, [day.uri])
-            table.write(branded_profiles(lines).drop("file_path"), run_id)
-        stage_files(table, landing.uri, [day.uri], run_id)
+    days = export_days(landing)
+    if days:
+        *earlier, (last_id, last_folder) = days.items()
+        stage_days(table, landing.uri, dict(earlier))
+        table.write(staged_rows(spark, landing.uri, [last_folder]), last_id)
+    stage_days(table, landing.uri, days)
 
     current = table.current_run()
     is_current = F.col("run_id").eqNullSafe(current and current.run_id).alias("is_current")

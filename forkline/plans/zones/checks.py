@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forkline.functions.columns import first_match
 from forkline.functions.geometry import bounds, in_range, read_polygon
-from forkline.operators.change_feed import validity_periods
+from forkline.operators.change_feed import slots_of_moment, slots_of_period, validity_periods
 from forkline.operators.containment import PolygonIndex
 from forkline.operators.segments import self_crossing
 from forkline.operators.skew import lookup, spread
@@ -78,12 +78,14 @@ def order_zone_audit(spark: SparkSession, source: Source) -> DataFrame:
     orders = materialize(typed_orders(spark, source, *keys).distinct())
     zones, redraws = spread(load(spark, source, "geom")), load(spark, source, "geom_change")
     periods = validity_periods(zones, redraws, "geom_id")
-    versions = materialize(periods.where(read_polygon("g").isNotNull()).drop("geom_id"))
+    readable = materialize(periods.where(read_polygon("g").isNotNull()).drop("geom_id"))
+    versions = readable.withColumn("slot", F.explode(slots_of_period(F.col("valid_from"), F.col("valid_to"))))
 
-    was_valid = F.expr("(placed_at < valid_from OR placed_at >= valid_to) IS NOT TRUE")
     complete = orders.dropna()
-    zoned = lookup(complete, versions.drop("g").distinct(), "cust_id", "semi", was_valid)
-    inside = PolygonIndex.build(versions, "g").match(complete, ["cust_id"], condition=was_valid)
+    moments = complete.withColumn("slot", F.explode(slots_of_moment(F.col("placed_at"))))
+    on, was_valid = ["cust_id", "slot"], F.expr("(placed_at < valid_from OR placed_at >= valid_to) IS NOT TRUE")
+    zoned = materialize(lookup(moments, versions.drop("g").distinct(), on, "semi", was_valid))
+    inside = PolygonIndex.build(versions, "g").match(zoned, on, condition=was_valid)
 
     # Each stage is a subset of the one before, so an order's verdict is the last one it reaches.
     stages = {"unknown": orders, "no_zone": complete, "outside": zoned, "inside": inside}

@@ -55,8 +55,7 @@ def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
 
 def location(spark: SparkSession, table: str, partition: Partition = ()) -> Folder:
     """Find the folder that a table, or one of its partitions, is read from."""
-    described = spark.sql(f"DESCRIBE EXTENDED {_identifier(table)} {_clause(partition)} AS JSON")
-    return Folder.at(spark, json.loads(described.first()[0])["location"])
+    return Folder.at(spark, _describe(spark, table, partition)["location"])
 
 
 def set_location(spark: SparkSession, table: str, folder: Folder, partition: Partition = ()) -> None:
@@ -110,11 +109,22 @@ def drop_partitions(spark: SparkSession, table: str, partitions: Iterable[Partit
         spark.sql(f"ALTER TABLE {_identifier(table)} DROP IF EXISTS {dropped}")
 
 
-def require_external(spark: SparkSession, table: str) -> None:
-    """Refuse a managed table, for which the catalog would delete the files of dropped partitions."""
-    described = spark.sql(f"DESCRIBE EXTENDED {_identifier(table)} AS JSON")
-    if json.loads(described.first()[0])["type"] != "EXTERNAL":
+def require_external(spark: SparkSession, table: str, partition_by: Sequence[str] | None = None) -> None:
+    """Refuse a table that is partitioned otherwise than expected, or that is managed.
+
+    For a managed table the catalog itself would delete the files of dropped partitions.
+    """
+    description = _describe(spark, table)
+    if description["type"] != "EXTERNAL":
         raise ValueError(f"{table} must be an external table")
+    found = [name.lower() for name in description.get("partition_columns", [])]
+    if partition_by is not None and found != [name.lower() for name in partition_by]:
+        raise ValueError(f"{table} is partitioned by {found}, not by {list(partition_by)}")
+
+
+def _describe(spark: SparkSession, table: str, partition: Partition = ()) -> dict:
+    described = spark.sql(f"DESCRIBE EXTENDED {_identifier(table)} {_clause(partition)} AS JSON")
+    return json.loads(described.collect()[0][0])
 
 
 def _identifier(qualified_name: str) -> str:

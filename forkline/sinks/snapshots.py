@@ -72,18 +72,10 @@ class SnapshotTable:
 
     def create(self, schema: StructType) -> SnapshotTable:
         """Create whichever databases and tables are missing. An existing table keeps its schema."""
-        exists = self.spark.catalog.tableExists
-        if exists(self.name):
-            catalog.require_external(self.spark, self.name)
-        else:
-            nowhere = f"{self.root}/unpublished"
-            catalog.create_external_table(self.spark, self.name, schema, nowhere, self.partition_by)
-        if self.history and exists(self.history):
-            catalog.require_external(self.spark, self.history)
-        elif self.history:
-            columns = StructType(list(self.read().schema)).add(RUN_COLUMN, "string")
-            keys = (RUN_COLUMN, *self.partition_by)
-            catalog.create_external_table(self.spark, self.history, columns, self.root, keys)
+        self._ensure(self.name, schema, f"{self.root}/unpublished", self.partition_by)
+        if self.history:
+            columns = self.read().schema[:].add(RUN_COLUMN, "string")
+            self._ensure(self.history, columns, self.root, (RUN_COLUMN, *self.partition_by))
         return self
 
     def add_columns(self, columns: StructType) -> None:
@@ -115,6 +107,11 @@ class SnapshotTable:
         """List the run folders on storage, finished or not, oldest first."""
         return stored_runs(Folder.at(self.spark, self.root), run_id)
 
+    def pending[Value](self, by_run_id: Mapping[str, Value]) -> dict[str, Value]:
+        """Keep the entries for runs newer than all finished ones: what a restarted job has left to do."""
+        newest = max((run.run_id for run in self.runs() if run.is_published()), default="")
+        return {run_id: value for run_id, value in by_run_id.items() if run_id > newest}
+
     def publish(self, rows: DataFrame, run_id: str | None = None, append: bool = False) -> Run:
         """Publish rows as one run, converted to the table's types, and make it current.
 
@@ -219,6 +216,12 @@ class SnapshotTable:
             old.folder.discard()
         return rewritten
 
+    def _ensure(self, table: str, schema: StructType, location: str, partition_by: tuple[str, ...]) -> None:
+        if self.spark.catalog.tableExists(table):
+            catalog.require_external(self.spark, table, partition_by)
+        else:
+            catalog.create_external_table(self.spark, table, schema, location, partition_by)
+
     def _release(self, runs: list[Run]) -> None:
         for run in runs:
             self.switch(run)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from forkline.operators.change_feed import CHANGE_ORDER, as_initial_state, with_adjacent_change
+from forkline.operators.change_feed import CHANGE_ORDER, as_initial_state
 from forkline.operators.containment import PolygonIndex
-from forkline.operators.ranking import latest
+from forkline.operators.ranking import latest, with_adjacent
 from forkline.operators.skew import lookup, spread
 from forkline.plans.coverage.inputs import (
     diner_points,
@@ -108,7 +108,7 @@ class GeofenceTransitions:
 
     def _affected_steps(self, batch: DataFrame) -> DataFrame:
         timeline = lookup(self._changes.read(), batch.select("diner_id").distinct(), "diner_id", "semi")
-        steps = with_adjacent_change(timeline, "diner_id", F.struct("change_id", *_ADDRESS), "before")
+        steps = with_adjacent(timeline, ["diner_id"], CHANGE_ORDER, F.struct("change_id", *_ADDRESS), "before")
         ends = steps.withColumn("arrived", F.explode(F.array("change_id", "before.change_id")))
         arrived = batch.select(F.col("change_id").alias("arrived")).distinct()
         return lookup(ends, arrived, "arrived", "semi").drop("arrived").distinct()

@@ -100,7 +100,8 @@ def test_degenerate_rings_on_cell_borders_follow_the_even_odd_rule(frame, outlin
 def test_keys_repeats_and_nulls_behave_as_in_any_inner_join(frame):
     points = [("a", 1, 1.0, 1.0)] * 2 + [("b", 2, 1.0, 1.0), (None, 3, 1.0, 1.0), ("a", 4, None, 1.0)]
     zones = [(metro, 7, wkt([box(0, 0, 2, 2)])) for metro in ("a", "a", None)]
-    pairs = containment_join(frame(f"metro string, {POINTS}", points), frame(f"metro string, {ZONES}", zones), ["metro"])
+    sides = frame(f"metro string, {POINTS}", points), frame(f"metro string, {ZONES}", zones)
+    pairs = containment_join(*sides, on=["metro"])
     assert tuples(pairs) == [("a", 1, 1.0, 1.0, 7)] * 4
 
 

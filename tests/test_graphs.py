@@ -43,7 +43,8 @@ def test_components_span_tasks_along_chains_and_stars(frame, configured, name, n
 def test_closest_sets_count_hub_members_exactly(frame, max_list):
     chance = random.Random(2)
     rows = {(chance.randrange(60), chance.randrange(150)) for _ in range(400)}
-    rows |= {(key, -1) for key in range(20, 100)} | {(key, -2) for key in range(0, 100, 3)} | {(500, 500)}
+    rows |= {(key, -1) for key in range(20, 100)} | {(500, 500)}
+    rows |= {(key, twin) for key in range(0, 100, 3) for twin in (-2, -3, -4)}
     sets = brute_force.grouped(rows)
 
     found = closest_sets(frame("key int, member int", sorted(rows)), "key", "member", 5, max_list)
@@ -56,7 +57,8 @@ def test_closest_sets_count_hub_members_exactly(frame, max_list):
     assert_same_rows(tuples(found), expected)
 
 
-def test_greedy_cover_breaks_ties_and_stops_when_nothing_is_left(frame):
+@pytest.mark.parametrize("max_list", [42, 256])
+def test_greedy_cover_breaks_ties_and_stops_when_nothing_is_left(frame, max_list):
     chance = random.Random(3)
     groups = {
         "wide": {key: set(chance.sample(range(120), chance.randint(5, 30))) for key in range(300)},
@@ -64,7 +66,7 @@ def test_greedy_cover_breaks_ties_and_stops_when_nothing_is_left(frame):
         "single": {7: {1}},
     }
     rows = [(group, key, member) for group, sets in groups.items() for key in sets for member in sets[key]]
-    found = greedy_cover(frame("metro string, key int, member int", rows), "metro", "key", "member", 6)
+    found = greedy_cover(frame("metro string, key int, member int", rows), "metro", "key", "member", 6, max_list)
     expected = [(group, *pick) for group, sets in groups.items() for pick in brute_force.greedy_picks(sets, 6)]
     assert_same_rows(tuples(found), expected)
 

@@ -46,11 +46,13 @@ def assert_beats_the_rule(scored, label: str, rule: pd.DataFrame) -> None:
     assert log_loss(held[label], held.score) < log_loss(held[label], constant)
     assert auc(held[label], held.score) > auc(held[label], held.rule)
     figures = [log_loss(held[label], held.score), log_loss(held[label], constant), auc(held[label], held.score)]
-    assert tuples(holdout_quality(scored, label))[0] == pytest.approx([len(held), held[label].sum(), *figures], rel=1e-3)
+    [report] = tuples(holdout_quality(scored, label))
+    assert report == pytest.approx([len(held), held[label].sum(), *figures], rel=1e-3)
 
 
 def test_reorder_scores_beat_ranking_by_the_last_order(spark, data_dir):
-    sql = f"SELECT login_user_id AS diner_id, last_order_date AS rule FROM login_user LEFT JOIN ({LAST_ORDERS}) USING (email)"
+    sql = f"""SELECT login_user_id AS diner_id, last_order_date AS rule
+        FROM login_user LEFT JOIN ({LAST_ORDERS}) USING (email)"""
     assert_beats_the_rule(reorder_propensity(spark, data_dir), "ordered", queried(data_dir, sql))
 
 
@@ -135,7 +137,8 @@ def test_proposals_are_valid_and_reach_the_orders_of_diners_they_never_saw(spark
     extract, addresses = load(spark, data_dir, "order_extract"), load(spark, data_dir, "diner_last_address")
     is_seen = F.col("diner_id") % 4 != 0
     seen = replacing(spark, data_dir, order_extract=extract.where(is_seen), diner_last_address=addresses.where(is_seen))
-    proposals = propose_zones(spark, seen).selectExpr("restaurant_id AS geom_id", "restaurant_id AS cust_id", "wkt AS g")
+    proposed = propose_zones(spark, seen)
+    proposals = proposed.selectExpr("restaurant_id AS geom_id", "restaurant_id AS cust_id", "wkt AS g")
     assert set(tuples(zone_validation(spark, seen | {"geom": proposals}).select("zone_status"))) == {("ok",)}
 
     outlines = {owner: rings_of(text) for _, owner, text in tuples(proposals)}

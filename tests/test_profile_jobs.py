@@ -205,7 +205,8 @@ def test_campaign_reach_outlives_the_lines_that_it_was_counted_from(spark, data_
 
 def test_a_large_reach_is_close_and_unmoved_by_repeats(spark):
     text = """'{"system_id":"' || id || '","campaigns_received":[{"api_campaign_id":"k"}]}' AS json_text"""
-    rows = spark.range(100_000).selectExpr("'f' AS file_path", "id AS line_no", "DATE '2024-06-01' AS export_date", text)
+    place = ["'f' AS file_path", "id AS line_no", "DATE '2024-06-01' AS export_date"]
+    rows = spark.range(100_000).selectExpr(*place, text)
     once, twice = (
         tuples(sketches.approx_campaign_reach(spark, {"profile_lines": given}))
         for given in (rows, rows.union(rows).repartition(5))

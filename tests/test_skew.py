@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forkline.operators.change_feed import slots_of_moment, slots_of_period
 from forkline.operators.lists import pack
 from forkline.operators.ranking import latest, top_k, with_adjacent
 from forkline.operators.skew import broadcast_if_small, lookup, salted_join, spread
@@ -69,15 +72,30 @@ def test_winners_are_picked_before_the_shuffle(skewed):
 
 
 @pytest.mark.parametrize(("following", "shift"), [(False, F.lag), (True, F.lead)])
-def test_adjacent_values_cross_bucket_borders(frame, following, shift):
+def test_adjacent_values_cross_the_borders_between_tasks(frame, configured, following, shift):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(1)
     values = [(chance.choice("aaab"), time, chance.choice([None, 1, 2])) for time in chance.sample(range(900), 150)]
     rows = frame("key string, time int, value int", values)
-    found = with_adjacent(rows, ["key"], ["time"], F.expr("time div 10"), F.col("value"), "other", following)
+    found = with_adjacent(rows, ["key"], ["time"], F.col("value"), "other", following)
     expected = rows.withColumn("other", shift("value").over(Window.partitionBy("key").orderBy("time")))
     assert tuples(found) == tuples(expected)
 
 
+def test_time_slots_find_each_covering_period_once_and_few_others(frame):
+    chance = random.Random(2)
+    borders = [datetime(1969, 12, 1)]
+    for _ in range(300):
+        borders.append(borders[-1] + timedelta(seconds=10 ** chance.uniform(-1, 6.5)))
+    periods = frame("start timestamp_ntz, end timestamp_ntz", list(pairwise([None, *borders, None])))
+    moments = frame("at timestamp_ntz", [(b - timedelta(microseconds=n),) for b in borders for n in (0, 1)])
+    met = moments.withColumn("slot", F.explode(slots_of_moment(F.col("at")))).join(
+        periods.withColumn("slot", F.explode(slots_of_period(F.col("start"), F.col("end")))), "slot"
+    )
+    assert tuples(met.where("(at < start OR at >= end) IS NOT TRUE").select("at")) == tuples(moments)
+    assert met.count() < 20 * moments.count()
+
+
 def test_an_oversized_list_continues_on_further_rows(frame):
     items = {"hot": [7] * 2000 + list(range(1000)), "full": list(range(200, 0, -1)), "small": [2, 1, 2]}
     rows = frame("key string, item int", [(key, item) for key in items for item in items[key]])

@@ -101,6 +101,8 @@ def test_bad_requests_are_refused_before_anything_is_written(new_table, rows):
         table.publish(rows(2), "../escape")
     with pytest.raises(RunExistsError):
         table.publish(rows(2), day(1))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        replace(table, partition_by=("brand",)).publish(rows(2), day(2))
     with pytest.raises(ValueError, match="at least one run"):
         replace(table, keep=0)
     assert (ids(table.read()), folders(table)) == ([1], [day(1)])

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from forkline.operators.ranking import latest
 from forkline.plans.orders.changes import merge_order_runs
-from forkline.plans.orders.publishing import compact_history
-from forkline.plans.orders.sql import MERGED_ORDERS, RUN_TOTALS
+from forkline.plans.orders.publishing import compact_history, publish_snapshot_history
+from forkline.plans.orders.sql import MERGED_ORDERS, RETAINED_RUNS, RUN_TOTALS
 from forkline.sinks.merged import MergedTable
 from forkline.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from forkline.sources.storage import Folder
@@ -90,6 +90,13 @@ def test_order_runs_merge_to_the_same_table_in_any_order(spark, small_dir, works
     assert_matches_sql(merged, MERGED_ORDERS, small_dir)
 
 
+def test_publishing_orders_again_catches_up_with_new_runs_only(spark, small_dir, workspace):
+    early = load(spark, small_dir, "order_extract").where("run_id < '20240612'")
+    for source in ({"order_extract": early}, small_dir, small_dir):
+        history = publish_snapshot_history(spark, source, workspace)
+    assert_matches_sql(history, RETAINED_RUNS, small_dir)
+
+
 def test_compacted_order_history_keeps_every_total(spark, small_dir):
     found = compact_history(spark, small_dir)
     totals = f"SELECT run_id, row_count, order_count, total_sum FROM ({RUN_TOTALS})"
