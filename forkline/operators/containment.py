@@ -55,8 +55,8 @@ class PolygonIndex:
         """
         cell_size = 2.0 ** math.floor(math.log2(cell_size) + 0.5)
         carried = [name for name in polygons.columns if name != wkt]
-        bands = _cut_into_bands(polygons, wkt, cell_size)
-        return cls(_list_under_cells(bands, cell_size, carried), cell_size)
+        bands = _list_under_cells(_with_extents(_cut_into_bands(polygons, wkt, cell_size)), cell_size)
+        return cls(bands.select(*carried, "_cell", *_BAND_COLUMNS), cell_size)
 
     def stored(self) -> PolygonIndex:
         """Compute the index once, for use by several joins or by every batch of a stream.
@@ -115,11 +115,11 @@ def containment_join(
 def _cut_into_bands(polygons: DataFrame, wkt: str, fine: float) -> DataFrame:
     coarse = fine * COARSE_FACTOR
     rings, size, row = F.col("_rings"), F.col("_size"), F.col("_row")
-    bottom, top, low, high = F.col("_bottom"), F.col("_top"), F.col("_low"), F.col("_high")
+    bottom, top = F.col("_bottom"), F.col("_top")
     box = bounds("_rings")
     span = F.greatest(box["max_x"] - box["min_x"], box["max_y"] - box["min_y"])
     first_row, last_row = cell_index(bottom, size), cell_index(top, size)
-    passing = F.filter("_outline", lambda edge: (edge["y0"] < high) & (edge["y1"] > low))
+    passing = F.expr("filter(_outline, edge -> edge.y0 < _high AND edge.y1 > _low)")
     return (
         polygons.withColumn("_rings", once(read_polygon(wkt)))
         .where(rings.isNotNull())
@@ -142,30 +142,32 @@ def _cut_into_bands(polygons: DataFrame, wkt: str, fine: float) -> DataFrame:
     )
 
 
-def _list_under_cells(bands: DataFrame, fine: float, carried: Sequence[str]) -> DataFrame:
-    size = F.col("_size")
+def _with_extents(bands: DataFrame) -> DataFrame:
+    """Add how far left and right the polygon reaches within each band."""
 
     def ends_within_band(edge: Column) -> Column:
-        return F.array(
-            x_at(edge, F.greatest(edge["y0"], "_low")), x_at(edge, F.least(edge["y1"], "_high"))
-        )
+        return F.array(x_at(edge, F.greatest(edge["y0"], "_low")), x_at(edge, F.least(edge["y1"], "_high")))
 
+    return (
+        bands.withColumn("_xs", once(F.flatten(F.transform("_edges", ends_within_band))))
+        .withColumns({"_left": F.array_min("_xs"), "_right": F.array_max("_xs")})
+        .where("_left IS NOT NULL")
+    )
+
+
+def _list_under_cells(bands: DataFrame, fine: float) -> DataFrame:
+    size, column = F.col("_size"), F.col("_column")
     first, last = cell_index(F.col("_left"), size), cell_index(F.col("_right"), size)
     is_wide = last - first >= MAX_CELLS_PER_BAND
     tier = F.when(size == fine, _FINE).when(is_wide, _ROW).otherwise(_COARSE)
     columns = F.when(is_wide, F.array(F.lit(0))).otherwise(F.sequence(first, last))
     # Rays run to the right, so edges that end left of a cell are of no use to it.
-    column = F.col("_column")
     wall = F.when(~is_wide & (column > first), column * size).otherwise(float("-inf"))
-    ahead = F.filter("_edges", lambda edge: F.greatest(edge["x0"], edge["x1"]) >= F.col("_wall"))
+    ahead = F.expr("filter(_edges, edge -> greatest(edge.x0, edge.x1) >= _wall)")
     return (
-        bands.withColumn("_xs", once(F.flatten(F.transform("_edges", ends_within_band))))
-        .withColumns({"_left": F.array_min("_xs"), "_right": F.array_max("_xs")})
-        .where("_left IS NOT NULL")
-        .withColumn("_column", F.explode(columns))
+        bands.withColumn("_column", F.explode(columns))
         .withColumn("_wall", once(wall))
-        .withColumn("_edges", ahead)
-        .select(*carried, cell_id(tier, F.col("_row"), column).alias("_cell"), *_BAND_COLUMNS)
+        .withColumns({"_cell": cell_id(tier, F.col("_row"), column), "_edges": ahead})
     )
 
 

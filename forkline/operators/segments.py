@@ -17,8 +17,6 @@ from forkline.operators.ranking import latest
 from forkline.operators.skew import lookup, salted_join
 from forkline.sources.scratch import materialize
 
-EDGES_PER_TASK = 5_000
-
 _MARGIN = 1e-10
 _SMALLEST_CELL = 1e-6
 
@@ -98,7 +96,7 @@ def _edges_meeting(shapes: DataFrame, group: str) -> DataFrame:
     )
     second = listed(outlines, if_short=[both_short, only_first_long], if_long=[second_long])
     return (
-        salted_join(first, _as_other(second).hint("merge"), ["_cell", group], EDGES_PER_TASK)
+        salted_join(first, _as_other(second).hint("merge"), ["_cell", group])
         .where(F.col("is_bulk") | (F.col("shape_id") < F.col("other_shape_id")))
         .where(_are_rivals() & _edges_intersect(touching_counts=True))
         .select(group, "shape_id", "other_shape_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from forkline.functions.columns import quote_name
 from forkline.sources.scratch import materialize
 
-ROWS_PER_TASK = 50_000
-MAX_SALTED_KEYS = 1_000
+ROWS_PER_TASK = 10_000
+MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 4_096
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -23,7 +24,7 @@ def lookup(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join rows to a table in a form whose hot keys adaptive execution is always able to split.
+    """Join rows to a table in a form whose hot keys adaptive execution is able to split.
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle and
     no later step relies on the join's partitioning. A side that was just aggregated by the join
@@ -36,8 +37,11 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_looked_up_{key}" for key in keys}
     alike = _alike_keys(rows, table, keys)
-    tests = [f"{quote_name(key)} = {quote_name(other)}" for key, other in renamed.items()]
-    matches = F.expr(" AND ".join([f"{_hash_of(alike)} = {_hash_of(map(renamed.get, alike))}", *tests]))
+    # The seed differs between successive lookups by one key, and repeats for a repeated subplan.
+    seed = zlib.crc32(repr((rows.columns, table.columns, how)).encode())
+    tests = [f"{_hash_of(alike, seed)} = {_hash_of(map(renamed.get, alike), seed)}"]
+    tests += [f"{quote_name(key)} = {quote_name(other)}" for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(tests))
     if condition is not None:
         matches &= condition
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -102,5 +106,5 @@ def _alike_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[
     return [key for key in keys if left.schema[key].simpleString() == right.schema[key].simpleString()]
 
 
-def _hash_of(keys: Iterable[str]) -> str:
-    return f"xxhash64({', '.join(map(quote_name, keys)) or 0})"
+def _hash_of(keys: Iterable[str], seed: int = 0) -> str:
+    return f"xxhash64({', '.join([str(seed), *map(quote_name, keys)])})"

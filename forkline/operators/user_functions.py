@@ -51,8 +51,8 @@ def load_jvm_function(
 
     The class implements one of Spark's Java interfaces `UDF1`, `UDF2` and so on.
     """
-    if '"' in archive:
-        raise ValueError(f"an archive's path cannot hold a double quote: {archive}")
+    if '"' in archive or " " in archive:
+        raise ValueError(f"Spark cannot load an archive whose path has spaces or quotes: {archive}")
     spark.sql(f'ADD JAR "{archive}"')
     name = f"user_function_{uuid.uuid4().hex}"
     spark.udf.registerJavaFunction(name, class_name, result_type)

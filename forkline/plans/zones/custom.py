@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import subprocess
 from functools import cache
+from io import BytesIO
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -45,14 +46,12 @@ def build_example(spark: SparkSession) -> str:
 
     The jar has to stay, because any later task of the session may fetch it.
     """
-    scheme, _, path = scratch_folder(spark, "jar", lasting=True).uri.partition(":")
-    if scheme != "file":
-        raise RuntimeError("the compiler cannot write to the shared folder; pass a built archive")
-    build, java_file = Path(path), Path(__file__).with_name("PointInPolygon.java")
-    spark_jars = Path(os.environ.get("SPARK_HOME", Path(pyspark.__file__).parent), "jars")
-    api = next(spark_jars.glob("spark-sql-api*.jar"))
-    subprocess.run(["javac", "-proc:none", "-cp", api, "-d", build, java_file], check=True)
-    with ZipFile(build / f"{build.name}.jar", "w") as archive:
-        for class_file in build.rglob("*.class"):
-            archive.write(class_file, class_file.relative_to(build))
-    return archive.filename
+    spark_home = Path(os.environ.get("SPARK_HOME", Path(pyspark.__file__).parent))
+    api = next(spark_home.glob("jars/spark-sql-api*.jar"))
+    bytecode = subprocess.check_output(["java", "-cp", api, Path(__file__).with_name("PointInPolygon.java")])
+    jar = BytesIO()
+    with ZipFile(jar, "w") as archive:
+        archive.writestr(EXAMPLE_CLASS.replace(".", "/") + ".class", bytecode)
+    folder = scratch_folder(spark, "jar", lasting=True)
+    folder.write(f"{folder.name}.jar", jar.getvalue())
+    return f"{folder.uri}/{folder.name}.jar"

@@ -76,8 +76,8 @@ def zone_overlap_pairs(spark: SparkSession, source: Source, scope: Scope = ALL_M
         F.min("zone_id").alias("shape_id"),
         F.when(first_owner == F.max("restaurant_id"), first_owner).alias("owner"),
     )
-    shared = shapes.where("owner IS NULL").select("cbsa_name", "shape_id", "shape_id")
-    pairs = meeting_shapes(shapes, "cbsa_name").union(shared)
+    shared = shapes.where(F.when(F.col("owner").isNull(), read_polygon("wkt")).isNotNull())
+    pairs = meeting_shapes(shapes, "cbsa_name").union(shared.select("cbsa_name", "shape_id", "shape_id"))
 
     owners = lookup(zones, shapes, ["cbsa_name", "wkt"]).select("cbsa_name", "shape_id", "restaurant_id")
     for side in "ab":

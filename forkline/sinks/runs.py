@@ -54,7 +54,7 @@ class Run:
 
     def mark_published(self) -> None:
         if not self.is_published():
-            self.folder.write_text(_PUBLISHED, datetime.now(timezone.utc).isoformat())
+            self.folder.write(_PUBLISHED, datetime.now(timezone.utc).isoformat().encode())
 
 
 def run_id_at(moment: datetime | None = None) -> str:

@@ -73,20 +73,20 @@ class Folder:
         """Add up the bytes of all files below."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def read_text(self, name: str) -> str:
-        """Read a small bookkeeping file."""
+    def read(self, name: str) -> bytes:
+        """Read a small file."""
         stream = self._file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Add a small bookkeeping file, which appears whole or not at all."""
+    def write(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft = self._child(f"{name}.draft")
         stream = self._file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._file_system.rename(draft, self._child(name)):

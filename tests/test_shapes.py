@@ -11,7 +11,7 @@ from forkline.operators.segments import meeting_shapes, self_crossing
 from forkline.plans.coverage.inputs import eligible_zones
 from forkline.plans.zones.checks import zone_validation
 from forkline.plans.zones.repair import repair_zones
-from forkline.plans.zones.shapes import restaurant_service_area, simplify_zones
+from forkline.plans.zones.shapes import restaurant_service_area, simplify_zones, zone_overlap_pairs
 from forkline.sources.tables import load
 from tests import brute_force
 from tests.brute_force import box, rings_of, wkt
@@ -62,6 +62,17 @@ def test_shapes_meet_by_crossing_touching_or_enclosing_but_not_inside_a_hole(fra
     assert_same_rows(tuples(found), expected)
 
 
+def test_restaurants_overlap_through_a_shared_text_only_if_it_is_readable(spark, tables):
+    square, nearby = wkt([box(0, 0, 0.02, 0.02)]), wkt([box(0.01, 0.01, 0.03, 0.03)])
+    zones = [(1, square), (1, square), (1, nearby), (2, square), (3, square[:-3]), (4, square[:-3])]
+    source = tables(
+        restaurant=[(owner, "1", False, 2, None, None, None, None) for owner in (1, 2, 3, 4)],
+        postal_code_dim=[("1", "town")],
+        geom=[(number, *zone) for number, zone in enumerate(zones)],
+    )
+    assert tuples(zone_overlap_pairs(spark, source)) == [("town", 1, 2, 2)]
+
+
 def test_union_areas_are_right_to_half_a_percent(frame):
     chance = random.Random(3)
     ring = [box(0, 0, 0.04, 0.04), box(0.01, 0.01, 0.03, 0.03)]

@@ -43,6 +43,10 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(skewed, c
     plain.collect()
     assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
 
+    twice = lookup(split, totals.toDF("key", "again"), "key", "left")
+    twice.collect()
+    assert plan_of(twice).count("skew=true") == 2 * plan_of(split).count("skew=true")
+
 
 def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
