@@ -100,17 +100,27 @@ def x_at(edge: Column, y: Column) -> Column:
     return x0 + F.try_divide(y - y0, edge["y1"] - y0) * (edge["x1"] - x0)
 
 
-def encloses(polygon_edges: Column, x: Column, y: Column) -> Column:
-    """Tell whether an odd number of the edges pass to the right of a point."""
-    crossed = F.filter(
-        polygon_edges, lambda edge: (edge["y0"] <= y) & (y < edge["y1"]) & (x < x_at(edge, y))
-    )
-    return F.array_size(crossed) % 2 == 1
+def encloses(polygon_edges: Column, x: Column, y: Column, unrolled: int = 0) -> Column:
+    """Tell whether an odd number of the edges pass to the right of a point.
+
+    Spark interprets functions over arrays, so the first `unrolled` edges are spelled out and
+    get compiled. That pays where the lists are short.
+    """
+
+    def is_crossed(edge: Column) -> Column:
+        return (edge["y0"] <= y) & (y < edge["y1"]) & (x < x_at(edge, y))
+
+    count = F.array_size(polygon_edges)
+    rest = F.slice(polygon_edges, unrolled + 1, count) if unrolled else polygon_edges
+    crossings = F.when(count > unrolled, F.array_size(F.filter(rest, is_crossed))).otherwise(0)
+    for index in range(unrolled):
+        crossings += F.when(is_crossed(F.get(polygon_edges, index)), 1).otherwise(0)
+    return crossings % 2 == 1
 
 
 def contains(wkt: Column, x: Column, y: Column) -> Column:
     """Test one polygon against one point. Unreadable text and null coordinates give false."""
-    return F.coalesce(encloses(edges(read_polygon(wkt)), x, y), F.lit(False))
+    return let(edges(read_polygon(wkt)), lambda polygon_edges: encloses(polygon_edges, x, y))
 
 
 def ids_inside(wkt: Column, points: Column, id_field: str) -> Column:

@@ -26,18 +26,18 @@ def is_finite(number: Column) -> Column:
 @by_name
 def to_number(text: Column, data_type: DataType | str = "double") -> Column:
     """Read a finite double or float, ignoring spaces around it."""
-    number = _matching(text, NUMBER).try_cast(data_type)
-    return F.when(is_finite(number), number)
+    number = text.try_cast(data_type)
+    return F.when(_spells(text, NUMBER) & is_finite(number), number)
 
 
 def to_decimal(text: Column, data_type: DataType | str) -> Column:
     """Read a decimal. Halves go away from zero at the type's scale; overflow gives null."""
-    return _matching(text, NUMBER).try_cast(data_type)
+    return F.when(_spells(text, NUMBER), text.try_cast(data_type))
 
 
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """Read an optional sign and digits within the type's range, so `2.5` gives null."""
-    return _matching(text, r"[+-]?\d++").try_cast(data_type)
+    return F.when(_spells(text, r"[+-]?\d++"), text.try_cast(data_type))
 
 
 def to_boolean(text: Column) -> Column:
@@ -52,5 +52,5 @@ def classify(text: Column, rules: Iterable[tuple[str, str]], default: str | None
     return first_match(cases, default).cast("string")
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"^ *+{pattern} *+\z"), text)
+def _spells(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^ *+{pattern} *+\z")

@@ -33,7 +33,8 @@ def to_utc_time(text: Column) -> Column:
     The forms are `yyyy-MM-dd`; that with `T` or a space, `HH:mm:ss`, an optional fraction and
     an optional `Z` or `+HH:mm`; and `yyyyMMddTHHmmssZ`. No offset means UTC.
     """
-    offset = F.when(text.rlike(r"[+-]\d\d:\d\d\z"), F.substring(text, -6, 6))
+    has_offset = F.substring(text, -6, 1).isin("+", "-") & text.contains(":")
+    offset = F.when(has_offset, F.substring(text, -6, 6))
     shift = F.coalesce(offset.try_cast("interval hour to minute"), F.expr("INTERVAL 0 MINUTE"))
     return _written_time(text) - shift
 

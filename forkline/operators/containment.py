@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from forkline.operators.skew import ROWS_PER_TASK, salted_join
 from forkline.sources.scratch import materialize
 
 MAX_CELLS_PER_BAND = 32
+UNROLLED_EDGES = 8
 
 _FINE, _COARSE, _ROW = range(3)
 _BAND_COLUMNS = ("_low", "_high", "_left", "_right", "_edges")
@@ -50,8 +52,8 @@ class PolygonIndex:
     ) -> PolygonIndex:
         """Index the readable polygons in column `wkt`, carrying all other columns along.
 
-        A good `cell_size` is about half a typical polygon's width. The nearest power of two is
-        used, because dividing by it is exact.
+        A good `cell_size` is about half a typical polygon's width, or less where such a cell holds
+        thousands of points. The nearest power of two is used, because dividing by it is exact.
         """
         cell_size = 2.0 ** math.floor(math.log2(cell_size) + 0.5)
         carried = [name for name in polygons.columns if name != wkt]
@@ -80,20 +82,12 @@ class PolygonIndex:
         The result has the columns of both sides. An extra `condition` on them is checked before
         the geometry. Points are read twice, once to find crowded cells.
         """
-        px, py = F.col(x), F.col(y)
-        probes = points.where(px.isNotNull() & py.isNotNull()).withColumn(
-            "_cell", F.explode(_cells_of_point(px, py, self.cell_size))
-        )
-        is_near = py.between(F.col("_low"), F.col("_high")) & px.between(
-            F.col("_left"), F.col("_right")
-        )
-        if condition is not None:
-            is_near &= condition
+        probes = points.dropna(subset=[x, y]).withColumn("_cell", F.explode(_cells_of_point(x, y, self.cell_size)))
         # Spark's size estimate ignores that a polygon becomes many bands, so it must not broadcast them.
         bands = self.bands if self.is_stored else self.bands.hint("merge")
         candidates = salted_join(probes, bands, ["_cell", *on], rows_per_task)
-        pairs = candidates.where(is_near & encloses(F.col("_edges"), px, py))
-        return pairs.drop("_cell", *_BAND_COLUMNS)
+        test = _is_in_band(x, y) if condition is None else condition & _is_in_band(x, y)
+        return candidates.where(test).drop("_cell", *_BAND_COLUMNS)
 
 
 def containment_join(
@@ -113,69 +107,74 @@ def containment_join(
 
 
 def _cut_into_bands(polygons: DataFrame, wkt: str, fine: float) -> DataFrame:
+    """Give each polygon a cell `_size`, and a row for each band from `_low` to `_high`."""
     coarse = fine * COARSE_FACTOR
-    rings, size, row = F.col("_rings"), F.col("_size"), F.col("_row")
-    bottom, top = F.col("_bottom"), F.col("_top")
-    box = bounds("_rings")
-    span = F.greatest(box["max_x"] - box["min_x"], box["max_y"] - box["min_y"])
-    first_row, last_row = cell_index(bottom, size), cell_index(top, size)
-    passing = F.expr("filter(_outline, edge -> edge.y0 < _high AND edge.y1 > _low)")
+    box = {f"_{name}": limit for name, limit in bounds("_rings").items()}
+    size = F.expr(f"if(greatest(_max_x - _min_x, _max_y - _min_y) <= {coarse}D, {fine}D, {coarse}D)")
     return (
         polygons.withColumn("_rings", once(read_polygon(wkt)))
-        .where(rings.isNotNull())
-        .withColumns(
-            {
-                "_outline": edges("_rings"),
-                "_bottom": box["min_y"],
-                "_top": box["max_y"],
-                "_size": F.when(span <= coarse, fine).otherwise(coarse),
-            }
+        .where("_rings IS NOT NULL")
+        .withColumns({"_outline": edges("_rings"), **box})
+        .withColumn("_size", size)
+        .withColumns({"_bottom": _index_of("_min_y"), "_top": _index_of("_max_y")})
+        .selectExpr("*", "explode(sequence(_bottom, _top)) AS _row")
+        .selectExpr(
+            "*",
+            "if(_row = _bottom, _min_y, _row * _size) AS _low",
+            "if(_row = _top, _max_y, (_row + 1) * _size) AS _high",
         )
-        .withColumn("_row", F.explode(F.sequence(first_row, last_row)))
-        .withColumns(
-            {
-                "_low": F.when(row == first_row, bottom).otherwise(row * size),
-                "_high": F.when(row == last_row, top).otherwise((row + 1) * size),
-            }
-        )
-        .withColumn("_edges", passing)
+        .selectExpr("*", "filter(_outline, edge -> edge.y0 < _high AND edge.y1 > _low) AS _passing")
     )
 
 
 def _with_extents(bands: DataFrame) -> DataFrame:
-    """Add how far left and right the polygon reaches within each band."""
-
-    def ends_within_band(edge: Column) -> Column:
-        return F.array(x_at(edge, F.greatest(edge["y0"], "_low")), x_at(edge, F.least(edge["y1"], "_high")))
-
+    """Add how far `_left` and `_right` the polygon reaches within each band."""
     return (
-        bands.withColumn("_xs", once(F.flatten(F.transform("_edges", ends_within_band))))
-        .withColumns({"_left": F.array_min("_xs"), "_right": F.array_max("_xs")})
+        bands.withColumn("_xs", once(_ends_within_band()))
+        .selectExpr("*", "array_min(_xs) AS _left", "array_max(_xs) AS _right")
         .where("_left IS NOT NULL")
     )
 
 
 def _list_under_cells(bands: DataFrame, fine: float) -> DataFrame:
-    size, column = F.col("_size"), F.col("_column")
-    first, last = cell_index(F.col("_left"), size), cell_index(F.col("_right"), size)
-    is_wide = last - first >= MAX_CELLS_PER_BAND
-    tier = F.when(size == fine, _FINE).when(is_wide, _ROW).otherwise(_COARSE)
-    columns = F.when(is_wide, F.array(F.lit(0))).otherwise(F.sequence(first, last))
-    # Rays run to the right, so edges that end left of a cell are of no use to it.
-    wall = F.when(~is_wide & (column > first), column * size).otherwise(float("-inf"))
-    ahead = F.expr("filter(_edges, edge -> greatest(edge.x0, edge.x1) >= _wall)")
+    """Repeat each band for every `_cell` that it reaches, with the `_edges` that matter there."""
+    tier = f"if(_size = {fine}D, {_FINE}, if(_last - _first < {MAX_CELLS_PER_BAND}, {_COARSE}, {_ROW}))"
+    # Rays run to the right, so edges that end left of a cell's wall are of no use to it.
+    wall = F.expr(f"if(_tier = {_ROW} OR _column = _first, double('-inf'), _column * _size)")
     return (
-        bands.withColumn("_column", F.explode(columns))
+        bands.withColumns({"_first": _index_of("_left"), "_last": _index_of("_right")})
+        .withColumn("_tier", F.expr(tier))
+        .selectExpr("*", f"explode(if(_tier = {_ROW}, array(0), sequence(_first, _last))) AS _column")
         .withColumn("_wall", once(wall))
-        .withColumns({"_cell": cell_id(tier, F.col("_row"), column), "_edges": ahead})
+        .selectExpr("*", "filter(_passing, edge -> greatest(edge.x0, edge.x1) >= _wall) AS _edges")
+        .withColumn("_cell", cell_id(F.col("_tier"), F.col("_row"), F.col("_column")))
     )
 
 
-def _cells_of_point(x: Column, y: Column, fine: float) -> Column:
-    coarse = fine * COARSE_FACTOR
-    coarse_row = cell_index(y, coarse)
+def _index_of(coordinate: str) -> Column:
+    return cell_index(F.col(coordinate), F.col("_size"))
+
+
+@cache
+def _ends_within_band() -> Column:
+    def ends(edge: Column) -> Column:
+        return F.array(x_at(edge, F.greatest(edge["y0"], "_low")), x_at(edge, F.least(edge["y1"], "_high")))
+
+    return F.flatten(F.transform("_passing", ends))
+
+
+@cache
+def _cells_of_point(x: str, y: str, fine: float) -> Column:
+    px, py, coarse = F.col(x), F.col(y), fine * COARSE_FACTOR
     return F.array(
-        cell_id(F.lit(_FINE), cell_index(y, fine), cell_index(x, fine)),
-        cell_id(F.lit(_COARSE), coarse_row, cell_index(x, coarse)),
-        cell_id(F.lit(_ROW), coarse_row, F.lit(0)),
+        cell_id(F.lit(_FINE), cell_index(py, fine), cell_index(px, fine)),
+        cell_id(F.lit(_COARSE), cell_index(py, coarse), cell_index(px, coarse)),
+        cell_id(F.lit(_ROW), cell_index(py, coarse), F.lit(0)),
     )
+
+
+@cache
+def _is_in_band(x: str, y: str) -> Column:
+    px, py = F.col(x), F.col(y)
+    is_near = py.between(F.col("_low"), F.col("_high")) & px.between(F.col("_left"), F.col("_right"))
+    return is_near & encloses(F.col("_edges"), px, py, UNROLLED_EDGES)

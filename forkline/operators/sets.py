@@ -53,21 +53,17 @@ def greedy_cover(
     shuffles only partial counts. Members of more than `max_list` sets stay as single rows.
     """
     rows = materialize(memberships.select(group, F.col(set_id).alias("id"), F.col(member).alias("member")))
-    keys = [group, "member"]
-    lists, hub_rows = _lists_and_hubs(rows, keys, max_list)
+    lists, hub_rows = _lists_and_hubs(rows, [group, "member"], max_list)
     lists = materialize(lists)
 
-    chosen = None
+    no_picks = F.array().cast(f"array<struct<pick_no: int, {rows.schema['id'].simpleString()}, gain: bigint>>")
+    chosen = lists.select(group).distinct().withColumn("picks", no_picks)
     for pick_no in range(1, picks + 1):
-        open_lists, open_hubs = lists, hub_rows
-        if chosen:
-            taken = chosen.select(group, F.col("picks.id").alias("taken"))
-            open_lists = lookup(lists, taken, group).where(~F.arrays_overlap("ids", "taken"))
-            if hub_rows:
-                reached = lookup(hub_rows, taken, group).where("array_contains(taken, id)")
-                open_hubs = lookup(hub_rows, reached.select(keys), keys, "anti")
+        open_lists = lookup(lists, chosen, group).where("NOT arrays_overlap(ids, picks.id)")
         offers = open_lists.select(group, F.explode("ids").alias("id"), "count")
-        if hub_rows:
+        if hub_rows is not None:
+            reached = lookup(hub_rows, chosen, group).where("array_contains(picks.id, id)")
+            open_hubs = lookup(hub_rows, reached, [group, "member"], "anti")
             offers = offers.union(open_hubs.select(group, "id", F.lit(1)))
         chosen = materialize(_with_best_offer(chosen, offers, group, pick_no))
 
@@ -76,14 +72,12 @@ def greedy_cover(
     return flat.select(group, "pick_no", F.col("id").alias(set_id), "gain", total)
 
 
-def _with_best_offer(chosen: DataFrame | None, offers: DataFrame, group: str, pick_no: int) -> DataFrame:
+def _with_best_offer(chosen: DataFrame, offers: DataFrame, group: str, pick_no: int) -> DataFrame:
     """Append the set with the greatest gain, if there is one, to each group's array of `picks`."""
     gains = offers.groupBy(group, "id").agg(F.sum("count").alias("gain"))
-    pick = f"array(struct({pick_no} AS pick_no, id, gain)) AS pick"
-    rows = gains.selectExpr(group, pick, "(-gain, id) AS rank")
-    rows = rows.unionByName(chosen, True) if chosen else rows.withColumn("picks", F.array())
-    best = F.coalesce(F.min_by("pick", "rank"), F.array())
-    return rows.groupBy(group).agg(F.concat(F.first("picks", ignorenulls=True), best).alias("picks"))
+    rows = gains.selectExpr(group, f"array(struct({pick_no} AS pick_no, id, gain)) AS pick", "(-gain, id) AS rank")
+    extended = F.concat(F.first("picks", ignorenulls=True), F.coalesce(F.min_by("pick", "rank"), F.array()))
+    return rows.unionByName(chosen, allowMissingColumns=True).groupBy(group).agg(extended.alias("picks"))
 
 
 def _lists_and_hubs(rows: DataFrame, keys: list[str], max_list: int) -> tuple[DataFrame, DataFrame | None]:

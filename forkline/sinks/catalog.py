@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from forkline.concurrency import side_by_side
 from forkline.functions.columns import quote_name
 from forkline.sources.storage import Folder
 from forkline.sources.templates import quote_text
@@ -97,8 +98,7 @@ def sync_partitions(
     for batch in batched([key for key in wanted if key not in registered], PARTITIONS_PER_STATEMENT):
         added = " ".join(f"{_clause(key)} LOCATION {quote_text(wanted[key].uri)}" for key in batch)
         spark.sql(f"ALTER TABLE {_identifier(table)} ADD IF NOT EXISTS {added}")
-    for partition in registered.intersection(wanted):
-        set_location(spark, table, wanted[partition], partition)
+    side_by_side(spark, lambda key: set_location(spark, table, wanted[key], key), registered.intersection(wanted))
     drop_partitions(spark, table, registered.difference(wanted))
 
 

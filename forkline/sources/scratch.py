@@ -9,16 +9,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.sources.storage import Folder
 from forkline.sources.templates import quote_text
 
-_scope: ContextVar[ExitStack] = ContextVar("the innermost scratch scope")
+_scope: ContextVar[ExitStack | None] = ContextVar("the innermost scratch scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) ->
     name = f"forkline_{purpose}_{uuid.uuid4().hex[:16]}"
     folder = Folder.at(spark, f"{shared_root(spark)}/{name}").create()
     if not lasting:
-        _scope.get(ExitStack()).callback(folder.discard)
+        _when_scope_ends(folder.discard)
     return folder
 
 
@@ -65,23 +66,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@dataclass(frozen=True)
 class Workspace:
     """A folder and a database in which a job keeps the tables that it publishes.
 
     Pass the same workspace again to continue from what an earlier call stored.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
-        self.spark = spark
-        self.root = root
-        self.database = database
+    spark: SparkSession
+    root: str
+    database: str
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Workspace:
         """Open an empty workspace in scratch space."""
         folder = scratch_folder(spark, purpose)
         spark.sql(f"CREATE DATABASE {folder.name} LOCATION {quote_text(folder.uri)}")
-        _scope.get(ExitStack()).callback(spark.sql, f"DROP DATABASE {folder.name} CASCADE")
+        _when_scope_ends(lambda: spark.sql(f"DROP DATABASE {folder.name} CASCADE"))
         return cls(spark, folder.uri, folder.name)
 
     def path(self, name: str) -> str:
@@ -89,3 +90,8 @@ class Workspace:
 
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
+
+
+def _when_scope_ends(cleanup: Callable[[], object]) -> None:
+    if (cleanups := _scope.get()) is not None:
+        cleanups.callback(cleanup)

@@ -103,7 +103,7 @@ class GeofenceTransitions:
             steps = materialize(self._affected_steps(batch))
             # Every recomputed change also gets a bare row, which retracts its earlier
             # transitions even if it now has none.
-            rows = self._transitions_of(steps).unionByName(steps.select(*_CHANGE), True)
+            rows = self._transitions_of(steps).unionByName(steps.select(*_CHANGE), allowMissingColumns=True)
             self._transitions.merge(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def _affected_steps(self, batch: DataFrame) -> DataFrame:

@@ -206,6 +206,12 @@ def test_overflow_keeps_odd_values_exactly(lines):
     assert flattened(lines(text), "data_json string") == [{"data_json": values | extra}]
 
 
+@pytest.mark.parametrize("events", ["7 events", {"name": "1"}, [1, {"name": "2"}]])
+def test_events_of_an_unexpected_shape_are_kept_as_they_are(lines, events):
+    [row] = flattened(lines(json.dumps({"custom_events": events})), "data_json string")
+    assert row["data_json"]["custom_events"] == events
+
+
 def test_backfilling_equals_flattening_to_the_wider_target(lines):
     rows = lines(
         '{"custom_attributes":{"credit":" 2.5 ","Credit":1},"list":[{"a":null}]}',
