@@ -43,9 +43,8 @@ def settle(rows: DataFrame, key: str) -> DataFrame:
 
 def apply_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     """Give the table as it stands after all changes in the feed."""
-    initial = as_initial_state(table)
-    settled = settle(initial.unionByName(feed.select(initial.columns)), key)
-    return settled.where(~F.col("is_delete")).select(table.columns)
+    newest = latest(feed, [key], CHANGE_ORDER).where(~F.col("is_delete")).select(table.columns)
+    return lookup(table, feed.select(key).distinct(), key, "anti").union(newest)
 
 
 def validity_periods(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:

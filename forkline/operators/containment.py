@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from forkline.functions.columns import once
 from forkline.functions.geometry import bounds, edges, encloses, read_polygon, x_at
 from forkline.functions.grid import COARSE_FACTOR, FINE_CELL, cell_id, cell_index
-from forkline.operators.skew import ROWS_PER_TASK, salted_join
+from forkline.operators.skew import ROWS_PER_TASK, salted_join, spread
 from forkline.sources.scratch import materialize
 
 MAX_CELLS_PER_BAND = 32
@@ -66,7 +66,7 @@ class PolygonIndex:
         Its size is then known, so Spark may broadcast whichever side of a match is small and
         merely scan the other.
         """
-        return replace(self, bands=materialize(self.bands), is_stored=True)
+        return replace(self, bands=spread(materialize(self.bands)), is_stored=True)
 
     def match(
         self,

@@ -31,6 +31,7 @@ DELIVERY_TABLES = (
 LIVE_STATES = (2, 3, 4, 5)
 # How many days after their last order a diner still counts as active.
 LOOKBACK_DAYS = 380
+# A fixed default keeps results repeatable. A scheduled run passes its own time, as the command line does.
 DEFAULT_AS_OF = datetime(2024, 6, 1)
 
 

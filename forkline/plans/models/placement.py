@@ -142,7 +142,8 @@ def _usable_zones(spark: SparkSession, source: Source, homes: DataFrame) -> Data
 
 
 def _within_reach(demand: DataFrame) -> DataFrame:
-    reach = F.percentile_approx("distance", DEMAND_SHARE)
+    # In steps of about ten metres, an exact percentile has only 1,500 distinct values to count.
+    reach = F.percentile(F.ceil(F.col("distance") * 10_000) / 10_000, DEMAND_SHARE)
     own = demand.groupBy("restaurant_id", "cbsa_name").agg(reach.alias("own"), F.count("*").alias("n"))
     usual = demand.groupBy("cbsa_name").agg(reach.alias("usual"))
     blended = F.expr(f"(n * own + {METRO_WEIGHT} * usual) / (n + {METRO_WEIGHT})").alias("reach")

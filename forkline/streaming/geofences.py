@@ -115,7 +115,7 @@ class GeofenceTransitions:
 
     def _transitions_of(self, steps: DataFrame) -> DataFrame:
         firsts = steps.where("before IS NULL").select(*_CHANGE)
-        initial = lookup(self._initial.select("diner_id", *_ADDRESS), firsts, "diner_id")
+        initial = lookup(self._initial.select("diner_id", *_ADDRESS), firsts, "diner_id").distinct()
         addresses = (
             steps.select(*_CHANGE, *_ADDRESS, F.lit(True).alias("is_after"))
             .union(steps.select(*_CHANGE, *(f"before.{name}" for name in _ADDRESS), F.lit(False)))
@@ -136,7 +136,7 @@ class ZoneReach:
     def __init__(self, workspace: Workspace, source: Source):
         self._spark = spark = workspace.spark
         self._fixed = {name: load(spark, source, name) for name in ("restaurant", "postal_code_dim")}
-        self._points = materialize(diner_points(spark, source))
+        self._points = spread(materialize(diner_points(spark, source)))
         initial = as_initial_state(spread(load(spark, source, "geom")))
         schema = initial.drop("g").schema.add("diner_count", "long")
         newest = partial(latest, keys=["geom_id"], order=CHANGE_ORDER)

@@ -10,6 +10,7 @@ from forkline.functions.times import days_before, hour_of
 from forkline.operators.conform import ColumnMismatchError, cast_columns, conform, require_columns
 from tests.comparison import records, tuples
 
+# Sound and deliberately damaged values, made up for the test.
 CONVERSIONS = {
     "int": {" +3 ": 3, "-007": -7, "2.5": None, "2147483648": None, "": None, "1e2": None, "٣": None},
     "bigint": {"2147483648": 2147483648, "9223372036854775808": None, "1,200": None, "5\n": None},

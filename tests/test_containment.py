@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -7,13 +8,18 @@ from pyspark.sql import functions as F
 
 from forkline.functions.geometry import contains, ids_inside, read_polygon, write_polygon
 from forkline.operators.containment import PolygonIndex, containment_join
+from forkline.plans.coverage.inputs import active_diners, eligible_zones
+from forkline.plans.coverage.lists import collect_metro_points, points_in_polygon_lists
+from forkline.plans.coverage.reach import approx_restaurant_reach
+from forkline.plans.coverage.sql import ACTIVE_DINERS, UNPACKED_ZONE_LISTS
 from tests import brute_force
 from tests.brute_force import box, wkt
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 
 POINTS = "point int, lon double, lat double"
 ZONES = "zone int, wkt string"
 
+# Deliberately damaged polygon text, made up for the test.
 UNREADABLE = [
     None,
     "POLYGON EMPTY",
@@ -127,3 +133,33 @@ def test_the_row_and_list_forms_agree_with_the_join(frame):
     by_row = rows.select("*", F.inline("points")).where(contains(F.col("wkt"), F.col("lon"), F.col("lat")))
     assert_same_rows(tuples(by_list), expected_pairs(points, polygons))
     assert_same_rows(tuples(by_row.select("point", "zone")), expected_pairs(points, polygons))
+
+
+def test_estimated_reach_misjudges_only_points_near_an_edge(spark, rough_dir):
+    points = tuples(active_diners(spark, rough_dir).dropna().distinct())
+    zones = eligible_zones(spark, rough_dir).withColumn("is_readable", read_polygon("wkt").isNotNull())
+    owned = brute_force.grouped(((owner, metro), readable and text) for owner, text, metro, readable in tuples(zones))
+    spots = {metro: Counter((lon, lat) for _, lat, lon, home in points if home == metro) for _, metro in owned}
+
+    found = tuples(approx_restaurant_reach(spark, rough_dir))
+
+    assert {row[:2] for row in found} == set(owned)
+    for owner, metro, estimate in found:
+        polygons = [brute_force.rings_of(text) for text in owned[owner, metro] if text]
+        outline = [edge for rings in polygons for edge in brute_force.edges_of(rings)]
+        sure = doubtful = 0
+        for spot, diners in spots[metro].items():
+            if any(brute_force.distance_to_segment(spot, *edge) <= 0.001 for edge in outline):
+                doubtful += diners
+            elif any(brute_force.contains(rings, *spot) for rings in polygons):
+                sure += diners
+        assert sure <= estimate <= sure + doubtful
+
+
+def test_short_lists_together_hold_every_point_and_every_pair(spark, small_dir):
+    points = collect_metro_points(spark, small_dir, max_items=40)
+    lists = points_in_polygon_lists(spark, small_dir, max_items=40)
+    assert points.count() > points.select("cbsa_name").distinct().count()
+    assert_matches_sql(points.select(F.inline("points"), "cbsa_name"), ACTIVE_DINERS, small_dir)
+    unpacked = lists.select(F.explode("diner_ids").alias("diner_id"), "restaurant_id", "cbsa_name")
+    assert_matches_sql(unpacked, UNPACKED_ZONE_LISTS, small_dir)

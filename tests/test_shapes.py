@@ -64,6 +64,7 @@ def test_shapes_meet_by_crossing_touching_or_enclosing_but_not_inside_a_hole(fra
 
 def test_restaurants_overlap_through_a_shared_text_only_if_it_is_readable(spark, tables):
     square, nearby = wkt([box(0, 0, 0.02, 0.02)]), wkt([box(0.01, 0.01, 0.03, 0.03)])
+    # The last two texts are cut off on purpose, made up for the test.
     zones = [(1, square), (1, square), (1, nearby), (2, square), (3, square[:-3]), (4, square[:-3])]
     source = tables(
         restaurant=[(owner, "1", False, 2, None, None, None, None) for owner in (1, 2, 3, 4)],

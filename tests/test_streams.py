@@ -29,6 +29,7 @@ def move(change: int, diner: int, lon: str | None, changed: float, received: flo
 
 @pytest.fixture
 def town(tables) -> dict:
+    # All accounts, emails and addresses are made up for the test.
     return tables(
         restaurant=[(owner, "1", False, 2, "name", "tacos", 0.01, 0.01) for owner in (10, 20)],
         geom=[(1, 10, WEST_ZONE), (2, 20, EAST_ZONE)],
