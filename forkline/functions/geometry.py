@@ -114,7 +114,7 @@ def encloses(polygon_edges: Column, x: Column, y: Column, unrolled: int = 0) ->
     rest = F.slice(polygon_edges, unrolled + 1, count) if unrolled else polygon_edges
     crossings = F.when(count > unrolled, F.array_size(F.filter(rest, is_crossed))).otherwise(0)
     for index in range(unrolled):
-        crossings += F.when(is_crossed(F.get(polygon_edges, index)), 1).otherwise(0)
+        crossings += F.when(count > index, is_crossed(F.get(polygon_edges, index)).cast("int")).otherwise(0)
     return crossings % 2 == 1
 
 

@@ -26,6 +26,7 @@ DELIVERY_TABLES = (
     "login_user",
     "diner_order_agg",
 )
+ZONE_COLUMNS = ("restaurant_id", "wkt", "cbsa_name")
 
 # The package states in which a restaurant takes orders.
 LIVE_STATES = (2, 3, 4, 5)
@@ -95,10 +96,7 @@ def metro_zones(
 
     `details` names columns of the restaurant to carry along.
     """
-    restaurants = live_restaurants(spark, source).select("cust_id", "zip", *details)
-    placed = lookup(restaurants, postal_metros(spark, source, scope).distinct(), "zip")
-    zones = lookup(polygon_zones(spark, source), placed, "cust_id")
-    return zones.selectExpr("geom_id", "cust_id AS restaurant_id", "g AS wkt", "cbsa_name", *details)
+    return _zones_in_metros(spark, source, scope, details).select("geom_id", *ZONE_COLUMNS, *details)
 
 
 def eligible_zones(
@@ -108,7 +106,7 @@ def eligible_zones(
 
     Shapes compare as text, so a copy with other spacing is another zone.
     """
-    return metro_zones(spark, source, scope, details).drop("geom_id").distinct()
+    return _zones_in_metros(spark, source, scope, details).select(*ZONE_COLUMNS, *details).distinct()
 
 
 def home_metro_zones(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,7 +116,7 @@ def home_metro_zones(spark: SparkSession, source: Source) -> DataFrame:
 
 def numbered_zones(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
     """List the eligible zones with a `zone_id` that stands in for their long text in shuffles."""
-    zones = metro_zones(spark, source, scope).groupBy("restaurant_id", "wkt", "cbsa_name")
+    zones = metro_zones(spark, source, scope).groupBy(*ZONE_COLUMNS)
     return zones.agg(F.min("geom_id").alias("zone_id"))
 
 
@@ -184,3 +182,10 @@ def diner_points(spark: SparkSession, source: Source, scope: Scope = ALL_METROS)
     """List the active diners with their `zip` and without repeats, so copies never multiply."""
     metros = postal_metros(spark, source, scope).distinct()
     return lookup(active_addresses(spark, source, scope), metros, "zip").distinct()
+
+
+def _zones_in_metros(spark: SparkSession, source: Source, scope: Scope, details: Sequence[str]) -> DataFrame:
+    restaurants = live_restaurants(spark, source).select("cust_id", "zip", *details)
+    placed = lookup(restaurants, postal_metros(spark, source, scope).distinct(), "zip")
+    zones = lookup(polygon_zones(spark, source), placed, "cust_id")
+    return zones.withColumnsRenamed({"cust_id": "restaurant_id", "g": "wkt"})
