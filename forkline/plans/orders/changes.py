@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from forkline.functions.columns import first_match
 from forkline.operators.conform import cast_columns
 from forkline.operators.skew import lookup
-from forkline.plans.orders.extract import ORDER_SCHEMA
+from forkline.plans.orders.extract import ORDER_SCHEMA, order_runs
 from forkline.plans.orders.publishing import publish_orders
 from forkline.sinks.merged import MergedTable
 from forkline.sinks.runs import RUN_COLUMN
+from forkline.sources.batches import batch_keys
 from forkline.sources.scratch import Workspace
-from forkline.sources.tables import Source, batch_keys, load, report_frame
+from forkline.sources.tables import Source, report_frame
 
 
 def diff_runs(history: DataFrame, key: str) -> DataFrame:
@@ -25,6 +26,7 @@ def diff_runs(history: DataFrame, key: str) -> DataFrame:
     A key's rows compare as a set, with null equal to null. Each row is counted for its own run
     and for the next, so two aggregations replace a self-join and no key's rows are gathered.
     """
+    # `batch_keys` bounds the number of runs, so their roles are safe to broadcast.
     steps = list(pairwise(batch_keys(history, RUN_COLUMN)))
     roles = report_frame(
         history.sparkSession,
@@ -34,7 +36,7 @@ def diff_runs(history: DataFrame, key: str) -> DataFrame:
     is_after = F.col(RUN_COLUMN) == F.col("next_run_id")
     columns = history.drop(RUN_COLUMN).columns
     counts = (
-        history.join(roles, RUN_COLUMN)
+        history.join(F.broadcast(roles), RUN_COLUMN)
         .groupBy("previous_run_id", "next_run_id", *columns)
         .agg(F.bool_or(~is_after).alias("before"), F.bool_or(is_after).alias("after"))
         .groupBy(F.col("next_run_id").alias(RUN_COLUMN), key, "previous_run_id")
@@ -73,9 +75,7 @@ def merge_order_runs(spark: SparkSession, source: Source, workspace: Workspace |
     workspace = workspace or Workspace.fresh(spark, "orders")
     schema = StructType.fromDDL(f"{ORDER_SCHEMA}, first_run_id string, last_run_id string")
     table = MergedTable(spark, workspace.path("all_orders"), schema, newest_order_rows)
-    extract = load(spark, source, "order_extract")
-    spans = dict.fromkeys(("first_run_id", "last_run_id"), F.col(RUN_COLUMN))
-    orders = cast_columns(extract, schema).withColumns(spans).select(schema.names)
-    for run_id in batch_keys(extract, RUN_COLUMN):
-        table.merge(run_id, orders.where(F.col("last_run_id") == run_id))
+    for run_id, rows in order_runs(spark, source).items():
+        span = dict.fromkeys(("first_run_id", "last_run_id"), F.lit(run_id))
+        table.merge(run_id, cast_columns(rows, schema).withColumns(span))
     return table.read()

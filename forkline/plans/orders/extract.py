@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from forkline.operators.conform import cast_columns, conform, conversion_failures
 from forkline.sinks.runs import RUN_COLUMN
 from forkline.sinks.snapshots import SnapshotTable
+from forkline.sources.batches import batch_keys, split_into_batches
 from forkline.sources.scratch import Workspace
-from forkline.sources.tables import Source, batch_keys, load, report_frame
+from forkline.sources.tables import Source, load, report_frame
 
 ORDER_SCHEMA = """order_id bigint, diner_id bigint, cust_id bigint, brand string, dt date,
     placed_at timestamp_ntz, order_status string, channel_code string, order_total decimal(12,2),
@@ -18,22 +19,21 @@ ORDER_SCHEMA = """order_id bigint, diner_id bigint, cust_id bigint, brand string
     lon double"""
 PARTITION_COLUMNS = ("brand", "dt")
 KEPT_RUNS = 7
+FILES_PER_RUN = 10
 
 
 def order_table(spark: SparkSession, workspace: Workspace | None = None, **options) -> SnapshotTable:
     """Open the order table of a workspace, by default a fresh one, creating it if missing."""
     workspace = workspace or Workspace.fresh(spark, "orders")
-    table = SnapshotTable.within(workspace, "orders", **{"keep": KEPT_RUNS, **options})
+    defaults = {"keep": KEPT_RUNS, "max_files": None if options.get("partition_by") else FILES_PER_RUN}
+    table = SnapshotTable.within(workspace, "orders", **(defaults | options))
     return table.create(StructType.fromDDL(ORDER_SCHEMA))
 
 
 def order_runs(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """Split the extract into its runs, oldest first. Each run's filter reaches the scan."""
-    extract = load(spark, source, "order_extract")
-    return {
-        run_id: extract.where(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)
-        for run_id in batch_keys(extract, RUN_COLUMN)
-    }
+    """Split the extract into its runs, oldest first."""
+    runs = split_into_batches(load(spark, source, "order_extract"), F.col(RUN_COLUMN))
+    return {run_id: rows.drop(RUN_COLUMN) for run_id, rows in runs.items()}
 
 
 def typed_orders(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
@@ -87,4 +87,5 @@ def run_partitions(spark: SparkSession, source: Source) -> DataFrame:
 
 def run_partition_inventory(spark: SparkSession, source: Source, keep: int = KEPT_RUNS) -> DataFrame:
     """Preview publishing and retention without writing or deleting anything."""
-    return run_partitions(spark, source).join(ranked_runs(spark, source, keep), RUN_COLUMN)
+    # The ranks are few: `batch_keys` bounds the number of runs.
+    return run_partitions(spark, source).join(F.broadcast(ranked_runs(spark, source, keep)), RUN_COLUMN)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forkline.plans.orders.extract import ORDER_SCHEMA, PARTITION_COLUMNS, order_runs, order_table
+from forkline.plans.orders.extract import FILES_PER_RUN, ORDER_SCHEMA, PARTITION_COLUMNS, order_runs, order_table
 from forkline.sinks.quality_gate import QualityGate
 from forkline.sinks.runs import RUN_COLUMN
 from forkline.sinks.snapshots import RunExistsError, SnapshotTable
@@ -21,7 +21,6 @@ from forkline.sources.tables import Source, report_frame
 
 FIRST_DELIVERY_CHANNEL = 1
 FRAGMENTED_FILES = 200
-COMPACT_FILES = 10
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +146,7 @@ def compact_history(spark: SparkSession, source: Source, workspace: Workspace |
         max_files=FRAGMENTED_FILES,
         exact_files=True,
     )
-    table = replace(fragmented, max_files=COMPACT_FILES, exact_files=False)
+    table = replace(fragmented, max_files=FILES_PER_RUN, exact_files=False)
     table.compact()
     rows = table.read_history().withColumn("file", F.col("_metadata.file_path"))
     file_count = F.size(F.collect_set("file")).alias("file_count")

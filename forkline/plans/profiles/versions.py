@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
 from forkline.operators.ranking import latest
+from forkline.operators.skew import spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, VERSION_ORDER, brand, profile_fields
 from forkline.plans.profiles.staging import archived_lines
 from forkline.sinks.merged import MergedTable
+from forkline.sources.batches import batch_keys, split_into_batches
 from forkline.sources.json_lines import read_records
 from forkline.sources.scratch import Workspace
-from forkline.sources.tables import Source, batch_keys, load, report_frame
+from forkline.sources.tables import Source, load, report_frame
 
 
 def profile_versions(lines: DataFrame, *fields: str) -> DataFrame:
@@ -46,10 +48,10 @@ def upsert_profiles(spark: SparkSession, source: Source, workspace: Workspace |
         return profile_versions(batch, *PROFILE_SCHEMA.names).withColumns(extra)
 
     workspace = workspace or Workspace.fresh(spark, "profiles")
-    lines, landed_on = archived_lines(spark, source), F.col("landed_at").cast("date")
+    lines = load(spark, source, "profile_lines")
     table = MergedTable(spark, workspace.path("newest_profiles"), versions(lines).schema, newest)
-    for day in batch_keys(load(spark, source, "profile_lines"), landed_on):
-        table.merge(day, versions(lines.where(landed_on == day)))
+    for day, batch in split_into_batches(lines, F.col("landed_at").cast("date")).items():
+        table.merge(day, versions(spread(batch)))
     return table.read().select(
         "system_id",
         *VERSION_ORDER,
@@ -68,6 +70,7 @@ def profile_export_diff(spark: SparkSession, source: Source) -> DataFrame:
     Each declared field is reduced to a 64-bit digest where it is parsed, so the shuffle carries
     about a tenth of a profile's bytes.
     """
+    # `batch_keys` bounds the number of days, so the calendar is safe to broadcast.
     days = batch_keys(load(spark, source, "profile_lines"), "export_date")
     calendar = report_frame(
         spark,
@@ -85,7 +88,7 @@ def profile_export_diff(spark: SparkSession, source: Source) -> DataFrame:
             "seen_after": F.lead("export_date").over(history),
             "old": F.lag("digests").over(history),
         }
-    ).join(calendar, "export_date")
+    ).join(F.broadcast(calendar), "export_date")
     differing = F.filter(
         F.lit(PROFILE_SCHEMA.names), lambda _, index: F.col("digests")[index] != F.col("old")[index]
     )

@@ -120,8 +120,8 @@ class SnapshotTable:
         """
         run_id = run_id or run_id_at()
         self.create(rows.schema)
-        run = self._finished_run(run_id) if append else None
-        if run:
+        if append and self.runs(run_id):
+            run = self._finished_run(run_id)
             self._write_files(self._converted(rows), run)
         else:
             run = self.write(rows, run_id)
@@ -144,15 +144,15 @@ class SnapshotTable:
     def write(self, rows: DataFrame, run_id: str) -> Run:
         """Write a run that no reader sees yet.
 
-        A stopped attempt is set aside and written afresh, unless the current table already
-        serves it. Then its files are complete, and they are kept.
+        A stopped attempt is set aside and written afresh, unless a table already serves it.
+        Then its files are complete, and they are kept.
         """
         converted = self._converted(rows)
         attempts = self.runs(run_id)
         if any(attempt.is_published() for attempt in attempts):
             raise RunExistsError(f"{self.name} already has run {run_id}; append to add rows to it")
-        if attempts and (current := self.current_run()) in attempts:
-            return current
+        if attempts and self._is_served(attempts[-1]):
+            return attempts[-1]
         for attempt in attempts:
             attempt.folder.discard()
         run = Run.start(Folder.at(self.spark, self.root), run_id)
@@ -230,8 +230,17 @@ class SnapshotTable:
                 self.expire()
             run.mark_published()
 
-    def _finished_run(self, run_id: str) -> Run | None:
-        return next((run for run in reversed(self.runs(run_id)) if run.is_published()), None)
+    def _finished_run(self, run_id: str) -> Run:
+        finished = [run for run in self.runs(run_id) if run.is_published()]
+        if not finished:
+            raise UnknownRunError(f"run {run_id} of {self.name} is unfinished; publish it before appending")
+        return finished[-1]
+
+    def _is_served(self, run: Run) -> bool:
+        if run == self.current_run():
+            return True
+        prefix = ((RUN_COLUMN, run.run_id),)
+        return bool(self.history and catalog.registered_partitions(self.spark, self.history, prefix))
 
     def _retained_runs(self) -> dict[str, Run]:
         expired = self.expire(dry_run=True).run_ids

@@ -149,6 +149,22 @@ def test_a_new_process_finishes_a_run_stopped_at_any_step(new_table, rows, resta
         table.publish(rows(2, 2), day(2))
 
 
+def test_appending_to_an_unfinished_run_is_refused(new_table, rows):
+    table = new_table()
+    table.switch(table.write(rows(1), day(1)))
+    with pytest.raises(UnknownRunError, match="unfinished"):
+        table.publish(rows(2), day(1), append=True)
+
+
+def test_a_stopped_run_that_history_serves_keeps_its_files_when_it_is_finished_late(new_table, rows):
+    table = new_table()
+    table.record(table.write(rows(1), day(1)))
+    table.publish(rows(2), day(2))
+    files = set(table.read_history().inputFiles())
+    table.publish(rows(1), day(1))
+    assert set(table.read_history().inputFiles()) == files
+
+
 @pytest.mark.parametrize("options", [{}, {"history": None}], ids=["with history", "without"])
 def test_retention_spares_the_current_run_and_other_folders(new_table, rows, options):
     table = new_table(keep=2, **options)

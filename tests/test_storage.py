@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +12,7 @@ from forkline.plans.orders.changes import merge_order_runs
 from forkline.plans.orders.publishing import compact_history, publish_snapshot_history
 from forkline.plans.orders.sql import MERGED_ORDERS, RETAINED_RUNS, RUN_TOTALS
 from forkline.sinks.merged import MergedTable
+from forkline.sources.batches import split_into_batches
 from forkline.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
 from forkline.sources.storage import Folder
 from forkline.sources.tables import load
@@ -51,6 +52,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize(("offset", "is_mixed"), [("id div 100", False), ("id % 10", True)])
+def test_only_a_table_with_mixed_batches_is_sorted_into_folders_first(spark, offset, is_mixed):
+    rows = spark.range(0, 1000, numPartitions=4 * spark.sparkContext.defaultParallelism)
+    day = F.expr(f"date_add(DATE '2024-06-01', int({offset}))")
+    batches = split_into_batches(rows, day)
+    assert list(batches) == [date(2024, 6, number) for number in range(1, 11)]
+    for key, batch in batches.items():
+        assert tuples(batch) == tuples(rows.where(day == key)) and bool(batch.inputFiles()) == is_mixed
+
+
 def test_parameters_cannot_change_a_template(spark):
     # An injection attempt, made up for the test.
     attack = "x'; DROP TABLE numbers; --"
