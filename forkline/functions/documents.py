@@ -22,6 +22,7 @@ _STRICT = {
 
 
 def is_blank(line: Column) -> Column:
+    """Tell whether a line holds nothing but spaces and tabs."""
     return line.rlike(r"^[ \t]*+\z")
 
 

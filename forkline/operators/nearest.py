@@ -58,7 +58,10 @@ def nearest_sites(
 
 
 def _useful_levels(sites: DataFrame, group: str, sites_per_cell: int) -> range:
-    """Skip levels too coarse to tell sites apart, and stop where no cell is crowded."""
+    """Skip levels too coarse to tell sites apart, and stop where no cell is crowded.
+
+    Only one row per level is collected.
+    """
     levels = sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_DEEPEST))))
     shape = (
         levels.groupBy("level", group, _cell_at(F.col("level")))

@@ -49,6 +49,7 @@ class Scope:
         return moment >= time_literal(self.as_of - timedelta(days=self.lookback_days))
 
     def includes(self, metro: Column) -> Column:
+        """Tell whether a metro area is in scope. The countryside, which has none, never is."""
         return metro.isNotNull() if self.metros is None else metro.isin(*self.metros)
 
 

@@ -16,7 +16,7 @@ from forkline.plans.orders.extract import FILES_PER_RUN, ORDER_SCHEMA, PARTITION
 from forkline.sinks.quality_gate import QualityGate
 from forkline.sinks.runs import RUN_COLUMN
 from forkline.sinks.snapshots import RunExistsError, SnapshotTable
-from forkline.sources.scratch import Workspace
+from forkline.sources.scratch import Workspace, scratch_scope
 from forkline.sources.tables import Source, report_frame
 
 FIRST_DELIVERY_CHANNEL = 1
@@ -46,7 +46,8 @@ def publish_orders(
 ) -> SnapshotTable:
     """Publish every new run, oldest first, to an order table with these `SnapshotTable` options."""
     table = order_table(spark, workspace, **options)
-    table.publish_all(table.pending(order_runs(spark, source)))
+    with scratch_scope():
+        table.publish_all(table.pending(order_runs(spark, source)))
     return table
 
 
@@ -149,5 +150,6 @@ def compact_history(spark: SparkSession, source: Source, workspace: Workspace |
     table = replace(fragmented, max_files=FILES_PER_RUN, exact_files=False)
     table.compact()
     rows = table.read_history().withColumn("file", F.col("_metadata.file_path"))
+    # A compacted run has so few files that a set of their names is cheaper than a distinct count.
     file_count = F.size(F.collect_set("file")).alias("file_count")
     return rows.groupBy(RUN_COLUMN).agg(*order_totals(), file_count)

@@ -16,7 +16,7 @@ from forkline.sinks.catalog import create_external_table
 from forkline.sinks.runs import run_id_at
 from forkline.sinks.snapshots import SnapshotTable
 from forkline.sources.json_lines import land_lines, read_lines, read_records
-from forkline.sources.scratch import Workspace, scratch_folder
+from forkline.sources.scratch import Workspace, scratch_folder, scratch_scope
 from forkline.sources.storage import Folder
 from forkline.sources.tables import Source, load
 
@@ -80,7 +80,8 @@ def stage_profiles(spark: SparkSession, source: Source, workspace: Workspace | N
     A broken line keeps its row and its brand, with all other fields null.
     """
     table = staging_table(workspace or Workspace.fresh(spark, "profiles"))
-    table.publish(staged_rows(spark, restore_exports(spark, source).uri))
+    with scratch_scope():
+        table.publish(staged_rows(spark, restore_exports(spark, source).uri))
     return table.read()
 
 
@@ -93,13 +94,14 @@ def stage_profiles_daily(
     while readers still see the day before, and the job is then started again.
     """
     table = staging_table(workspace or Workspace.fresh(spark, "profiles"))
-    landing = restore_exports(spark, source)
-    days = export_days(landing)
-    if days:
-        *earlier, (last_id, last_folder) = days.items()
-        stage_days(table, landing.uri, dict(earlier))
-        table.write(staged_rows(spark, landing.uri, [last_folder]), last_id)
-    stage_days(table, landing.uri, days)
+    with scratch_scope():
+        landing = restore_exports(spark, source)
+        days = table.pending(export_days(landing))
+        if days:
+            *earlier, (last_id, last_folder) = days.items()
+            stage_days(table, landing.uri, dict(earlier))
+            table.write(staged_rows(spark, landing.uri, [last_folder]), last_id)
+        stage_days(table, landing.uri, days)
 
     current = table.current_run()
     is_current = F.col("run_id").eqNullSafe(current and current.run_id).alias("is_current")

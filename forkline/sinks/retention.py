@@ -64,6 +64,7 @@ def expire_run_folders(spark: SparkSession, table: str, keep: int, dry_run: bool
 
 
 def require_keep(keep: int) -> None:
+    """Refuse a retention that would leave no run."""
     if keep < 1:
         raise ValueError(f"at least one run must be kept, not {keep}")
 

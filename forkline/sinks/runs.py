@@ -53,6 +53,7 @@ class Run:
         return self.folder.has(_PUBLISHED)
 
     def mark_published(self) -> None:
+        """Note on storage that the run is finished, so that a repeat of it is refused."""
         if not self.is_published():
             self.folder.write(_PUBLISHED, datetime.now(timezone.utc).isoformat().encode())
 

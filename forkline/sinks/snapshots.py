@@ -71,11 +71,19 @@ class SnapshotTable:
         return cls(workspace.spark, workspace.table(name), workspace.path(name), history, **options)
 
     def create(self, schema: StructType) -> SnapshotTable:
-        """Create whichever databases and tables are missing. An existing table keeps its schema."""
-        self._ensure(self.name, schema, f"{self.root}/unpublished", self.partition_by)
+        """Create whichever databases and tables are missing. An existing table keeps its schema.
+
+        If storage already has finished runs, as after the loss of a catalog, a new current table
+        serves the newest of them and a new history table the retained ones.
+        """
+        if self._add_table(self.name, schema, f"{self.root}/unpublished", self.partition_by):
+            for run in self._newest_finished(1):
+                self.switch(run)
         if self.history:
             columns = self.read().schema[:].add(RUN_COLUMN, "string")
-            self._ensure(self.history, columns, self.root, (RUN_COLUMN, *self.partition_by))
+            if self._add_table(self.history, columns, self.root, (RUN_COLUMN, *self.partition_by)):
+                for run in self._newest_finished(self.keep):
+                    self.record(run)
         return self
 
     def add_columns(self, columns: StructType) -> None:
@@ -84,9 +92,11 @@ class SnapshotTable:
             catalog.add_columns(self.spark, table, columns)
 
     def read(self) -> DataFrame:
+        """Read the current table."""
         return self.spark.table(self.name)
 
     def read_history(self) -> DataFrame:
+        """Read the history table."""
         return self.spark.table(self.history)
 
     def read_run(self, run: Run) -> DataFrame:
@@ -216,11 +226,13 @@ class SnapshotTable:
             old.folder.discard()
         return rewritten
 
-    def _ensure(self, table: str, schema: StructType, location: str, partition_by: tuple[str, ...]) -> None:
+    def _add_table(self, table: str, schema: StructType, location: str, partition_by: tuple[str, ...]) -> bool:
+        """Create a table or check the existing one, and tell whether it is new."""
         if self.spark.catalog.tableExists(table):
             catalog.require_external(self.spark, table, partition_by)
-        else:
-            catalog.create_external_table(self.spark, table, schema, location, partition_by)
+            return False
+        catalog.create_external_table(self.spark, table, schema, location, partition_by)
+        return True
 
     def _release(self, runs: list[Run]) -> None:
         for run in runs:
@@ -242,10 +254,13 @@ class SnapshotTable:
         prefix = ((RUN_COLUMN, run.run_id),)
         return bool(self.history and catalog.registered_partitions(self.spark, self.history, prefix))
 
+    def _newest_finished(self, count: int | None) -> list[Run]:
+        last_versions = list({run.run_id: run for run in self.runs() if run.is_published()}.values())
+        return last_versions[-count:] if count else last_versions
+
     def _retained_runs(self) -> dict[str, Run]:
         expired = self.expire(dry_run=True).run_ids
-        runs = [run for run in self.runs() if run.run_id not in expired and run.is_published()]
-        return {run.run_id: run for run in runs}
+        return {run.run_id: run for run in self._newest_finished(None) if run.run_id not in expired}
 
     def _is_fragmented(self, run: Run) -> bool:
         folders = catalog.stored_partitions(run.folder, len(self.partition_by)).values()

@@ -86,9 +86,11 @@ class Workspace:
         return cls(spark, folder.uri, folder.name)
 
     def path(self, name: str) -> str:
+        """Name a folder in the workspace."""
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> str:
+        """Qualify a table's name with the workspace's database."""
         return f"{self.database}.{name}"
 
 

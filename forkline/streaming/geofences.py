@@ -44,6 +44,7 @@ class Geofences:
 
     @classmethod
     def prepare(cls, spark: SparkSession, source: Source) -> Geofences:
+        """Index the source's zones as they are now."""
         zones = PolygonIndex.build(eligible_zones(spark, source)).stored()
         return cls(zones, postal_metros(spark, source).distinct())
 
@@ -63,6 +64,7 @@ class AddressCoverage:
         self._geofences = Geofences.prepare(workspace.spark, source)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
+        """Add the matches of a stream of address changes. A repeated change adds nothing."""
         return self.table.stream_writer(changes, self._geofences.match)
 
 
@@ -91,9 +93,11 @@ class GeofenceTransitions:
         )
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
+        """Apply a stream of address changes batch by batch."""
         return changes.writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
+        """Read the transitions as corrected by all changes so far."""
         return self._transitions.read().dropna(subset="transition").drop("batch_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -145,12 +149,15 @@ class ZoneReach:
             self.table.merge("initial", self._with_diner_counts(initial))
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
+        """Recount the zones that each batch of a stream of zone changes touches, and upsert them."""
+
         def recount(batch: DataFrame) -> DataFrame:
             return self._with_diner_counts(latest(batch, ["geom_id"], CHANGE_ORDER))
 
         return self.table.stream_writer(changes, recount)
 
     def read(self) -> DataFrame:
+        """Read the zones that are not deleted."""
         zones = self.table.read().where("NOT is_delete")
         return zones.selectExpr("geom_id", "cust_id AS restaurant_id", "changed_at", "diner_count")
 

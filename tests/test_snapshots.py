@@ -149,6 +149,18 @@ def test_a_new_process_finishes_a_run_stopped_at_any_step(new_table, rows, resta
         table.publish(rows(2, 2), day(2))
 
 
+@LAYOUTS
+def test_tables_that_the_catalog_lost_come_back_from_storage(spark, new_table, rows, restart, partition_by):
+    table = new_table(partition_by=partition_by)
+    table.publish_all({day(number): rows(number) for number in (1, 2, 3)})
+    table.write(rows(4), day(4))
+    for name in (table.name, table.history):
+        spark.sql(f"DROP TABLE {name}")
+    restart()
+    table = new_table(partition_by=partition_by, keep=2)
+    assert (ids(table.read()), ids(table.read_history())) == ([3], [2, 3])
+
+
 def test_appending_to_an_unfinished_run_is_refused(new_table, rows):
     table = new_table()
     table.switch(table.write(rows(1), day(1)))
