@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.text import is_finite
@@ -50,7 +50,7 @@ def holdout_quality(scored: DataFrame, label: str) -> DataFrame:
     """Report, in one row, how the `score` does on the rows where `is_holdout` is true.
 
     `baseline_log_loss` is that of always predicting the training rate. The area under the ROC
-    curve comes from a histogram of the scores, so only `AUC_BINS` rows are ever sorted.
+    curve comes from a histogram of the scores, so at most `AUC_BINS` rows are ever gathered.
     """
     truth, held, score = F.col(label), F.col("is_holdout"), F.col("score")
     bins = scored.groupBy(F.floor(score * AUC_BINS).alias("bin")).agg(
@@ -60,13 +60,22 @@ def holdout_quality(scored: DataFrame, label: str) -> DataFrame:
         F.count_if(~held).alias("trained"),
         F.count_if(~held & truth).alias("trained_yes"),
     )
-    beaten = F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2
+    # Going up the bins, each positive beats the negatives below it and half of those beside it.
+    wins = F.expr(
+        """aggregate(
+            sort_array(collect_list(struct(bin, yes, no))),
+            struct(0D AS below, 0D AS wins),
+            (so_far, here) -> struct(
+                so_far.below + here.no AS below,
+                so_far.wins + here.yes * (so_far.below + here.no / 2) AS wins)
+        ).wins"""
+    )
     yes, no = F.sum("yes"), F.sum("no")
     rate = F.try_divide(F.sum("trained_yes"), F.sum("trained"))
-    return bins.withColumn("beaten", beaten).agg(
+    return bins.agg(
         (yes + no).cast("bigint").alias("holdout_count"),
         yes.cast("bigint").alias("positive_count"),
         F.try_divide(F.sum("loss"), yes + no).alias("log_loss"),
         F.try_divide(-yes * F.log(rate) - no * F.log(1 - rate), yes + no).alias("baseline_log_loss"),
-        F.try_divide(F.sum(F.col("yes") * F.col("beaten")), yes * no).alias("auc"),
+        F.try_divide(wins, yes * no).alias("auc"),
     )

@@ -90,7 +90,7 @@ def _seed(spots: DataFrame, group: str, k: int, summary_size: int) -> DataFrame:
     share = (weight / F.col("total") + (1 + F.coalesce(remoteness, F.lit(1))) / F.col("spots")) / 3
     chance = F.least(share * summary_size, F.lit(1.0))
     draw = F.pmod(F.xxhash64("lat", "lon"), F.lit(2**52)) / 2**52
-    summary = lookup(spots, overall, group).where(draw < chance)
+    summary = lookup(spots, materialize(overall), group).where(draw < chance)
     summary = summary.select(group, "lat", "lon", (weight / chance).alias("weight"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:

@@ -39,7 +39,7 @@ def pack(
     list_number = F.pmod(F.xxhash64("_item", "_start"), F.coalesce("_lists", F.lit(1)))
     items = F.sort_array(F.flatten(F.collect_list(F.array_repeat("_item", copies))))
     return (
-        lookup(counted, oversized, keys, "left")
+        lookup(counted, materialize(oversized), keys, "left")
         .withColumn("_start", starts)
         .groupBy(*keys, list_number.alias("_list"))
         .agg(items.alias(name))

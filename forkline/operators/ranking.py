@@ -60,5 +60,5 @@ def with_adjacent(
     )
     within = Window.partitionBy(*keys, "_range").orderBy(*order)
     ordered = marked.withColumn("_inside", shift("_own").over(within))
-    joined = lookup(ordered, handed_over, [*keys, "_range"], "left")
+    joined = lookup(ordered, materialize(handed_over), [*keys, "_range"], "left")
     return joined.select(*rows.columns, F.coalesce("_inside", "_outside")["value"].alias(name))

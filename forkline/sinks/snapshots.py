@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,12 +76,12 @@ class SnapshotTable:
         If storage already has finished runs, as after the loss of a catalog, a new current table
         serves the newest of them and a new history table the retained ones.
         """
-        if self._add_table(self.name, schema, f"{self.root}/unpublished", self.partition_by):
+        if self._add_table(self.name, schema, self._placeholder, self.partition_by):
             for run in self._newest_finished(1):
                 self.switch(run)
         if self.history:
             columns = self.read().schema[:].add(RUN_COLUMN, "string")
-            if self._add_table(self.history, columns, self.root, (RUN_COLUMN, *self.partition_by)):
+            if self._add_table(self.history, columns, self._root, (RUN_COLUMN, *self.partition_by)):
                 for run in self._newest_finished(self.keep):
                     self.record(run)
         return self
@@ -115,7 +115,7 @@ class SnapshotTable:
 
     def runs(self, run_id: str | None = None) -> list[Run]:
         """List the run folders on storage, finished or not, oldest first."""
-        return stored_runs(Folder.at(self.spark, self.root), run_id)
+        return stored_runs(self._root, run_id)
 
     def pending[Value](self, by_run_id: Mapping[str, Value]) -> dict[str, Value]:
         """Keep the entries for runs newer than all finished ones: what a restarted job has left to do."""
@@ -165,7 +165,7 @@ class SnapshotTable:
             return attempts[-1]
         for attempt in attempts:
             attempt.folder.discard()
-        run = Run.start(Folder.at(self.spark, self.root), run_id)
+        run = Run.start(self._root, run_id)
         self._write_files(converted, run)
         return run
 
@@ -176,6 +176,7 @@ class SnapshotTable:
         one; readers who need a single run at every moment filter the history table by its id.
         """
         catalog.set_location(self.spark, self.name, run.folder)
+        self._placeholder.discard()
         if self.partition_by:
             partitions = catalog.stored_partitions(run.folder, len(self.partition_by))
             catalog.sync_partitions(self.spark, self.name, partitions)
@@ -226,12 +227,23 @@ class SnapshotTable:
             old.folder.discard()
         return rewritten
 
-    def _add_table(self, table: str, schema: StructType, location: str, partition_by: tuple[str, ...]) -> bool:
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder.at(self.spark, self.root)
+
+    @cached_property
+    def _placeholder(self) -> Folder:
+        """The empty folder that the current table points at until its first run."""
+        return self._root / "unpublished"
+
+    def _add_table(self, table: str, schema: StructType, folder: Folder, partition_by: tuple[str, ...]) -> bool:
         """Create a table or check the existing one, and tell whether it is new."""
         if self.spark.catalog.tableExists(table):
             catalog.require_external(self.spark, table, partition_by)
             return False
-        catalog.create_external_table(self.spark, table, schema, location, partition_by)
+        if not folder.exists():
+            folder.create()
+        catalog.create_external_table(self.spark, table, schema, folder.uri, partition_by)
         return True
 
     def _release(self, runs: list[Run]) -> None:
