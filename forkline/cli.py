@@ -99,6 +99,11 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
     table.publish(spark.read.parquet(*arguments.files), arguments.run_id, arguments.append)
 
 
+def append(spark: SparkSession, arguments: Arguments) -> None:
+    """Add Parquet files to a finished run as a named delivery. Sending it again changes nothing."""
+    _existing_table(spark, arguments).append(spark.read.parquet(*arguments.files), arguments.run_id, arguments.delivery)
+
+
 def roll_back(spark: SparkSession, arguments: Arguments) -> None:
     """Make a table serve one of its retained runs again."""
     _existing_table(spark, arguments).roll_back(arguments.run_id)
@@ -151,6 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--schema", help="the columns, if the table is new; by default those of the files")
     options.add_argument("--run-id", help="yyyyMMdd_HHmm; by default the present minute")
     options.add_argument("--append", action="store_true", help="add the rows to an existing run")
+    options = command(append, _table_options)
+    options.add_argument("files", nargs="+", help="Parquet files or folders")
+    options.add_argument("--run-id", required=True, help="the run to add the rows to")
+    options.add_argument("--delivery", required=True, help="a name by which a repeat is recognized")
     command(roll_back, _table_options).add_argument("run_id")
     command(compact, _table_options).set_defaults(max_files=10)
     command(expire, _table_options).add_argument("--dry-run", action="store_true", help="change nothing")

@@ -1,6 +1,7 @@
 """Publish the runs of the order extract as snapshots, and maintain the published tables.
 
-Every job takes the workspace that holds the tables. Without one it starts in fresh scratch space.
+Every job takes the workspace that holds the tables, and continues from what it finds there.
+Without one it starts in fresh scratch space.
 """
 
 from __future__ import annotations
@@ -94,40 +95,45 @@ def publish_append_run(
     """
     table = order_table(spark, workspace, with_history=True)
     comes_first = F.col("channel_code").eqNullSafe(FIRST_DELIVERY_CHANNEL)
-    for run_id, rows in order_runs(spark, source).items():
-        table.publish(rows.where(comes_first), run_id)
-        table.publish(rows.where(~comes_first), run_id, append=True)
-        try:
-            table.publish(rows, run_id)
-        except RunExistsError as refusal:
-            log.info("repeat refused: %s", refusal)
+    # A stopped job may have left the newest run without its second delivery.
+    resume_at = max(table.retained_runs(), default="")
+    with scratch_scope():
+        for run_id, rows in order_runs(spark, source).items():
+            if run_id >= resume_at:
+                _offer(table, rows.where(comes_first), run_id)
+                table.append(rows.where(~comes_first), run_id, delivery="other_channels")
+                _offer(table, rows, run_id)
     return history_summary(table)
 
 
 def publish_backfill(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
     """Publish the oldest run after all others. It becomes current, so retention spares it."""
     table = order_table(spark, workspace, with_history=True)
-    runs = list(order_runs(spark, source).items())
-    table.publish_all(dict(runs[1:]))
-    table.publish_all(dict(runs[:1]))
+    with scratch_scope():
+        runs = list(order_runs(spark, source).items())
+        table.publish_all(table.pending(dict(runs[1:])))
+        for run_id, rows in runs[:1]:
+            _offer(table, rows, run_id)
     return history_summary(table).drop("order_count")
 
 
 def snapshot_rollback(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
     """Publish every run, withdraw the newest, and return what readers then see."""
-    table = order_table(spark, workspace, with_history=True)
-    runs = table.publish_all(order_runs(spark, source))
-    if len(runs) > 1:
-        table.roll_back(runs[-2].run_id)
+    table = publish_orders(spark, source, workspace, with_history=True)
+    run_ids = list(table.retained_runs())
+    if len(run_ids) > 1:
+        table.roll_back(run_ids[-2])
     return table.read()
 
 
 def publish_quality_gate(
     spark: SparkSession, source: Source, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Offer each run for publishing, holding back short runs and runs with unreadable totals."""
+    """Offer each new run for publishing, holding back short runs and runs with unreadable totals."""
     gate = QualityGate(order_table(spark, workspace, with_history=True), "order_total")
-    audits = [gate.offer(rows, run_id) for run_id, rows in order_runs(spark, source).items()]
+    with scratch_scope():
+        offered = gate.table.pending(order_runs(spark, source))
+        audits = [gate.offer(rows, run_id) for run_id, rows in offered.items()]
     return report_frame(
         spark,
         map(astuple, audits),
@@ -153,3 +159,11 @@ def compact_history(spark: SparkSession, source: Source, workspace: Workspace |
     # A compacted run has so few files that a set of their names is cheaper than a distinct count.
     file_count = F.size(F.collect_set("file")).alias("file_count")
     return rows.groupBy(RUN_COLUMN).agg(*order_totals(), file_count)
+
+
+def _offer(table: SnapshotTable, rows: DataFrame, run_id: str) -> None:
+    """Publish a run, and carry on if the table refuses it as a repeat."""
+    try:
+        table.publish(rows, run_id)
+    except RunExistsError as refusal:
+        log.info("repeat refused: %s", refusal)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from forkline.functions.columns import first_match, once
 from forkline.functions.documents import first_misfit, is_blank, read_checked, read_record
-from forkline.operators.skew import spread
+from forkline.operators.skew import lookup, spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, brand, profile_fields
 from forkline.sinks.catalog import create_external_table
 from forkline.sinks.runs import run_id_at
 from forkline.sinks.snapshots import SnapshotTable
 from forkline.sources.json_lines import land_lines, read_lines, read_records
-from forkline.sources.scratch import Workspace, scratch_folder, scratch_scope
+from forkline.sources.scratch import Workspace, materialize, scratch_folder, scratch_scope
 from forkline.sources.storage import Folder
 from forkline.sources.tables import Source, load
 
@@ -31,6 +31,16 @@ def archived_lines(spark: SparkSession, source: Source) -> DataFrame:
     return spread(load(spark, source, "profile_lines"))
 
 
+def not_yet_loaded(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Drop the lines that are listed in `loaded`, by `file_path` and whatever other columns it has.
+
+    The list is first cut down to the files on offer and stored. It is then usually empty or
+    small, and the lines need no shuffle.
+    """
+    repeated = lookup(loaded, lines.select("file_path").distinct(), "file_path", "semi")
+    return lookup(lines, materialize(repeated), loaded.columns, "anti")
+
+
 def restore_exports(spark: SparkSession, source: Source) -> Folder:
     """Lay the archived lines out as files in a fresh landing folder, with a subfolder per day."""
     landing = scratch_folder(spark, "landing")
@@ -168,14 +178,21 @@ def quarantine_profile_lines(
     """Add sound lines to `accepted_profiles` and the rest to `quarantined_lines`; list the rest.
 
     A line is rejected if it is broken, has no id, or holds a value of the wrong type. Both
-    tables are partitions of a single write, so the input is read and parsed once.
+    tables are partitions of a single write, so the input is parsed once. Lines that either table
+    has already are skipped, so the job can be repeated after a stop or when more files land.
     """
     workspace = workspace or Workspace.fresh(spark, "profiles")
+    root = workspace.path("validated_lines")
+    lines = archived_lines(spark, source)
+    if Folder.at(spark, root).exists():
+        stored = spark.read.schema("file_path string, line_no bigint").parquet(root)
+        lines = not_yet_loaded(lines, stored.drop("target"))
+
     is_accepted = F.col("reason").isNull()
     origin = ["file_path", "line_no", "export_date", "brand"]
     faults = ["reason", "bad_field", "json_text"]
     routed = (
-        validate_lines(archived_lines(spark, source))
+        validate_lines(lines)
         .withColumns(
             {
                 "brand": brand(),
@@ -186,7 +203,6 @@ def quarantine_profile_lines(
         )
         .select("target", *origin, *faults, "profile.*")
     )
-    root = workspace.path("validated_lines")
     routed.write.mode("append").partitionBy("target").parquet(root)
     for name, columns in (("accepted_profiles", PROFILE_SCHEMA.names), ("quarantined_lines", faults)):
         schema = routed.select(*origin, *columns).schema

@@ -11,7 +11,7 @@ from forkline.operators.skew import spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, VERSION_ORDER, brand, profile_fields
 from forkline.plans.profiles.staging import archived_lines
 from forkline.sinks.merged import MergedTable
-from forkline.sources.batches import batch_keys, split_into_batches
+from forkline.sources.batches import batch_keys, batch_sizes, split_into_batches
 from forkline.sources.json_lines import read_records
 from forkline.sources.scratch import Workspace, scratch_scope
 from forkline.sources.tables import Source, load, report_frame
@@ -36,7 +36,8 @@ def upsert_profiles(spark: SparkSession, source: Source, workspace: Workspace |
     """Merge the exports, by the day on which they landed, into a table of newest versions.
 
     The table has all declared fields. A late file never overwrites a newer export, and a job
-    that was stopped resumes with the first day that it has not merged, so pass whole days only.
+    that was stopped resumes with the first day that it has not merged. A day on which more lines
+    have landed since is merged again.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -50,9 +51,11 @@ def upsert_profiles(spark: SparkSession, source: Source, workspace: Workspace |
     workspace = workspace or Workspace.fresh(spark, "profiles")
     lines = load(spark, source, "profile_lines")
     table = MergedTable(spark, workspace.path("newest_profiles"), versions(lines).schema, newest)
+    landing_day = F.col("landed_at").cast("date")
+    line_counts = batch_sizes(lines, landing_day)
     with scratch_scope():
-        for day, batch in split_into_batches(lines, F.col("landed_at").cast("date")).items():
-            table.merge(day, versions(spread(batch)))
+        for day, batch in split_into_batches(lines, landing_day).items():
+            table.merge(f"{day}: {line_counts[day]} lines", versions(spread(batch)))
     return table.read().select(
         "system_id",
         *VERSION_ORDER,

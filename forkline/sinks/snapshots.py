@@ -8,9 +8,10 @@ after a stop at any step, publishing the same run again finishes it. One writer
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from forkline.concurrency import side_by_side
 from forkline.operators.conform import conform, require_columns
-from forkline.sinks import catalog, retention
+from forkline.sinks import catalog, deliveries, retention
 from forkline.sinks.runs import RUN_COLUMN, Run, run_id_at, stored_runs
 from forkline.sources.scratch import Workspace
 from forkline.sources.storage import Folder
@@ -117,6 +118,11 @@ class SnapshotTable:
         """List the run folders on storage, finished or not, oldest first."""
         return stored_runs(self._root, run_id)
 
+    def retained_runs(self) -> dict[str, Run]:
+        """Map the id of each finished run that has not expired, oldest first, to its last version."""
+        expired = self.expire(dry_run=True).run_ids
+        return {run.run_id: run for run in self._newest_finished(None) if run.run_id not in expired}
+
     def pending[Value](self, by_run_id: Mapping[str, Value]) -> dict[str, Value]:
         """Keep the entries for runs newer than all finished ones: what a restarted job has left to do."""
         newest = max((run.run_id for run in self.runs() if run.is_published()), default="")
@@ -126,15 +132,25 @@ class SnapshotTable:
         """Publish rows as one run, converted to the table's types, and make it current.
 
         The id defaults to the present minute. A finished run's id is refused unless `append`
-        asks to add the rows to that run. An append is not safe to repeat blindly.
+        asks to add the rows to that run.
         """
         run_id = run_id or run_id_at()
-        self.create(rows.schema)
         if append and self.runs(run_id):
-            run = self._finished_run(run_id)
-            self._write_files(self._converted(rows), run)
-        else:
-            run = self.write(rows, run_id)
+            return self.append(rows, run_id)
+        self.create(rows.schema)
+        run = self.write(rows, run_id)
+        self._release([run])
+        return run
+
+    def append(self, rows: DataFrame, run_id: str, delivery: str | None = None) -> Run:
+        """Add rows to a finished run and make it current.
+
+        A named `delivery` is added once however often it is sent, so after a stop the call can
+        simply be repeated. Without a name every call adds its rows.
+        """
+        run = self._finished_run(run_id)
+        self.create(rows.schema)
+        deliveries.add(run, delivery or uuid.uuid4().hex, partial(self._write_files, self._converted(rows)))
         self._release([run])
         return run
 
@@ -199,7 +215,7 @@ class SnapshotTable:
 
     def roll_back(self, run_id: str) -> Run:
         """Serve a retained run again. No data is copied and the history table stays as it is."""
-        run = self._retained_runs().get(run_id)
+        run = self.retained_runs().get(run_id)
         if run is None:
             raise UnknownRunError(f"{self.name} retains no run {run_id}")
         self.switch(run)
@@ -213,11 +229,12 @@ class SnapshotTable:
 
         def rewrite(old: Run) -> Run:
             new = Run.start(old.folder.parent, old.run_id)
+            deliveries.remember(new, deliveries.finish(old))
             self._write_files(self.read_run(old), new)
             return new
 
         current = self.current_run()
-        fragmented = [run for run in self._retained_runs().values() if self._is_fragmented(run)]
+        fragmented = [run for run in self.retained_runs().values() if self._is_fragmented(run)]
         rewritten = side_by_side(self.spark, rewrite, fragmented)
         for old, new in zip(fragmented, rewritten):
             if current and current.run_id == new.run_id:
@@ -270,10 +287,6 @@ class SnapshotTable:
         last_versions = list({run.run_id: run for run in self.runs() if run.is_published()}.values())
         return last_versions[-count:] if count else last_versions
 
-    def _retained_runs(self) -> dict[str, Run]:
-        expired = self.expire(dry_run=True).run_ids
-        return {run.run_id: run for run in self._newest_finished(None) if run.run_id not in expired}
-
     def _is_fragmented(self, run: Run) -> bool:
         folders = catalog.stored_partitions(run.folder, len(self.partition_by)).values()
         limit = self.max_files

@@ -17,6 +17,11 @@ def batch_keys(rows: DataFrame, key: Column | str) -> list:
     return [row[0] for row in _collect_batches(rows.select(key).distinct())]
 
 
+def batch_sizes(rows: DataFrame, key: Column | str) -> dict[object, int]:
+    """Map each value of a key, in ascending order, to its number of rows."""
+    return dict(_collect_batches(rows.groupBy(key).count()))
+
+
 def split_into_batches(scan: DataFrame, key: Column) -> dict[object, DataFrame]:
     """Map each value of a non-null key, in ascending order, to its rows.
 

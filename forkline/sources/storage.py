@@ -66,8 +66,7 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """Count the entries directly inside whose names match a glob pattern."""
-        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return len(self._file_system.listStatus(self._path, matching))
+        return len(self._matching(pattern))
 
     def size(self) -> int:
         """Add up the bytes of all files below."""
@@ -92,6 +91,14 @@ class Folder:
         if not self._file_system.rename(draft, self._child(name)):
             raise OSError(f"could not write {name} in {self.uri}")
 
+    def move_files(self, pattern: str, target: Folder) -> None:
+        """Move the files directly inside that match a glob pattern. No file is ever replaced."""
+        for entry in self._matching(pattern):
+            name = entry.getPath().getName()
+            self._file_system.mkdirs(target._path)
+            if target.has(name) or not self._file_system.rename(entry.getPath(), target._child(name)):
+                raise OSError(f"could not move {name} from {self.uri} to {target.uri}")
+
     def create(self) -> Folder:
         """Make the folder, which must be new."""
         if self.exists():
@@ -112,3 +119,7 @@ class Folder:
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
+
+    def _matching(self, pattern: str):
+        names = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._file_system.listStatus(self._path, names)

@@ -45,6 +45,15 @@ def test_export_files_are_staged_and_flattened(spark, workspace, tmp_path):
     assert tuples(spark.table(workspace.table("flat"))) == [("app_yyy", 1), ("other", 1)]
 
 
+def test_a_delivery_that_is_sent_twice_is_added_once(spark, workspace, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/rows")
+    request = [f"{tmp_path}/rows", *target(workspace, "numbers"), "--run-id", "20240101_0000"]
+    main(["publish", *request])
+    for _ in range(2):
+        main(["append", *request, "--delivery", "late"])
+    assert spark.table(workspace.table("numbers")).count() == 4
+
+
 def test_a_table_is_published_rolled_back_and_expired(spark, workspace, tmp_path, capsys):
     table = target(workspace, "numbers")
     for number in (1, 2, 3):

@@ -123,6 +123,43 @@ def test_appended_rows_show_in_both_tables(new_table, rows, partition_by):
     assert ids(table.read()) == ids(table.read_history()) == [1, 2, 3]
 
 
+@LAYOUTS
+def test_a_named_delivery_counts_once_across_stops_and_repeats(new_table, rows, restart, monkeypatch, partition_by):
+    table = new_table(partition_by=partition_by)
+    table.publish(rows(1), day(1))
+    late = rows(2, 2).union(rows(3, brand="b/c: d"))
+    with pytest.raises(Exception, match="disk full"):
+        table.append(late.where(F.assert_true(F.col("id") != "3", "disk full").isNull()), day(1), "late")
+    assert ids(table.read()) == [1]
+
+    move_files = storage.Folder.move_files
+
+    def stop_after_one_file(folder, pattern, target):
+        for file in Path(folder.uri.removeprefix("file:")).glob(f"part{pattern}"):
+            move_files(folder, file.name, target)
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(storage.Folder, "move_files", stop_after_one_file)
+        table.append(late, day(1), "late")
+    for _ in range(2):
+        restart()
+        table.append(late, day(1), "late")
+        assert ids(table.read()) == ids(table.read_history()) == [1, 2, 2, 3]
+
+
+def test_a_compacted_run_remembers_its_deliveries(new_table, rows):
+    table = new_table(max_files=1)
+    table.publish(rows(1), day(1))
+    table.append(rows(2), day(1), "late")
+    assert len(table.compact()) == 1
+    table.append(rows(2), day(1), "late")
+    table.append(rows(3), day(1), "later")
+    assert ids(table.read()) == ids(table.read_history()) == [1, 2, 3]
+    with pytest.raises(ValueError, match="delivery's name"):
+        table.append(rows(4), day(1), "../escape")
+
+
 @LAYOUTS
 def test_a_failed_write_shows_nowhere_and_expires_nothing(new_table, rows, partition_by):
     table = new_table(keep=1, partition_by=partition_by)
