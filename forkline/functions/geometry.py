@@ -137,6 +137,11 @@ def in_range(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
 
 
+def is_geocoded(lat: Column, lon: Column) -> Column:
+    """Tell a real position from a failed geocode, which lies off the globe or at 0, 0."""
+    return in_range(lat, lon) & ((lat != 0) | (lon != 0))
+
+
 def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Measure the distance between two places in metres, by the haversine formula."""
     north = F.sin(F.radians(lat_b - lat_a) / 2)

@@ -51,6 +51,41 @@ def changed(table: str, feed: str, key: str, values: str) -> str:
             AND NOT is_delete)"""
 
 
+def mended(table: str, columns: str) -> str:
+    """Select some columns of a table, with its `lat`, `lon` and `zip` mended by the postal map."""
+    return rf"""(
+        WITH written AS (
+            SELECT *, lat::VARCHAR AS lat_text, lon::VARCHAR AS lon_text,
+                   {number("replace(lat::VARCHAR, ',', '.')")} AS a,
+                   {number("replace(lon::VARCHAR, ',', '.')")} AS b,
+                   if(zip IN (FROM codes), zip, regexp_extract(zip, '^ *(\d{{5}})(-\d{{4}})? *$', 1)) AS code
+            FROM {table}),
+        judged AS (
+            SELECT *, coalesce(code IN (FROM codes), false) AS is_known,
+                   a + b IS NOT NULL AND lat_text || lon_text LIKE '%,%' AS has_comma,
+                   a + b IS NOT NULL AND (
+                       greatest(abs(b - centre_y), abs(a - centre_x)) <= 1
+                           AND greatest(abs(a - centre_y), abs(b - centre_x)) > 1
+                       OR abs(a) > 90 AND abs(a) <= 180 AND abs(b) <= 90) AS is_swapped,
+                   if(is_swapped, b, a) AS y, if(is_swapped, a, b) AS x,
+                   abs(y) <= 90 AND abs(x) <= 180 AND (y <> 0 OR x <> 0) AS is_place,
+                   if(has_comma, replace(lat_text, ',', '.'), lat_text) AS a_text,
+                   if(has_comma, replace(lon_text, ',', '.'), lon_text) AS b_text
+            FROM written LEFT JOIN centres USING (code)),
+        repaired AS (
+            SELECT *, nullif(concat_ws(',',
+                       if(has_comma, 'decimal_comma', NULL), if(is_known AND code <> zip, 'trimmed_zip', NULL),
+                       if(is_swapped, 'swapped_axes', NULL), if(usual_code IS NULL, NULL, 'inferred_zip')),
+                   '') AS repairs
+            FROM judged LEFT JOIN cells
+              ON cell_y = if(is_place AND NOT is_known, floor(y * 64), NULL) AND cell_x = floor(x * 64))
+        SELECT {columns}, if(is_swapped, b_text, a_text) AS lat, if(is_swapped, a_text, b_text) AS lon,
+               if(is_known, code, coalesce(usual_code, zip)) AS zip,
+               if(is_place AND (is_known OR usual_code IS NOT NULL),
+                  if(repairs IS NULL, 'sound', 'repaired'), 'beyond_repair') AS status, repairs
+        FROM repaired)"""
+
+
 CHANGED_ADDRESSES = changed("diner_last_address", "address_change", "diner_id", "lat, lon, zip")
 CHANGED_ZONES = changed("geom", "geom_change", "geom_id", "cust_id, g")
 
@@ -212,3 +247,38 @@ WINBACK_AUDIENCE = f"""WITH {CURRENT}, {zones()}, {diners()}, {polygons("SELECT
     JOIN ({NUMERIC_ADDRESSES}) ON diner_id = login_user_id JOIN postal_code_dim ON zip = postal_code
     JOIN inside USING (lat, lon) JOIN zones USING (shape, cbsa_name)
     WHERE last_order_date < {_CUTOFF} GROUP BY ALL"""
+
+_POSTAL_MAP = f"""
+    codes AS (SELECT DISTINCT postal_code FROM postal_code_dim WHERE postal_code IS NOT NULL),
+    votes AS (
+        SELECT zip AS code, floor(lat * 64) AS cell_y, floor(lon * 64) AS cell_x, count(DISTINCT diner_id) AS n
+        FROM ({NUMERIC_ADDRESSES})
+        WHERE zip IN (FROM codes) AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)
+        GROUP BY ALL),
+    centres AS (
+        SELECT code, (cell_y + 0.5) / 64 AS centre_y, (cell_x + 0.5) / 64 AS centre_x FROM votes
+        QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, cell_y DESC, cell_x DESC) = 1),
+    cells AS (
+        SELECT cell_y, cell_x, code AS usual_code FROM votes
+        QUALIFY row_number() OVER (PARTITION BY cell_y, cell_x ORDER BY n DESC, code DESC) = 1)"""
+
+MENDED_ADDRESSES = f"WITH {_POSTAL_MAP} SELECT * FROM {mended('diner_last_address', 'diner_id')}"
+
+RECOVERED_PAIRS = f"""WITH {_POSTAL_MAP},
+    addresses AS {mended("diner_last_address", "diner_id")},
+    restaurants AS {mended("restaurant", "cust_id, test_restaurant, package_state_type_id")},
+    points AS (
+        SELECT diner_id, {number("a.lat")} AS lat, {number("a.lon")} AS lon, cbsa_name,
+               repairs IS NOT NULL AS is_mended
+        FROM addresses a JOIN login_user ON diner_id = login_user_id
+        JOIN ({ACTIVE_EMAILS}) USING (email) JOIN postal_code_dim ON zip = postal_code),
+    zones AS (
+        SELECT cust_id AS restaurant_id, g AS wkt, md5(g) AS shape, cbsa_name,
+               coalesce(repairs LIKE '%zip%', false) AS is_recoded
+        FROM restaurants JOIN geom USING (cust_id) JOIN postal_code_dim ON zip = postal_code
+        WHERE {_IS_LIVE}),
+    {polygons("SELECT wkt FROM zones")}, {containment("FROM points")}
+    SELECT diner_id, restaurant_id, cbsa_name, bool_and(is_mended) AS needs_address_repair,
+           bool_and(is_recoded) AS needs_restaurant_repair
+    FROM points JOIN inside USING (lat, lon) JOIN zones USING (shape, cbsa_name)
+    GROUP BY ALL HAVING needs_address_repair OR needs_restaurant_repair"""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import once
-from forkline.functions.geometry import in_range, read_polygon, write_polygon
+from forkline.functions.geometry import in_range, is_geocoded, read_polygon, write_polygon
 from forkline.operators.containment import containment_join
 from forkline.operators.kmeans import kmeans
 from forkline.operators.ranking import latest
@@ -51,9 +51,8 @@ def delivery_hub_sites(
 
     Addresses off the globe or at 0, 0 are failed geocodes and are left out.
     """
-    lat, lon = F.col("lat"), F.col("lon")
     points = diner_points(spark, source, scope).drop("zip").distinct()
-    located = points.where(in_range(lat, lon) & ((lat != 0) | (lon != 0)))
+    located = points.where(is_geocoded(F.col("lat"), F.col("lon")))
     sites = kmeans(located, "cbsa_name", hubs, tolerance)
     return sites.withColumnsRenamed({"number": "hub_no", "size": "point_count"})
 
