@@ -128,7 +128,7 @@ def subscription_history(spark: SparkSession, source: Source) -> DataFrame:
     starts = versions.withColumns(
         {
             "is_start": ~consent.eqNullSafe(F.lag(consent).over(history)),
-            "remaining": F.count("*").over(history.rowsBetween(0, Window.unboundedFollowing)),
+            "remaining": F.count("*").over(Window.partitionBy("system_id")) - F.row_number().over(history) + 1,
         }
     ).where("is_start")
     return starts.select(
