@@ -7,12 +7,17 @@ the area and right and top edges do not, so zones that tile a town share no poin
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import by_name, let
 from forkline.functions.text import NUMBER, is_finite
 
+Edge = Column | Mapping[str, Column]
+"""The `x0`, `y0`, `x1` and `y1` of an edge, as one struct or as four columns."""
+
 EARTH_RADIUS_M = 6_371_000.0
 KM_PER_DEGREE = 111.195
 # A vertex this close to a line, in degrees, lies on it: decimal coordinates are inexact in binary.
@@ -94,28 +99,21 @@ def edges(rings: Column) -> Column:
     return F.flatten(F.transform(rings, ring_edges))
 
 
-def x_at(edge: Column, y: Column) -> Column:
+def x_at(edge: Edge, y: Column) -> Column:
     """Find where the line through an edge is at height y; null for a level edge."""
     x0, y0 = edge["x0"], edge["y0"]
     return x0 + F.try_divide(y - y0, edge["y1"] - y0) * (edge["x1"] - x0)
 
 
-def encloses(polygon_edges: Column, x: Column, y: Column, unrolled: int = 0) -> Column:
-    """Tell whether an odd number of the edges pass to the right of a point.
-
-    Spark interprets functions over arrays, so the first `unrolled` edges are spelled out and
-    get compiled. That pays where the lists are short.
-    """
+def passes_right_of(edge: Edge, x: Column, y: Column) -> Column:
+    """Tell whether a ray from a point to the right crosses an edge, whose upper end does not count."""
+    return (edge["y0"] <= y) & (y < edge["y1"]) & (x < x_at(edge, y))
 
-    def is_crossed(edge: Column) -> Column:
-        return (edge["y0"] <= y) & (y < edge["y1"]) & (x < x_at(edge, y))
 
-    count = F.array_size(polygon_edges)
-    rest = F.slice(polygon_edges, unrolled + 1, count) if unrolled else polygon_edges
-    crossings = F.when(count > unrolled, F.array_size(F.filter(rest, is_crossed))).otherwise(0)
-    for index in range(unrolled):
-        crossings += F.when(count > index, is_crossed(F.get(polygon_edges, index)).cast("int")).otherwise(0)
-    return crossings % 2 == 1
+def encloses(polygon_edges: Column, x: Column, y: Column) -> Column:
+    """Tell whether an odd number of the edges pass to the right of a point. No edges give false."""
+    crossed = F.filter(polygon_edges, lambda edge: passes_right_of(edge, x, y))
+    return polygon_edges.isNotNull() & (F.array_size(crossed) % 2 == 1)
 
 
 def contains(wkt: Column, x: Column, y: Column) -> Column:

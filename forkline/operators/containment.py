@@ -13,29 +13,35 @@ so there are three tiers:
 
 A band is in exactly one tier and a point has exactly one cell per tier, so the join finds each
 pair once and needs no deduplication.
+
+Spark cannot compile a join whose condition holds a function over an array. So a cell's first edges
+travel as plain columns, and the few cells that have more are settled in a step after the join.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import once
-from forkline.functions.geometry import bounds, edges, encloses, read_polygon, x_at
+from forkline.functions.geometry import bounds, edges, encloses, passes_right_of, read_polygon, x_at
 from forkline.functions.grid import COARSE_FACTOR, FINE_CELL, cell_id, cell_index
 from forkline.operators.skew import ROWS_PER_TASK, salted_join, spread
 from forkline.sources.scratch import materialize
 
 MAX_CELLS_PER_BAND = 32
-UNROLLED_EDGES = 8
+# More would grow the generated code towards the size at which the JVM stops compiling it.
+PLAIN_EDGES = 8
 
 _FINE, _COARSE, _ROW = range(3)
-_BAND_COLUMNS = ("_low", "_high", "_left", "_right", "_edges")
+_BAND_LIMITS = ("_low", "_high", "_left", "_right")
+_EDGE_COLUMNS = [{end: f"_{end}_{index}" for end in ("x0", "y0", "x1", "y1")} for index in range(PLAIN_EDGES)]
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,8 @@ class PolygonIndex:
         cell_size = 2.0 ** math.floor(math.log2(cell_size) + 0.5)
         carried = [name for name in polygons.columns if name != wkt]
         bands = _list_under_cells(_with_extents(_cut_into_bands(polygons, wkt, cell_size)), cell_size)
-        return cls(bands.select(*carried, "_cell", *_BAND_COLUMNS), cell_size)
+        bands = bands.select(*carried, "_cell", *_BAND_LIMITS, "_edges")
+        return cls(bands.withColumns(_unpacked_edges()).drop("_edges"), cell_size)
 
     def stored(self) -> PolygonIndex:
         """Compute the index once, for use by several joins or by every batch of a stream.
@@ -87,7 +94,13 @@ class PolygonIndex:
         bands = self.bands if self.is_stored else self.bands.hint("merge")
         candidates = salted_join(probes, bands, ["_cell", *on], rows_per_task)
         test = _is_in_band(x, y) if condition is None else condition & _is_in_band(x, y)
-        return candidates.where(test).drop("_cell", *_BAND_COLUMNS)
+        return (
+            candidates.where(test)
+            .withColumn("_is_odd", once(_crosses_plain_edges_oddly(x, y)))
+            .drop("_cell", *_BAND_LIMITS, *_unpacked_edges())
+            .where(F.col("_is_odd") != _crosses_more_edges_oddly(x, y))
+            .drop("_is_odd", "_more_edges")
+        )
 
 
 def containment_join(
@@ -176,5 +189,27 @@ def _cells_of_point(x: str, y: str, fine: float) -> Column:
 @cache
 def _is_in_band(x: str, y: str) -> Column:
     px, py = F.col(x), F.col(y)
-    is_near = py.between(F.col("_low"), F.col("_high")) & px.between(F.col("_left"), F.col("_right"))
-    return is_near & encloses(F.col("_edges"), px, py, UNROLLED_EDGES)
+    return py.between(F.col("_low"), F.col("_high")) & px.between(F.col("_left"), F.col("_right"))
+
+
+@cache
+def _unpacked_edges() -> dict[str, Column]:
+    """Turn `_edges` into plain columns and `_more_edges`. Zeros fill the gaps, and no ray crosses them."""
+    plain = {
+        name: F.expr(f"coalesce(get(_edges, {index}).{end}, 0D)")
+        for index, names in enumerate(_EDGE_COLUMNS)
+        for end, name in names.items()
+    }
+    more = F.expr(f"if(size(_edges) > {PLAIN_EDGES}, slice(_edges, {PLAIN_EDGES + 1}, size(_edges)), NULL)")
+    return plain | {"_more_edges": more}
+
+
+@cache
+def _crosses_plain_edges_oddly(x: str, y: str) -> Column:
+    plain = ({end: F.col(name) for end, name in names.items()} for names in _EDGE_COLUMNS)
+    return reduce(operator.ne, (passes_right_of(edge, F.col(x), F.col(y)) for edge in plain))
+
+
+@cache
+def _crosses_more_edges_oddly(x: str, y: str) -> Column:
+    return encloses(F.col("_more_edges"), F.col(x), F.col(y))

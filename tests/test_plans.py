@@ -42,6 +42,12 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_dir):
     assert "EqualTo(run_id" in plan_of(next(iter(extract.order_runs(spark, small_dir).values())))
 
 
+def test_the_polygon_join_is_compiled(spark, small_dir, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(pairs.coverage(spark, small_dir))
+    assert "* SortMergeJoin" in plan and "- SortMergeJoin" not in plan
+
+
 def test_each_polygon_and_profile_is_parsed_once_and_only_as_far_as_needed(spark, small_dir):
     assert plan_of(pairs.coverage(spark, small_dir)).count("regexp_extract_all") == 1
     engagement = plan_of(campaigns.campaign_engagement(spark, small_dir))
