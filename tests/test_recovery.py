@@ -3,10 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from forkline.plans.coverage.inputs import postal_metros
 from forkline.plans.coverage.pairs import coverage
-from forkline.plans.coverage.recovery import recoverable_coverage, repair_addresses
-from tests.brute_force import box, wkt
+from forkline.plans.coverage.recovery import PostalMap, recoverable_coverage, repair_addresses
+from forkline.sources.tables import load
+from tests.brute_force import box, grouped, wkt
 from tests.comparison import assert_same_rows, tuples
 
 LAT, LON, CODE = "40.005", "-70.005", "51234"
@@ -52,3 +55,16 @@ def test_recovered_pairs_are_those_that_coverage_lacks(spark, town):
         *[(diner, 30, False, True) for diner in (1, 2)],
         *[(diner, restaurant, True, restaurant == 30) for diner in (4, 5, 6, 7) for restaurant in (20, 30)],
     }
+
+
+def test_hidden_postal_codes_are_inferred_in_the_right_metro_area(spark, large_dir):
+    addresses, postal = (load(spark, large_dir, name) for name in ("diner_last_address", "postal_code_dim"))
+    training = {"diner_last_address": addresses.where("diner_id % 5 <> 0"), "postal_code_dim": postal}
+    held_out = repair_addresses(spark, large_dir).where("status = 'sound' AND diner_id % 5 = 0")
+    hidden = held_out.select("lat", "lon", F.col("zip").alias("true_zip"), F.lit("").alias("zip"))
+
+    guesses = tuples(PostalMap.learn(spark, training).mend(hidden).select("true_zip", "zip"))
+
+    metros = grouped(tuples(postal_metros(spark, large_dir)))
+    hits = [not set(metros[true]).isdisjoint(metros.get(guess, ())) for true, guess in guesses if true in metros]
+    assert len(hits) > 1_000 and sum(hits) >= 0.95 * len(hits)
