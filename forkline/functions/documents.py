@@ -3,7 +3,8 @@
 A line is blank if it holds only spaces and tabs, a record if it is exactly one well-formed JSON
 object, and broken otherwise. Spark's JSON functions stop reading after the first value, so they
 would accept an object followed by junk. Each line is therefore parsed inside a small envelope,
-whose end is reached only if the line is one whole value.
+whose end is reached only if the line is one whole value. That end holds the line's hash, so a line
+cannot bring an end of its own.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def is_blank(line: Column) -> Column:
 @by_name
 def is_record(line: Column) -> Column:
     """Tell whether a line is exactly one JSON object, without converting any of its values."""
-    return F.coalesce(let(_open_envelope(line, StructType()), _holds_one_object), F.lit(False))
+    return F.coalesce(let(_open_envelope(line, StructType()), lambda read: _holds_one_object(read, line)), F.lit(False))
 
 
 @by_name
@@ -43,7 +44,7 @@ def read_checked(line: Column, schema: StructType | MapType) -> Column:
     def unpack(envelope: Column) -> Column:
         fits = envelope["fault"].isNull()
         checked = F.struct(F.get(envelope["values"], 0).alias("record"), fits.alias("fits"))
-        return F.when(_holds_one_object(envelope) & (fits | is_record(line)), checked)
+        return F.when(_holds_one_object(envelope, line) & (fits | is_record(line)), checked)
 
     return let(_open_envelope(line, schema), unpack)
 
@@ -66,13 +67,11 @@ def first_misfit(line: Column, schema: StructType) -> Column:
 
 
 def _open_envelope(line: Column, schema: StructType | MapType) -> Column:
-    envelope = (
-        StructType().add("values", ArrayType(schema)).add("end", "boolean").add("fault", "string")
-    )
-    text = F.concat(F.lit('{"values":['), line, F.lit(',null],"end":true}'))
+    envelope = StructType().add("values", ArrayType(schema)).add("end", "long").add("fault", "string")
+    text = F.concat(F.lit('{"values":['), line, F.lit(',null],"end":'), F.xxhash64(line).cast("string"), F.lit("}"))
     return F.from_json(text, envelope, _STRICT)
 
 
-def _holds_one_object(envelope: Column) -> Column:
+def _holds_one_object(envelope: Column, line: Column) -> Column:
     values = envelope["values"]
-    return envelope["end"] & (F.size(values) == 2) & F.get(values, 0).isNotNull()
+    return (envelope["end"] == F.xxhash64(line)) & (F.size(values) == 2) & F.get(values, 0).isNotNull()

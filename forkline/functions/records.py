@@ -1,0 +1,68 @@
+"""Read JSON lines under a declared schema, so that of a repeated key only the last value counts.
+
+Spark's parser does that by itself as long as all values have the declared types. The few lines on
+which some value does not are written anew with each declared key once, and are then read again.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StringType, StructType
+
+from forkline.functions.columns import by_name, let
+from forkline.functions.documents import first_misfit, read_checked
+from forkline.functions.members import as_member, member_json, objects_in
+
+
+@by_name
+def read_typed(line: Column, schema: StructType) -> Column:
+    """Read a line as `struct<record, fits>`, or as null if it is not exactly one JSON object."""
+    checked = read_checked(line, schema)
+    if all(isinstance(field.dataType, StringType) for field in schema):
+        return checked
+    again = let(_last_values_of_line(line, schema), lambda text: read_checked(text, schema))
+    return let(checked, lambda first: F.when(~first["fits"], again).otherwise(first))
+
+
+@by_name
+def wrongly_typed_field(line: Column, schema: StructType) -> Column:
+    """Name the first top-level field of a record whose value does not fit, at any depth."""
+    return let(_last_values_of_line(line, schema), lambda text: first_misfit(text, schema))
+
+
+def _last_values_of_line(line: Column, schema: StructType) -> Column:
+    return _rewritten_object(as_member(line), schema)
+
+
+def _last_values(member: Column, declared: DataType) -> Column:
+    match declared:
+        case StructType():
+            rewritten = F.when(member.startswith("{"), _rewritten_object(member, declared))
+        case ArrayType(elementType=StructType() as entry):
+            entries = F.transform(objects_in(member), lambda element: _last_values(element, entry))
+            rewritten = F.concat(F.lit("["), F.array_join(entries, ",", "null"), F.lit("]"))
+        case _:
+            return member_json(member)
+    return F.coalesce(rewritten, member_json(member))
+
+
+def _rewritten_object(member: Column, declared: StructType) -> Column:
+    plain = [field.name for field in declared if isinstance(field.dataType, AtomicType)]
+    nested = [name for name in declared.names if name not in plain]
+
+    def written(members: Column) -> Column:
+        values = F.concat(
+            F.transform(F.array(*(members[name] for name in plain)).cast("array<string>"), member_json),
+            F.array(*(_last_values(members[name], declared[name].dataType) for name in nested)),
+        )
+        keys = F.lit([f"{json.dumps(name)}:" for name in plain + nested])
+        pairs = F.zip_with(keys, values, lambda key, value: F.concat(key, value))
+        return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+    as_text = StructType()
+    for name in declared.names:
+        as_text.add(name, StringType())
+    return let(F.from_json(member, as_text), written)

@@ -7,29 +7,35 @@ tables of archived lines share the same parsing. Lines are rows of `file_path` a
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkline.functions.columns import once
-from forkline.functions.documents import is_blank, is_record, read_record
+from forkline.functions.columns import first_match, once
+from forkline.functions.documents import is_blank, is_record
+from forkline.functions.records import read_typed
 from forkline.sources.storage import Folder
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
-_PART_OF_FILE = r"(?:^|/)file_path=([^/]+)/[^/]+\z"
+# A folder's name may have 255 bytes, and a character takes up to four.
+_CHARACTERS_PER_FOLDER = 60
+_CONTINUATION = r"/more\d+=-"
+_PART_OF_FILE = rf"(?:^|/)file_path=([^/]+(?:{_CONTINUATION}[^/]*)*)/[^/]+\z"
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
 
-def read_lines(spark: SparkSession, root: str, locations: Sequence[str] | None = None) -> DataFrame:
-    """Read the non-blank lines of all files below a landing folder, or below some places in it.
+def read_lines(spark: SparkSession, roots: str | Sequence[str], locations: Sequence[str] | None = None) -> DataFrame:
+    """Read the non-blank lines of all files below one or more landing folders, or only of some locations.
 
-    `file_path` is the unescaped path below `root`, so the name of the landing folder itself can
-    never trigger a rule about paths.
+    `file_path` is the unescaped path below the innermost root, so the name of a landing folder itself
+    can never trigger a rule about paths. A file outside all roots keeps its whole path.
     """
-    paths = [root] if locations is None else list(locations)
-    return _with_lineage(spark.read.text(paths, recursiveFileLookup=True), root)
+    roots = [roots] if isinstance(roots, str) else list(roots)
+    paths = roots if locations is None else list(locations)
+    return _with_lineage(spark.read.text(paths, recursiveFileLookup=True), roots)
 
 
 def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -37,23 +43,29 @@ def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int | None
     reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _with_lineage(reader.text(root, recursiveFileLookup=True), root)
+    return _with_lineage(reader.text(root, recursiveFileLookup=True), [root])
 
 
 def land_lines(lines: DataFrame, root: str, folders: Sequence[str] = ()) -> None:
     """Restore archived lines as JSON Lines files, in one subfolder per value of `folders`.
 
     Each file becomes a folder `file_path=<escaped path>` of one or more parts, so a huge file
-    is written by many tasks. The readers report such parts under the file's own path.
+    is written by many tasks. A long path goes on in subfolders. The readers report such parts
+    under the file's own path.
     """
-    columns = lines.select(*folders, "file_path", "json_text").hint("rebalance", "file_path")
-    columns.write.mode("append").partitionBy(*folders, "file_path").text(root)
+    longest = lines.agg(F.max(F.length("file_path"))).first()[0] or 0
+    levels = {"file_path": F.substring("file_path", 1, _CHARACTERS_PER_FOLDER)} | {
+        f"more{start}": F.concat(F.lit("-"), F.substring("file_path", start + 1, _CHARACTERS_PER_FOLDER))
+        for start in range(_CHARACTERS_PER_FOLDER, longest, _CHARACTERS_PER_FOLDER)
+    }
+    columns = lines.select(*folders, "file_path", "json_text").hint("rebalance", "file_path").withColumns(levels)
+    columns.write.mode("append").partitionBy(*folders, *levels).text(root)
 
 
 def read_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Replace `json_text` by the schema's fields. A broken line keeps its row, with null fields."""
     carried = [name for name in lines.columns if name != "json_text"]
-    record = once(read_record("json_text", schema)).alias("_record")
+    record = once(read_typed("json_text", schema)["record"]).alias("_record")
     return lines.select(*carried, record).select(*carried, "_record.*")
 
 
@@ -64,13 +76,15 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     always null, give string. Blank and broken lines add nothing.
     """
     value = F.when(is_record("json_text"), F.try_parse_json("json_text"))
-    settings = lines.sparkSession.conf
-    original = settings.get(_ALLOW_REPEATED_KEYS)
-    settings.set(_ALLOW_REPEATED_KEYS, "true")
+    # The setting goes into a session of its own, where jobs on other threads cannot see it.
+    session, view = lines.sparkSession.newSession(), f"lines_{uuid.uuid4().hex}"
+    session.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    lines.createGlobalTempView(view)
     try:
-        merged = lines.agg(F.schema_of_variant_agg(value)).first()[0]
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        merged = session.table(f"{database}.{view}").agg(F.schema_of_variant_agg(value)).first()[0]
     finally:
-        settings.set(_ALLOW_REPEATED_KEYS, original)
+        session.catalog.dropGlobalTempView(view)
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged)
     schema = _widen(T.DataType.fromDDL(ddl))
     return schema if isinstance(schema, T.StructType) else T.StructType()
@@ -103,19 +117,17 @@ def _widen(data_type: T.DataType) -> T.DataType:
             return data_type
 
 
-def _with_lineage(text: DataFrame, root: str) -> DataFrame:
-    def unescape(path: Column) -> Column:
-        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _with_lineage(text: DataFrame, roots: Sequence[str]) -> DataFrame:
+    def unescape(escaped: Column) -> Column:
+        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
-    prefix = re.sub(_SCHEME_AND_HOST, "", Folder.at(text.sparkSession, root).uri).rstrip("/")
-    absolute = unescape(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
-    relative = F.col("file_path")
-    whole_file = F.nullif(F.regexp_extract(relative, _PART_OF_FILE, 1), F.lit(""))
+    folders = (re.sub(_SCHEME_AND_HOST, "", Folder.at(text.sparkSession, root).uri) for root in roots)
+    prefixes = sorted((f"{folder.rstrip('/')}/" for folder in folders), key=len, reverse=True)
+    absolute, path = unescape(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")), F.col("file_path")
+    relative = first_match(((path.startswith(one), F.substr(path, F.lit(len(one) + 1))) for one in prefixes), path)
+    whole_file = F.nullif(F.regexp_replace(F.regexp_extract(path, _PART_OF_FILE, 1), _CONTINUATION, ""), F.lit(""))
     return (
-        text.select(F.substr(absolute, F.lit(len(prefix) + 2)).alias("file_path"), "value")
+        text.select(absolute.alias("file_path"), "value")
         .where(~is_blank(F.col("value")))
-        .select(
-            F.coalesce(unescape(whole_file), relative).alias("file_path"),
-            F.col("value").alias("json_text"),
-        )
+        .select(F.coalesce(unescape(whole_file), relative).alias("file_path"), F.col("value").alias("json_text"))
     )

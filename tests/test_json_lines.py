@@ -1,5 +1,6 @@
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from forkline.functions.documents import first_misfit, is_record, read_record
 from forkline.functions.members import json_type, member_text, read_members, write_object
+from forkline.functions.records import read_typed, wrongly_typed_field
 from forkline.operators.flatten import flatten, promote_from_overflow
 from forkline.plans.profiles.schema import PROFILE_LAYOUT
 from forkline.sources.json_lines import field_paths, infer_schema, land_lines, read_lines, read_records
@@ -24,6 +26,8 @@ BROKEN = [
     '{"id":1},{"id":2}',
     '{"id":1},"s":2',
     '{"id":1}]',
+    '{"id":1},null],"end":true} junk',
+    '{"id":1},null],"end":0} junk',
     '{"id":1}}',
     '{"id":1,}',
     '{"id":01}',
@@ -88,6 +92,24 @@ def test_the_first_misfit_is_named_in_declared_order(lines):
     assert dict(tuples(found)) == expected
 
 
+def test_only_the_last_value_of_a_repeated_key_counts(lines):
+    # Deliberately damaged lines, made up for the test.
+    expected = {
+        '{"id":"bad","id":5}': (None, 5, None, None),
+        '{"id":5,"id":"bad","s":"7"}': ("id", None, "7", None),
+        '{"items":7,"items":[{"n":"x","n":1,"label":"t"},null]}': (None, None, None, [{"n": 1, "label": "t"}, None]),
+        '{"items":[{"n":1,"n":"2"}],"s":{"a":"1"}}': ("items", None, '{"a":"1"}', [{"n": None, "label": None}]),
+        '{"id":true,"id":1,"items":["{}"]}': ("items", 1, None, None),
+    }
+    schema = StructType.fromDDL(DDL)
+    read = lines(*expected).select(
+        "json_text", wrongly_typed_field("json_text", schema).alias("field"), read_typed("json_text", schema).alias("r")
+    )
+    assert read.where("r.fits <> (field IS NULL)").isEmpty()
+    found = read.select("json_text", "field", "r.record.id", "r.record.s", "r.record.items")
+    assert {row[0]: row[1:] for row in tuples(found)} == expected
+
+
 def test_json_types_tell_integers_from_other_numbers(lines):
     expected = {"1": "integer", "1.0": "number", "1e3": "number", "9" * 25: "integer", '"1"': "string"}
     expected |= {"[]": "array", "[null]": "array", "{}": "object", "true": "boolean", "null": "null"}
@@ -138,7 +160,7 @@ def test_inference_widens_numbers_and_gives_up_on_mixed_kinds(lines):
 
 
 def test_lines_know_their_file_whether_it_is_whole_or_in_parts(spark, frame, tmp_path):
-    paths = ["a b/c+d.json", "100%/x=1/[2].json", "top.json"]
+    paths = ["a b/c+d.json", "100%/x=1/[2].json", "top.json", "d/" * 110 + "x.json", "more60=-/%" * 9 + "é.json"]
     expected = sorted((path, text) for path in paths for text in ("{}", "junk"))
     whole, parts = tmp_path / "whole files", tmp_path / "in parts"
     for path in paths:
@@ -151,6 +173,15 @@ def test_lines_know_their_file_whether_it_is_whole_or_in_parts(spark, frame, tmp
     assert {path for path, _ in tuples(read_lines(spark, str(whole), [str(whole / "a b")]))} == {paths[0]}
 
 
+def test_unrelated_roots_keep_their_paths(spark, tmp_path):
+    for path in ("landing/app_xxx/a.json", "landing_2/deeper/app_yyy/b.json"):
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_text("{}")
+    roots = [f"{tmp_path}/landing", f"{tmp_path}/landing_2/deeper"]
+    assert dict(tuples(read_lines(spark, roots))).keys() == {"app_xxx/a.json", "app_yyy/b.json"}
+    assert dict(tuples(read_lines(spark, roots[0], roots))).keys() == {"app_xxx/a.json", f"{roots[1]}/app_yyy/b.json"}
+
+
 def flattened(lines, ddl: str) -> list[dict]:
     rows = records(flatten(lines, StructType.fromDDL(ddl), PROFILE_LAYOUT))
     for row in rows:
@@ -206,6 +237,20 @@ def test_overflow_keeps_odd_values_exactly(lines):
     assert flattened(lines(text), "data_json string") == [{"data_json": values | extra}]
 
 
+def test_numbers_that_no_double_holds_are_kept_exactly(lines):
+    long = "0.12345678901234567890123"
+    text = '{"s":"x: N,","a": N,"b":[1e400,-N,2],"custom_attributes":{"c":{"d":-1E-400},"e":N}}'.replace("N", long)
+    [(written,)] = tuples(flatten(lines(text), StructType.fromDDL("data_json string"), PROFILE_LAYOUT))
+    assert json.loads(written, parse_float=Decimal) == json.loads(text, parse_float=Decimal)
+
+
+def test_stray_values_cost_no_alias(lines):
+    alias = {"alias_label": "web", "alias_name": "7"}
+    rows = lines(*(json.dumps({"user_aliases": aliases}) for aliases in (["stray", alias, 1, "{}", [alias]], ["x"])))
+    assert flattened(rows, "user_aliases string") == [{"user_aliases": [alias]}, {"user_aliases": None}]
+    assert flattened(rows, "data_json string")[0]["data_json"]["user_aliases"] == [alias]
+
+
 @pytest.mark.parametrize("events", ["7 events", {"name": "1"}, [1, {"name": "2"}]])
 def test_events_of_an_unexpected_shape_are_kept_as_they_are(lines, events):
     [row] = flattened(lines(json.dumps({"custom_events": events})), "data_json string")
