@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.text import is_finite
+from forkline.operators.ranking import with_running_total
 from forkline.sources.scratch import materialize
 
-AUC_BINS = 10_000
-
 _MAX_LOG_ODDS = 15.0
 
 
@@ -49,30 +48,23 @@ def score_by_regression(
 def holdout_quality(scored: DataFrame, label: str) -> DataFrame:
     """Report, in one row, how the `score` does on the rows where `is_holdout` is true.
 
-    `baseline_log_loss` is that of always predicting the training rate. The area under the ROC
-    curve comes from a histogram of the scores, so at most `AUC_BINS` rows are ever gathered.
+    `baseline_log_loss` is that of always predicting the training rate. `auc` is the exact area under
+    the ROC curve.
     """
     truth, held, score = F.col(label), F.col("is_holdout"), F.col("score")
-    bins = scored.groupBy(F.floor(score * AUC_BINS).alias("bin")).agg(
+    by_score = scored.groupBy("score").agg(
         F.count_if(held & truth).cast("double").alias("yes"),
         F.count_if(held & ~truth).cast("double").alias("no"),
         F.sum(F.when(held, -F.log(F.when(truth, score).otherwise(1 - score)))).alias("loss"),
         F.count_if(~held).alias("trained"),
         F.count_if(~held & truth).alias("trained_yes"),
     )
-    # Going up the bins, each positive beats the negatives below it and half of those beside it.
-    wins = F.expr(
-        """aggregate(
-            sort_array(collect_list(struct(bin, yes, no))),
-            struct(0D AS below, 0D AS wins),
-            (so_far, here) -> struct(
-                so_far.below + here.no AS below,
-                so_far.wins + here.yes * (so_far.below + here.no / 2) AS wins)
-        ).wins"""
-    )
+    ranked = with_running_total(by_score, [], ["score"], "no", "no_so_far")
+    # Each positive beats the negatives below it and half of those beside it.
+    wins = F.expr("sum(yes * (no_so_far - no / 2))")
     yes, no = F.sum("yes"), F.sum("no")
     rate = F.try_divide(F.sum("trained_yes"), F.sum("trained"))
-    return bins.agg(
+    return ranked.agg(
         (yes + no).cast("bigint").alias("holdout_count"),
         yes.cast("bigint").alias("positive_count"),
         F.try_divide(F.sum("loss"), yes + no).alias("log_loss"),

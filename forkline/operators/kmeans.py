@@ -1,8 +1,8 @@
 """Planar k-means for many groups at once.
 
-Each group's centres are seeded on a small weighted summary of it, a lightweight coreset (Bachem,
-Lucic and Krause, 2018). They are then moved by Lloyd's iteration over all points, one scan and
-one small aggregation per step, until they rest. Groups that have come to rest drop out.
+All points of a group are first summed on a grid with a bounded number of cells, and the centres are
+seeded on the cells' weighted means. They are then moved by Lloyd's iteration over the points themselves,
+one scan and one small aggregation per step, until they rest. Groups that have come to rest drop out.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkline.operators.ranking import latest
 from forkline.operators.skew import lookup
 from forkline.sources.scratch import materialize
 
-SUMMARY_SIZE = 60_000
-
 _AXES = ("lat", "lon")
+# Cells are finest within this many degrees of a group's densest place and grow outwards: under 300 span the globe.
+_GRID_CORE = 0.05
+_CELLS_PER_CORE = 16
 _RESTARTS = 3
 _SEEDING_STEPS = 100
 
 
-def kmeans(
-    points: DataFrame, group: str, k: int, tolerance: float, summary_size: int = SUMMARY_SIZE
-) -> DataFrame:
+def kmeans(points: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
     """Place k centres among each group's `lat` and `lon`, or one per location if it has fewer.
 
     The result has `group`, `number` (from 1, by ascending position), `lat`, `lon` and `size`.
@@ -34,7 +34,7 @@ def kmeans(
     mean of those points.
     """
     spots = materialize(points.groupBy(group, "lat", "lon").agg(F.count("*").alias("weight")))
-    centres = materialize(_seed(spots, group, k, summary_size))
+    centres = materialize(_seed(spots, group, k))
     resting = []
     while True:
         step = materialize(_lloyd_step(spots, centres, group, k, tolerance))
@@ -55,7 +55,7 @@ def _lloyd_step(spots: DataFrame, centres: DataFrame, group: str, k: int, tolera
         .agg(
             F.sum(weight).alias("size"),
             F.max("gap").alias("gap"),
-            *((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in _AXES),
+            *_weighted_mean(),
             *(F.max_by(axis, "gap").alias(f"far_{axis}") for axis in _AXES),
         )
     )
@@ -77,21 +77,17 @@ def _lloyd_step(spots: DataFrame, centres: DataFrame, group: str, k: int, tolera
     )
 
 
-def _seed(spots: DataFrame, group: str, k: int, summary_size: int) -> DataFrame:
-    """Fit on about `summary_size` spots per group, favouring heavy and outlying ones."""
-    weight = F.col("weight")
-    overall = spots.groupBy(group).agg(
-        F.count("*").alias("spots"),
-        F.sum(weight).alias("total"),
-        F.struct(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).alias("middle"),
-        (F.var_pop("lat") + F.var_pop("lon")).alias("variance"),
+def _seed(spots: DataFrame, group: str, k: int) -> DataFrame:
+    weight, cores = F.col("weight"), [f"core_{axis}" for axis in _AXES]
+    places = spots.groupBy(group, *(F.round(F.col(axis) / _GRID_CORE).alias(f"core_{axis}") for axis in _AXES))
+    densest = latest(places.agg(F.sum(weight).alias("total")), [group], ["total", *cores])
+    cell = (F.floor(F.asinh(F.col(axis) / _GRID_CORE - F.col(f"core_{axis}")) * _CELLS_PER_CORE) for axis in _AXES)
+    summary = (
+        lookup(spots, materialize(densest), group)
+        .groupBy(group, *cell)
+        .agg(F.sum(weight).alias("weight"), *_weighted_mean())
+        .select(group, *_AXES, "weight")
     )
-    remoteness = F.try_divide(_squared_distance(F.struct("lat", "lon"), F.col("middle")), "variance")
-    share = (weight / F.col("total") + (1 + F.coalesce(remoteness, F.lit(1))) / F.col("spots")) / 3
-    chance = F.least(share * summary_size, F.lit(1.0))
-    draw = F.pmod(F.xxhash64("lat", "lon"), F.lit(2**52)) / 2**52
-    summary = lookup(spots, materialize(overall), group).where(draw < chance)
-    summary = summary.select(group, "lat", "lon", (weight / chance).alias("weight"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         ordered = rows.sort_values(["lat", "lon"])
@@ -100,7 +96,8 @@ def _seed(spots: DataFrame, group: str, k: int, summary_size: int) -> DataFrame:
 
     seeds = summary.groupBy(group).applyInPandas(fit, spots.select(group, "lat", "lon").schema)
     centres = F.sort_array(F.collect_list(F.struct("lat", "lon")))
-    return seeds.groupBy(group).agg(F.count("*").alias("wanted"), centres.alias("centres"))
+    wanted = spots.groupBy(group).agg(F.least(F.count("*"), F.lit(k)).alias("wanted"))
+    return wanted.join(seeds.groupBy(group).agg(centres.alias("centres")), group)
 
 
 def _fit(spots: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
@@ -126,6 +123,10 @@ def _fit(spots: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     return min(map(attempt, range(_RESTARTS)), key=lambda found: gaps(found).min(axis=1) @ weights)
 
 
+def _weighted_mean() -> list[Column]:
+    return [(F.sum(F.col("weight") * F.col(axis)) / F.sum("weight")).alias(axis) for axis in _AXES]
+
+
 def _squared_distance(a: Column, b: Column) -> Column:
     north, east = a["lat"] - b["lat"], a["lon"] - b["lon"]
     return north * north + east * east

@@ -1,4 +1,4 @@
-"""Latest rows, best rows and neighbouring rows per key, without one task per key."""
+"""Latest rows, best rows, neighbouring rows and running totals per key, without one task per key."""
 
 from __future__ import annotations
 
@@ -62,3 +62,22 @@ def with_adjacent(
     ordered = marked.withColumn("_inside", shift("_own").over(within))
     joined = lookup(ordered, materialize(handed_over), [*keys, "_range"], "left")
     return joined.select(*rows.columns, F.coalesce("_inside", "_outside")["value"].alias(name))
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over the rows of the same key up to and including each place in the order.
+
+    As in `with_adjacent`, a hot key is summed in evenly sized ranges, and only their totals meet.
+    Keys must not be null.
+    """
+    marked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    across = Window.partitionBy(*keys).orderBy("_range")
+    carried = (
+        marked.groupBy(*keys, "_range")
+        .agg(F.sum(value).alias("_own"))
+        .select(*keys, "_range", (F.sum("_own").over(across) - F.col("_own")).alias("_outside"))
+        .where("_outside <> 0")
+    )
+    summed = marked.withColumn("_inside", F.sum(value).over(Window.partitionBy(*keys, "_range").orderBy(*order)))
+    joined = lookup(summed, materialize(carried), [*keys, "_range"], "left")
+    return joined.select(*rows.columns, F.expr("_inside + coalesce(_outside, 0)").alias(name))

@@ -17,6 +17,7 @@ from forkline.operators.ranking import latest
 from forkline.operators.skew import lookup, salted_join
 from forkline.sources.scratch import materialize
 
+_EDGES_PER_TASK = 2_000
 _MARGIN = 1e-10
 _SMALLEST_CELL = 1e-6
 
@@ -48,7 +49,7 @@ def self_crossing(shapes: DataFrame, shape_id: str, rings: str) -> DataFrame:
         .select("_id", "_size", "_tier", F.posexplode(outline).alias("position", "edge"))
     )
     return (
-        pieces.join(_as_other(pieces).hint("merge"), ["_id", "_cell"])
+        salted_join(pieces, _as_other(pieces).hint("merge"), ["_id", "_cell"], _EDGES_PER_TASK)
         .where(F.col("position") < F.col("other_position"))
         .where(_edges_intersect(touching_counts=False))
         .select(F.col("_id").alias(shape_id))
@@ -96,7 +97,7 @@ def _edges_meeting(shapes: DataFrame, group: str) -> DataFrame:
     )
     second = listed(outlines, if_short=[both_short, only_first_long], if_long=[second_long])
     return (
-        salted_join(first, _as_other(second).hint("merge"), ["_cell", group])
+        salted_join(first, _as_other(second).hint("merge"), ["_cell", group], _EDGES_PER_TASK)
         .where(F.col("is_bulk") | (F.col("shape_id") < F.col("other_shape_id")))
         .where(_are_rivals() & _edges_intersect(touching_counts=True))
         .select(group, "shape_id", "other_shape_id")

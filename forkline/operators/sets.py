@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.operators.ranking import top_k
-from forkline.operators.skew import lookup
+from forkline.operators.skew import lookup, salted_join
 from forkline.sources.scratch import materialize
 
 MAX_SETS_PER_LIST = 256
@@ -107,9 +107,9 @@ def _add_hubs(shares: DataFrame, hub_rows: DataFrame, k: int) -> DataFrame:
     weighted = materialize(lookup(hub_rows, weights.drop("sets"), "member"))
 
     classes = materialize(weighted.groupBy("id").agg(_fingerprint(F.col("member")).alias("kind")))
-    hubs_of_class = lookup(weighted, classes, "id").select("member", "kind", "weight").distinct()
+    hubs_of_class = materialize(lookup(weighted, classes, "id").select("member", "kind", "weight").distinct())
     common = materialize(
-        lookup(hubs_of_class, hubs_of_class.selectExpr("member", "kind AS other_kind"), "member")
+        salted_join(hubs_of_class, hubs_of_class.selectExpr("member", "kind AS other_kind"), ["member"])
         .groupBy("kind", "other_kind")
         .agg(F.sum("weight").alias("hubs"))
     )

@@ -12,6 +12,7 @@ from forkline.functions.columns import quote_name
 from forkline.sources.scratch import materialize
 
 ROWS_PER_TASK = 10_000
+PARTNERS_PER_TASK = 1_000
 MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 4_096
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -48,22 +49,30 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
+    partners_per_task: int = PARTNERS_PER_TASK,
 ) -> DataFrame:
-    """Inner-join rows to many partners each, spreading the rows of hot keys over several tasks.
+    """Inner-join rows to many partners each, spreading the pairs of hot keys over several tasks.
 
     Adaptive execution judges a partition by its input bytes, which says little about a join
-    that multiplies its rows. So keys are counted first, the rows of the hottest ones are salted
-    by their content, and their partners are repeated once per salt. All other keys join as they
-    are. `rows` is read twice, so store it first if it is costly to compute.
+    that multiplies its rows. So both sides are counted first, and the pairs of the hottest keys
+    are cut into tiles: each side is salted by its content and repeated for the other's salts.
+    All other keys join as they are. Both sides are read twice, so store what is costly to compute.
     """
-    key_hash = F.expr(_hash_of(_alike_keys(rows, partners, on)))
+    key_hash = F.expr(_hash_of(_alike_keys(rows, partners, on))).alias("_key")
+    sides = rows.select(key_hash, F.lit(True).alias("is_row")).union(partners.select(key_hash, F.lit(False)))
     # The limit proves the broadcast small. A hot key beyond it is left to adaptive execution.
     hot = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.expr(f"least(ceil(count(*) / {rows_per_task}), {MAX_SALTS}) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
+        sides.groupBy("_key")
+        .agg(
+            F.expr(f"least(ceil(count_if(is_row) / {rows_per_task}), {MAX_SALTS}) AS _row_salt"),
+            F.expr(f"least(ceil(count_if(NOT is_row) / {partners_per_task}), {MAX_SALTS}) AS _partner_salt"),
+        )
+        .where("_row_salt * _partner_salt > 1")
+        .orderBy(F.expr("-_row_salt * _partner_salt"), "_key")
         .limit(MAX_SALTED_KEYS)
         .toArrow()
     )
@@ -71,15 +80,14 @@ def salted_join(
         return rows.join(partners, list(on))
 
     salt_counts = F.broadcast(rows.sparkSession.createDataFrame(hot))
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("_key", key_hash).join(salt_counts, "_key", "left")
-        return counted.withColumn("_salt", salt).drop("_key", "_salts")
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = side.select("*", key_hash).join(salt_counts, "_key", "left").drop("_key").fillna(1, [own, other])
+        dealt = counted.withColumn(own, F.pmod(F.expr(_hash_of(side.columns)), F.col(own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    spread_rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread_rows.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
+    salts = ["_row_salt", "_partner_salt"]
+    return salted(rows, *salts).join(salted(partners, *reversed(salts)).hint("merge"), [*on, *salts]).drop(*salts)
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

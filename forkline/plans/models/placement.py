@@ -11,7 +11,6 @@ from forkline.functions.columns import once
 from forkline.functions.geometry import in_range, is_geocoded, read_polygon, write_polygon
 from forkline.operators.containment import containment_join
 from forkline.operators.kmeans import kmeans
-from forkline.operators.ranking import latest
 from forkline.operators.skew import lookup
 from forkline.plans.coverage.inputs import (
     ALL_METROS,
@@ -30,7 +29,7 @@ from forkline.plans.zones.checks import MAX_ZONE_SPAN
 from forkline.sources.scratch import materialize
 from forkline.sources.tables import Source
 
-# Addresses farther from a restaurant than this, in degrees, are moves or errors and not demand.
+# Addresses farther from a restaurant than this, in degrees, are moves or errors and shape no zone.
 MAX_DELIVERY_DISTANCE = 0.15
 # The share of a restaurant's demand, nearest first, that its zone should take in.
 DEMAND_SHARE = 0.9
@@ -119,13 +118,12 @@ def _demand(spark: SparkSession, source: Source, homes: DataFrame) -> DataFrame:
     sole_owner = F.when(F.count("*") == 1, F.min("diner_id")).alias("diner_id")
     owners = accounts(spark, source).groupBy("email").agg(sole_owner).dropna()
     addresses = with_coordinates(located_addresses(spark, source)).dropna(subset=["lat", "lon"])
-    one_each = latest(addresses.select(columns[1:]), ["diner_id"], ["lat", "lon"])
-    past = lookup(past_customers(spark, source), owners.join(one_each, "diner_id"), "email")
+    homes_of_owners = lookup(addresses.select(columns[1:]).distinct(), owners, "diner_id")
+    past = lookup(past_customers(spark, source), homes_of_owners, "email")
 
     distance = F.hypot(F.col("lat") - F.col("home_lat"), F.col("lon") - F.col("home_lon"))
     placed = lookup(recent.union(past.select(columns)).distinct(), homes, "restaurant_id")
-    measured = placed.select(*columns, "cbsa_name", distance.alias("distance"))
-    return measured.where(F.col("distance") <= MAX_DELIVERY_DISTANCE)
+    return placed.select(*columns, "cbsa_name", distance.alias("distance")).dropna(subset="distance")
 
 
 def _usable_zones(spark: SparkSession, source: Source, homes: DataFrame) -> DataFrame:
@@ -140,7 +138,8 @@ def _usable_zones(spark: SparkSession, source: Source, homes: DataFrame) -> Data
     return parsed.where(F.forall(F.flatten("rings"), is_near)).select("restaurant_id", "wkt", "rings")
 
 
-def _within_reach(demand: DataFrame) -> DataFrame:
+def _within_reach(addresses: DataFrame) -> DataFrame:
+    demand = addresses.where(F.col("distance") <= MAX_DELIVERY_DISTANCE)
     # In steps of about ten metres, an exact percentile has only 1,500 distinct values to count.
     reach = F.percentile(F.ceil(F.col("distance") * 10_000) / 10_000, DEMAND_SHARE)
     own = demand.groupBy("restaurant_id", "cbsa_name").agg(reach.alias("own"), F.count("*").alias("n"))

@@ -52,18 +52,11 @@ def _scored_candidates(spark: SparkSession, source: Source, scope: Scope) -> Dat
     cuisines = load(spark, source, "restaurant").selectExpr("cust_id AS restaurant_id", "cuisine")
     history = materialize(lookup(past_customers(spark, source), cuisines, "restaurant_id"))
     tried = history.selectExpr("email", "restaurant_id", "1 AS tried")
-    options = lookup(_options(spark, source, scope), accounts(spark, source), "diner_id")
-    options = materialize(lookup(options, tried, ["email", "restaurant_id"], "left").fillna({"tried": 0}))
-
-    described = options
-    for rows, keys, name in (
-        (history, ["email", "cuisine"], "of_cuisine"),
-        (history, ["email"], "of_diner"),
-        (history, ["restaurant_id"], "customers"),
-        (options, ["restaurant_id"], "audience"),
-        (options, ["diner_id"], "choices"),
-    ):
-        described = lookup(described, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys, "left")
+    options = materialize(_options(spark, source, scope))
+    described = lookup(options, _diner_facts(options, history, accounts(spark, source)), "diner_id")
+    described = described.withColumn("of_cuisine", F.try_element_at("by_cuisine", "cuisine")).drop("by_cuisine")
+    described = lookup(described, materialize(_restaurant_facts(options, history)), "restaurant_id")
+    described = lookup(described, tried, ["email", "restaurant_id"], "left").fillna({"tried": 0})
 
     # A pair's own order is taken out of each count, or the features would give the label away.
     others = {n: F.expr(f"coalesce({n} - tried, 0)") for n in ("of_cuisine", "of_diner", "customers")}
@@ -81,6 +74,22 @@ def _scored_candidates(spark: SparkSession, source: Source, scope: Scope) -> Dat
     return score_by_regression(described, keep, features, "tried", F.lit(True)).where("tried = 0")
 
 
+def _diner_facts(options: DataFrame, history: DataFrame, emails: DataFrame) -> DataFrame:
+    """Count each diner's choices, and the restaurants that they have tried, in all and by cuisine."""
+    entry = F.when(F.col("cuisine").isNotNull(), F.struct("cuisine", "count"))
+    totals = F.sum("count").alias("of_diner"), F.map_from_entries(F.collect_list(entry)).alias("by_cuisine")
+    tastes = history.groupBy("email", "cuisine").count().groupBy("email").agg(*totals)
+    choices = options.groupBy("diner_id").agg(F.count("*").alias("choices"))
+    return lookup(choices.join(emails, "diner_id"), tastes, "email", "left")
+
+
+def _restaurant_facts(options: DataFrame, history: DataFrame) -> DataFrame:
+    """Count each restaurant's audience and its past customers."""
+    audiences = options.groupBy("restaurant_id").agg(F.count("*").alias("audience"))
+    customers = history.groupBy("restaurant_id").agg(F.count("*").alias("customers"))
+    return audiences.join(customers, "restaurant_id", "left")
+
+
 def _options(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
     """List each diner's covering restaurants with their cuisine and distance."""
     zones = eligible_zones(spark, source, scope, details=["cuisine", "lat", "lon"])

@@ -10,7 +10,7 @@ from forkline.functions.geometry import KM_PER_DEGREE, bounds, read_polygon, wri
 from forkline.operators.area import union_area
 from forkline.operators.outlines import simplified
 from forkline.operators.segments import meeting_shapes
-from forkline.operators.skew import lookup, spread
+from forkline.operators.skew import lookup, salted_join, spread
 from forkline.plans.coverage.inputs import ALL_METROS, Scope, metro_zones, numbered_zones
 from forkline.sources.scratch import materialize
 from forkline.sources.tables import Source, load
@@ -79,10 +79,10 @@ def zone_overlap_pairs(spark: SparkSession, source: Source, scope: Scope = ALL_M
     shared = shapes.where(F.when(F.col("owner").isNull(), read_polygon("wkt")).isNotNull())
     pairs = meeting_shapes(shapes, "cbsa_name").union(shared.select("cbsa_name", "shape_id", "shape_id"))
 
-    owners = lookup(zones, shapes, ["cbsa_name", "wkt"]).select("cbsa_name", "shape_id", "restaurant_id")
+    owners = materialize(lookup(zones, shapes, ["cbsa_name", "wkt"]).select("cbsa_name", "shape_id", "restaurant_id"))
     for side in "ab":
         keys = ["cbsa_name", f"shape_{side}"]
-        pairs = lookup(pairs, owners.toDF(*keys, side), keys)
+        pairs = salted_join(materialize(pairs), owners.toDF(*keys, side), keys)
     return (
         pairs.where("a < b OR (a > b AND shape_a <> shape_b)")
         .groupBy(

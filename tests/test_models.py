@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forkline.operators.classifier import holdout_quality, score_by_regression
+from forkline.operators.classifier import score_by_regression
 from forkline.plans.coverage.sql import COVERAGE, LAST_ORDERS
-from forkline.plans.models.conversion import campaign_conversion_model
+from forkline.plans.models.conversion import campaign_conversion_model, conversion_model_quality
 from forkline.plans.models.placement import propose_zones
 from forkline.plans.models.recommendations import deliverable_recommendations, recommendation_quality
-from forkline.plans.models.reorder import reorder_propensity
+from forkline.plans.models.reorder import reorder_model_quality, reorder_propensity
 from forkline.plans.profiles.sql import CURRENT, entries
 from forkline.plans.zones.checks import order_zone_audit, zone_validation
 from forkline.sources.tables import SCHEMAS, load
@@ -38,7 +38,7 @@ def replacing(spark, folder: str, **changed) -> dict:
     return {name: load(spark, folder, name) for name in SCHEMAS} | changed
 
 
-def assert_beats_the_rule(scored, label: str, rule: pd.DataFrame) -> None:
+def assert_beats_the_rule(scored, quality, label: str, rule: pd.DataFrame) -> None:
     rows = scored.toPandas().merge(rule, validate="1:1")
     held = rows[rows.is_holdout]
     constant = held.score * 0 + rows[~rows.is_holdout][label].mean()
@@ -46,14 +46,15 @@ def assert_beats_the_rule(scored, label: str, rule: pd.DataFrame) -> None:
     assert log_loss(held[label], held.score) < log_loss(held[label], constant)
     assert auc(held[label], held.score) > auc(held[label], held.rule)
     figures = [log_loss(held[label], held.score), log_loss(held[label], constant), auc(held[label], held.score)]
-    [report] = tuples(holdout_quality(scored, label))
-    assert report == pytest.approx([len(held), held[label].sum(), *figures], rel=1e-3)
+    [report] = tuples(quality)
+    assert report == pytest.approx([len(held), held[label].sum(), *figures], rel=1e-6)
 
 
 def test_reorder_scores_beat_ranking_by_the_last_order(spark, data_dir):
     sql = f"""SELECT login_user_id AS diner_id, last_order_date AS rule
         FROM login_user LEFT JOIN ({LAST_ORDERS}) USING (email)"""
-    assert_beats_the_rule(reorder_propensity(spark, data_dir), "ordered", queried(data_dir, sql))
+    scored, quality = reorder_propensity(spark, data_dir), reorder_model_quality(spark, data_dir)
+    assert_beats_the_rule(scored, quality, "ordered", queried(data_dir, sql))
 
 
 def test_held_out_orders_move_no_reorder_score(spark, data_dir):
@@ -69,7 +70,8 @@ def test_conversion_scores_beat_ranking_by_engagement(spark, large_dir):
     sql = f"""WITH {CURRENT} SELECT system_id, e ->> 'api_campaign_id' AS campaign_id,
         bool_or(contains(coalesce(e ->> 'engaged', ''), 'true'))::INT AS rule
         FROM {entries("campaigns_received")} WHERE campaign_id IS NOT NULL GROUP BY ALL"""
-    assert_beats_the_rule(campaign_conversion_model(spark, large_dir), "converted", queried(large_dir, sql))
+    scored, quality = campaign_conversion_model(spark, large_dir), conversion_model_quality(spark, large_dir)
+    assert_beats_the_rule(scored, quality, "converted", queried(large_dir, sql))
 
 
 def test_held_out_conversions_move_no_score(spark, data_dir):

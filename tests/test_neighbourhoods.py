@@ -88,8 +88,7 @@ def assert_centred(spots: list[tuple], centres: list[tuple], k: int) -> None:
     assert gaps.min(axis=1).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 3 + 1e-18
 
 
-@pytest.mark.parametrize("summary_size", [120, 60_000])
-def test_centres_rest_at_the_means_of_their_points(frame, summary_size):
+def test_centres_rest_at_the_means_of_their_points(frame):
     chance = random.Random(3)
     metros = {
         "town": cloud(chance, 1500, 30, -90, 0.03) + [(-85.0, 29.0)],
@@ -97,7 +96,7 @@ def test_centres_rest_at_the_means_of_their_points(frame, summary_size):
         "hamlet": [(0.1, 0.1)] * 3 + [(0.2, 0.1)],
         "house": [(0.3, 0.7)] * 3,
     }
-    found = tuples(kmeans(frame(PLACES, numbered(**metros)), "metro", 8, 0.001, summary_size))
+    found = tuples(kmeans(frame(PLACES, numbered(**metros)), "metro", 8, 0.001))
     for metro, spots in metros.items():
         assert_centred(spots, [row[1:] for row in found if row[0] == metro], 8)
 
