@@ -86,7 +86,7 @@ def publish_coverage(spark: SparkSession, arguments: Arguments) -> None:
     """Publish which restaurants deliver to which active diners."""
     table, source, scope = _table(spark, arguments), _source(arguments), _scope(arguments)
     if arguments.from_changes:
-        refresh_coverage(table, source, scope)
+        refresh_coverage(table.open(), source, scope)
     else:
         publish_delivery_coverage(spark, source, scope, table)
 
@@ -94,6 +94,8 @@ def publish_coverage(spark: SparkSession, arguments: Arguments) -> None:
 def publish(spark: SparkSession, arguments: Arguments) -> None:
     """Publish Parquet files as a new run of a table, converted to the table's types."""
     table = _table(spark, arguments)
+    if arguments.create:
+        table.create_by(arguments.create)
     if arguments.schema:
         table.create(StructType.fromDDL(arguments.schema))
     table.publish(spark.read.parquet(*arguments.files), arguments.run_id, arguments.append)
@@ -104,6 +106,14 @@ def append(spark: SparkSession, arguments: Arguments) -> None:
     _existing_table(spark, arguments).append(spark.read.parquet(*arguments.files), arguments.run_id, arguments.delivery)
 
 
+def show(spark: SparkSession, arguments: Arguments) -> None:
+    """Show a table's retained runs and first rows, restoring it from storage if the catalog lacks it."""
+    table = _existing_table(spark, arguments)
+    for run_id, run in table.retained_runs().items():
+        print(f"{run_id} (current)" if run == table.current_run() else run_id)
+    table.read().show()
+
+
 def roll_back(spark: SparkSession, arguments: Arguments) -> None:
     """Make a table serve one of its retained runs again."""
     _existing_table(spark, arguments).roll_back(arguments.run_id)
@@ -154,12 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     options = command(publish, _table_options)
     options.add_argument("files", nargs="+", help="Parquet files or folders")
     options.add_argument("--schema", help="the columns, if the table is new; by default those of the files")
-    options.add_argument("--run-id", help="yyyyMMdd_HHmm; by default the present minute")
+    options.add_argument("--run-id", help="by default the present minute, as yyyyMMdd_HHmm")
+    options.add_argument("--create", action="append", metavar="SQL", help="a statement that defines the table")
     options.add_argument("--append", action="store_true", help="add the rows to an existing run")
     options = command(append, _table_options)
     options.add_argument("files", nargs="+", help="Parquet files or folders")
     options.add_argument("--run-id", required=True, help="the run to add the rows to")
     options.add_argument("--delivery", required=True, help="a name by which a repeat is recognized")
+    command(show, _table_options)
     command(roll_back, _table_options).add_argument("run_id")
     command(compact, _table_options).set_defaults(max_files=10)
     command(expire, _table_options).add_argument("--dry-run", action="store_true", help="change nothing")
@@ -179,9 +191,9 @@ def _source_options(options: argparse.ArgumentParser) -> None:
 
 
 def _landing_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("landing", help="the folder in which exports land")
-    options.add_argument("--only", nargs="+", help="files or folders in it to read; by default all")
-    options.add_argument("--run-id", help="yyyyMMdd_HHmm; by default the present minute")
+    options.add_argument("landing", nargs="+", help="the folders in which exports land")
+    options.add_argument("--only", nargs="+", help="the files or folders to read; by default all")
+    options.add_argument("--run-id", help="by default the present minute, as yyyyMMdd_HHmm")
 
 
 def _table_options(options: argparse.ArgumentParser) -> None:
@@ -214,5 +226,5 @@ def _table(spark: SparkSession, arguments: Arguments) -> SnapshotTable:
 
 
 def _existing_table(spark: SparkSession, arguments: Arguments) -> SnapshotTable:
-    """Open a table that must be in the catalog already, checking the options against it."""
-    return _table(spark, arguments).create(spark.table(arguments.table).schema)
+    """Open a table that was published before, checking the options against it."""
+    return _table(spark, arguments).open()

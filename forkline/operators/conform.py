@@ -92,6 +92,15 @@ def require_columns(rows: DataFrame, target: T.StructType) -> None:
         )
 
 
+def require_widening(old: T.StructType, new: T.StructType) -> None:
+    """Refuse a new schema under which files written with the old one could not be read without loss."""
+    types = {field.name.lower(): field.dataType for field in old}
+    kept = [field for field in new if field.name.lower() in types]
+    changed = [field.name for field in kept if not _widens(types[field.name.lower()], field.dataType)]
+    if changed:
+        raise ColumnMismatchError(f"the types of {changed} would change other than by widening")
+
+
 def conversion_failures(rows: DataFrame, target: T.StructType, by: Sequence[str]) -> DataFrame:
     """Count, per group and converted text column, the values that would become null.
 
@@ -123,3 +132,16 @@ def conversion_failures(rows: DataFrame, target: T.StructType, by: Sequence[str]
         F.sum(F.when(has_failed, n).otherwise(0)).alias("failed_count"),
         F.min(F.when(has_failed, F.struct(-n, "failed")))["failed"].alias("top_failed_value"),
     )
+
+
+def _widens(old: T.DataType, new: T.DataType) -> bool:
+    integers = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+    match old, new:
+        case T.IntegralType(), T.IntegralType():
+            return integers.index(old) <= integers.index(new)
+        case T.DecimalType(), T.DecimalType():
+            return 0 <= new.scale - old.scale <= new.precision - old.precision
+        case T.FloatType(), T.DoubleType():
+            return True
+        case _:
+            return old.simpleString() == new.simpleString()

@@ -54,6 +54,24 @@ def add_columns(spark: SparkSession, table: str, columns: StructType) -> None:
         spark.sql(f"ALTER TABLE {_identifier(table)} ADD COLUMNS ({missing.toNullable().toDDL()})")
 
 
+def properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """Read a table's properties."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(table)}").collect())
+
+
+def set_properties(spark: SparkSession, table: str, values: Mapping[str, str]) -> None:
+    """Add properties to a table."""
+    if values:
+        pairs = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in values.items())
+        spark.sql(f"ALTER TABLE {_identifier(table)} SET TBLPROPERTIES ({pairs})")
+
+
+def unregister(spark: SparkSession, table: str) -> None:
+    """Drop an external table. Its files stay."""
+    require_external(spark, table)
+    spark.sql(f"DROP TABLE {_identifier(table)}")
+
+
 def location(spark: SparkSession, table: str, partition: Partition = ()) -> Folder:
     """Find the folder that a table, or one of its partitions, is read from."""
     return Folder.at(spark, _describe(spark, table, partition)["location"])

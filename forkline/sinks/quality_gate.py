@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.operators.conform import convert
-from forkline.sinks.runs import Run
+from forkline.sinks.runs import Run, stored_runs
 from forkline.sinks.snapshots import SnapshotTable
 from forkline.sources.storage import Folder
 
@@ -48,6 +49,12 @@ class QualityGate:
         """The folder in which held-back runs wait for inspection, unconverted and unregistered."""
         return f"{self.table.root}/held"
 
+    def pending[Value](self, by_run_id: Mapping[str, Value]) -> dict[str, Value]:
+        """Keep the table's pending runs. One that was held back gets another chance until a newer one is published."""
+        held = stored_runs(Folder.at(self.table.spark, self.held_root))
+        overtaken = {run.run_id for run in held if self.table.is_late(run.run_id)}
+        return {run_id: value for run_id, value in self.table.pending(by_run_id).items() if run_id not in overtaken}
+
     def offer(self, rows: DataFrame, run_id: str) -> Audit:
         """Publish a run if it passes, and set it aside if it does not."""
         served, current = self.table.read(), self.table.current_run()
@@ -63,7 +70,8 @@ class QualityGate:
             verdict = PUBLISHED
 
         if verdict == PUBLISHED:
-            current = self.table.publish(rows, run_id)
+            self.table.publish(rows, run_id, serve=not self.table.is_late(run_id))
+            current = self.table.current_run()
         else:
             held = Run.start(Folder.at(self.table.spark, self.held_root), run_id)
             rows.write.mode("append").parquet(held.folder.uri)

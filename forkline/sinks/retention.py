@@ -1,8 +1,8 @@
 """Expire all but the newest runs of a published table.
 
 Runs are ordered by id and counted whole, and the run that readers see is never expired. An
-expired run leaves the catalog at once. Its folder is deleted only if it lies directly below the
-table's root and this process wrote it. Every other expired folder is reported in
+expired run leaves the catalog at once and for good. Its folder is deleted only if it lies directly
+below the table's root and this process wrote it. Every other expired folder is reported in
 `Expiry.left_in_place`, for a storage lifecycle rule or an operator to remove.
 """
 
@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from forkline.sinks import catalog
+from forkline.sinks.journal import Journal
 from forkline.sinks.runs import RUN_COLUMN, Run, stored_runs
 from forkline.sources.storage import Folder
 
@@ -46,6 +47,7 @@ def expire_history(
     registered = [partitions[run_id] for run_id in expired if run_id in partitions]
     homes = [_run_folder(spark, history, of_run[0]) for of_run in registered]
     if not dry_run:
+        Journal(served.parent).note_expired(partitions.keys() & expired)
         catalog.drop_partitions(spark, history, [key for of_run in registered for key in of_run])
     return _remove(expired, stored, homes, dry_run)
 
@@ -60,7 +62,10 @@ def expire_run_folders(spark: SparkSession, table: str, keep: int, dry_run: bool
         for run in stored
         if run == current or run.is_published() or (run.run_id < current.run_id and run.is_written())
     ]
-    return _remove(_expired_ids(finished, stored, served, keep), stored, [], dry_run)
+    expired = _expired_ids(finished, stored, served, keep)
+    if not dry_run:
+        Journal(served.parent).note_expired(set(finished).intersection(expired))
+    return _remove(expired, stored, [], dry_run)
 
 
 def require_keep(keep: int) -> None:
@@ -69,15 +74,15 @@ def require_keep(keep: int) -> None:
         raise ValueError(f"at least one run must be kept, not {keep}")
 
 
-def _expired_ids(finished: Iterable[str], stored: list[Run], served: Folder, keep: int) -> list[str]:
-    """Name everything older than the newest finished runs, abandoned attempts included."""
+def _expired_ids(finished: Collection[str], stored: list[Run], served: Folder, keep: int) -> list[str]:
+    """Name what has expired before or is older than the newest finished runs, abandoned attempts included."""
     require_keep(keep)
-    counted = sorted(set(finished))
-    if len(counted) < keep:
-        return []
+    earlier = Journal(served.parent).expired_ids()
+    counted = sorted(set(finished) - earlier)
+    oldest_kept = counted[-keep] if len(counted) >= keep else ""
     current = Run.in_folder(served)
-    known = {*counted, *(run.run_id for run in stored)} - {current and current.run_id}
-    return sorted(run_id for run_id in known if run_id < counted[-keep])
+    known = {*finished, *(run.run_id for run in stored)} - {current and current.run_id}
+    return sorted(run_id for run_id in known if run_id < oldest_kept or run_id in earlier)
 
 
 def _run_folder(spark: SparkSession, history: str, partition: catalog.Partition) -> Folder:

@@ -1,4 +1,7 @@
-"""Run folders: `<root>/run_id=<yyyyMMdd_HHmm>`, each holding one full snapshot.
+"""Run folders: `<root>/run_id=<id>`, each holding one full snapshot.
+
+An id is usually a minute, `yyyyMMdd_HHmm`, and runs are ordered by their ids as text. A folder with
+any other id counts as a run only if it holds a mark with that id, so a renamed copy never does.
 
 Files in a run folder are never overwritten. When a run has to be written again, after a crash
 or to compact it, and its folder is still there, the new files go to `run_id=<id>.v2` and so on.
@@ -16,8 +19,9 @@ from forkline.sources.storage import Folder
 RUN_COLUMN = "run_id"
 RUN_ID_FORMAT = "%Y%m%d_%H%M"
 
-RUN_ID_PATTERN = r"[0-9]{8}_[0-9]{4}"
-_FOLDER_NAME = re.compile(rf"{RUN_COLUMN}=({RUN_ID_PATTERN})(?:\.v([0-9]+))?")
+_MINUTE = re.compile(r"[0-9]{8}_[0-9]{4}")
+_FOLDER_NAME = re.compile(rf"{RUN_COLUMN}=([A-Za-z0-9][A-Za-z0-9._-]*?)(?:\.v([0-9]+))?")
+_OWN_ID = "_RUN-"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -33,16 +37,21 @@ class Run:
     def in_folder(cls, folder: Folder) -> Run | None:
         """Recognize a run by its folder's name."""
         match = _FOLDER_NAME.fullmatch(folder.name)
-        return cls(match[1], int(match[2] or 1), folder) if match else None
+        is_run = match and (_MINUTE.fullmatch(match[1]) or folder.has(_OWN_ID + match[1]))
+        return cls(match[1], int(match[2] or 1), folder) if is_run else None
 
     @classmethod
     def start(cls, root: Folder, run_id: str) -> Run:
         """Create an empty folder for the next version of a run."""
-        if not re.fullmatch(RUN_ID_PATTERN, run_id):
-            raise ValueError(f"a run id has the form yyyyMMdd_HHmm, not {run_id!r}")
+        match = _FOLDER_NAME.fullmatch(f"{RUN_COLUMN}={run_id}")
+        if not match or match[2]:
+            raise ValueError(f"a run id has only letters, digits and ._- and no ending like .v2, unlike {run_id!r}")
         version = max((run.version for run in stored_runs(root, run_id)), default=0) + 1
         suffix = f".v{version}" if version > 1 else ""
-        return cls(run_id, version, (root / f"{RUN_COLUMN}={run_id}{suffix}").create())
+        folder = (root / f"{RUN_COLUMN}={run_id}{suffix}").create()
+        if not _MINUTE.fullmatch(run_id):
+            folder.write(_OWN_ID + run_id, b"")
+        return cls(run_id, version, folder)
 
     def is_written(self) -> bool:
         """Tell whether a write into the folder has been committed."""
@@ -65,7 +74,7 @@ def run_id_at(moment: datetime | None = None) -> str:
 
 def run_id_after(runs: list[Run]) -> str:
     """Name a run after the present minute, or after the first minute later than all these runs."""
-    taken = (datetime.strptime(run.run_id, RUN_ID_FORMAT) for run in runs)
+    taken = (datetime.strptime(run.run_id, RUN_ID_FORMAT) for run in runs if _MINUTE.fullmatch(run.run_id))
     return max([run_id_at(), *(run_id_at(minute + timedelta(minutes=1)) for minute in taken)])
 
 

@@ -2,14 +2,14 @@
 
 Publishing has four steps: write the run into a folder of its own, switch the current table to
 it, record it in the history table, and expire old runs. Readers go through the catalog, so they
-see nothing of a run until its files are complete. All state is in storage and in the catalog:
-after a stop at any step, publishing the same run again finishes it. One writer per table.
+see nothing of a run until its files are complete. All state is on storage, from which a lost catalog
+is restored. After a stop at any step, publishing the same run again finishes it. One writer per table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -18,21 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkline.concurrency import side_by_side
-from forkline.operators.conform import conform, require_columns
+from forkline.operators.conform import conform, require_columns, require_widening
 from forkline.sinks import catalog, deliveries, retention
+from forkline.sinks.journal import Journal, Switch
 from forkline.sinks.runs import RUN_COLUMN, Run, run_id_at, stored_runs
 from forkline.sources.scratch import Workspace
 from forkline.sources.storage import Folder
 
 
 class RunExistsError(ValueError):
-    """A finished run was offered again without a request to append."""
+    """A finished or expired run was offered again without a request to append."""
 
 
 class UnknownRunError(LookupError):
     """A run is expired, unfinished or was never published."""
 
 
+@dataclass(frozen=True)
+class PublishedRun(Run):
+    """A run that was just published. The caller should remove the folders in `expiry.left_in_place`."""
+
+    expiry: retention.Expiry
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table whose content is replaced run by run.
@@ -43,8 +51,8 @@ class SnapshotTable:
         history: A table that serves all retained runs by `run_id`, from the same files.
         partition_by: The columns by which each run is laid out.
         keep: How many runs to retain, or None for all.
-        max_files: The most files per write and partition. It also limits the writing tasks, so
-            raise it for a large table, or pass None for no limit.
+        max_files: The most files per write and partition, or None for no limit. A limit costs a
+            shuffle, so that it holds back only the writing and not the computation before it.
         exact_files: Spread every run over all `max_files` files, however small they get.
     """
 
@@ -75,18 +83,56 @@ class SnapshotTable:
         """Create whichever databases and tables are missing. An existing table keeps its schema.
 
         If storage already has finished runs, as after the loss of a catalog, a new current table
-        serves the newest of them and a new history table the retained ones.
+        serves the one that was served last and a new history table the retained ones.
         """
-        if self._add_table(self.name, schema, self._placeholder, self.partition_by):
-            for run in self._newest_finished(1):
-                self.switch(run)
+        self._add_table(self.name, schema, self._placeholder, self.partition_by)
+        if self.current_run() is None and (served := self._last_served()):
+            self.switch(served)
         if self.history:
             columns = self.read().schema[:].add(RUN_COLUMN, "string")
             if self._add_table(self.history, columns, self._root, (RUN_COLUMN, *self.partition_by)):
-                for run in self._newest_finished(self.keep):
+                for run in self.retained_runs().values():
                     self.record(run)
         return self
 
+    def create_by(self, statements: Iterable[str]) -> SnapshotTable:
+        """Run the caller's own SQL, which must leave the current table as an external Parquet table.
+
+        Its columns, types and properties stand, and a missing history table is derived from it.
+        """
+        for statement in statements:
+            self.spark.sql(statement)
+        return self.create(self.read().schema)
+
+    def open(self) -> SnapshotTable:
+        """Use a table that was published before, restoring it from storage if the catalog lacks it."""
+        if self.spark.catalog.tableExists(self.name):
+            return self.create(self.read().schema)
+        if last := next(self._journal.switches(), None):
+            return self.create(last.schema)
+        raise UnknownRunError(f"there is no table {self.name}, and nothing was published in {self.root}")
+
+    def change_columns(self, schema: StructType) -> None:
+        """Add, widen and remove columns without rewriting a run. Doing it twice changes nothing.
+
+        Older runs read as null in the columns that their files lack. The tables keep their names and
+        properties, but are registered anew, so readers may miss them for a moment.
+        """
+        require_widening(self.read().schema, schema)
+        if not set(self.partition_by) <= set(schema.names):
+            raise ValueError(f"the partition columns {self.partition_by} must stay")
+        wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+        outdated = {
+            table: catalog.properties(self.spark, table)
+            for table in filter(None, (self.name, self.history))
+            if sorted(self.spark.table(table).drop(RUN_COLUMN).dtypes) != sorted(wanted)
+        }
+        for table in outdated:
+            catalog.unregister(self.spark, table)
+        self.create(schema)
+        for table, properties in outdated.items():
+            catalog.set_properties(self.spark, table, properties)
+
     def add_columns(self, columns: StructType) -> None:
         """Add whichever of these columns the tables lack. Existing runs read as null in them."""
         for table in filter(None, (self.name, self.history)):
@@ -105,8 +151,8 @@ class SnapshotTable:
         return self.spark.read.schema(self.read().schema).parquet(run.folder.uri)
 
     def read_stored(self) -> DataFrame:
-        """Read all run folders with their `run_id`, past the catalog, to audit what is on storage."""
-        runs = [self.read_run(run).withColumn(RUN_COLUMN, F.lit(run.run_id)) for run in self.runs()]
+        """Read the retained runs with their `run_id` straight from their folders, which needs no history table."""
+        runs = [self.read_run(run).withColumn(RUN_COLUMN, F.lit(key)) for key, run in self.retained_runs().items()]
         nothing = self.read().limit(0).withColumn(RUN_COLUMN, F.lit(""))
         return reduce(DataFrame.unionByName, runs, nothing)
 
@@ -120,48 +166,58 @@ class SnapshotTable:
 
     def retained_runs(self) -> dict[str, Run]:
         """Map the id of each finished run that has not expired, oldest first, to its last version."""
-        expired = self.expire(dry_run=True).run_ids
-        return {run.run_id: run for run in self._newest_finished(None) if run.run_id not in expired}
+        finished, current = self._unexpired(), self.current_run()
+        newest = list(finished)[-self.keep :] if self.keep else finished
+        return {key: run for key, run in finished.items() if key in newest or key == (current and current.run_id)}
 
     def pending[Value](self, by_run_id: Mapping[str, Value]) -> dict[str, Value]:
-        """Keep the entries for runs newer than all finished ones: what a restarted job has left to do."""
-        newest = max((run.run_id for run in self.runs() if run.is_published()), default="")
-        return {run_id: value for run_id, value in by_run_id.items() if run_id > newest}
+        """Keep the entries for runs that are neither published nor expired: what a job has left to do."""
+        done = self._journal.expired_ids().union(self._unexpired())
+        return {run_id: value for run_id, value in by_run_id.items() if run_id not in done}
+
+    def is_late(self, run_id: str) -> bool:
+        """Tell whether a newer run has been published already."""
+        return run_id < max(self._unexpired(), default="")
 
-    def publish(self, rows: DataFrame, run_id: str | None = None, append: bool = False) -> Run:
-        """Publish rows as one run, converted to the table's types, and make it current.
+    def publish(
+        self, rows: DataFrame, run_id: str | None = None, append: bool = False, serve: bool = True
+    ) -> PublishedRun:
+        """Publish rows as one run, converted to the table's types, and if `serve` make it current.
 
         The id defaults to the present minute. A finished run's id is refused unless `append`
-        asks to add the rows to that run.
+        asks to add the rows to that run, and an expired run's id always is.
         """
         run_id = run_id or run_id_at()
         if append and self.runs(run_id):
-            return self.append(rows, run_id)
+            return self.append(rows, run_id, serve=serve)
         self.create(rows.schema)
-        run = self.write(rows, run_id)
-        self._release([run])
-        return run
+        return self._release([self.write(rows, run_id)], serve)[0]
 
-    def append(self, rows: DataFrame, run_id: str, delivery: str | None = None) -> Run:
-        """Add rows to a finished run and make it current.
+    def append(self, rows: DataFrame, run_id: str, delivery: str | None = None, serve: bool = True) -> PublishedRun:
+        """Add rows to a finished run that has not expired, and if `serve` make it current.
 
         A named `delivery` is added once however often it is sent, so after a stop the call can
         simply be repeated. Without a name every call adds its rows.
         """
-        run = self._finished_run(run_id)
+        run = self._unexpired().get(run_id)
+        if run is None:
+            raise UnknownRunError(f"run {run_id} of {self.name} is unfinished or expired, and takes no more rows")
         self.create(rows.schema)
         deliveries.add(run, delivery or uuid.uuid4().hex, partial(self._write_files, self._converted(rows)))
-        self._release([run])
-        return run
+        return self._release([run], serve or run == self.current_run())[0]
 
-    def publish_all(self, snapshots: Mapping[str, DataFrame]) -> list[Run]:
-        """Catch up on several runs: write them side by side, then release them in the given order."""
+    def publish_all(self, snapshots: Mapping[str, DataFrame], serve: bool = True) -> list[PublishedRun]:
+        """Publish several runs: write them side by side, then release them in the given order."""
         if not snapshots:
             return []
         self.create(next(iter(snapshots.values())).schema)
-        runs = self.write_all(snapshots)
-        self._release(runs)
-        return runs
+        return self._release(self.write_all(snapshots), serve)
+
+    def catch_up(self, snapshots: Mapping[str, DataFrame]) -> list[PublishedRun]:
+        """Publish the pending runs, oldest first. A late one is retained but displaces no newer one."""
+        pending, newest = sorted(self.pending(snapshots)), max(self._unexpired(), default="")
+        late = self.publish_all({key: snapshots[key] for key in pending if key < newest}, serve=False)
+        return late + self.publish_all({key: snapshots[key] for key in pending if key > newest})
 
     def write_all(self, snapshots: Mapping[str, DataFrame]) -> list[Run]:
         """Write several runs side by side. No reader sees them yet."""
@@ -175,6 +231,8 @@ class SnapshotTable:
         """
         converted = self._converted(rows)
         attempts = self.runs(run_id)
+        if run_id in self._journal.expired_ids():
+            raise RunExistsError(f"run {run_id} of {self.name} has expired and cannot come back")
         if any(attempt.is_published() for attempt in attempts):
             raise RunExistsError(f"{self.name} already has run {run_id}; append to add rows to it")
         if attempts and self._is_served(attempts[-1]):
@@ -196,6 +254,7 @@ class SnapshotTable:
         if self.partition_by:
             partitions = catalog.stored_partitions(run.folder, len(self.partition_by))
             catalog.sync_partitions(self.spark, self.name, partitions)
+        Journal(run.folder.parent).note_switch(Switch(run.run_id, self.read().schema))
 
     def record(self, run: Run) -> None:
         """Expose a run in the history table, if there is one. Doing it twice is harmless."""
@@ -222,21 +281,21 @@ class SnapshotTable:
         return run
 
     def compact(self) -> list[Run]:
-        """Rewrite each retained run that has more than `max_files` files in one folder.
+        """Rewrite each retained run that has more than `max_files` files in one folder."""
+        return self.rewrite([run for run in self.retained_runs().values() if self._is_fragmented(run)])
 
-        The tables move to a rewritten run only once it is complete.
-        """
+    def rewrite(self, runs: Sequence[Run], change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[Run]:
+        """Replace finished runs by new versions under the same ids. The tables move to each once it is complete."""
 
-        def rewrite(old: Run) -> Run:
+        def write_version(old: Run) -> Run:
             new = Run.start(old.folder.parent, old.run_id)
             deliveries.remember(new, deliveries.finish(old))
-            self._write_files(self.read_run(old), new)
+            self._write_files(change(self.read_run(old)), new)
             return new
 
         current = self.current_run()
-        fragmented = [run for run in self.retained_runs().values() if self._is_fragmented(run)]
-        rewritten = side_by_side(self.spark, rewrite, fragmented)
-        for old, new in zip(fragmented, rewritten):
+        rewritten = side_by_side(self.spark, write_version, runs)
+        for old, new in zip(runs, rewritten):
             if current and current.run_id == new.run_id:
                 self.switch(new)
             self.record(new)
@@ -244,10 +303,25 @@ class SnapshotTable:
             old.folder.discard()
         return rewritten
 
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Deal rows to the tasks that write them, one file per task and partition."""
+        if self.exact_files:
+            return rows.repartition(self.max_files)
+        if self.max_files is None:
+            # Rebalancing merges small partitions and splits a hot one over several tasks.
+            return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        if self.partition_by:
+            return rows.repartition(*self.partition_by, F.spark_partition_id() % self.max_files)
+        return rows.hint("rebalance").coalesce(self.max_files)
+
     @cached_property
     def _root(self) -> Folder:
         return Folder.at(self.spark, self.root)
 
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self._root)
+
     @cached_property
     def _placeholder(self) -> Folder:
         """The empty folder that the current table points at until its first run."""
@@ -263,19 +337,27 @@ class SnapshotTable:
         catalog.create_external_table(self.spark, table, schema, folder.uri, partition_by)
         return True
 
-    def _release(self, runs: list[Run]) -> None:
+    def _release(self, runs: list[Run], serve: bool) -> list[PublishedRun]:
         for run in runs:
-            self.switch(run)
+            if serve:
+                self.switch(run)
             self.record(run)
             if run is runs[-1]:
-                self.expire()
-            run.mark_published()
-
-    def _finished_run(self, run_id: str) -> Run:
-        finished = [run for run in self.runs(run_id) if run.is_published()]
-        if not finished:
-            raise UnknownRunError(f"run {run_id} of {self.name} is unfinished; publish it before appending")
-        return finished[-1]
+                expiry = self.expire()
+            # A late run may have expired at once.
+            if run.folder.exists():
+                run.mark_published()
+        return [PublishedRun(run.run_id, run.version, run.folder, expiry) for run in runs]
+
+    def _unexpired(self) -> dict[str, Run]:
+        """Map the ids of the finished runs not yet noted as expired, oldest first, to their last versions."""
+        expired = self._journal.expired_ids()
+        return {run.run_id: run for run in self.runs() if run.run_id not in expired and run.is_published()}
+
+    def _last_served(self) -> Run | None:
+        finished = self._unexpired()
+        served = (switch.run_id for switch in self._journal.switches() if switch.run_id in finished)
+        return finished[next(served, max(finished))] if finished else None
 
     def _is_served(self, run: Run) -> bool:
         if run == self.current_run():
@@ -283,10 +365,6 @@ class SnapshotTable:
         prefix = ((RUN_COLUMN, run.run_id),)
         return bool(self.history and catalog.registered_partitions(self.spark, self.history, prefix))
 
-    def _newest_finished(self, count: int | None) -> list[Run]:
-        last_versions = list({run.run_id: run for run in self.runs() if run.is_published()}.values())
-        return last_versions[-count:] if count else last_versions
-
     def _is_fragmented(self, run: Run) -> bool:
         folders = catalog.stored_partitions(run.folder, len(self.partition_by)).values()
         limit = self.max_files
@@ -298,13 +376,5 @@ class SnapshotTable:
         return conform(rows, schema)
 
     def _write_files(self, rows: DataFrame, run: Run) -> None:
-        # Without a shuffle, a file limit below the number of cores would throttle the computation.
-        is_throttling = self.max_files and self.max_files < self.spark.sparkContext.defaultParallelism
-        if self.exact_files:
-            rows = rows.repartition(self.max_files)
-        elif self.partition_by or is_throttling:
-            # Rebalancing merges small partitions and splits a hot one over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows = rows.coalesce(self.max_files) if self.max_files else rows
-        writer = rows.write.mode("append").partitionBy(*self.partition_by)
+        writer = self.lay_out(rows).write.mode("append").partitionBy(*self.partition_by)
         writer.parquet(run.folder.uri, compression="snappy")

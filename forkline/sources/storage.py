@@ -64,6 +64,10 @@ class Folder:
         found = [Folder(self._jvm, self._file_system, path) for path in paths]
         return sorted(found, key=lambda folder: folder.name)
 
+    def names(self, pattern: str) -> list[str]:
+        """List, in order, the names directly inside that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern)) if self.exists() else []
+
     def count(self, pattern: str) -> int:
         """Count the entries directly inside whose names match a glob pattern."""
         return len(self._matching(pattern))

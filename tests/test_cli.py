@@ -60,6 +60,9 @@ def test_a_table_is_published_rolled_back_and_expired(spark, workspace, tmp_path
         spark.range(number).write.parquet(f"{tmp_path}/{number}")
         main(["publish", f"{tmp_path}/{number}", *table, "--run-id", f"2024010{number}_0000"])
     main(["roll-back", "20240102_0000", *table])
+    spark.sql(f"DROP TABLE {workspace.table('numbers')}")
+    main(["show", *table])
+    assert "20240102_0000 (current)" in capsys.readouterr().out
     main(["compact", *table])
     main(["expire", *table, "--keep", "1", "--dry-run"])
     assert spark.table(workspace.table("numbers")).count() == 2

@@ -1,4 +1,6 @@
 import re
+import shutil
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkline.operators.conform import ColumnMismatchError
+from forkline.sinks import catalog
+from forkline.sinks.erasure import erase
 from forkline.sinks.quality_gate import QualityGate
 from forkline.sinks.snapshots import RunExistsError, SnapshotTable, UnknownRunError
 from forkline.sources import storage
@@ -26,7 +30,7 @@ def ids(rows) -> list[int]:
 
 
 def folders(table: SnapshotTable) -> list[str]:
-    return sorted(path.name.removeprefix("run_id=") for path in Path(table.root).iterdir())
+    return sorted(path.name.removeprefix("run_id=") for path in Path(table.root).iterdir() if path.is_dir())
 
 
 @pytest.fixture
@@ -97,8 +101,9 @@ def test_bad_requests_are_refused_before_anything_is_written(new_table, rows):
     table.publish(rows(1), day(1))
     with pytest.raises(ColumnMismatchError):
         table.publish(rows(2).drop("brand"), day(2))
-    with pytest.raises(ValueError, match="yyyyMMdd_HHmm"):
-        table.publish(rows(2), "../escape")
+    for run_id in ("../escape", "load.v2"):
+        with pytest.raises(ValueError, match="a run id has only"):
+            table.publish(rows(2), run_id)
     with pytest.raises(RunExistsError):
         table.publish(rows(2), day(1))
     with pytest.raises(ValueError, match="is partitioned by"):
@@ -233,13 +238,36 @@ def test_folders_from_an_earlier_process_are_unregistered_and_reported_but_not_d
     table = new_table(keep=1)
     old = table.publish(rows(1), day(1))
     restart()
-    table.publish(rows(2), day(2))
+    published = table.publish(rows(2), day(2))
     assert ids(table.read_history()) == [2] and folders(table) == [day(1), day(2)]
-    assert table.expire().left_in_place == (old.folder.uri,)
+    assert published.expiry.left_in_place == table.expire().left_in_place == (old.folder.uri,)
     with pytest.raises(UnknownRunError):
         table.roll_back(day(1))
 
 
+@pytest.mark.parametrize("options", [{}, {"history": None}], ids=["with history", "without"])
+def test_an_expired_run_never_comes_back(new_table, rows, restart, options):
+    table = new_table(keep=1, **options)
+    table.publish_all({day(1): rows(1), day(2): rows(2)})
+    restart()
+    table.publish(rows(3), day(3))
+    table = replace(table, keep=5)
+    assert table.pending(dict.fromkeys(map(day, range(1, 5)))) == {day(4): None}
+    for run_id in (day(1), day(2)):
+        with pytest.raises(UnknownRunError, match="expired"):
+            table.append(rows(9), run_id)
+        with pytest.raises(RunExistsError, match="expired"):
+            table.publish(rows(9), run_id)
+    assert ids(table.read()) == ids(table.read_stored()) == [3]
+
+
+def test_a_run_that_is_too_late_to_be_retained_expires_at_once(new_table, rows):
+    table = new_table(keep=1)
+    for number in (2, 1, 1):
+        table.catch_up({day(number): rows(number)})
+    assert ids(table.read()) == ids(table.read_history()) == [2] and folders(table) == [day(2)]
+
+
 @LAYOUTS
 def test_rolling_back_serves_a_retained_run_and_refuses_others(new_table, rows, partition_by):
     table = new_table(keep=2, partition_by=partition_by)
@@ -283,3 +311,57 @@ def test_the_gate_holds_back_damaged_and_short_runs(spark, new_table, rows):
         ("published", day(5)),
     ]
     assert (gate.table.read_history().count(), spark.read.parquet(gate.held_root).count()) == (30, 33)
+
+
+def test_a_callers_table_keeps_its_properties_under_free_form_run_ids(spark, workspace, rows, tmp_path):
+    table = SnapshotTable(spark, workspace.table("own"), str(tmp_path), workspace.table("past"), keep=2)
+    definition = f"(brand string, id int, dt date) USING parquet LOCATION '{tmp_path}' TBLPROPERTIES (team = 'growth')"
+    table.create_by([f"CREATE TABLE {table.name} {definition}"]).publish(rows(1), "load-1")
+    shutil.copytree(tmp_path / "run_id=load-1", tmp_path / "run_id=load-0_copy")
+    table.publish_all({"load-2": rows(2), "load-2.fix": rows(3)})
+    assert tuples(table.read_history().select("id", "run_id")) == [(2, "load-2"), (3, "load-2.fix")]
+    assert folders(table) == ["load-0_copy", "load-2", "load-2.fix"]
+    assert table.read().dtypes[1] == ("id", "int") and catalog.properties(spark, table.name)["team"] == "growth"
+
+
+@LAYOUTS
+def test_columns_change_without_rewriting_or_losing_a_rollback(spark, workspace, frame, partition_by):
+    old, new = "n int, gone int, brand string, dt date", "n bigint, tip float, brand string, dt date"
+    table = SnapshotTable.within(workspace, "t", with_history=True, partition_by=partition_by)
+    table.publish_all({day(number): frame(old, [(number, 0, "a", None)]) for number in (1, 2)})
+    table.roll_back(day(1))
+    catalog.set_properties(spark, table.name, {"team": "growth"})
+    files = set(table.read_history().inputFiles())
+    for _ in range(2):
+        table.change_columns(StructType.fromDDL(new))
+        assert tuples(table.read()) == [(1, None, "a", None)] and set(table.read_history().inputFiles()) == files
+    table.publish(frame(new, [(2**40, 0.5, "a", None)]), day(3))
+    assert sorted(tuples(table.read_history().select("n", "tip"))) == [(1, None), (2, None), (2**40, 0.5)]
+    assert catalog.properties(spark, table.name)["team"] == "growth"
+    with pytest.raises(ColumnMismatchError, match="widening"):
+        table.change_columns(StructType.fromDDL(old))
+
+
+@LAYOUTS
+def test_erasure_rewrites_only_affected_runs_and_names_what_is_left(new_table, rows, frame, restart, partition_by):
+    table, unwanted = new_table(partition_by=partition_by), frame("id bigint", [(7,), (7,), (8,), (None,)])
+    earlier = table.publish(rows(1, 7, 7, 8), day(1))
+    restart()
+    table.publish_all({day(2): rows(2), day(3): rows(7)})
+    erasure = erase(table, unwanted)
+    assert erasure.removed == {day(1): (3, 2), day(3): (1, 1)} and erasure.left_in_place == (earlier.folder.uri,)
+    assert (ids(table.read()), ids(table.read_history())) == ([], [1, 2]) and erase(table, unwanted).removed == {}
+    assert folders(table) == [day(1), f"{day(1)}.v2", day(2), f"{day(3)}.v2"]
+
+
+@LAYOUTS
+@pytest.mark.parametrize("max_files", [2, 10_000])
+def test_a_file_limit_follows_a_shuffle_and_holds_per_partition(spark, new_table, configured, partition_by, max_files):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = new_table(partition_by=partition_by, max_files=max_files)
+    many = spark.range(0, 600, numPartitions=12).selectExpr("id", "string(id % 6) AS brand", "date(NULL) AS dt")
+    assert "Exchange" in plan_of(table.lay_out(many))
+    table.publish(many, day(1))
+    files = list(map(Path, table.read().inputFiles()))
+    assert max(Counter(file.parent for file in files).values()) <= max_files
+    assert not partition_by or len({file.name[:10] for file in files}) > 2
