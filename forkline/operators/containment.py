@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from forkline.functions.columns import once
 from forkline.functions.geometry import bounds, edges, encloses, passes_right_of, read_polygon, x_at
 from forkline.functions.grid import COARSE_FACTOR, FINE_CELL, cell_id, cell_index
-from forkline.operators.skew import ROWS_PER_TASK, salted_join, spread
+from forkline.operators.skew import ROWS_PER_TASK, lookup, salted_join, spread
 from forkline.sources.scratch import materialize
 
 MAX_CELLS_PER_BAND = 32
@@ -75,6 +75,15 @@ class PolygonIndex:
         """
         return replace(self, bands=spread(materialize(self.bands)), is_stored=True)
 
+    def strips(self, on: Sequence[str] = ()) -> DataFrame:
+        """List each `strip`, as by `strip_of`, that some polygon reaches."""
+        return self.bands.select(*on, strip_of("_low", self.cell_size).alias("strip")).distinct()
+
+    def near(self, points: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
+        """Keep the distinct points in cells that some polygon reaches. Few polygons spare the points a shuffle."""
+        cells = materialize(self.bands.select("_cell").distinct())
+        return lookup(self._probes(points, x, y), cells, "_cell", "semi").drop("_cell").distinct()
+
     def match(
         self,
         points: DataFrame,
@@ -87,12 +96,11 @@ class PolygonIndex:
         """Pair each point with every polygon that contains it and agrees with it in `on`.
 
         The result has the columns of both sides. An extra `condition` on them is checked before
-        the geometry. Points are read twice, once to find crowded cells.
+        the geometry. Both sides are read twice, once to find crowded cells.
         """
-        probes = points.dropna(subset=[x, y]).withColumn("_cell", F.explode(_cells_of_point(x, y, self.cell_size)))
         # Spark's size estimate ignores that a polygon becomes many bands, so it must not broadcast them.
         bands = self.bands if self.is_stored else self.bands.hint("merge")
-        candidates = salted_join(probes, bands, ["_cell", *on], rows_per_task)
+        candidates = salted_join(self._probes(points, x, y), bands, ["_cell", *on], rows_per_task)
         test = _is_in_band(x, y) if condition is None else condition & _is_in_band(x, y)
         return (
             candidates.where(test)
@@ -102,6 +110,9 @@ class PolygonIndex:
             .drop("_is_odd", "_more_edges")
         )
 
+    def _probes(self, points: DataFrame, x: str, y: str) -> DataFrame:
+        return points.dropna(subset=[x, y]).withColumn("_cell", F.explode(_cells_of_point(x, y, self.cell_size)))
+
 
 def containment_join(
     points: DataFrame,
@@ -119,6 +130,32 @@ def containment_join(
     return PolygonIndex.build(polygons, wkt, cell_size).match(points, on, x, y)
 
 
+def strip_of(y: str, cell_size: float = FINE_CELL) -> Column:
+    """Number the row of coarse cells that holds a latitude. No band of a polygon leaves its strip."""
+    return cell_index(F.col(y), cell_size * COARSE_FACTOR)
+
+
+def polygons_near(polygons: DataFrame, key: str, wkt: str, points: DataFrame) -> DataFrame:
+    """Keep the polygons that may contain the `lat` and `lon` of some point, judging by their boxes alone.
+
+    The rare polygon that is larger than a coarse cell always stays.
+    """
+    min_x, min_y, max_x, max_y = (cell_index(limit, FINE_CELL) for limit in bounds("_rings").values())
+    boxes = materialize(
+        polygons.select(key, once(read_polygon(wkt)).alias("_rings"))
+        .where("_rings IS NOT NULL")
+        .select(key, min_x.alias("west"), min_y.alias("south"), max_x.alias("east"), max_y.alias("north"))
+    )
+    is_small = F.expr(f"greatest(east - west, north - south) <= {COARSE_FACTOR}")
+    columns = boxes.where(is_small).selectExpr("*", "explode(sequence(west, east)) AS lon")
+    cells = columns.selectExpr(key, "lon", "explode(sequence(south, north)) AS lat")
+    axes = ["lat", "lon"]
+    occupied = points.dropna(subset=axes).select(*(cell_index(F.col(axis), FINE_CELL).alias(axis) for axis in axes))
+    reached = lookup(cells, materialize(occupied.distinct()), axes, "semi")
+    keys = reached.select(key).union(boxes.where(~is_small).select(key))
+    return lookup(polygons, materialize(keys.distinct()), key, "semi")
+
+
 def _cut_into_bands(polygons: DataFrame, wkt: str, fine: float) -> DataFrame:
     """Give each polygon a cell `_size`, and a row for each band from `_low` to `_high`."""
     coarse = fine * COARSE_FACTOR

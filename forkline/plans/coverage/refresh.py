@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkline.functions.text import to_number
 from forkline.operators.change_feed import apply_changes
-from forkline.operators.containment import PolygonIndex
+from forkline.operators.containment import PolygonIndex, polygons_near
 from forkline.operators.skew import lookup
 from forkline.plans.coverage.inputs import (
     ALL_METROS,
@@ -25,29 +26,35 @@ from forkline.sources.tables import Source, load
 def refresh_coverage(table: SnapshotTable, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
     """Apply both feeds to a published coverage table, and return the pairs added and removed.
 
-    Only pairs with a diner who moved or a restaurant that was redrawn are tested and compared.
-    If nothing differs, as when the same changes come twice, no run is published.
+    Diners who moved are tested against the zones near them, and the zones of redrawn restaurants
+    against the diners near those. The large tables are only scanned for these few rows. If nothing
+    differs, as when the same changes come twice, no run is published.
     """
     spark = table.spark
     moves, redraws = load(spark, source, "address_change"), load(spark, source, "geom_change")
-    before = {name: load(spark, source, name) for name in DELIVERY_TABLES}
-    after = before | {
-        "diner_last_address": apply_changes(before["diner_last_address"], moves, "diner_id"),
-        "geom": apply_changes(before["geom"], redraws, "geom_id"),
-    }
-
-    owners = lookup(before["geom"], redraws.select("geom_id").distinct(), "geom_id", "semi")
-    owners = owners.select("cust_id").union(redraws.select("cust_id")).distinct()
-    redrawn = materialize(owners.selectExpr("cust_id AS restaurant_id", "true AS redrawn"))
+    tables = {name: load(spark, source, name) for name in DELIVERY_TABLES}
+    addresses = apply_changes(tables["diner_last_address"], moves, "diner_id")
+    shapes = apply_changes(tables["geom"], redraws, "geom_id")
+    replaced = lookup(tables["geom"], redraws.select("geom_id").distinct(), "geom_id", "semi")
+    owners = replaced.select("cust_id").union(redraws.select("cust_id"))
+    redrawn = materialize(owners.selectExpr("cust_id AS restaurant_id", "true AS redrawn").distinct())
     moved = materialize(moves.selectExpr("diner_id", "true AS moved").distinct())
-    is_affected = F.col("moved") | F.col("redrawn")
 
-    points = materialize(lookup(diner_points(spark, after, scope), moved, "diner_id", "left"))
-    zones = lookup(eligible_zones(spark, after, scope), redrawn, "restaurant_id", "left")
-    new = PolygonIndex.build(zones).match(points, ["cbsa_name"], condition=is_affected)
+    def indexed(some_shapes: DataFrame) -> PolygonIndex:
+        return PolygonIndex.build(eligible_zones(spark, tables | {"geom": some_shapes}, scope)).stored()
+
+    new_zones = indexed(lookup(shapes, redrawn.toDF("cust_id", "redrawn"), "cust_id", "semi"))
+    new_addresses = apply_changes(tables["diner_last_address"].limit(0), moves, "diner_id")
+    positioned = addresses.withColumns({"x": to_number("lon"), "y": to_number("lat")})
+    neighbours = new_zones.near(positioned, "x", "y").drop("x", "y")
+    points = materialize(_points_at(materialize(neighbours.union(new_addresses)), tables, scope))
+    movers = lookup(points, moved, "diner_id", "semi")
+    around_movers = indexed(polygons_near(shapes, "geom_id", "g", movers))
+    new = new_zones.match(points, ["cbsa_name"]).unionByName(around_movers.match(movers, ["cbsa_name"]))
+
     stored = table.read()
     old = lookup(lookup(stored, moved, "diner_id", "left"), redrawn, "restaurant_id", "left")
-    changes = materialize(_difference(old.where(is_affected), new))
+    changes = materialize(_difference(old.where("moved OR redrawn"), new))
 
     if not changes.isEmpty():
         kept = stored.join(changes.where("change_type = 'removed'"), list(COVERAGE_COLUMNS), "anti")
@@ -63,7 +70,16 @@ def coverage_incremental_refresh(
     table = table or coverage_table(Workspace.fresh(spark, "coverage"))
     if not any(run.is_published() for run in table.runs()):
         publish_delivery_coverage(spark, source, scope, table)
-    return refresh_coverage(table, source, scope)
+    return refresh_coverage(table.open(), source, scope)
+
+
+def _points_at(addresses: DataFrame, tables: dict[str, DataFrame], scope: Scope) -> DataFrame:
+    """Find the active diners at a few addresses, cutting accounts and orders down to theirs first."""
+    diners = addresses.selectExpr("diner_id AS login_user_id")
+    accounts = materialize(lookup(tables["login_user"], diners, "login_user_id", "semi"))
+    orders = lookup(tables["diner_order_agg"], accounts.selectExpr("email AS diner_email"), "diner_email", "semi")
+    few = {"diner_last_address": addresses, "login_user": accounts, "diner_order_agg": orders}
+    return diner_points(addresses.sparkSession, tables | few, scope)
 
 
 def _difference(old: DataFrame, new: DataFrame) -> DataFrame:

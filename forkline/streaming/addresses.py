@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from forkline.functions.times import as_instant, hour_of
+from forkline.functions.times import hour_of
 from forkline.operators.change_feed import as_initial_state, settle
 from forkline.operators.ranking import latest
+from forkline.operators.skew import lookup
 from forkline.plans.coverage.inputs import postal_metros, with_coordinates
 from forkline.sinks.merged import MergedTable
-from forkline.sources.scratch import Workspace
+from forkline.sources.buckets import Buckets
+from forkline.sources.scratch import Workspace, materialize, scratch_scope
 from forkline.sources.tables import Source, load
 from forkline.streaming.replay import WAVES, replay
 
 LATE_AFTER = "1 HOUR"
 ACTIVITY_SCHEMA = """cbsa_name string, window_start timestamp_ntz, change_count bigint,
     diner_count bigint, unlocated_count bigint, late_count bigint"""
+FACT_SCHEMA = """cbsa_name string, window_start timestamp_ntz, day date, change_id bigint,
+    diner_id bigint, is_unlocated boolean, is_late boolean"""
+# So many that days seldom share a folder. Only those in use exist.
+DAY_BUCKETS = Buckets(("day",), 2**16)
 
 
 def last_address_table(workspace: Workspace, initial: DataFrame) -> MergedTable:
@@ -46,59 +52,50 @@ def stream_last_address(
     return table.read().where(~F.col("is_delete")).select("diner_id", "lat", "lon", "zip", "changed_at")
 
 
-def hourly_activity(changes: DataFrame, metros: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Count a stream's changes, diners, failed geocodes and late arrivals per metro area and hour.
+class AddressActivity:
+    """A stored table of the changes, diners, failed geocodes and late arrivals per metro area and hour.
 
-    Each change yields two facts, itself and its diner, so one deduplication in the state store
-    serves both exact counts, keyed finely enough that a busy metro area is spread over all
-    tasks. By default a change counts however late it is, and state is kept for good. A `horizon`
-    such as `30 days` bounds the state and ignores changes that are later than that.
+    The distinct changes are stored by day, and a batch recounts just the hours that it touches from
+    those days' folders. So the stream keeps no state, and a change counts however late it is.
     """
-    is_unlocated = F.expr("NOT is_delete AND (lat IS NULL OR lon IS NULL)")
-    is_late = F.expr(f"received_at > changed_at + INTERVAL {LATE_AFTER}")
-    facts = (
-        with_coordinates(changes)
-        .join(metros.distinct(), "zip", "left")
-        .select(
+
+    def __init__(self, workspace: Workspace, source: Source):
+        spark = workspace.spark
+        self._metros = postal_metros(spark, source).distinct()
+        facts, windows = map(StructType.fromDDL, (FACT_SCHEMA, ACTIVITY_SCHEMA))
+        self.facts = MergedTable(spark, workspace.path("address_facts"), facts, DataFrame.distinct, DAY_BUCKETS)
+        # Counts only grow, so a window's fullest version is its newest.
+        fullest = partial(latest, keys=["cbsa_name", "window_start"], order=["change_count"])
+        self.table = MergedTable(spark, workspace.path("address_activity"), windows, fullest)
+
+    def writer(self, changes: DataFrame) -> DataStreamWriter:
+        """Apply a stream of address changes batch by batch."""
+        return changes.writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of changes. Repeating it after a failure is harmless."""
+        with scratch_scope():
+            arrived = materialize(self._facts_of(batch))
+            self.facts.merge(batch_id, arrived)
+            hours = lookup(self.facts.read(arrived), arrived.select("window_start").distinct(), "window_start", "semi")
+            windows = hours.groupBy("cbsa_name", "window_start").agg(
+                F.count("*").alias("change_count"),
+                F.count_distinct("diner_id").alias("diner_count"),
+                F.count_if("is_unlocated").alias("unlocated_count"),
+                F.count_if("is_late").alias("late_count"),
+            )
+            self.table.merge(batch_id, windows)
+
+    def _facts_of(self, changes: DataFrame) -> DataFrame:
+        return lookup(with_coordinates(changes), self._metros, "zip", "left").select(
             "cbsa_name",
             hour_of(F.col("changed_at")).alias("window_start"),
-            is_unlocated.alias("is_unlocated"),
-            is_late.alias("is_late"),
-            F.expr("stack(2, true, change_id, false, diner_id) AS (is_change, id)"),
-        )
-    )
-    window = ["cbsa_name", "window_start"]
-    if horizon is not None:
-        window_end = as_instant(F.expr("window_start + INTERVAL 1 HOUR"))
-        facts = facts.withColumn("window_end", window_end).withWatermark("window_end", horizon)
-        window.append("window_end")
-
-    is_change = F.col("is_change")
-    return (
-        facts.dropDuplicates([*window, "is_change", "id"])
-        .groupBy(*window)
-        .agg(
-            F.count_if(is_change).alias("change_count"),
-            F.count_if(~is_change).alias("diner_count"),
-            F.count_if(is_change & F.col("is_unlocated")).alias("unlocated_count"),
-            F.count_if(is_change & F.col("is_late")).alias("late_count"),
+            F.col("changed_at").cast("date").alias("day"),
+            "change_id",
+            "diner_id",
+            F.expr("NOT is_delete AND (lat IS NULL OR lon IS NULL) AS is_unlocated"),
+            F.expr(f"received_at > changed_at + INTERVAL {LATE_AFTER} AS is_late"),
         )
-        .drop("window_end")
-    )
-
-
-def activity_table(workspace: Workspace) -> MergedTable:
-    """Open the stored windows. Counts only grow, so a window's fullest version is its newest."""
-    fullest = partial(latest, keys=["cbsa_name", "window_start"], order=["change_count"])
-    schema = StructType.fromDDL(ACTIVITY_SCHEMA)
-    return MergedTable(workspace.spark, workspace.path("address_activity"), schema, fullest)
-
-
-def activity_writer(
-    changes: DataFrame, metros: DataFrame, table: MergedTable, horizon: str | None = None
-) -> DataStreamWriter:
-    """Upsert the windows that each batch touches, old ones included."""
-    return table.stream_writer(hourly_activity(changes, metros, horizon)).outputMode("update")
 
 
 def stream_address_activity(
@@ -106,8 +103,6 @@ def stream_address_activity(
 ) -> DataFrame:
     """Monitor the address feed in hourly event-time windows per metro area, and return them."""
     workspace = workspace or Workspace.fresh(spark, "addresses")
-    table = activity_table(workspace)
-    job = partial(activity_writer, metros=postal_metros(spark, source), table=table)
-    feed = load(spark, source, "address_change")
-    replay(feed, "received_at", job, workspace, "address_activity", waves)
-    return table.read()
+    job, feed = AddressActivity(workspace, source), load(spark, source, "address_change")
+    replay(feed, "received_at", job.writer, workspace, "address_activity", waves)
+    return job.table.read()

@@ -1,6 +1,7 @@
 """Match moving diners with fixed zones, and redrawn zones with fixed diners, as changes arrive.
 
-The fixed side is prepared and stored once, when the job starts.
+The fixed side is prepared and stored once, when the job starts. Tables of diners are laid out in
+`buckets`, and a batch reads only those that it touches.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forkline.operators.change_feed import CHANGE_ORDER, as_initial_state
-from forkline.operators.containment import PolygonIndex
+from forkline.operators.containment import PolygonIndex, strip_of
 from forkline.operators.ranking import latest, with_adjacent
 from forkline.operators.skew import lookup, spread
 from forkline.plans.coverage.inputs import (
@@ -25,6 +26,7 @@ from forkline.plans.coverage.inputs import (
     with_coordinates,
 )
 from forkline.sinks.merged import MergedTable
+from forkline.sources.buckets import BUCKETS, BucketedRows, Buckets
 from forkline.sources.scratch import Workspace, materialize, scratch_scope
 from forkline.sources.tables import Source, load
 from forkline.streaming.replay import WAVES, replay
@@ -60,7 +62,7 @@ class AddressCoverage:
     def __init__(self, workspace: Workspace, source: Source):
         schema = StructType.fromDDL(MATCH_SCHEMA)
         location = workspace.path("address_coverage")
-        self.table = MergedTable(workspace.spark, location, schema, lambda rows: rows.distinct())
+        self.table = MergedTable(workspace.spark, location, schema, DataFrame.distinct)
         self._geofences = Geofences.prepare(workspace.spark, source)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
@@ -75,16 +77,13 @@ class GeofenceTransitions:
     recomputes its own changes and, where one came late, the single change that follows it.
     """
 
-    def __init__(self, workspace: Workspace, source: Source):
-        spark = workspace.spark
+    def __init__(self, workspace: Workspace, source: Source, buckets: int = BUCKETS):
+        spark, by_diner = workspace.spark, Buckets(("diner_id",), buckets)
         self._geofences = Geofences.prepare(spark, source)
-        self._initial = as_initial_state(load(spark, source, "diner_last_address"))
-        self._changes = MergedTable(
-            spark,
-            workspace.path("geofence_changes"),
-            self._initial.schema,
-            lambda rows: rows.distinct(),
-        )
+        initial = as_initial_state(load(spark, source, "diner_last_address"))
+        self._initial = BucketedRows(initial, by_diner)
+        location = workspace.path("geofence_changes")
+        self._changes = MergedTable(spark, location, initial.schema, DataFrame.distinct, by_diner)
         self._transitions = MergedTable(
             spark,
             workspace.path("geofence_transitions"),
@@ -111,7 +110,7 @@ class GeofenceTransitions:
             self._transitions.merge(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def _affected_steps(self, batch: DataFrame) -> DataFrame:
-        timeline = lookup(self._changes.read(), batch.select("diner_id").distinct(), "diner_id", "semi")
+        timeline = lookup(self._changes.read(around=batch), batch.select("diner_id").distinct(), "diner_id", "semi")
         steps = with_adjacent(timeline, ["diner_id"], CHANGE_ORDER, F.struct("change_id", *_ADDRESS), "before")
         ends = steps.withColumn("arrived", F.explode(F.array("change_id", "before.change_id")))
         arrived = batch.select(F.col("change_id").alias("arrived")).distinct()
@@ -119,7 +118,7 @@ class GeofenceTransitions:
 
     def _transitions_of(self, steps: DataFrame) -> DataFrame:
         firsts = steps.where("before IS NULL").select(*_CHANGE)
-        initial = lookup(self._initial.select("diner_id", *_ADDRESS), firsts, "diner_id").distinct()
+        initial = lookup(self._initial.around(firsts).select("diner_id", *_ADDRESS), firsts, "diner_id").distinct()
         addresses = (
             steps.select(*_CHANGE, *_ADDRESS, F.lit(True).alias("is_after"))
             .union(steps.select(*_CHANGE, *(f"before.{name}" for name in _ADDRESS), F.lit(False)))
@@ -137,10 +136,11 @@ class GeofenceTransitions:
 class ZoneReach:
     """A stored table of every zone's newest version and its number of active diners."""
 
-    def __init__(self, workspace: Workspace, source: Source):
+    def __init__(self, workspace: Workspace, source: Source, buckets: int = BUCKETS):
         self._spark = spark = workspace.spark
         self._fixed = {name: load(spark, source, name) for name in ("restaurant", "postal_code_dim")}
-        self._points = spread(materialize(diner_points(spark, source)))
+        points = diner_points(spark, source).withColumn("strip", strip_of("lat"))
+        self._points = BucketedRows(points, Buckets(("cbsa_name", "strip"), buckets))
         initial = as_initial_state(spread(load(spark, source, "geom")))
         schema = initial.drop("g").schema.add("diner_count", "long")
         newest = partial(latest, keys=["geom_id"], order=CHANGE_ORDER)
@@ -164,7 +164,8 @@ class ZoneReach:
     def _with_diner_counts(self, zones: DataFrame) -> DataFrame:
         placed = metro_zones(self._spark, self._fixed | {"geom": zones})
         index = PolygonIndex.build(placed.select("geom_id", "wkt", "cbsa_name")).stored()
-        inside = index.match(self._points, on=["cbsa_name"])
+        nearby = materialize(index.near(self._points.around(index.strips(["cbsa_name"]))))
+        inside = index.match(nearby, on=["cbsa_name"])
         counts = inside.groupBy("geom_id").agg(F.count_distinct("diner_id").alias("diner_count"))
         return zones.join(counts, "geom_id", "left").fillna({"diner_count": 0})
 
