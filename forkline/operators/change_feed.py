@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forkline.functions.columns import first_match
 from forkline.functions.times import EPOCH, time_literal
-from forkline.operators.ranking import latest, with_adjacent
+from forkline.operators.ranking import latest, with_adjacent, with_running_total
 from forkline.operators.skew import lookup
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -62,6 +62,19 @@ def validity_periods(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     return lasting.select(*table.columns, "valid_from", "valid_to")
 
 
+def united_periods(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Unite each key's periods that overlap or touch. All have a `valid_from`; a null `valid_to` is no limit.
+
+    A sweep counts the periods open at each moment, and a united period lasts while that count is not 0.
+    """
+    borders = periods.selectExpr(*keys, "stack(2, valid_from, 1, valid_to, -1) AS (moment, step)")
+    steps = borders.dropna(subset="moment").groupBy(*keys, "moment").agg(F.sum("step").alias("step"))
+    swept = with_running_total(steps.where("step <> 0"), keys, ["moment"], "step", "open")
+    turns = swept.where("open IN (0, step)")
+    ended = with_adjacent(turns, keys, ["moment"], F.col("moment"), "valid_to", following=True)
+    return ended.where("open > 0").select(*keys, F.col("moment").alias("valid_from"), "valid_to")
+
+
 def slots_of_period(start: Column, end: Column) -> Column:
     """List the one or two time slots that cover a period, of the shortest length that suffices.
 

@@ -7,41 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.operators.skew import lookup
+from forkline.operators.ranking import with_running_total
 from forkline.sources.scratch import materialize
 
-MAX_ITEMS = 2_000_000
 
-_BUNDLES_PER_LIST = 256
+def pack(rows: DataFrame, keys: Sequence[str], item: Column, name: str, part_size: int) -> DataFrame:
+    """Sort each key's items, repeats included, and cut them into arrays called `name`.
 
-
-def pack(
-    rows: DataFrame, keys: Sequence[str], item: Column, name: str, max_items: int = MAX_ITEMS
-) -> DataFrame:
-    """Gather each key's items, repeats included, into an ascending array called `name`.
-
-    Items are counted before they are gathered. A key with up to `max_items` gets one row. A
-    larger one continues over as many rows as it needs, each about half full, so nothing is
-    dropped and no task ever holds a whole hot group. Keys must not be null.
+    The parts of a key are numbered from 1 in `part_no`. All but the last have exactly `part_size`
+    items, and in that order they make up the whole list. No task holds a whole key, not even one
+    whose items are all equal. Keys must not be null.
     """
-    counted = materialize(rows.groupBy(*keys, item.alias("_item")).agg(F.count("*").alias("_n")))
-    oversized = (
-        counted.groupBy(*keys)
-        .agg(F.sum("_n").alias("_total"))
-        .where(F.col("_total") > max_items)
-        .select(*keys, F.ceil(F.col("_total") * 2 / max_items).alias("_lists"))
-    )
-
-    # Copies of one item move in bundles, so that even they can be dealt out over several lists.
-    bundle = max(max_items // _BUNDLES_PER_LIST, 1)
-    starts = F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(bundle)))
-    copies = F.least(F.col("_n") - F.col("_start"), F.lit(bundle)).cast("int")
-    list_number = F.pmod(F.xxhash64("_item", "_start"), F.coalesce("_lists", F.lit(1)))
-    items = F.sort_array(F.flatten(F.collect_list(F.array_repeat("_item", copies))))
-    return (
-        lookup(counted, materialize(oversized), keys, "left")
-        .withColumn("_start", starts)
-        .groupBy(*keys, list_number.alias("_list"))
-        .agg(items.alias(name))
-        .drop("_list")
-    )
+    counted = materialize(rows.groupBy(*keys, item.alias("_item")).agg(F.count("*").alias("_copies")))
+    placed = with_running_total(counted, keys, ["_item"], "_copies", "_end")
+    parts = F.expr(f"explode(sequence((_end - _copies) div {part_size} + 1, (_end - 1) div {part_size} + 1))")
+    copies = F.expr(f"least(_end, part_no * {part_size}) - greatest(_end - _copies, (part_no - 1) * {part_size})")
+    items = F.sort_array(F.flatten(F.collect_list(F.array_repeat("_item", copies.cast("int")))))
+    return placed.withColumn("part_no", parts).groupBy(*keys, "part_no").agg(items.alias(name))

@@ -97,7 +97,7 @@ def metro_zones(
 
     `details` names columns of the restaurant to carry along.
     """
-    return _zones_in_metros(spark, source, scope, details).select("geom_id", *ZONE_COLUMNS, *details)
+    return zones_in_metros(spark, source, scope, details).select("geom_id", *ZONE_COLUMNS, *details)
 
 
 def eligible_zones(
@@ -107,7 +107,7 @@ def eligible_zones(
 
     Shapes compare as text, so a copy with other spacing is another zone.
     """
-    return _zones_in_metros(spark, source, scope, details).select(*ZONE_COLUMNS, *details).distinct()
+    return zones_in_metros(spark, source, scope, details).select(*ZONE_COLUMNS, *details).distinct()
 
 
 def home_metro_zones(spark: SparkSession, source: Source) -> DataFrame:
@@ -148,6 +148,11 @@ def active_emails(spark: SparkSession, source: Source, scope: Scope = ALL_METROS
     return recent.select(F.col("diner_email").alias("email")).dropna().distinct()
 
 
+def active_accounts(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
+    """Keep the accounts with an order inside the look-back. Accounts sharing an email share its activity."""
+    return lookup(accounts(spark, source), active_emails(spark, source, scope), "email", "semi")
+
+
 def located_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the addresses that have both coordinates, readable or not."""
     return load(spark, source, "diner_last_address").where("lat IS NOT NULL AND lon IS NOT NULL")
@@ -164,9 +169,8 @@ def numeric_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def active_addresses(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
-    """Keep the located addresses of active diners. Accounts sharing an email share its activity."""
-    active = lookup(accounts(spark, source), active_emails(spark, source, scope), "email", "semi")
-    addresses = lookup(located_addresses(spark, source), active, "diner_id", "semi")
+    """Keep the located addresses of active diners."""
+    addresses = lookup(located_addresses(spark, source), active_accounts(spark, source, scope), "diner_id", "semi")
     return with_coordinates(addresses).select("diner_id", "lat", "lon", "zip")
 
 
@@ -185,7 +189,10 @@ def diner_points(spark: SparkSession, source: Source, scope: Scope = ALL_METROS)
     return lookup(active_addresses(spark, source, scope), metros, "zip").distinct()
 
 
-def _zones_in_metros(spark: SparkSession, source: Source, scope: Scope, details: Sequence[str]) -> DataFrame:
+def zones_in_metros(
+    spark: SparkSession, source: Source, scope: Scope = ALL_METROS, details: Sequence[str] = ()
+) -> DataFrame:
+    """Place the polygons of live restaurants in their metro areas, with all columns of the zone table."""
     restaurants = live_restaurants(spark, source).select("cust_id", "zip", *details)
     placed = lookup(restaurants, postal_metros(spark, source, scope).distinct(), "zip")
     zones = lookup(polygon_zones(spark, source), placed, "cust_id")

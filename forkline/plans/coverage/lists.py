@@ -1,8 +1,4 @@
-"""Coverage in list form, for consumers that want one array per metro area or zone.
-
-A list holds at most `max_items` elements. A longer one continues on further rows with the same
-key, so no element is lost and no row grows without bound.
-"""
+"""Coverage in list form, for consumers that want arrays of points or ids."""
 
 from __future__ import annotations
 
@@ -10,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.geometry import ids_inside
-from forkline.operators.lists import MAX_ITEMS, pack
+from forkline.operators.lists import pack
 from forkline.operators.skew import broadcast_if_small, lookup
 from forkline.plans.coverage.inputs import (
     ALL_METROS,
@@ -25,38 +21,32 @@ from forkline.plans.coverage.pairs import match_in_metro, stored_with_repeats
 from forkline.sources.scratch import materialize
 from forkline.sources.tables import Source, load
 
-POINTS_PER_TEST = 10_000
+POINTS_PER_PART = 10_000
 
+_POINT = ("diner_id", "lat", "lon")
 
-def collect_metro_points(
-    spark: SparkSession, source: Source, scope: Scope = ALL_METROS, max_items: int = MAX_ITEMS
-) -> DataFrame:
-    """Pack each metro area's active diner locations into an array, ordered by diner and position."""
-    point = F.struct("diner_id", "lat", "lon")
-    packed = pack(active_diners(spark, source, scope), ["cbsa_name"], point, "points", max_items)
-    return packed.select("cbsa_name", F.size("points").cast("bigint").alias("point_count"), "points")
 
+def metro_point_parts(
+    spark: SparkSession, source: Source, scope: Scope = ALL_METROS, part_size: int = POINTS_PER_PART
+) -> DataFrame:
+    """Pack each metro area's active diner locations, ordered by diner and position, into numbered arrays."""
+    packed = pack(active_diners(spark, source, scope), ["cbsa_name"], F.struct(*_POINT), "points", part_size)
+    return packed.select("cbsa_name", "part_no", F.size("points").cast("bigint").alias("point_count"), "points")
 
-def metro_point_batches(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
-    """Pack the active diner locations into arrays short enough to hand to a per-row function."""
-    return collect_metro_points(spark, source, scope, POINTS_PER_TEST)
 
+def points_in_polygon_lists(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
+    """List the ids of the active diners inside each zone whose metro area has any active diners.
 
-def points_in_polygon_lists(
-    spark: SparkSession, source: Source, scope: Scope = ALL_METROS, max_items: int = MAX_ITEMS
-) -> DataFrame:
-    """List the ids of the active diners inside each zone whose metro area has any active diners."""
+    A zone has one row however many diners it holds. `zone_matches` gives the pairs without that array.
+    """
     keys = ["zone_id", "cbsa_name"]
     points = stored_with_repeats(active_diners(spark, source, scope))
     zones = materialize(numbered_zones(spark, source, scope))
-    lists = pack(match_in_metro(points, zones), keys, F.col("diner_id"), "diner_ids", max_items)
+    lists = match_in_metro(points, zones).groupBy(keys).agg(F.sort_array(F.collect_list("diner_id")).alias("ids"))
 
     inhabited = lookup(zones, points.select("cbsa_name").distinct(), "cbsa_name", "semi")
-    ids = F.coalesce("diner_ids", F.array())
-    # One left join would leave all the lists of a huge zone in a single task.
-    filled = lookup(lists.hint("merge"), inhabited, keys)
-    empty = inhabited.join(lists.select(keys).distinct(), keys, "anti")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
+    ids = F.coalesce("ids", F.array())
+    return inhabited.join(lists.hint("merge"), keys, "left").select(
         "restaurant_id",
         "wkt",
         "cbsa_name",
@@ -71,23 +61,26 @@ def unpacked_zone_lists(spark: SparkSession, source: Source, scope: Scope = ALL_
     return lists.select(F.explode("diner_ids").alias("diner_id"), "restaurant_id", "cbsa_name")
 
 
-def diners_kept_by_redraw(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
-    """Count, for each redraw of a zone, how many of its present diner addresses stay inside.
+def diners_kept_by_redraw(
+    spark: SparkSession, source: Source, scope: Scope = ALL_METROS, part_size: int = POINTS_PER_PART
+) -> DataFrame:
+    """List, for each redraw of a zone, the ids of its present diner addresses that stay inside.
 
-    This is the list form of the polygon test: one polygon against one array of points per row.
+    This is the list form of the polygon test: one polygon against one array of points at a time.
+    Every redraw has one row whatever the `part_size`, with an empty list if nobody stays.
     """
     points = materialize(diner_points(spark, source, scope))
-    inside = match_in_metro(points, metro_zones(spark, source, scope))
-    point = ["diner_id", "lat", "lon"]
-    addresses = inside.select("geom_id", *point).distinct()
-    lists = pack(addresses, ["geom_id"], F.struct(point), "points", POINTS_PER_TEST)
+    addresses = match_in_metro(points, metro_zones(spark, source, scope)).select("geom_id", *_POINT).distinct()
+    parts = pack(addresses, ["geom_id"], F.struct(*_POINT), "points", part_size)
 
-    redraws = load(spark, source, "geom_change").where("NOT is_delete").distinct()
-    kept = F.coalesce(ids_inside(F.col("g"), F.col("points"), "diner_id"), F.array())
+    redraws = load(spark, source, "geom_change").where("NOT is_delete").select("change_id", "geom_id", "g").distinct()
+    kept = F.sort_array(F.flatten(F.collect_list(ids_inside(F.col("g"), F.col("points"), "diner_id"))))
     return (
-        lookup(redraws, lists.hint("merge"), "geom_id")
+        lookup(redraws, parts.hint("merge"), "geom_id")
+        .unionByName(redraws.drop("g"), allowMissingColumns=True)
         .groupBy("change_id", "geom_id")
-        .agg(F.sum(F.size("points")).alias("address_count"), F.sum(F.size(kept)).alias("kept_count"))
+        .agg(F.sum(F.coalesce(F.array_size("points"), F.lit(0))).alias("address_count"), kept.alias("kept_ids"))
+        .withColumn("kept_count", F.size("kept_ids").cast("bigint"))
     )
 
 

@@ -1,7 +1,7 @@
 """What the coverage jobs return with their default scope, in DuckDB SQL."""
 
-from forkline.plans.profiles.sql import CURRENT
-from forkline.plans.sql import containment, number, polygons
+from forkline.plans.profiles.sql import CURRENT, attribute
+from forkline.plans.sql import containment, number, polygons, utc_time
 
 _CUTOFF = "TIMESTAMP '2024-06-01' - INTERVAL 380 DAY"
 _HOME = "'Velmora-Ostrand VL-OS'"
@@ -51,6 +51,18 @@ def changed(table: str, feed: str, key: str, values: str) -> str:
             AND NOT is_delete)"""
 
 
+def versions(table: str, feed: str, key: str, values: str) -> str:
+    """Select every version of a table's rows since the as-of time, valid from `opens` until `closes`."""
+    return f"""(
+        SELECT * REPLACE (greatest(opens, TIMESTAMP '2024-06-01') AS opens, coalesce(closes, 'infinity') AS closes)
+        FROM (SELECT {key}, {values}, NULL::TIMESTAMP AS opens,
+                     (SELECT min(changed_at) FROM {feed} f WHERE f.{key} = t.{key}) AS closes FROM {table} t
+              UNION ALL
+              SELECT {key}, {values}, changed_at,
+                     lead(changed_at) OVER (PARTITION BY {key} ORDER BY changed_at, change_id)
+              FROM {feed} QUALIFY NOT is_delete))"""
+
+
 def mended(table: str, columns: str) -> str:
     """Select some columns of a table, with its `lat`, `lon` and `zip` mended by the postal map."""
     return rf"""(
@@ -115,11 +127,14 @@ ZONES_WITH_METRO_SIZE = f"""WITH {zones()}, {diners()}
     SELECT cbsa_name, restaurant_id, wkt, metro_point_count FROM zones
     JOIN (SELECT cbsa_name, count(*) AS metro_point_count FROM diners GROUP BY ALL) USING (cbsa_name)"""
 
-METRO_POINTS = f"""WITH {diners()}
-    SELECT cbsa_name, count(*) AS point_count,
-           list({{diner_id: diner_id, lat: lat, lon: lon}}
-                ORDER BY diner_id, lat NULLS FIRST, lon NULLS FIRST) AS points
-    FROM diners GROUP BY cbsa_name"""
+METRO_POINT_PARTS = f"""WITH {diners()},
+    placed AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY cbsa_name ORDER BY diner_id, lat NULLS FIRST, lon NULLS FIRST) AS place
+        FROM diners)
+    SELECT cbsa_name, (place - 1) // 10000 + 1 AS part_no, count(*) AS point_count,
+           list({{diner_id: diner_id, lat: lat, lon: lon}} ORDER BY place) AS points
+    FROM placed GROUP BY ALL"""
 
 HOME_METRO_COVERAGE = f"""WITH {matches()}
     SELECT diner_id, restaurant_id FROM matches WHERE cbsa_name = {_HOME}"""
@@ -155,9 +170,11 @@ ADDRESSES_KEPT_BY_REDRAWS = f"""
         WITH {matches()} SELECT DISTINCT geom_id, diner_id, lat, lon
         FROM matches JOIN placed_zones USING (restaurant_id, shape, cbsa_name)),
     redrawn AS (WITH {polygons("SELECT g FROM geom_change")}, {containment("FROM present")} FROM inside)
-    SELECT change_id, geom_id, count(*) AS address_count, count(redrawn.shape) AS kept_count
+    SELECT change_id, geom_id, count(diner_id) AS address_count,
+           coalesce(list(diner_id ORDER BY diner_id) FILTER (redrawn.shape IS NOT NULL), []) AS kept_ids,
+           count(redrawn.shape) AS kept_count
     FROM (SELECT DISTINCT change_id, geom_id, md5(g) AS shape FROM geom_change WHERE NOT is_delete)
-    JOIN present USING (geom_id) LEFT JOIN redrawn USING (shape, lat, lon) GROUP BY ALL"""
+    LEFT JOIN present USING (geom_id) LEFT JOIN redrawn USING (shape, lat, lon) GROUP BY ALL"""
 
 RESTAURANT_REACH = f"""WITH {matches()},
     described AS (
@@ -282,3 +299,43 @@ RECOVERED_PAIRS = f"""WITH {_POSTAL_MAP},
            bool_and(is_recoded) AS needs_restaurant_repair
     FROM points JOIN inside USING (lat, lon) JOIN zones USING (shape, cbsa_name)
     GROUP BY ALL HAVING needs_address_repair OR needs_restaurant_repair"""
+
+COVERAGE_PERIODS = f"""
+    WITH points AS (
+        SELECT diner_id, {number("a.lat")} AS lat, {number("a.lon")} AS lon, cbsa_name, opens, closes
+        FROM {versions("diner_last_address", "address_change", "diner_id", "lat, lon, zip")} a
+        JOIN login_user ON diner_id = login_user_id JOIN ({ACTIVE_EMAILS}) USING (email)
+        JOIN postal_code_dim ON zip = postal_code),
+    drawn AS (
+        SELECT cust_id AS restaurant_id, g, md5(g) AS shape, cbsa_name, opens, closes
+        FROM restaurant JOIN {versions("geom", "geom_change", "geom_id", "cust_id, g")} USING (cust_id)
+        JOIN postal_code_dim ON zip = postal_code WHERE {_IS_LIVE}),
+    {polygons("SELECT g FROM drawn")}, {containment("FROM points")},
+    spans AS (
+        SELECT DISTINCT diner_id, restaurant_id, greatest(p.opens, z.opens) AS since, least(p.closes, z.closes) AS till
+        FROM points p JOIN inside USING (lat, lon) JOIN drawn z USING (shape, cbsa_name) WHERE since < till),
+    marked AS (
+        SELECT *, since > max(till) OVER (
+            PARTITION BY diner_id, restaurant_id ORDER BY since, till
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_gap
+        FROM spans),
+    numbered AS (
+        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY diner_id, restaurant_id ORDER BY since, till) AS period
+        FROM marked)
+    SELECT diner_id, restaurant_id, min(since) AS valid_from, nullif(max(till), 'infinity') AS valid_to
+    FROM numbered GROUP BY diner_id, restaurant_id, period"""
+
+PROFILE_UPDATES = f"""WITH {matches()}, {CURRENT},
+    facts AS (
+        SELECT system_id, brand, login_user_id AS diner_id,
+               coalesce((SELECT list(restaurant_id ORDER BY restaurant_id) FROM pairs
+                         WHERE pairs.diner_id = login_user_id), []) AS restaurants,
+               if({utc_time(attribute("last_order_date"))} >= last_order_date, NULL,
+                  strftime(last_order_date, '%Y-%m-%dT%H:%M:%SZ')) AS newer_date
+        FROM newest JOIN login_user ON (j ->> 'external_id') = login_user_id::VARCHAR
+        LEFT JOIN last_orders USING (email))
+    SELECT system_id, brand, diner_id, json_object(
+        'system_id', system_id, 'external_id', diner_id::VARCHAR, 'custom_attributes',
+        if(newer_date IS NULL, json_object('deliverable_restaurants', restaurants),
+           json_object('deliverable_restaurants', restaurants, 'last_order_date', newer_date)))::VARCHAR AS payload
+    FROM facts"""

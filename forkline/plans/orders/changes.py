@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +13,9 @@ from forkline.plans.orders.extract import ORDER_SCHEMA, order_runs
 from forkline.plans.orders.publishing import publish_orders
 from forkline.sinks.merged import MergedTable
 from forkline.sinks.runs import RUN_COLUMN
-from forkline.sources.batches import batch_keys
+from forkline.sources.batches import calendar
 from forkline.sources.scratch import Workspace, scratch_scope
-from forkline.sources.tables import Source, report_frame
+from forkline.sources.tables import Source
 
 
 def diff_runs(history: DataFrame, key: str) -> DataFrame:
@@ -26,17 +24,16 @@ def diff_runs(history: DataFrame, key: str) -> DataFrame:
     A key's rows compare as a set, with null equal to null. Each row is counted for its own run
     and for the next, so two aggregations replace a self-join and no key's rows are gathered.
     """
-    # `batch_keys` bounds the number of runs, so their roles are safe to broadcast.
-    steps = list(pairwise(batch_keys(history, RUN_COLUMN)))
-    roles = report_frame(
-        history.sparkSession,
-        [(run_id, before, after) for before, after in steps for run_id in (before, after)],
-        "run_id string, previous_run_id string, next_run_id string",
+    steps = calendar(history, RUN_COLUMN).dropna(subset="before")
+    roles = steps.select(
+        F.explode(F.array("before", RUN_COLUMN)).alias(RUN_COLUMN),
+        F.col("before").alias("previous_run_id"),
+        steps[RUN_COLUMN].alias("next_run_id"),
     )
     is_after = F.col(RUN_COLUMN) == F.col("next_run_id")
     columns = history.drop(RUN_COLUMN).columns
     counts = (
-        history.join(F.broadcast(roles), RUN_COLUMN)
+        lookup(history, roles, RUN_COLUMN)
         .groupBy("previous_run_id", "next_run_id", *columns)
         .agg(F.bool_or(~is_after).alias("before"), F.bool_or(is_after).alias("after"))
         .groupBy(F.col("next_run_id").alias(RUN_COLUMN), key, "previous_run_id")

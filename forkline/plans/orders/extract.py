@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forkline.operators.conform import cast_columns, conform, conversion_failures
+from forkline.operators.skew import lookup
 from forkline.sinks.runs import RUN_COLUMN
 from forkline.sinks.snapshots import SnapshotTable
-from forkline.sources.batches import batch_keys, split_into_batches
-from forkline.sources.scratch import Workspace
-from forkline.sources.tables import Source, load, report_frame
+from forkline.sources.batches import split_into_batches
+from forkline.sources.scratch import Workspace, materialize
+from forkline.sources.tables import Source, load
 
 ORDER_SCHEMA = """order_id bigint, diner_id bigint, cust_id bigint, brand string, dt date,
     placed_at timestamp_ntz, order_status string, channel_code string, order_total decimal(12,2),
@@ -73,9 +74,9 @@ def first_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def ranked_runs(spark: SparkSession, source: Source, keep: int = KEPT_RUNS) -> DataFrame:
     """Rank the extract's runs from the newest, and flag those that retention would expire."""
-    run_ids = reversed(batch_keys(load(spark, source, "order_extract"), RUN_COLUMN))
-    ranks = [(run_id, rank, rank > keep) for rank, run_id in enumerate(run_ids, start=1)]
-    return report_frame(spark, ranks, "run_id string, newest_rank int, is_expired boolean")
+    rank = F.row_number().over(Window.orderBy(F.desc(RUN_COLUMN)))
+    run_ids = load(spark, source, "order_extract").select(RUN_COLUMN).distinct()
+    return run_ids.withColumn("newest_rank", rank).withColumn("is_expired", F.col("newest_rank") > keep)
 
 
 def run_partitions(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,5 +88,4 @@ def run_partitions(spark: SparkSession, source: Source) -> DataFrame:
 
 def run_partition_inventory(spark: SparkSession, source: Source, keep: int = KEPT_RUNS) -> DataFrame:
     """Preview publishing and retention without writing or deleting anything."""
-    # The ranks are few: `batch_keys` bounds the number of runs.
-    return run_partitions(spark, source).join(F.broadcast(ranked_runs(spark, source, keep)), RUN_COLUMN)
+    return lookup(run_partitions(spark, source), materialize(ranked_runs(spark, source, keep)), RUN_COLUMN)

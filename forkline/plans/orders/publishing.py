@@ -6,7 +6,6 @@ Without one it starts in fresh scratch space.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import astuple, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +15,13 @@ from pyspark.sql.types import StructType
 from forkline.plans.orders.extract import FILES_PER_RUN, ORDER_SCHEMA, PARTITION_COLUMNS, order_runs, order_table
 from forkline.sinks.quality_gate import QualityGate
 from forkline.sinks.runs import RUN_COLUMN
-from forkline.sinks.snapshots import RunExistsError, SnapshotTable
+from forkline.sinks.snapshots import SnapshotTable
 from forkline.sources.scratch import Workspace, scratch_scope
 from forkline.sources.tables import Source, report_frame
 
 FIRST_DELIVERY_CHANNEL = 1
 FRAGMENTED_FILES = 200
 
-log = logging.getLogger(__name__)
-
 
 def order_totals() -> list[Column]:
     """Give the aggregates by which a published run is reconciled with its input."""
@@ -48,7 +45,7 @@ def publish_orders(
     """Publish every new run, oldest first, to an order table with these `SnapshotTable` options."""
     table = order_table(spark, workspace, **options)
     with scratch_scope():
-        table.publish_all(table.pending(order_runs(spark, source)))
+        table.catch_up(order_runs(spark, source))
     return table
 
 
@@ -86,23 +83,22 @@ def publish_partitioned_history(
     return table.read_history().groupBy(RUN_COLUMN, *PARTITION_COLUMNS).agg(*order_totals())
 
 
-def publish_append_run(
+def publish_in_two_deliveries(
     spark: SparkSession, source: Source, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish runs that come in two deliveries and are then sent again, and total the history.
-
-    One sales channel comes first and the rest is appended. The repeat is refused.
-    """
+    """Publish each run's first sales channel, append its other rows, and total the history."""
     table = order_table(spark, workspace, with_history=True)
     comes_first = F.col("channel_code").eqNullSafe(FIRST_DELIVERY_CHANNEL)
-    # A stopped job may have left the newest run without its second delivery.
-    resume_at = max(table.retained_runs(), default="")
     with scratch_scope():
-        for run_id, rows in order_runs(spark, source).items():
-            if run_id >= resume_at:
-                _offer(table, rows.where(comes_first), run_id)
-                table.append(rows.where(~comes_first), run_id, delivery="other_channels")
-                _offer(table, rows, run_id)
+        runs = order_runs(spark, source)
+        # A stopped job may have left a run without its second delivery. Sending that again is harmless.
+        begun, pending = sorted(runs.keys() & table.retained_runs().keys()), table.pending(runs)
+        for run_id in [*begun, *pending]:
+            if run_id in pending:
+                first = table.publish(runs[run_id].where(comes_first), run_id, serve=not table.is_late(run_id))
+                if run_id in first.expiry.run_ids:
+                    continue
+            table.append(runs[run_id].where(~comes_first), run_id, delivery="other_channels", serve=False)
     return history_summary(table)
 
 
@@ -111,9 +107,8 @@ def publish_backfill(spark: SparkSession, source: Source, workspace: Workspace |
     table = order_table(spark, workspace, with_history=True)
     with scratch_scope():
         runs = list(order_runs(spark, source).items())
-        table.publish_all(table.pending(dict(runs[1:])))
-        for run_id, rows in runs[:1]:
-            _offer(table, rows, run_id)
+        table.catch_up(dict(runs[1:]))
+        table.publish_all(table.pending(dict(runs[:1])))
     return history_summary(table).drop("order_count")
 
 
@@ -132,7 +127,7 @@ def publish_quality_gate(
     """Offer each new run for publishing, holding back short runs and runs with unreadable totals."""
     gate = QualityGate(order_table(spark, workspace, with_history=True), "order_total")
     with scratch_scope():
-        offered = gate.table.pending(order_runs(spark, source))
+        offered = gate.pending(order_runs(spark, source))
         audits = [gate.offer(rows, run_id) for run_id, rows in offered.items()]
     return report_frame(
         spark,
@@ -159,11 +154,3 @@ def compact_history(spark: SparkSession, source: Source, workspace: Workspace |
     # A compacted run has so few files that a set of their names is cheaper than a distinct count.
     file_count = F.size(F.collect_set("file")).alias("file_count")
     return rows.groupBy(RUN_COLUMN).agg(*order_totals(), file_count)
-
-
-def _offer(table: SnapshotTable, rows: DataFrame, run_id: str) -> None:
-    """Publish a run, and carry on if the table refuses it as a repeat."""
-    try:
-        table.publish(rows, run_id)
-    except RunExistsError as refusal:
-        log.info("repeat refused: %s", refusal)

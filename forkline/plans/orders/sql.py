@@ -1,5 +1,6 @@
 """What the order jobs return, in DuckDB SQL."""
 
+from forkline.plans.profiles.sql import LINES, RETAINED_DAYS, entries, typed
 from forkline.plans.sql import number, utc_time, written_time
 
 TYPED = rf"""
@@ -17,7 +18,7 @@ TYPED = rf"""
                {number("lat")} AS lat, {number("lon")} AS lon, run_id
         FROM order_extract)"""
 
-_RUNS = f"""WITH RECURSIVE {TYPED},
+RUNS = f"""WITH RECURSIVE {TYPED},
     partitioned AS (SELECT * REPLACE (nullif(brand, '') AS brand) FROM typed),
     runs AS (
         SELECT run_id, count(*) AS row_count, count(DISTINCT order_id) AS order_count,
@@ -33,40 +34,36 @@ def _rows_of_runs(condition: str, rows: str = "typed") -> str:
 
 CONVERTED_EXTRACT = f"WITH {TYPED} SELECT * FROM typed"
 CONVERTED_ORDERS = f"WITH {TYPED} SELECT * EXCLUDE run_id FROM typed"
-PARTITIONED_ORDERS = f"{_RUNS} SELECT * EXCLUDE (run_id, brand, dt), brand, dt FROM partitioned"
-TRIAL_HISTORY = f"WITH {TYPED} SELECT * REPLACE ('19700101_0000' AS run_id) FROM typed"
-PARTITIONED_TRIAL_HISTORY = f"""{_RUNS}
-    SELECT * EXCLUDE (run_id, brand, dt), '19700101_0000' AS run_id, brand, dt FROM partitioned"""
 FIRST_ORDER = f"WITH {TYPED} SELECT * FROM typed ORDER BY ALL NULLS FIRST LIMIT 1"
 
-NEWEST_RUN = f"{_RUNS} SELECT * EXCLUDE run_id {_rows_of_runs('newest_rank = 1')}"
-SECOND_NEWEST_RUN = f"""{_RUNS}
+NEWEST_RUN = f"{RUNS} SELECT * EXCLUDE run_id {_rows_of_runs('newest_rank = 1')}"
+SECOND_NEWEST_RUN = f"""{RUNS}
     SELECT * EXCLUDE run_id {_rows_of_runs("newest_rank = least(2, (SELECT count(*) FROM runs))")}"""
-NEWEST_PARTITIONED_RUN = f"{_RUNS} SELECT * EXCLUDE run_id {_rows_of_runs('newest_rank = 1', 'partitioned')}"
-RETAINED_RUNS = f"{_RUNS} SELECT * {_rows_of_runs('newest_rank <= 7')}"
+NEWEST_PARTITIONED_RUN = f"{RUNS} SELECT * EXCLUDE run_id {_rows_of_runs('newest_rank = 1', 'partitioned')}"
+RETAINED_RUNS = f"{RUNS} SELECT * {_rows_of_runs('newest_rank <= 7')}"
 
-RETAINED_RUN_TOTALS = f"""{_RUNS}
+RETAINED_RUN_TOTALS = f"""{RUNS}
     SELECT run_id, row_count, order_count, total_sum FROM runs WHERE newest_rank <= 7"""
 
-RETAINED_PARTITION_TOTALS = f"""{_RUNS}
+RETAINED_PARTITION_TOTALS = f"""{RUNS}
     SELECT run_id, brand, dt, count(*) AS row_count, count(DISTINCT order_id) AS order_count,
            sum(order_total)::DECIMAL(22, 2) AS total_sum
     {_rows_of_runs("newest_rank <= 7", "partitioned")} GROUP BY ALL"""
 
-HISTORY_AFTER_APPENDS = f"""{_RUNS}
+HISTORY_AFTER_APPENDS = f"""{RUNS}
     SELECT run_id, newest_rank = 1 AS is_current, row_count, order_count, total_sum
     FROM runs WHERE newest_rank <= 7"""
 
-HISTORY_AFTER_BACKFILL = f"""{_RUNS}
+HISTORY_AFTER_BACKFILL = f"""{RUNS}
     SELECT run_id, oldest_rank = 1 AS is_current, row_count, total_sum
     FROM runs WHERE newest_rank <= 7 OR oldest_rank = 1"""
 
-RUN_RANKS = f"{_RUNS} SELECT run_id, newest_rank, newest_rank > 7 AS is_expired FROM runs"
-RUN_PARTITIONS = f"{_RUNS} SELECT run_id, brand, dt, count(*) AS row_count FROM partitioned GROUP BY ALL"
+RUN_RANKS = f"{RUNS} SELECT run_id, newest_rank, newest_rank > 7 AS is_expired FROM runs"
+RUN_PARTITIONS = f"{RUNS} SELECT run_id, brand, dt, count(*) AS row_count FROM partitioned GROUP BY ALL"
 PARTITION_INVENTORY = f"SELECT * FROM ({RUN_PARTITIONS}) JOIN ({RUN_RANKS}) USING (run_id)"
-RUN_TOTALS = f"{_RUNS} SELECT * FROM runs"
+RUN_TOTALS = f"{RUNS} SELECT * FROM runs"
 
-GATE_VERDICTS = f"""{_RUNS},
+GATE_VERDICTS = f"""{RUNS},
     audited AS (
         SELECT run_id, oldest_rank, row_count, count(order_total) - good_totals AS bad_total_count
         FROM runs JOIN order_extract USING (run_id) GROUP BY run_id, oldest_rank, row_count, good_totals),
@@ -83,7 +80,7 @@ GATE_VERDICTS = f"""{_RUNS},
     SELECT run_id, row_count, bad_total_count, verdict, current_run_id
     FROM audited JOIN offers ON oldest_rank = step"""
 
-RUN_DIFFERENCES = f"""{_RUNS},
+RUN_DIFFERENCES = f"""{RUNS},
     states AS (
         SELECT oldest_rank, order_id, list_sort(list(DISTINCT (diner_id, cust_id, brand, dt, placed_at,
                order_status, channel_code, order_total, item_count, reward_points, tip_rate,
@@ -117,3 +114,45 @@ CONVERSION_FAILURES = f"""WITH {TYPED.replace("AS lon, run_id", "AS lon, run_id,
            sum(if(text IS NOT NULL AND is_lost, n, 0))::BIGINT AS failed_count,
            first(text ORDER BY n DESC, text) FILTER (text IS NOT NULL AND is_lost) AS top_failed_value
     FROM counted GROUP BY ALL"""
+
+_SALES = f"""
+    sales AS (
+        FROM ({MERGED_ORDERS}) WHERE order_status = 'delivered' AND placed_at IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id
+            ORDER BY placed_at DESC, order_total DESC, diner_id DESC, cust_id DESC, brand DESC) = 1)"""
+
+ORDER_SUMMARY = f"""WITH {_SALES}
+    SELECT diner_email, cust_id, brand, coalesce(sum(order_count), 0)::BIGINT AS order_count,
+           coalesce(sum(total_spend), 0)::DECIMAL(22, 2) AS total_spend,
+           min(first_order_date_ct) AS first_order_date_ct, max(last_order_date_ct) AS last_order_date_ct
+    FROM (SELECT DISTINCT * FROM diner_order_agg
+          UNION ALL BY NAME
+          SELECT email AS diner_email, cust_id, brand, 1 AS order_count, order_total AS total_spend,
+                 placed_at AS first_order_date_ct, placed_at AS last_order_date_ct
+          FROM sales LEFT JOIN login_user ON diner_id = login_user_id)
+    GROUP BY ALL"""
+
+ATTRIBUTED_SALES = f"""WITH {_SALES}, {LINES},
+    touches AS (
+        SELECT DISTINCT j ->> 'external_id' AS external_id, e ->> 'api_campaign_id' AS campaign,
+               {utc_time("(e ->> 'last_received')")} AS moment
+        FROM {entries("campaigns_received", "lines")}
+        WHERE campaign IS NOT NULL AND {typed("e", "in_control", "BOOLEAN")} IS NOT TRUE)
+    SELECT order_id, diner_id, placed_at, order_total, count(moment) AS touch_count,
+           first(campaign ORDER BY moment DESC, campaign) AS campaign_id, max(moment) AS received_at
+    FROM sales LEFT JOIN touches
+      ON external_id = diner_id::VARCHAR AND moment BETWEEN placed_at - INTERVAL 168 HOUR AND placed_at
+    GROUP BY ALL"""
+
+ERASURE_REPORT = f"""
+    WITH departed AS (
+        SELECT diner_id::VARCHAR AS departed_id FROM address_change
+        GROUP BY ALL HAVING arg_max(is_delete, (changed_at, change_id))),
+    published AS (
+        SELECT 'orders' AS data_set, run_id, diner_id::VARCHAR AS id FROM ({RETAINED_RUNS})
+        UNION ALL SELECT 'profiles', run_id, external_id FROM ({RETAINED_DAYS}))
+    SELECT data_set, run_id, run_id = max(run_id) OVER (PARTITION BY data_set) AS is_current,
+           count(departed_id) AS erased_count, count(DISTINCT departed_id) AS erased_diners,
+           count(*) - erased_count AS kept_count, count(DISTINCT id) - erased_diners AS kept_ids
+    FROM published LEFT JOIN departed ON id = departed_id GROUP BY data_set, run_id"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import first_match, once
-from forkline.functions.documents import first_misfit, is_blank, read_checked, read_record
+from forkline.functions.documents import is_blank, read_record
+from forkline.functions.records import read_typed, wrongly_typed_field
 from forkline.operators.skew import lookup, spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, brand, profile_fields
 from forkline.sinks.catalog import create_external_table
@@ -67,8 +68,8 @@ def staging_table(workspace: Workspace) -> SnapshotTable:
     return table.create(PROFILE_SCHEMA[:].add("brand", "string"))
 
 
-def staged_rows(spark: SparkSession, landing: str, locations: Sequence[str] | None = None) -> DataFrame:
-    """Read the files of a landing folder, or of some places in it, as rows of the staging table."""
+def staged_rows(spark: SparkSession, landing: str | Sequence[str], locations: Sequence[str] | None = None) -> DataFrame:
+    """Read the files of landing folders, or only some locations, as rows of the staging table."""
     return branded_profiles(read_lines(spark, landing, locations)).drop("file_path")
 
 
@@ -79,9 +80,12 @@ def export_days(landing: Folder) -> dict[str, str]:
 
 
 def stage_days(table: SnapshotTable, landing: str, days: Mapping[str, str]) -> None:
-    """Stage each day that is still pending as a run of its own. After a stop, call it again."""
+    """Stage each day that is still pending as a run of its own. After a stop, call it again.
+
+    A day that lands after a newer one does not become current.
+    """
     for run_id, folder in table.pending(days).items():
-        table.publish(staged_rows(table.spark, landing, [folder]), run_id)
+        table.publish(staged_rows(table.spark, landing, [folder]), run_id, serve=not table.is_late(run_id))
 
 
 def stage_profiles(spark: SparkSession, source: Source, workspace: Workspace | None = None) -> DataFrame:
@@ -98,21 +102,16 @@ def stage_profiles(spark: SparkSession, source: Source, workspace: Workspace | N
 def stage_profiles_daily(
     spark: SparkSession, source: Source, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Stage each day's export as a run of its own, and list the profiles in the retained runs.
-
-    The last day doubles as a recovery drill. Its first attempt ends once the files are written,
-    while readers still see the day before, and the job is then started again.
-    """
+    """Stage each day's export as a run of its own, and list the profiles in the retained runs."""
     table = staging_table(workspace or Workspace.fresh(spark, "profiles"))
     with scratch_scope():
         landing = restore_exports(spark, source)
-        days = table.pending(export_days(landing))
-        if days:
-            *earlier, (last_id, last_folder) = days.items()
-            stage_days(table, landing.uri, dict(earlier))
-            table.write(staged_rows(spark, landing.uri, [last_folder]), last_id)
-        stage_days(table, landing.uri, days)
+        stage_days(table, landing.uri, export_days(landing))
+    return retained_profiles(table)
+
 
+def retained_profiles(table: SnapshotTable) -> DataFrame:
+    """List the profiles in a staging table's retained runs, and flag those that it serves."""
     current = table.current_run()
     is_current = F.col("run_id").eqNullSafe(current and current.run_id).alias("is_current")
     return table.read_stored().select(
@@ -162,10 +161,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
             (~checked["fits"], "wrong_type"),
         ]
     )
-    bad_field = F.when(F.col("reason") == "wrong_type", first_misfit(text, PROFILE_SCHEMA))
+    bad_field = F.when(F.col("reason") == "wrong_type", wrongly_typed_field("json_text", PROFILE_SCHEMA))
     return (
         lines.where(~is_blank(text))
-        .withColumn("_checked", once(read_checked(text, PROFILE_SCHEMA)))
+        .withColumn("_checked", once(read_typed("json_text", PROFILE_SCHEMA)))
         .withColumns({"reason": reason, "profile": checked["record"]})
         .withColumn("bad_field", bad_field)
         .drop("_checked")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
 from forkline.operators.ranking import latest
-from forkline.operators.skew import spread
+from forkline.operators.skew import lookup, spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, VERSION_ORDER, brand, profile_fields
 from forkline.plans.profiles.staging import archived_lines
 from forkline.sinks.merged import MergedTable
-from forkline.sources.batches import batch_keys, batch_sizes, split_into_batches
+from forkline.sources.batches import batch_fingerprints, calendar, split_into_batches
 from forkline.sources.json_lines import read_records
 from forkline.sources.scratch import Workspace, scratch_scope
-from forkline.sources.tables import Source, load, report_frame
+from forkline.sources.tables import Source, load
 
 
 def profile_versions(lines: DataFrame, *fields: str) -> DataFrame:
@@ -36,8 +36,8 @@ def upsert_profiles(spark: SparkSession, source: Source, workspace: Workspace |
     """Merge the exports, by the day on which they landed, into a table of newest versions.
 
     The table has all declared fields. A late file never overwrites a newer export, and a job
-    that was stopped resumes with the first day that it has not merged. A day on which more lines
-    have landed since is merged again.
+    that was stopped resumes with the first day that it has not merged. A day that comes with other
+    files than before is merged again.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def upsert_profiles(spark: SparkSession, source: Source, workspace: Workspace |
     lines = load(spark, source, "profile_lines")
     table = MergedTable(spark, workspace.path("newest_profiles"), versions(lines).schema, newest)
     landing_day = F.col("landed_at").cast("date")
-    line_counts = batch_sizes(lines, landing_day)
+    files = batch_fingerprints(lines, landing_day, "file_path")
     with scratch_scope():
         for day, batch in split_into_batches(lines, landing_day).items():
-            table.merge(f"{day}: {line_counts[day]} lines", versions(spread(batch)))
+            table.merge(f"{day}: {files[day]}", versions(spread(batch)))
     return table.read().select(
         "system_id",
         *VERSION_ORDER,
@@ -74,13 +74,7 @@ def profile_export_diff(spark: SparkSession, source: Source) -> DataFrame:
     Each declared field is reduced to a 64-bit digest where it is parsed, so the shuffle carries
     about a tenth of a profile's bytes.
     """
-    # `batch_keys` bounds the number of days, so the calendar is safe to broadcast.
-    days = batch_keys(load(spark, source, "profile_lines"), "export_date")
-    calendar = report_frame(
-        spark,
-        zip(days, [None, *days], [*days[1:], None]),
-        "export_date date, day_before date, day_after date",
-    )
+    days = calendar(load(spark, source, "profile_lines"), "export_date").toDF("export_date", "day_before", "day_after")
     digests = F.array(*map(_digest, PROFILE_SCHEMA)).alias("digests")
     lines = profile_versions(archived_lines(spark, source), *PROFILE_SCHEMA.names)
     versions = _per_export(lines.select("system_id", *VERSION_ORDER, digests))
@@ -92,7 +86,7 @@ def profile_export_diff(spark: SparkSession, source: Source) -> DataFrame:
             "seen_after": F.lead("export_date").over(history),
             "old": F.lag("digests").over(history),
         }
-    ).join(F.broadcast(calendar), "export_date")
+    )
     differing = F.filter(
         F.lit(PROFILE_SCHEMA.names), lambda _, index: F.col("digests")[index] != F.col("old")[index]
     )
@@ -116,7 +110,7 @@ def profile_export_diff(spark: SparkSession, source: Source) -> DataFrame:
             F.array_join(differing, ","),
         ),
     )
-    return compared.select(F.inline(F.array_compact(changes)))
+    return lookup(compared, days, "export_date").select(F.inline(F.array_compact(changes)))
 
 
 def subscription_history(spark: SparkSession, source: Source) -> DataFrame:

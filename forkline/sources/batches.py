@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkline.sources.scratch import scratch_folder
+from forkline.sources.scratch import materialize, scratch_folder
 
-MAX_BATCHES = 10_000
 # Sorting a table into folders costs about as much as reading it this many times.
 MAX_REREADS = 3
 
 
-def batch_keys(rows: DataFrame, key: Column | str) -> list:
-    """List a key's distinct values in ascending order. There may be up to `MAX_BATCHES`."""
-    return [row[0] for row in _collect_batches(rows.select(key).distinct())]
+def calendar(rows: DataFrame, key: str) -> DataFrame:
+    """List a key's distinct values, such as days or run ids, each with the one `before` and `after` it."""
+    in_order = Window.orderBy(key)
+    neighbours = F.lag(key).over(in_order).alias("before"), F.lead(key).over(in_order).alias("after")
+    return materialize(rows.select(key).distinct().select(key, *neighbours))
 
 
-def batch_sizes(rows: DataFrame, key: Column | str) -> dict[object, int]:
-    """Map each value of a key, in ascending order, to its number of rows."""
-    return dict(_collect_batches(rows.groupBy(key).count()))
+def batch_fingerprints(rows: DataFrame, key: Column, file: str) -> dict[object, int]:
+    """Map each value of a key to a hash of the names and lengths of its files."""
+    files = rows.groupBy(key.alias("batch"), file).count()
+    return dict(files.groupBy("batch").agg(F.bit_xor(F.xxhash64(file, "count"))).collect())
 
 
 def split_into_batches(scan: DataFrame, key: Column) -> dict[object, DataFrame]:
@@ -30,9 +32,8 @@ def split_into_batches(scan: DataFrame, key: Column) -> dict[object, DataFrame]:
     """
     spark = scan.sparkSession
     places = scan.select(key.alias("batch"), F.spark_partition_id().alias("split"))
-    batches = _collect_batches(
-        places.groupBy("batch").agg(F.count_distinct("split").alias("splits"), F.max("split").alias("last"))
-    )
+    extents = places.groupBy("batch").agg(F.count_distinct("split").alias("splits"), F.max("split").alias("last"))
+    batches = sorted(extents.collect())
     splits = max((row.last + 1 for row in batches), default=0)
     reads = sum(row.splits for row in batches)
     if reads <= MAX_REREADS * max(splits, spark.sparkContext.defaultParallelism):
@@ -42,10 +43,3 @@ def split_into_batches(scan: DataFrame, key: Column) -> dict[object, DataFrame]:
     keyed.write.mode("append").partitionBy("batch_key").parquet(location)
     stored = spark.read.schema(keyed.schema).parquet(location)
     return {row.batch: stored.where(F.col("batch_key") == row.batch).drop("batch_key") for row in batches}
-
-
-def _collect_batches(one_row_each: DataFrame) -> list[Row]:
-    found = one_row_each.limit(MAX_BATCHES + 1).collect()
-    if len(found) > MAX_BATCHES:
-        raise ValueError(f"the input spans more than {MAX_BATCHES} batches; split it up")
-    return sorted(found)

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -87,19 +89,34 @@ def tables(frame) -> Callable[..., dict[str, DataFrame]]:
     return lambda **rows: {name: frame(ddl, rows.get(name, [])) for name, ddl in SCHEMAS.items()}
 
 
+@pytest.fixture(scope="session")
+def exports(tables) -> Callable[..., dict[str, DataFrame]]:
+    """Build a source from one list of profiles per day, and the rows of some other tables."""
+
+    def build(*days: list[dict], **others: list) -> dict[str, DataFrame]:
+        rows = [
+            (f"{day}/xxx.json", number, date(2024, 6, day), datetime(2024, 6, day), json.dumps(profile))
+            for day, profiles in enumerate(days, start=1)
+            for number, profile in enumerate(profiles, start=1)
+        ]
+        return tables(profile_lines=rows, **others)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -121,6 +138,12 @@ def rough_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+def _stored_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _overwrite(table: pa.Table, column: str, where: np.ndarray, value: object) -> pa.Table:
     changed = pc.if_else(pa.array(where), value, table[column])
     return table.set_column(table.column_names.index(column), column, changed)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from forkline.functions.geometry import contains, ids_inside, read_polygon, write_polygon
 from forkline.operators.containment import PolygonIndex, containment_join
 from forkline.plans.coverage.inputs import active_diners, eligible_zones
-from forkline.plans.coverage.lists import collect_metro_points, points_in_polygon_lists
+from forkline.plans.coverage.lists import diners_kept_by_redraw, metro_point_parts
 from forkline.plans.coverage.reach import approx_restaurant_reach
-from forkline.plans.coverage.sql import ACTIVE_DINERS, UNPACKED_ZONE_LISTS
+from forkline.plans.coverage.sql import ACTIVE_DINERS, ADDRESSES_KEPT_BY_REDRAWS
 from tests import brute_force
 from tests.brute_force import box, wkt
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
@@ -156,10 +156,16 @@ def test_estimated_reach_misjudges_only_points_near_an_edge(spark, rough_dir):
         assert sure <= estimate <= sure + doubtful
 
 
-def test_short_lists_together_hold_every_point_and_every_pair(spark, small_dir):
-    points = collect_metro_points(spark, small_dir, max_items=40)
-    lists = points_in_polygon_lists(spark, small_dir, max_items=40)
-    assert points.count() > points.select("cbsa_name").distinct().count()
-    assert_matches_sql(points.select(F.inline("points"), "cbsa_name"), ACTIVE_DINERS, small_dir)
-    unpacked = lists.select(F.explode("diner_ids").alias("diner_id"), "restaurant_id", "cbsa_name")
-    assert_matches_sql(unpacked, UNPACKED_ZONE_LISTS, small_dir)
+def test_the_size_of_parts_changes_no_point_and_no_id(spark, small_dir):
+    parts = metro_point_parts(spark, small_dir, part_size=40)
+    assert parts.count() == parts.select("cbsa_name", "part_no").distinct().count() > parts.where("part_no = 1").count()
+    assert_matches_sql(parts.select(F.inline("points"), "cbsa_name"), ACTIVE_DINERS, small_dir)
+    assert_matches_sql(diners_kept_by_redraw(spark, small_dir, part_size=3), ADDRESSES_KEPT_BY_REDRAWS, small_dir)
+
+
+def test_thousands_of_different_zones_over_one_cell_are_spread_over_tasks(frame, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    zones = frame(ZONES, [(n, wkt([box(0.001, 0.001, 0.005 + n / 1e6, 0.01)])) for n in range(8_000)])
+    pairs = containment_join(frame(POINTS, [(n, 0.002, 0.002) for n in range(5)]), zones)
+    sizes = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 from itertools import pairwise
 
 import pytest
@@ -24,21 +24,6 @@ def lines(data_dir) -> list[dict]:
     return brute_force.profile_lines(data_dir)
 
 
-@pytest.fixture
-def exports(tables):
-    """Build a source from one list of profiles per day."""
-
-    def build(*days: list[dict]) -> dict:
-        rows = [
-            (f"{day}/xxx.json", number, date(2024, 6, day), datetime(2024, 6, day), json.dumps(profile))
-            for day, profiles in enumerate(days, start=1)
-            for number, profile in enumerate(profiles, start=1)
-        ]
-        return tables(profile_lines=rows)
-
-    return build
-
-
 def by_value(rows: list[dict]) -> list[str]:
     """Write rows so that equal JSON values, such as 1 and 1.0, give equal text."""
     texts = (json.dumps(row, default=str) for row in rows)
@@ -77,6 +62,10 @@ def test_previews_show_single_parts_of_flattening(spark, data_dir, lines):
     events = [{"system_id": row["system_id"], "custom_events": row["data_json"].get("custom_events")} for row in flat]
     assert by_value(with_json_read(flattening.alias_texts(spark, data_dir))) == by_value(aliases)
     assert by_value(records(flattening.trimmed_events(spark, data_dir))) == by_value(events)
+    for row in flat:
+        if listed := row.pop("user_aliases"):
+            row["data_json"]["user_aliases"] = listed
+    assert by_value(with_json_read(flattening.overflow_texts(spark, data_dir))) == by_value(flat)
 
 
 @pytest.mark.parametrize("waves", [1, 4])

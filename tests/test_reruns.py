@@ -1,8 +1,10 @@
 """A job that runs again in its workspace ends where a single run over all the input would."""
 
+from datetime import date, datetime
+
 import pytest
 
-from forkline.plans.orders import publishing
+from forkline.plans.orders import publishing, sales
 from forkline.plans.orders import sql as orders_sql
 from forkline.plans.profiles import sql as profiles_sql
 from forkline.plans.profiles import staging, versions
@@ -61,9 +63,9 @@ def test_a_run_stopped_between_its_deliveries_gets_the_second_one(spark, tables,
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(SnapshotTable, "append", fail)
-        publishing.publish_append_run(spark, source, workspace)
+        publishing.publish_in_two_deliveries(spark, source, workspace)
     for _ in range(2):
-        assert tuples(publishing.publish_append_run(spark, source, workspace).select("row_count")) == [(3,)]
+        assert tuples(publishing.publish_in_two_deliveries(spark, source, workspace).select("row_count")) == [(3,)]
 
 
 def test_the_gate_judges_only_new_runs_and_remembers_the_last_size(spark, tables, workspace):
@@ -74,3 +76,33 @@ def test_the_gate_judges_only_new_runs_and_remembers_the_last_size(spark, tables
 
     assert verdicts(5) == [("20240601_0000", "published")]
     assert verdicts(5, 2, 3) == [("20240602_0000", "too_short"), ("20240603_0000", "published")]
+
+
+def test_equally_long_files_of_one_day_are_both_merged(spark, tables, workspace):
+    for name in "ab":
+        line = (f"{name}.json", 1, date(2024, 6, 1), datetime(2024, 6, 1), f'{{"system_id":"{name}"}}')
+        merged = versions.upsert_profiles(spark, tables(profile_lines=[line]), workspace)
+    assert tuples(merged.select("system_id")) == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize(
+    "job", [publishing.publish_snapshot_history, publishing.publish_in_two_deliveries, publishing.publish_quality_gate]
+)
+def test_a_late_run_reaches_history_and_displaces_no_newer_one(spark, tables, workspace, job):
+    for days in ((1, 3), (1, 2, 3)):
+        job(spark, tables(order_extract=[(day, f"2024060{day}_0000", *[None] * 14) for day in days]), workspace)
+    current, history = (spark.table(workspace.table(name)).select("order_id") for name in ("orders", "orders_history"))
+    assert (tuples(current), tuples(history)) == ([(3,)], [(1,), (2,), (3,)])
+
+
+def test_the_summary_takes_back_a_refund_whichever_run_comes_first(spark, tables, workspace):
+    def order(order_id: int, day: int, status: str, placed_at: str) -> tuple:
+        return order_id, f"2024060{day}_0000", 7, 9, None, None, placed_at, status, 1, "10.50", *[None] * 6
+
+    far = sales.ORDERS_PER_BLOCK
+    first = [order(1, 1, "delivered", "2024-05-01"), order(far, 1, "delivered", "2024-05-02")]
+    first += [order(2 * far, 1, "delivered", "2024-05-03")] * 2
+    second, third = [order(1, 2, "refunded", "2024-05-01")], [order(2 * far, 3, "refunded", "2024-05-03")]
+    for extract in (second, first + second + third):
+        summary = sales.refresh_order_summary(spark, tables(order_extract=extract), workspace)
+    assert tuples(summary) == [(None, 9, None, 1, 10.5, datetime(2024, 5, 2), datetime(2024, 5, 2))]

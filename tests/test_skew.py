@@ -1,9 +1,8 @@
 """A key with a third of all rows is spread over tasks, and results stay whole."""
 
 import random
-from collections import Counter
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forkline.operators.change_feed import slots_of_moment, slots_of_period
 from forkline.operators.lists import pack
-from forkline.operators.ranking import latest, top_k, with_adjacent
+from forkline.operators.ranking import latest, top_k, with_adjacent, with_running_total
 from forkline.operators.skew import broadcast_if_small, lookup, salted_join, spread
 from tests.comparison import assert_same_rows, plan_of, tuples
 
@@ -57,6 +56,15 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, skewed, configured):
     assert max(sizes) < 270_000 / 4
 
 
+def test_a_key_with_few_rows_and_very_many_partners_is_spread_too(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(40).selectExpr("id", "id % 2 AS key")
+    partners = spark.range(20_010).selectExpr("id div 20000 AS key", "id AS partner")
+    joined = salted_join(rows, partners, ["key"], rows_per_task=10)
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == joined.distinct().count() == 400_200 and max(sizes) < 400_200 / 3
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark, skewed):
     table = spark.range(1000).selectExpr("id AS key", "repeat('x', 1000) AS compressible")
     assert "BroadcastHashJoin" in plan_of(skewed.join(broadcast_if_small(table), "key"))
@@ -100,10 +108,16 @@ def test_time_slots_find_each_covering_period_once_and_few_others(frame):
     assert met.count() < 20 * moments.count()
 
 
-def test_an_oversized_list_continues_on_further_rows(frame):
-    items = {"hot": [7] * 2000 + list(range(1000)), "full": list(range(200, 0, -1)), "small": [2, 1, 2]}
+def test_running_totals_cross_the_borders_between_tasks(skewed, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = skewed.where("id < 3000").selectExpr("key", "id div 7 AS time", "id % 5 - 2 AS value")
+    expected = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy("time")))
+    assert tuples(with_running_total(rows, ["key"], ["time"], "value", "total")) == tuples(expected)
+
+
+def test_a_hot_list_is_cut_into_numbered_ranges(frame, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    items = {"hot": [7] * 2000 + list(range(1001)), "full": list(range(200, 0, -1)), "small": [2, 1, 2]}
     rows = frame("key string, item int", [(key, item) for key in items for item in items[key]])
-    packed = tuples(pack(rows, ["key"], F.col("item"), "items", max_items=200))
-    assert all(len(found) <= 200 and found == sorted(found) for _, found in packed)
-    assert [row for row in packed if row[0] != "hot"] == [(key, sorted(items[key])) for key in ("full", "small")]
-    assert Counter(item for key, found in packed if key == "hot" for item in found) == Counter(items["hot"])
+    expected = [(key, *part) for key in items for part in enumerate(batched(sorted(items[key]), 200), start=1)]
+    assert_same_rows(tuples(pack(rows, ["key"], F.col("item"), "items", part_size=200)), expected)

@@ -91,6 +91,7 @@ def test_a_failed_merge_shows_nothing_and_a_repeated_one_is_skipped(open_table,
     assert tuples(open_table().read()) == [(1, 1)] and not open_table().has_merged(2)
     open_table().merge(2, batch)
     open_table().merge(2, frame(VERSIONS, [(9, 9)]))
+    open_table().merge(1, frame(VERSIONS, [(9, 9)]))
     assert tuples(open_table().read()) == [(1, 2), (2, 2)]
 
 

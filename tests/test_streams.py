@@ -1,15 +1,19 @@
 """Late, repeated and deleting changes, on a map small enough to follow by hand."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 import pytest
 
-from forkline.plans.coverage.inputs import Scope, postal_metros
-from forkline.plans.coverage.pairs import coverage_table, delivery_coverage
+from forkline.operators.containment import PolygonIndex
+from forkline.plans.coverage.inputs import Scope
+from forkline.plans.coverage.lists import diners_kept_by_redraw
+from forkline.plans.coverage.pairs import coverage_table, delivery_coverage, publish_delivery_coverage
+from forkline.plans.coverage.periods import coverage_periods
 from forkline.plans.coverage.refresh import coverage_incremental_refresh
 from forkline.plans.zones.checks import order_zone_audit
 from forkline.sinks.merged import MergedTable
+from forkline.sources.buckets import Buckets
+from forkline.sources.storage import Folder
 from forkline.streaming import addresses, geofences
 from forkline.streaming.replay import drain, replay
 from tests.brute_force import box, wkt
@@ -17,6 +21,7 @@ from tests.comparison import tuples
 
 WEST, EAST, NOWHERE = "0.01", "0.05", "0.09"
 WEST_ZONE, EAST_ZONE = wkt([box(0, 0, 0.02, 0.02)]), wkt([box(0.04, 0, 0.06, 0.02)])
+FAR_AWAY = range(30, 80)
 
 
 def hour(number: float) -> datetime:
@@ -57,6 +62,18 @@ def town(tables) -> dict:
     )
 
 
+@pytest.fixture
+def country(town, tables) -> dict:
+    """The town, and far from it many more made-up diners, each in the zone of a restaurant of their own."""
+    far = tables(
+        restaurant=[(n, "1", False, 2, "name", "tacos", None, None) for n in FAR_AWAY],
+        geom=[(n, n, wkt([box(0, n, 0.02, n + 0.02)])) for n in FAR_AWAY],
+        login_user=[(n, "1@mail.example", None) for n in FAR_AWAY],
+        diner_last_address=[(n, f"{n}.01", WEST, "1") for n in FAR_AWAY],
+    )
+    return {name: rows.union(far[name]) for name, rows in town.items()}
+
+
 @pytest.mark.parametrize("waves", [1, 3])
 def test_a_late_change_neither_overwrites_nor_revives(spark, town, waves):
     assert tuples(addresses.stream_last_address(spark, town, waves=waves).select("diner_id", "lon")) == [
@@ -92,28 +109,78 @@ def test_delivering_a_whole_feed_again_changes_nothing(spark, town, workspace, j
 
 @pytest.mark.parametrize("merges_before_failing", [False, True])
 def test_a_stream_that_dies_inside_a_batch_resumes_exactly(spark, town, workspace, monkeypatch, merges_before_failing):
-    table = addresses.activity_table(workspace)
-    job = partial(addresses.activity_writer, metros=postal_metros(spark, town), table=table)
+    job = addresses.AddressActivity(workspace, town)
 
     def fail(batch_id, rows):
         if merges_before_failing:
-            MergedTable.merge(table, batch_id, rows)
+            MergedTable.merge(job.table, batch_id, rows)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(table, "merge", fail)
-        replay(town["address_change"], "received_at", job, workspace, "feed", waves=1)
+        patch.setattr(job.table, "merge", fail)
+        replay(town["address_change"], "received_at", job.writer, workspace, "feed", waves=1)
     arriving = spark.readStream.schema(town["address_change"].schema).parquet(workspace.path("feed_inbox"))
-    drain(job(arriving), workspace.path("feed_checkpoint"))
-    assert tuples(table.read()) == [("town", hour(1), 2, 2, 0, 2), ("town", hour(2), 3, 2, 0, 1)]
+    drain(job.writer(arriving), workspace.path("feed_checkpoint"))
+    assert tuples(job.table.read()) == [("town", hour(1), 2, 2, 0, 2), ("town", hour(2), 3, 2, 0, 1)]
+
+
+def test_a_very_late_change_counts_from_its_own_day_and_without_state(spark, town, workspace, tables):
+    feed = [move(1, 1, EAST, 0, 0), move(2, 1, EAST, 5000, 5000), move(3, 1, EAST, 0, 9999)]
+    changes, job = tables(address_change=feed)["address_change"], addresses.AddressActivity(workspace, town)
+    replay(changes, "received_at", job.writer, workspace, "feed", waves=3)
+    assert dict(tuples(job.table.read().select("window_start", "change_count"))) == {hour(0): 2, hour(5000): 1}
+    assert not Folder.at(spark, workspace.path("feed_checkpoint")).has("state")
+    first_day = job.facts.read(around=spark.sql("SELECT DATE '2024-06-01' AS day"))
+    assert tuples(first_day.select("change_id")) == [(1,), (3,)]
+
+
+def test_a_batch_of_one_change_reads_one_bucket(spark, country, workspace, monkeypatch):
+    moves, redraws = geofences.GeofenceTransitions(workspace, country), geofences.ZoneReach(workspace, country)
+    moves.apply(country["address_change"], 0)
+    touched, touched_by = [], Buckets.touched_by
+    monkeypatch.setattr(Buckets, "touched_by", lambda *given: touched.append(touched_by(*given)) or touched[-1])
+    moves.apply(country["address_change"].where("change_id = 1"), 1)
+    replay(country["geom_change"].where("change_id = 3"), "received_at", redraws.writer, workspace, "feed")
+    assert list(map(len, touched)) == [1, 1, 1]
+    assert tuples(redraws.read().where("geom_id = 3").select("diner_count")) == [(3,)]
+
+
+def test_a_refresh_tests_only_what_lies_near_the_changes(spark, country, workspace, monkeypatch):
+    table, joined, match = coverage_table(workspace), [], PolygonIndex.match
+    publish_delivery_coverage(spark, country, table=table)
+
+    def counted(index, points, *rest):
+        joined.extend([points.count(), index.bands.select("restaurant_id").distinct().count()])
+        return match(index, points, *rest)
+
+    monkeypatch.setattr(PolygonIndex, "match", counted)
+    assert coverage_incremental_refresh(spark, country, table=table).count() == 4
+    assert 0 < max(joined) <= 3
+    assert set(tuples(table.read().drop("cbsa_name"))) == {(3, 20), *((n, n) for n in FAR_AWAY)}
+
+
+def test_coverage_periods_follow_both_feeds_and_ignore_moves_within_a_zone(spark, town):
+    assert tuples(coverage_periods(spark, town)) == [
+        (1, 10, hour(0), hour(1)),
+        (1, 20, hour(1), hour(2)),
+        (2, 10, hour(0), hour(1.5)),
+        (2, 20, hour(1.5), hour(2)),
+        (3, 10, hour(0), hour(2)),
+        (3, 20, hour(5), None),
+    ]
 
 
-def test_a_horizon_ignores_changes_that_are_later_than_it(spark, town, workspace, tables):
-    feed = [move(1, 1, EAST, 0, 0), move(2, 1, EAST, 50, 50), move(3, 1, EAST, 0, 99), move(4, 1, EAST, 50, 99)]
-    table = addresses.activity_table(workspace)
-    job = partial(addresses.activity_writer, metros=postal_metros(spark, town), table=table, horizon="1 day")
-    replay(tables(address_change=feed)["address_change"], "received_at", job, workspace, "feed", waves=3)
-    assert tuples(table.read().select("window_start", "change_count")) == [(hour(0), 1), (hour(50), 2)]
+def test_every_redraw_lists_the_diners_who_stay(spark, town, tables):
+    shapes = [(1, wkt([box(0, 0, 0.03, 0.03)])), (1, EAST_ZONE), (1, None), (2, WEST_ZONE), (9, WEST_ZONE)]
+    redraws = [(n, zone, False, 10, shape, hour(n), hour(n)) for n, (zone, shape) in enumerate(shapes)]
+    found = diners_kept_by_redraw(spark, town | {"geom_change": tables(geom_change=redraws * 2)["geom_change"]})
+    assert tuples(found.select("change_id", "address_count", "kept_ids")) == [
+        (0, 3, [1, 2, 3]),
+        (1, 3, []),
+        (2, 3, []),
+        (3, 0, []),
+        (4, 0, []),
+    ]
 
 
 def test_refreshing_twice_publishes_once(spark, town, workspace):
