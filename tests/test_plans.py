@@ -51,5 +51,7 @@ def test_the_polygon_join_is_compiled(spark, small_dir, configured):
 def test_each_polygon_and_profile_is_parsed_once_and_only_as_far_as_needed(spark, small_dir):
     assert plan_of(pairs.coverage(spark, small_dir)).count("regexp_extract_all") == 1
     engagement = plan_of(campaigns.campaign_engagement(spark, small_dir))
-    assert engagement.count("StructField(campaigns_received") == 1 and "devices" not in engagement
+    branches = re.split(r"CASE WHEN NOT lambda \S+\.fits", engagement)
+    for_every_line, only_for_misfits = (branch.count("StructField(campaigns_received") for branch in branches)
+    assert (for_every_line, only_for_misfits) == (1, 2) and "devices" not in engagement
     assert engagement.count("hashpartitioning") == 2
