@@ -9,15 +9,17 @@ other columns, extra columns and very long texts pass through. No documents give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.llm.corpus import read_table
 from forkline.llm.decontamination import decontaminate
-from forkline.llm.packing import pack_documents
+from forkline.llm.packing import assemble_sequences, pack_documents
 from forkline.llm.quality import filter_quality
 from forkline.llm.secret_scan import redact_secrets
 from forkline.llm.simhash import drop_near_duplicates
-from forkline.sources.scratch import materialize
+from forkline.sources.scratch import materialize, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one padded sequence per row as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with scratch_scope():
+        assemble_sequences(run(spark, arguments.source)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
