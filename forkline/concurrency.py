@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,8 +17,8 @@ def side_by_side[Item, Result](
 ) -> list[Result]:
     """Run a job for each item and return the results in order. All end before an error is raised.
 
-    The jobs inherit the caller's job group and scheduler pool.
+    The jobs inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in started]

@@ -9,9 +9,12 @@ cannot bring an end of its own.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from forkline.functions.columns import by_name, let
 
@@ -20,6 +23,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A repeated key is recognized across values that are nested up to this deep.
+_NESTING = 16
 
 
 def is_blank(line: Column) -> Column:
@@ -55,15 +61,51 @@ def read_record(line: Column, schema: StructType | MapType) -> Column:
     return read_checked(line, schema)["record"]
 
 
+@by_name
+def read_typed(line: Column, schema: StructType) -> Column:
+    """Read a line like `read_checked`, so that of a repeated key only the last value counts.
+
+    The parser does that by itself as long as all values fit. Other lines are read again without the repeats.
+    """
+    checked = read_checked(line, schema)
+    if all(isinstance(field.dataType, StringType) for field in schema):
+        return checked
+    again = let(_without_repeated_keys(line, schema), lambda text: read_checked(text, schema))
+    return let(checked, lambda first: F.when(~first["fits"], again).otherwise(first))
+
+
 @by_name
 def first_misfit(line: Column, schema: StructType) -> Column:
     """Name the first top-level field of a record that holds a wrongly typed value at any depth."""
-    faults = [
-        F.when(_open_envelope(line, StructType([field]))["fault"].isNotNull(), field.name)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    ]
-    return F.coalesce(*faults, F.lit(None).cast("string"))
+    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+
+    def first(text: Column) -> Column:
+        faults = (F.when(_open_envelope(text, StructType([field]))["fault"].isNotNull(), field.name) for field in typed)
+        return F.coalesce(*faults, F.lit(None).cast("string"))
+
+    return let(_without_repeated_keys(line, schema), first)
+
+
+def _without_repeated_keys(record: Column, schema: StructType) -> Column:
+    """Remove, at any depth, each declared member whose key comes again later in the same object."""
+    nested = "(?!)"
+    for _ in range(_NESTING):
+        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    up_to_comma = rf'(?:{_STRING}|[^"\[\]{{}},]++|{nested})++,'
+    keys = "|".join(re.escape(json.dumps(key, ensure_ascii=False)) for key in sorted(_declared_keys(schema)))
+    same_key = r"\s*+\1\s*+:"
+    comes_again = f"(?=(?:(?!{same_key}){up_to_comma})*+{same_key})"
+    return F.regexp_replace(record, rf"(?<=[{{,])\s*+({keys})\s*+:{up_to_comma}{comes_again}", "")
+
+
+def _declared_keys(declared: DataType) -> set[str]:
+    match declared:
+        case StructType():
+            return set(declared.names).union(*(_declared_keys(field.dataType) for field in declared))
+        case ArrayType():
+            return _declared_keys(declared.elementType)
+        case _:
+            return set()
 
 
 def _open_envelope(line: Column, schema: StructType | MapType) -> Column:

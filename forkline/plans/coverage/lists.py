@@ -17,8 +17,8 @@ from forkline.plans.coverage.inputs import (
     metro_zones,
     numbered_zones,
 )
-from forkline.plans.coverage.pairs import match_in_metro, stored_with_repeats
-from forkline.sources.scratch import materialize
+from forkline.plans.coverage.pairs import match_in_metro, with_serial
+from forkline.sources.scratch import materialize_all
 from forkline.sources.tables import Source, load
 
 POINTS_PER_PART = 10_000
@@ -40,8 +40,8 @@ def points_in_polygon_lists(spark: SparkSession, source: Source, scope: Scope =
     A zone has one row however many diners it holds. `zone_matches` gives the pairs without that array.
     """
     keys = ["zone_id", "cbsa_name"]
-    points = stored_with_repeats(active_diners(spark, source, scope))
-    zones = materialize(numbered_zones(spark, source, scope))
+    diners = with_serial(active_diners(spark, source, scope))
+    points, zones = materialize_all(diners, numbered_zones(spark, source, scope))
     lists = match_in_metro(points, zones).groupBy(keys).agg(F.sort_array(F.collect_list("diner_id")).alias("ids"))
 
     inhabited = lookup(zones, points.select("cbsa_name").distinct(), "cbsa_name", "semi")
@@ -69,8 +69,8 @@ def diners_kept_by_redraw(
     This is the list form of the polygon test: one polygon against one array of points at a time.
     Every redraw has one row whatever the `part_size`, with an empty list if nobody stays.
     """
-    points = materialize(diner_points(spark, source, scope))
-    addresses = match_in_metro(points, metro_zones(spark, source, scope)).select("geom_id", *_POINT).distinct()
+    points, zones = materialize_all(diner_points(spark, source, scope), metro_zones(spark, source, scope))
+    addresses = match_in_metro(points, zones).select("geom_id", *_POINT).distinct()
     parts = pack(addresses, ["geom_id"], F.struct(*_POINT), "points", part_size)
 
     redraws = load(spark, source, "geom_change").where("NOT is_delete").select("change_id", "geom_id", "g").distinct()

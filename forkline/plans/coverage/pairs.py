@@ -20,7 +20,7 @@ from forkline.plans.coverage.inputs import (
 )
 from forkline.sinks.runs import run_id_at
 from forkline.sinks.snapshots import SnapshotTable
-from forkline.sources.scratch import Workspace, materialize, scratch_scope
+from forkline.sources.scratch import Workspace, materialize_all, scratch_scope
 from forkline.sources.tables import Source, in_catalog
 
 COVERAGE_COLUMNS = ("diner_id", "restaurant_id", "cbsa_name")
@@ -31,15 +31,14 @@ def match_in_metro(points: DataFrame, zones: DataFrame) -> DataFrame:
     return containment_join(points, zones, on=["cbsa_name"])
 
 
-def stored_with_repeats(diners: DataFrame) -> DataFrame:
-    """Store points with a serial number, which lets salting part even exact copies."""
-    return materialize(diners.withColumn("serial", F.monotonically_increasing_id()))
+def with_serial(diners: DataFrame) -> DataFrame:
+    """Number points that are about to be stored, which lets salting part even exact copies."""
+    return diners.withColumn("serial", F.monotonically_increasing_id())
 
 
 def zone_matches(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
     """Give one row per distinct address of an active diner and eligible zone that contains it."""
-    points = materialize(diner_points(spark, source, scope))
-    return match_in_metro(points, eligible_zones(spark, source, scope))
+    return match_in_metro(*materialize_all(diner_points(spark, source, scope), eligible_zones(spark, source, scope)))
 
 
 def coverage(spark: SparkSession, source: Source, scope: Scope = ALL_METROS) -> DataFrame:
@@ -59,8 +58,8 @@ def delivery_coverage(spark: SparkSession, source: Source, scope: Scope = HOME_M
     listed twice. The inputs are read through the catalog; a folder is registered there first.
     """
     tables = in_catalog(spark, source, DELIVERY_TABLES)
-    points = stored_with_repeats(active_diners(spark, tables, scope))
-    pairs = match_in_metro(points, eligible_zones(spark, tables, scope))
+    diners, zones = with_serial(active_diners(spark, tables, scope)), eligible_zones(spark, tables, scope)
+    pairs = match_in_metro(*materialize_all(diners, zones))
     return pairs.select(F.col("diner_id").cast("bigint"), F.col("restaurant_id").cast("bigint"))
 
 
@@ -88,8 +87,8 @@ def coverage_stage_counts(spark: SparkSession, source: Source, scope: Scope = AL
     Copies of a point are matched once and counted by their number.
     """
     diners = active_diners(spark, source, scope)
-    points = materialize(diners.groupBy(*diners.columns).agg(F.count("*").alias("copies")))
-    zones = materialize(eligible_zones(spark, source, scope))
+    counted = diners.groupBy(*diners.columns).agg(F.count("*").alias("copies"))
+    points, zones = materialize_all(counted, eligible_zones(spark, source, scope))
     pairs = match_in_metro(points, zones).groupBy(*COVERAGE_COLUMNS).agg(F.sum("copies").alias("n"))
     tallies = (
         points.selectExpr("cbsa_name", "copies", "0", "0", "0")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.columns import first_match, once
-from forkline.functions.documents import is_blank, read_record
-from forkline.functions.records import read_typed, wrongly_typed_field
+from forkline.functions.documents import first_misfit, is_blank, read_record, read_typed
 from forkline.operators.skew import lookup, spread
 from forkline.plans.profiles.schema import PROFILE_SCHEMA, brand, profile_fields
 from forkline.sinks.catalog import create_external_table
@@ -161,7 +160,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
             (~checked["fits"], "wrong_type"),
         ]
     )
-    bad_field = F.when(F.col("reason") == "wrong_type", wrongly_typed_field("json_text", PROFILE_SCHEMA))
+    bad_field = F.when(F.col("reason") == "wrong_type", first_misfit("json_text", PROFILE_SCHEMA))
     return (
         lines.where(~is_blank(text))
         .withColumn("_checked", once(read_typed("json_text", PROFILE_SCHEMA)))

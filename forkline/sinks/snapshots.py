@@ -249,11 +249,7 @@ class SnapshotTable:
         For an unpartitioned table this is one atomic catalog change. Partitions switch one by
         one; readers who need a single run at every moment filter the history table by its id.
         """
-        catalog.set_location(self.spark, self.name, run.folder)
-        self._placeholder.discard()
-        if self.partition_by:
-            partitions = catalog.stored_partitions(run.folder, len(self.partition_by))
-            catalog.sync_partitions(self.spark, self.name, partitions)
+        self._point_at(run)
         Journal(run.folder.parent).note_switch(Switch(run.run_id, self.read().schema))
 
     def record(self, run: Run) -> None:
@@ -337,10 +333,19 @@ class SnapshotTable:
         catalog.create_external_table(self.spark, table, schema, folder.uri, partition_by)
         return True
 
+    def _point_at(self, run: Run) -> None:
+        catalog.set_location(self.spark, self.name, run.folder)
+        self._placeholder.discard()
+        if self.partition_by:
+            partitions = catalog.stored_partitions(run.folder, len(self.partition_by))
+            catalog.sync_partitions(self.spark, self.name, partitions)
+
     def _release(self, runs: list[Run], serve: bool) -> list[PublishedRun]:
         for run in runs:
-            if serve:
+            if serve and run is runs[-1]:
                 self.switch(run)
+            elif serve:
+                self._point_at(run)
             self.record(run)
             if run is runs[-1]:
                 expiry = self.expire()

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.functions.columns import first_match, once
-from forkline.functions.documents import is_blank, is_record
-from forkline.functions.records import read_typed
+from forkline.functions.documents import is_blank, is_record, read_typed
 from forkline.sources.storage import Folder
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forkline.concurrency import side_by_side
 from forkline.sources.storage import Folder
 from forkline.sources.templates import quote_text
 
@@ -66,6 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Store several independent tables side by side."""
+    return side_by_side(tables[0].sparkSession, materialize, tables)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the executors' disks of the shuffles of finished steps now.
 

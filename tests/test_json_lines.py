@@ -8,9 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forkline.functions.documents import first_misfit, is_record, read_record
+from forkline.functions.documents import first_misfit, is_record, read_record, read_typed
 from forkline.functions.members import json_type, member_text, read_members, write_object
-from forkline.functions.records import read_typed, wrongly_typed_field
 from forkline.operators.flatten import flatten, promote_from_overflow
 from forkline.plans.profiles.schema import PROFILE_LAYOUT
 from forkline.sources.json_lines import field_paths, infer_schema, land_lines, read_lines, read_records
@@ -99,11 +98,13 @@ def test_only_the_last_value_of_a_repeated_key_counts(lines):
         '{"id":5,"id":"bad","s":"7"}': ("id", None, "7", None),
         '{"items":7,"items":[{"n":"x","n":1,"label":"t"},null]}': (None, None, None, [{"n": 1, "label": "t"}, None]),
         '{"items":[{"n":1,"n":"2"}],"s":{"a":"1"}}': ("items", None, '{"a":"1"}', [{"n": None, "label": None}]),
+        '{"s":"a,", "id" : [{"id":2}],"x":{"id":"}\\""}, "id":"b","id":3}': (None, 3, "a,", None),
+        '{"id":"bad","x":{"id":1}}': ("id", None, None, None),
         '{"id":true,"id":1,"items":["{}"]}': ("items", 1, None, None),
     }
     schema = StructType.fromDDL(DDL)
     read = lines(*expected).select(
-        "json_text", wrongly_typed_field("json_text", schema).alias("field"), read_typed("json_text", schema).alias("r")
+        "json_text", first_misfit("json_text", schema).alias("field"), read_typed("json_text", schema).alias("r")
     )
     assert read.where("r.fits <> (field IS NULL)").isEmpty()
     found = read.select("json_text", "field", "r.record.id", "r.record.s", "r.record.items")

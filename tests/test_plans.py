@@ -53,5 +53,5 @@ def test_each_polygon_and_profile_is_parsed_once_and_only_as_far_as_needed(spark
     engagement = plan_of(campaigns.campaign_engagement(spark, small_dir))
     branches = re.split(r"CASE WHEN NOT lambda \S+\.fits", engagement)
     for_every_line, only_for_misfits = (branch.count("StructField(campaigns_received") for branch in branches)
-    assert (for_every_line, only_for_misfits) == (1, 2) and "devices" not in engagement
+    assert (for_every_line, only_for_misfits) == (1, 1) and "devices" not in engagement
     assert engagement.count("hashpartitioning") == 2
