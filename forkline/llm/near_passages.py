@@ -11,7 +11,8 @@ if their sets of word shingles reach a Jaccard similarity.
 5. The earliest holders of a passage's signatures may all be mere fragments of it. Passages that
    collide under every hash function and yet fail are therefore matched among themselves, by content.
 
-So an exact repeat is always found, a near one with high probability, and nothing goes unverified.
+So an exact repeat is always found, and a near one with high probability. A passage that its own
+document has had before is not examined again, but shares the fate of that first occurrence.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from forkline.llm.corpus import KEY, NO_ID, attach, keyed, put_back, text_bytes
 from forkline.llm.minima import combine, mix, repeated_signatures, sightings
 from forkline.llm.words import Span, cut_words, merge_spans, normal_words
 from forkline.operators.skew import lookup
-from forkline.sources.scratch import materialize
+from forkline.sources.scratch import materialize, release_shuffles
 
 _SCAN_SHINGLES = 2**16
 _EXCERPT = [*KEY, "begin", "end"]
@@ -41,6 +43,7 @@ _SOURCE_EXCERPT = [f"source_{name}" for name in _EXCERPT]
 _WINDOWS = "doc long, version long, centre int, signature long, lead short, count short, sighting byte"
 _CANDIDATES = f"{', '.join(f'{name} long' for name in _EXCERPT + _SOURCE_EXCERPT)}, votes binary"
 _VERDICTS = "doc long, version long, start int, end int, source long, content long"
+_CUTS = "spans array<struct<start: int, end: int>>, n_words long, rest binary"
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ def remove_near_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         F.collect_set(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set(F.nullif("source", F.lit(NO_ID)))).alias("sources"),
     )
-    cut = row_function(lambda: _cut_text, "spans array<struct<start: int, end: int>>, n_words long, rest binary")
+    cut = row_function(lambda: partial(_cut_text, likeness), _CUTS)
     edited = attach(rows, found).withColumn("cut", cut(F.when(F.col("spans").isNotNull(), text_bytes()), "spans"))
     results = {
         "repeated_spans": F.col("cut.spans"),
@@ -92,6 +95,7 @@ def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Pair stretches of documents with the equally long stretches that they are to be compared with."""
     windows = texts.select(*KEY, text_bytes().alias("text")).mapInArrow(partial(_window_rows, likeness), _WINDOWS)
     colliding = materialize(repeated_signatures(windows))
+    release_shuffles(texts.sparkSession)
     place = F.struct(*KEY, "centre")
     earliest = colliding.groupBy("signature").agg(F.min(place).alias("source"))
     first = F.col("centre") - F.col("lead")
@@ -125,6 +129,15 @@ def _shingles(text: bytes, likeness: Likeness) -> np.ndarray:
     return combine(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), likeness.shingle_words)
 
 
+def _first_occurrences(shingles: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """Give for each passage of a text where the text first has it."""
+    ordered = np.sort(shingles)
+    if np.all(ordered[1:] != ordered[:-1]):
+        return np.arange(len(shingles) - likeness.shingles + 1)
+    _, firsts, kinds = np.unique(combine(mix(shingles), likeness.shingles), return_index=True, return_inverse=True)
+    return firsts[kinds]
+
+
 def _window_rows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Describe each window by its `count` passages, the first of which starts `lead` before its centre."""
     for batch in batches:
@@ -141,17 +154,23 @@ def _window_rows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _windows(rows: tuple[int, ...], texts: tuple[np.ndarray, ...], likeness: Likeness) -> Iterator[tuple]:
     shingles, offsets = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    is_new = np.zeros(len(shingles), bool)
+    for text, offset in zip(texts, offsets):
+        is_new[offset + _first_occurrences(text, likeness)] = True
+    new_before = _running_count(is_new)
     for seed in range(likeness.hashes):
         hashes = mix(shingles, seed)
         windows = compact_windows(hashes, offsets, likeness.shingles)
         first, last = windows.starts(likeness.shingles)
-        yield (
+        columns = (
             np.take(rows, windows.owner),
             (windows.centre - offsets[windows.owner]).astype(np.int32),
             hashes[windows.centre].view(np.int64),
             (windows.centre - first).astype(np.int16),
             (last - first + 1).astype(np.int16),
         )
+        has_new_passage = new_before[last + 1] > new_before[first]
+        yield tuple(column[has_new_passage] for column in columns)
 
 
 def _join_intervals(likeness: Likeness, doc: int, version: int, collisions: list[list[int]]) -> Iterator[tuple]:
@@ -180,33 +199,65 @@ def _excerpts(likeness: Likeness, doc: int, version: int, text: bytes, wanted: l
 def _verify(likeness: Likeness, doc: int, version: int, begin: int, *pair) -> Iterator[tuple]:
     """Yield the spans that are like the source, and without a source, the passages for the match by content."""
     source, source_version, source_begin, votes, own, other = pair
-    own, other = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
-    mine, theirs = own.tolist(), other.tolist() if (source, source_version) != (doc, version) else []
-    width, spans = likeness.shingles, []
-    for start, collisions in enumerate(votes):
-        aligned = start + min(source_begin, 0)
-        exists = 0 <= aligned <= len(theirs) - width
-        if exists and (shared := _shared(mine[start : start + width], theirs[aligned : aligned + width], likeness)):
-            spans.append((begin + start + shared[0], begin + start + shared[1]))
-        elif collisions >= likeness.hashes:
-            content = xxhash.xxh3_64_intdigest(own[start : start + width]) >> 1
-            yield doc, version, begin + start, begin + start + likeness.min_words, None, content
-    for start, end in merge_spans(spans):
+    is_foreign = (source, source_version) != (doc, version)
+    own, other = np.frombuffer(own, np.uint32), np.frombuffer(other if is_foreign else b"", np.uint32)
+    skipped = max(-source_begin, 0)
+    alike, spans = _alike_passages(own[skipped : skipped + len(other)], other, likeness)
+    for start, end in merge_spans((begin + skipped + start, begin + skipped + end) for start, end in spans):
         # A negative content matches none, and spreads the rows over the join.
         yield doc, version, start, end, source, ~abs(hash((doc, start)) >> 1)
 
+    undecided = np.frombuffer(votes, np.uint8) >= likeness.hashes
+    undecided[skipped + alike] = False
+    for start in np.flatnonzero(undecided).tolist():
+        content = xxhash.xxh3_64_intdigest(own[start : start + likeness.shingles]) >> 1
+        yield doc, version, begin + start, begin + start + likeness.min_words, None, content
+
+
+def _alike_passages(own: np.ndarray, other: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, list[Span]]:
+    """Compare the passages at equal places of two stretches, and give the starts and spans of those alike."""
+    width = likeness.shingles
+    borders = [-1, *np.flatnonzero(own != other).tolist(), len(own)]
+    equal = [range(before + 1, after - width + 1) for before, after in pairwise(borders) if after - before > width]
+    starts, spans = set().union(*equal), [(run[0], run[-1] + likeness.min_words) for run in equal]
+    if len(starts) <= len(own) - width:
+        mine, theirs = own.tolist(), other.tolist()
+        # No more shingles can be shared than the other stretch has anywhere.
+        present = _running_count(np.fromiter(map(set(theirs).__contains__, mine), bool))
+        fewest_distinct = max(1, width - (len(mine) - len(set(mine))))
+        possible = np.flatnonzero((present[width:] - present[:-width]) / fewest_distinct >= likeness.similarity)
+        for start in set(possible.tolist()) - starts:
+            if shared := _shared(mine[start : start + width], theirs[start : start + width], likeness):
+                starts.add(start)
+                spans.append((start + shared[0], start + shared[1]))
+    return np.fromiter(starts, np.int64), spans
+
 
 def _shared(passage: list[int], other: list[int], likeness: Likeness) -> Span | None:
     """If two passages are alike, give the words of the first from its first to its last shared shingle."""
-    if passage == other:
-        return 0, likeness.min_words
-    common = set(passage).intersection(other)
-    if len(common) / len({*passage, *other}) < likeness.similarity:
+    mine, theirs = set(passage), set(other)
+    common = mine & theirs
+    if len(common) / (len(mine) + len(theirs) - len(common)) < likeness.similarity:
         return None
-    places = [place for place, shingle in enumerate(passage) if shingle in common]
-    return places[0], places[-1] + likeness.shingle_words
-
-
-def _cut_text(text: bytes | None, found: list[dict] | None) -> tuple:
-    spans = merge_spans((span["start"], span["end"]) for span in found or ())
-    return spans, sum(end - start for start, end in spans), cut_words(text, spans)
+    lead, trail = (next(n for n, one in enumerate(side) if one in common) for side in (passage, reversed(passage)))
+    return lead, likeness.min_words - trail
+
+
+def _running_count(flags: np.ndarray) -> np.ndarray:
+    """Count the flags before each place, and before the end."""
+    return np.concatenate([[0], np.cumsum(flags)])
+
+
+def _cut_text(likeness: Likeness, text: bytes | None, found: list[dict] | None) -> tuple:
+    if text is None:
+        return [], 0, None
+    shingles, size = _shingles(text, likeness), likeness.min_words
+    is_cut = np.zeros(len(shingles) + likeness.shingle_words - 1, bool)
+    for span in found:
+        is_cut[span["start"] : span["end"]] = True
+    firsts, cut_before = _first_occurrences(shingles, likeness), _running_count(is_cut)
+    first_goes = cut_before[firsts + size] - cut_before[firsts] >= likeness.similarity * size
+    for start in np.flatnonzero(first_goes & (firsts < np.arange(len(firsts)))):
+        is_cut[start : start + size] |= is_cut[firsts[start] : firsts[start] + size]
+    spans = list(batched(np.flatnonzero(np.diff(is_cut, prepend=False, append=False)).tolist(), 2))
+    return spans, int(is_cut.sum()), cut_words(text, spans)

@@ -96,6 +96,13 @@ def test_earlier_fragments_do_not_hide_an_exact_repeat(corpus, prose):
     assert repeated_places(corpus(rows)) == {(1_001, place) for place in range(60)}
 
 
+def test_a_borrowed_passage_goes_as_often_as_its_document_repeats_it(corpus, prose):
+    passage, refrain = prose(55), prose(7)
+    rows = [(1, f"{passage} {f'{refrain} ' * 10}"), (2, f"{passage} {prose(20)} {passage} {prose(9)}")]
+    rows.append((3, f"{prose(30)} {f'{refrain} ' * 200}"))
+    assert repeated_places(corpus(rows)) == slow_repeated_places(rows)
+
+
 def test_odd_rows(corpus, odd_texts, prose):
     rows = [*odd_texts, (1, "la " * 3_000), (2, "LA! " * 60), (3, f"{prose(60)} " * 3), (950, odd_texts[8][1])]
     found = remove_near_passages(corpus(rows))
