@@ -1,4 +1,4 @@
-"""Run Python on Arrow batches with bounded memory."""
+"""Run Python on Arrow batches with bounded memory. Functions of rows get arrays of integers as NumPy arrays."""
 
 from __future__ import annotations
 
@@ -81,4 +81,9 @@ def binary_values(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _rows(columns: list[pa.Array]) -> Iterator[tuple]:
     for begin in range(0, len(columns[0]), ROWS_AT_ONCE):
-        yield from zip(*(column.slice(begin, ROWS_AT_ONCE).to_pylist() for column in columns))
+        yield from zip(*(_values(column.slice(begin, ROWS_AT_ONCE)) for column in columns))
+
+
+def _values(column: pa.Array) -> Iterable:
+    is_numeric_list = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
+    return column.to_numpy(zero_copy_only=False) if is_numeric_list else column.to_pylist()

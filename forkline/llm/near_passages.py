@@ -17,11 +17,14 @@ document has had before is not examined again, but shares the fate of that first
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, pairwise
+from itertools import batched, compress
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -94,8 +97,7 @@ def remove_near_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Pair stretches of documents with the equally long stretches that they are to be compared with."""
     windows = texts.select(*KEY, text_bytes().alias("text")).mapInArrow(partial(_window_rows, likeness), _WINDOWS)
-    colliding = materialize(repeated_signatures(windows))
-    release_shuffles(texts.sparkSession)
+    colliding = _stored(repeated_signatures(windows))
     place = F.struct(*KEY, "centre")
     earliest = colliding.groupBy("signature").agg(F.min(place).alias("source"))
     first = F.col("centre") - F.col("lead")
@@ -103,8 +105,8 @@ def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     collision = F.array("source.doc", "source.version", shift, first, first + F.col("count"))
     later = lookup(colliding, earliest, "signature").where(place != F.col("source"))
     gathered = later.groupBy(*KEY).agg(F.collect_set(F.struct("signature", collision.alias("values"))).alias("all"))
-    enough = gathered.where(F.size("all") >= likeness.min_collisions).select(*KEY, "all.values")
-    return materialize(expand_rows(enough, partial(_join_intervals, likeness), _CANDIDATES))
+    enough = gathered.where(F.size("all") >= likeness.min_collisions).withColumn("all", F.flatten("all.values"))
+    return _stored(expand_rows(enough, partial(_join_intervals, likeness), _CANDIDATES))
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -112,16 +114,22 @@ def _verified(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> Da
     for columns, name in ((_SOURCE_EXCERPT, "other"), (_EXCERPT, "own")):
         requests = candidates.select(*columns).toDF(*_EXCERPT)
         wanted = requests.groupBy(*KEY).agg(F.collect_set(F.array("begin", "end")).alias("wanted"))
-        holders = attach(texts, wanted, "inner").select(*KEY, text_bytes(), "wanted")
+        holders = attach(texts, wanted, "inner").select(*KEY, text_bytes(), F.flatten("wanted"))
         schema = f"{', '.join(f'{column} long' for column in columns)}, {name} binary"
         compared = lookup(compared, expand_rows(holders, partial(_excerpts, likeness), schema), columns)
     pairs = compared.select(*KEY, "begin", "source_doc", "source_version", "source_begin", "votes", "own", "other")
-    verdicts = expand_rows(pairs, partial(_verify, likeness), _VERDICTS)
+    verdicts = _stored(expand_rows(pairs, partial(_verify, likeness), _VERDICTS))
 
-    holder = F.struct(*KEY)
-    originals = verdicts.where("source IS NULL").groupBy("content").agg(F.min(holder).alias("original"))
-    source = F.coalesce("source", F.when(F.col("original") < holder, F.col("original.doc")))
-    return lookup(verdicts, originals, "content", "left").withColumn("source", source).dropna(subset="source")
+    undecided, holder = verdicts.where("source IS NULL"), F.struct(*KEY)
+    originals = undecided.groupBy("content").agg(F.min(holder).alias("original"))
+    equal = lookup(undecided, originals, "content").where(F.col("original") < holder)
+    return verdicts.dropna(subset="source").union(equal.select(*KEY, "start", "end", "original.doc", "content"))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    release_shuffles(rows.sparkSession)
+    return stored
 
 
 def _shingles(text: bytes, likeness: Likeness) -> np.ndarray:
@@ -173,74 +181,67 @@ def _windows(rows: tuple[int, ...], texts: tuple[np.ndarray, ...], likeness: Lik
         yield tuple(column[has_new_passage] for column in columns)
 
 
-def _join_intervals(likeness: Likeness, doc: int, version: int, collisions: list[list[int]]) -> Iterator[tuple]:
+def _join_intervals(likeness: Likeness, doc: int, version: int, collisions: np.ndarray) -> Iterator[tuple]:
     """Count the collisions of each passage, and cut each alignment down to the passages with enough."""
-    votes = np.zeros(max(stop for *_, stop in collisions), np.uint8)
-    alignments = defaultdict(list)
-    for source_doc, source_version, shift, first, stop in collisions:
-        votes[first:stop] += 1
-        alignments[source_doc, source_version, shift].append((first, stop))
+    counts, alignments = np.zeros(collisions[4::5].max(), np.uint8), defaultdict(list)
+    for *source, shift, first, stop in collisions.reshape(-1, 5).tolist():
+        counts[first:stop] += 1
+        # A document is not compared with itself, so those alignments matter only for the match by content.
+        alignments[*source, 0 if source == [doc, version] else shift].append((first, stop))
+    votes, enough = counts.tobytes(), (counts >= likeness.min_collisions).tobytes()
     for (*source, shift), intervals in alignments.items():
         for first, stop in merge_spans(intervals):
-            starts = first + np.flatnonzero(votes[first:stop] >= likeness.min_collisions)
-            if len(starts):
-                begin, last = starts[[0, -1]].tolist()
+            begin, last = enough.find(True, first, stop), enough.rfind(True, first, stop)
+            if begin >= 0:
                 end = last + likeness.shingles
-                yield doc, version, begin, end, *source, begin + shift, end + shift, votes[begin : last + 1].tobytes()
+                yield doc, version, begin, end, *source, begin + shift, end + shift, votes[begin : last + 1]
 
 
-def _excerpts(likeness: Likeness, doc: int, version: int, text: bytes, wanted: list[Span]) -> Iterator[tuple]:
+def _excerpts(likeness: Likeness, doc: int, version: int, text: bytes, wanted: np.ndarray) -> Iterator[tuple]:
     """Cut stretches, as far as they lie in the text, from its shingles. Half a hash is enough to compare those."""
     shingles = (_shingles(text, likeness) >> 32).astype(np.uint32)
-    for begin, end in wanted:
+    for begin, end in batched(wanted.tolist(), 2):
         yield doc, version, begin, end, shingles[max(begin, 0) : end].tobytes()
 
 
 def _verify(likeness: Likeness, doc: int, version: int, begin: int, *pair) -> Iterator[tuple]:
     """Yield the spans that are like the source, and without a source, the passages for the match by content."""
     source, source_version, source_begin, votes, own, other = pair
-    is_foreign = (source, source_version) != (doc, version)
-    own, other = np.frombuffer(own, np.uint32), np.frombuffer(other if is_foreign else b"", np.uint32)
-    skipped = max(-source_begin, 0)
-    alike, spans = _alike_passages(own[skipped : skipped + len(other)], other, likeness)
-    for start, end in merge_spans((begin + skipped + start, begin + skipped + end) for start, end in spans):
-        # A negative content matches none, and spreads the rows over the join.
-        yield doc, version, start, end, source, ~abs(hash((doc, start)) >> 1)
-
-    undecided = np.frombuffer(votes, np.uint8) >= likeness.hashes
-    undecided[skipped + alike] = False
-    for start in np.flatnonzero(undecided).tolist():
+    own, other = array("I", own), array("I", other if (source, source_version) != (doc, version) else b"")
+    skipped, open_votes, spans = max(-source_begin, 0), bytearray(votes), []
+    for first, stop, (start, end) in _alike(own[skipped : skipped + len(other)].tolist(), other.tolist(), likeness):
+        open_votes[skipped + first : skipped + stop] = bytes(stop - first)
+        spans.append((begin + skipped + start, begin + skipped + end))
+    for start, end in merge_spans(spans):
+        yield doc, version, start, end, source, None
+    start = -1
+    while (start := open_votes.find(likeness.hashes, start + 1)) >= 0:
         content = xxhash.xxh3_64_intdigest(own[start : start + likeness.shingles]) >> 1
         yield doc, version, begin + start, begin + start + likeness.min_words, None, content
 
 
-def _alike_passages(own: np.ndarray, other: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, list[Span]]:
-    """Compare the passages at equal places of two stretches, and give the starts and spans of those alike."""
-    width = likeness.shingles
-    borders = [-1, *np.flatnonzero(own != other).tolist(), len(own)]
-    equal = [range(before + 1, after - width + 1) for before, after in pairwise(borders) if after - before > width]
-    starts, spans = set().union(*equal), [(run[0], run[-1] + likeness.min_words) for run in equal]
-    if len(starts) <= len(own) - width:
-        mine, theirs = own.tolist(), other.tolist()
-        # No more shingles can be shared than the other stretch has anywhere.
-        present = _running_count(np.fromiter(map(set(theirs).__contains__, mine), bool))
-        fewest_distinct = max(1, width - (len(mine) - len(set(mine))))
-        possible = np.flatnonzero((present[width:] - present[:-width]) / fewest_distinct >= likeness.similarity)
-        for start in set(possible.tolist()) - starts:
-            if shared := _shared(mine[start : start + width], theirs[start : start + width], likeness):
-                starts.add(start)
-                spans.append((start + shared[0], start + shared[1]))
-    return np.fromiter(starts, np.int64), spans
-
-
-def _shared(passage: list[int], other: list[int], likeness: Likeness) -> Span | None:
-    """If two passages are alike, give the words of the first from its first to its last shared shingle."""
-    mine, theirs = set(passage), set(other)
-    common = mine & theirs
-    if len(common) / (len(mine) + len(theirs) - len(common)) < likeness.similarity:
-        return None
-    lead, trail = (next(n for n, one in enumerate(side) if one in common) for side in (passage, reversed(passage)))
-    return lead, likeness.min_words - trail
+def _alike(own: list[int], other: list[int], likeness: Likeness) -> Iterator[tuple[int, int, Span]]:
+    """Compare the passages at equal places of two stretches. Yield ranges of alike ones, with their shared words."""
+    width, start = likeness.shingles, 0
+    differences = [*compress(range(len(own)), map(ne, own, other)), len(own)]
+    while start + width <= len(own):
+        equal_until = differences[bisect_left(differences, start)]
+        if equal_until >= start + width:
+            yield start, equal_until - width + 1, (start, equal_until + likeness.shingle_words - 1)
+            start = equal_until - width + 1
+            continue
+        mine, theirs = set(own[start : start + width]), set(other[start : start + width])
+        n_common = len(mine & theirs)
+        n_all = len(mine) + len(theirs) - n_common
+        if n_common / n_all >= likeness.similarity:
+            first, last = start, start + width - 1
+            while own[first] not in theirs:
+                first += 1
+            while own[last] not in theirs:
+                last -= 1
+            yield start, start + 1, (first, last + likeness.shingle_words)
+        # A step adds at most two common shingles and takes at most two from all, so some passages need no look.
+        start += max(1, int((likeness.similarity * n_all - n_common) / (2 + 2 * likeness.similarity)))
 
 
 def _running_count(flags: np.ndarray) -> np.ndarray:

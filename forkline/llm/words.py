@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+
 Span = tuple[int, int]
 
 # ASCII letters and digits, and every character beyond ASCII.
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_NORMAL_FORM = bytes(byte if WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+_NORMAL_FORM = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
 
 
 def normal_words(text: bytes) -> list[bytes]:
@@ -38,5 +40,6 @@ def cut_words(text: bytes, spans: Sequence[Span]) -> bytes:
     """Remove merged spans of words. What stands around a span stays, so its neighbours never fuse."""
     if not spans:
         return text
-    places = [word.span() for word in WORD.finditer(text)]
-    return cut_bytes(text, [(places[start][0], places[end - 1][1]) for start, end in spans])
+    in_word = np.frombuffer(text.translate(_NORMAL_FORM), np.uint8) != ord(" ")
+    borders = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    return cut_bytes(text, [(borders[2 * start], borders[2 * end - 1]) for start, end in spans])
