@@ -24,7 +24,7 @@ def eight_byte_words(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
 def suffix_array(data: np.ndarray, remaining: np.ndarray) -> np.ndarray:
     """Sort the suffixes, equal ones by position, by the refinement of Larsson and Sadakane (2007).
 
-    Suffixes that agree in their first `depth` bytes form a group. A round sorts the groups that still
+    Suffixes that agree in their first `depth` bytes form a group. A pass sorts the groups that still
     have several members by the rank of what follows those bytes, which doubles the depth.
     """
     if len(data) > MAX_TEXT_BYTES:
