@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,16 +63,16 @@ class OrderSummary:
         """Take in one run, in any order. A replay has no effect, and after a stop the call can be repeated."""
         if self._parts.has_merged(run_id):
             return
-        with scratch_scope():
-            self._standings.merge(run_id, _with_block(order_standings(rows.withColumn(RUN_COLUMN, F.lit(run_id)))))
-            blocks = materialize(_with_block(rows).select("block").distinct())
-            sales = lookup(self._standings.read(around=blocks), blocks, "block", "semi").where("is_sale")
-            dates = dict.fromkeys(("first_order_date_ct", "last_order_date_ct"), F.col("placed_at"))
-            amounts = {"order_count": F.lit(1), "total_spend": F.col("order_total")}
-            described = lookup(sales, self._emails, "diner_id", "left").withColumns(dates | amounts)
-            # A bare row retracts a block's earlier totals even if it has no sale left.
-            parts = described.groupBy("block", *_GROUP).agg(*_totals()).unionByName(blocks, allowMissingColumns=True)
-            self._parts.merge(run_id, parts.withColumn("version", F.lit(self._parts.version())))
+        arrived = _with_block(rows.withColumn(RUN_COLUMN, F.lit(run_id)))
+        self._standings.merge(run_id, _with_block(order_standings(arrived)))
+        sales = self._standings.read(around=arrived).where("is_sale")
+        dates = dict.fromkeys(("first_order_date_ct", "last_order_date_ct"), F.col("placed_at"))
+        amounts = {"order_count": F.lit(1), "total_spend": F.col("order_total")}
+        described = lookup(sales, self._emails, "diner_id", "left").withColumns(dates | amounts)
+        # A bare row retracts a block's earlier totals even if it has no sale left.
+        bare = arrived.select("block").distinct()
+        parts = described.groupBy("block", *_GROUP).agg(*_totals()).unionByName(bare, allowMissingColumns=True)
+        self._parts.merge(run_id, parts.withColumn("version", F.lit(self._parts.version())))
 
     def read(self) -> DataFrame:
         """Add up the starting totals and those of all blocks."""
@@ -138,10 +138,10 @@ def _with_block(orders: DataFrame) -> DataFrame:
 
 
 def _last_computed(parts: DataFrame) -> DataFrame:
-    """Keep each block's newest totals. The starting totals never change and take no part in the join."""
-    recomputed = parts.where("version > 0")
-    newest = recomputed.groupBy("block").agg(F.max("version").alias("version"))
-    return parts.where("version = 0").unionByName(lookup(recomputed, newest, ["block", "version"], "semi"))
+    """Keep each block's newest totals. The starting totals, which are of any size, never change."""
+    newest = F.max("version").over(Window.partitionBy("block"))
+    recomputed = parts.where("version > 0").withColumn("newest", newest).where("version = newest").drop("newest")
+    return parts.where("version = 0").union(recomputed)
 
 
 def _totals() -> list[Column]:
