@@ -26,7 +26,7 @@ from forkline.llm.words import cut_words, merge_spans, normal_words
 from forkline.sources.scratch import materialize
 
 _FINDINGS = """n_words long, n_hit long, item_ids array<string>,
-    hit_spans array<struct<start: int, end: int>>, rest binary"""
+    hit_spans array<struct<start: int, end: int>>, rest binary, rest_matches boolean"""
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,12 @@ def decontaminate(docs: DataFrame, items: DataFrame, limits: OverlapLimits = Ove
     A document goes if it exceeds the coverage limit, or if the words around a cut join to a new match.
     """
     matchers = list(_matchers(items, limits))
-    mendable = _scan(keyed(docs), matchers).where(F.col("n_hit") <= limits.max_coverage * F.col("n_words"))
-    cut_text = F.when(F.col("n_hit") > 0, F.col("clean_text"))
-    mended = mendable.withColumn("cut_text", cut_text).drop("clean_text", "rest")
-    for number, match in enumerate(matchers):
+    is_mendable = (F.col("n_hit") <= limits.max_coverage * F.col("n_words")) & ~F.col("rest_matches")
+    mended = _scan(keyed(docs), matchers).where(is_mendable).drop("clean_text")
+    for match in matchers[1:]:
         # Storing the rows in between keeps a task from holding more than one automaton.
-        mended = materialize(mended) if number else mended
-        mended = mended.where(match(F.col("cut_text").cast("binary"))["n_hit"] == 0)
-    return with_text(mended, docs, F.col("cut_text"))
+        mended = materialize(mended).where(match("rest")["n_hit"] == 0)
+    return with_text(mended, docs, F.col("rest").cast("string"))
 
 
 def _scan(docs: DataFrame, matchers: list[Callable[..., Column]]) -> DataFrame:
@@ -109,6 +107,8 @@ def _matcher(block: Broadcast, min_words: int) -> Callable[..., tuple]:
             item_ids.update(found["item_ids"])
         spans = merge_spans(spans)
         n_hit = sum(end - start for start, end in spans)
-        return len(words), n_hit, sorted(item_ids - {None}), spans, cut_words(text, spans) if spans else None
+        rest = cut_words(text, spans) if spans else None
+        rejoined, _ = automaton.matches(normal_words(rest or b""))
+        return len(words), n_hit, sorted(item_ids - {None}), spans, rest, bool(rejoined)
 
     return match
