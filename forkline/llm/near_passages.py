@@ -38,8 +38,9 @@ from forkline.llm.corpus import KEY, NO_ID, attach, keyed, put_back, text_bytes
 from forkline.llm.minima import combine, mix, repeated_signatures, sightings
 from forkline.llm.words import Span, cut_words, merge_spans, normal_words
 from forkline.operators.skew import lookup
-from forkline.sources.scratch import materialize, release_shuffles
+from forkline.sources.scratch import materialize
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCAN_SHINGLES = 2**16
 _EXCERPT = [*KEY, "begin", "end"]
 _SOURCE_EXCERPT = [f"source_{name}" for name in _EXCERPT]
@@ -127,9 +128,17 @@ def _verified(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> Da
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    stored = materialize(rows)
-    release_shuffles(rows.sparkSession)
-    return stored
+    """Store a step, and have Spark delete its shuffle files at once and not at some later garbage collection.
+
+    A query that another thread runs meanwhile is cleaned up likewise, which cannot change its result.
+    """
+    settings = rows.sparkSession.conf
+    original = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, original)
 
 
 def _shingles(text: bytes, likeness: Likeness) -> np.ndarray:
