@@ -75,14 +75,6 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, materialize, tables)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the executors' disks of the shuffles of finished steps now.
-
-    It does that only after a garbage collection, which by itself it starts every half hour.
-    """
-    spark._jvm.System.gc()
-
-
 @dataclass(frozen=True)
 class Workspace:
     """A folder and a database in which a job keeps the tables that it publishes.
