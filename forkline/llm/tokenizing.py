@@ -39,17 +39,19 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_word = _encodes_words_apart(self._tokenizer)
+        self._word_ends = _word_ends(self._tokenizer)
         self._symbols = _letter_symbols(self._tokenizer) if self._by_word else {}
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of UTF-8 texts end to end, each text closed by `end_id`, and the offsets that delimit them."""
         data, offsets = flat_bytes(texts)
-        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_starts(data, self._word_ends) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_values(data, cuts).dictionary_encode()
-        encoded = [self._remembered.get(word) or self._learn(word) for word in words.dictionary.to_pylist()]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = [known or self._learn(word) for word, known in zip(distinct, map(self._remembered.get, distinct))]
         id_bytes, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         borders = word_offsets[np.searchsorted(cuts, offsets)] // 4
         ids = np.insert(id_bytes.view(np.uint32), borders[1:], end_id)
@@ -72,8 +74,15 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     added = tokenizer.get_added_tokens_decoder().values()
-    spanning = any(token.lstrip or token.rstrip or token.single_word or {*token.content} & {*" ,."} for token in added)
-    return byte_level and tokenizer.normalizer is None and not spanning
+    spanning = any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+    wordlike = any(token.content.isalpha() for token in added)
+    return byte_level and tokenizer.normalizer is None and not spanning and not wordlike
+
+
+def _word_ends(tokenizer: Tokenizer) -> bytes:
+    """Flag the bytes that end a run of letters: all other ASCII characters, unless an added token has them."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return bytes(byte < 0x80 and not chr(byte).isalpha() and chr(byte) not in added for byte in range(256))
 
 
 def _letter_symbols(tokenizer: Tokenizer) -> dict[int, str]:
@@ -82,13 +91,13 @@ def _letter_symbols(tokenizer: Tokenizer) -> dict[int, str]:
     return {ord(character): tokenizer.pre_tokenizer.pre_tokenize_str(character)[0][0] for character in characters}
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space before something that is surely no white space, and each comma or stop after a letter."""
+def _word_starts(data: np.ndarray, word_ends: bytes) -> np.ndarray:
+    """Mark each space before something that is surely no white space, and each sure end of a run of letters."""
     left, right = data[:-1], data[1:]
     # White space beyond ASCII starts with the byte C2, E1, E2 or E3.
     solid = (right > ord(" ")) & (right != 0xC2) & ((right < 0xE1) | (right > 0xE3))
-    after_letter = (left >= ord("a")) & (left <= ord("z"))
+    after_letter = ((left | 0x20) >= ord("a")) & ((left | 0x20) <= ord("z"))
     starts = np.zeros(len(data) + 1, bool)
     starts[:-2] = (left == ord(" ")) & solid
-    starts[1:-1] |= after_letter & ((right == ord(",")) | (right == ord(".")))
+    starts[1:-1] |= after_letter & np.frombuffer(right.tobytes().translate(word_ends), bool)
     return starts

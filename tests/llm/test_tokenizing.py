@@ -3,11 +3,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from forkline.llm.tokenizing import Encoder
 from tests.llm.helpers import tokenizer
 
-PARTS = st.sampled_from([*"  \n\t\x1c\x85\xa0\u1680\u2003\u3000as'.,1é中\u0301", "'ll", "<|endoftext|>", " the"])
+PARTS = st.sampled_from([*"  \n\t\x1c\x85\xa0\u1680\u2003\u3000aSs'.,#|1é中\u0301", "'ll", "<|endoftext|>", " the"])
 TEXTS = st.lists(st.lists(PARTS | st.characters(codec="utf-8"), max_size=14).map("".join), min_size=1, max_size=4)
 
 
@@ -32,3 +33,11 @@ def test_ids_equal_the_librarys(agrees, texts):
 
 def test_every_short_character_inside_a_word(agrees):
     agrees([f" a{chr(point)}{chr(point)}b" for point in range(0x900)])
+
+
+@pytest.mark.parametrize("added", ["tokenish", "<a.b>", "two words"])
+def test_added_tokens_are_never_cut(added):
+    library, text = Tokenizer.from_str(tokenizer().to_str()), f"so {added}, and un{added}ly."
+    library.add_tokens([added])
+    ids, _ = Encoder(library.to_str()).encode(pa.array([text.encode()]), end_id=7)
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 7]
