@@ -102,10 +102,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     A conversation out of order is formatted too; filter on `valid` to leave it out.
     """
     placed = F.struct(F.col("turn").isNull(), "turn", "role", "segments")
-    gathered = turn_segments(turns, template).groupBy("conv_id").agg(F.collect_list(placed).alias("turns"))
-    chats = gathered.select("conv_id", F.flatten(F.sort_array("turns").segments).alias("segments"))
-    checked = check_turn_order(turns, template).withColumnRenamed("conv_id", "checked_id")
-    return chats.join(checked, F.col("conv_id").eqNullSafe(F.col("checked_id"))).select(
+    # As a struct the id matches even if it is null, and the join can keep the texts where they were gathered.
+    key = F.struct("conv_id").alias("key")
+    gathered = turn_segments(turns, template).groupBy(key).agg(F.collect_list(placed).alias("turns"))
+    chats = gathered.select("key", F.flatten(F.sort_array("turns").segments).alias("segments"))
+    return chats.join(check_turn_order(turns, template).select(key, "*"), "key").select(
         "conv_id", "segments", F.array_join("segments.text", "").alias("formatted"), "final_state", "valid"
     )
 
