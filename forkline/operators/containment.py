@@ -51,6 +51,7 @@ class PolygonIndex:
     bands: DataFrame
     cell_size: float
     is_stored: bool = False
+    tiers: tuple[int, ...] = (_FINE, _COARSE, _ROW)
 
     @classmethod
     def build(
@@ -64,16 +65,18 @@ class PolygonIndex:
         cell_size = 2.0 ** math.floor(math.log2(cell_size) + 0.5)
         carried = [name for name in polygons.columns if name != wkt]
         bands = _list_under_cells(_with_extents(_cut_into_bands(polygons, wkt, cell_size)), cell_size)
-        bands = bands.select(*carried, "_cell", *_BAND_LIMITS, "_edges")
+        bands = bands.select(*carried, "_tier", "_cell", *_BAND_LIMITS, "_edges")
         return cls(bands.withColumns(_unpacked_edges()).drop("_edges"), cell_size)
 
     def stored(self) -> PolygonIndex:
         """Compute the index once, for use by several joins or by every batch of a stream.
 
         Its size is then known, so Spark may broadcast whichever side of a match is small and
-        merely scan the other.
+        merely scan the other. Points are listed only under the tiers that hold a polygon.
         """
-        return replace(self, bands=spread(materialize(self.bands)), is_stored=True)
+        bands = materialize(self.bands)
+        tiers = bands.agg(F.sort_array(F.collect_set("_tier"))).first()[0] or [_FINE]
+        return replace(self, bands=spread(bands), is_stored=True, tiers=tuple(tiers))
 
     def strips(self, on: Sequence[str] = ()) -> DataFrame:
         """List each `strip`, as by `strip_of`, that some polygon reaches."""
@@ -105,13 +108,14 @@ class PolygonIndex:
         return (
             candidates.where(test)
             .withColumn("_is_odd", once(_crosses_plain_edges_oddly(x, y)))
-            .drop("_cell", *_BAND_LIMITS, *_unpacked_edges())
+            .drop("_tier", "_cell", *_BAND_LIMITS, *_unpacked_edges())
             .where(F.col("_is_odd") != _crosses_more_edges_oddly(x, y))
             .drop("_is_odd", "_more_edges")
         )
 
     def _probes(self, points: DataFrame, x: str, y: str) -> DataFrame:
-        return points.dropna(subset=[x, y]).withColumn("_cell", F.explode(_cells_of_point(x, y, self.cell_size)))
+        cells = _cells_of_point(x, y, self.cell_size, self.tiers)
+        return points.dropna(subset=[x, y]).withColumn("_cell", F.explode(cells))
 
 
 def containment_join(
@@ -214,13 +218,14 @@ def _ends_within_band() -> Column:
 
 
 @cache
-def _cells_of_point(x: str, y: str, fine: float) -> Column:
+def _cells_of_point(x: str, y: str, fine: float, tiers: tuple[int, ...]) -> Column:
     px, py, coarse = F.col(x), F.col(y), fine * COARSE_FACTOR
-    return F.array(
-        cell_id(F.lit(_FINE), cell_index(py, fine), cell_index(px, fine)),
-        cell_id(F.lit(_COARSE), cell_index(py, coarse), cell_index(px, coarse)),
-        cell_id(F.lit(_ROW), cell_index(py, coarse), F.lit(0)),
-    )
+    places = {
+        _FINE: (cell_index(py, fine), cell_index(px, fine)),
+        _COARSE: (cell_index(py, coarse), cell_index(px, coarse)),
+        _ROW: (cell_index(py, coarse), F.lit(0)),
+    }
+    return F.array(*(cell_id(F.lit(tier), *places[tier]) for tier in tiers))
 
 
 @cache

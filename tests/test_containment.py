@@ -120,6 +120,16 @@ def test_a_crowded_spot_is_salted_without_changing_the_result(frame):
     assert_same_rows(tuples(pairs.select("point", "zone")), expected_pairs(points, polygons))
 
 
+@pytest.mark.parametrize("widths", [[], [0.1], [2], [20], [0.1, 20], [0.1, 2, 20]])
+def test_a_stored_index_is_probed_only_in_the_tiers_that_it_fills(frame, widths):
+    polygons = [[box(0, 0, width, 0.1)] for width in widths]
+    points = [(x, 0.05) for x in (-1.0, 0.05, 1.0, 10.0, 30.0)]
+    index = PolygonIndex.build(frame(ZONES, list(enumerate(map(wkt, polygons))))).stored()
+    pairs = index.match(frame(POINTS, [(n, *point) for n, point in enumerate(points)]))
+    assert len(index.tiers) == max(1, len(widths))
+    assert_same_rows(tuples(pairs.select("point", "zone")), expected_pairs(points, polygons))
+
+
 def test_the_row_and_list_forms_agree_with_the_join(frame):
     chance = random.Random(4)
     polygons = brute_force.odd_polygons(chance, 15, spread=0.05)
