@@ -72,12 +72,12 @@ def read_token_files(
     """Give each document's `doc_id`, its `start` among all token ids, its `n_tokens` and its `ids`.
 
     `ids` has little-endian unsigned 32-bit integers. With a range of document ids, only the files
-    that hold it are opened and only its blocks are decoded.
+    that hold it are opened and only its blocks are decoded. A file that lacks some of its ids is an error.
     """
     root = Folder.at(spark, folder)
     manifest = spark.read.parquet((root / "manifest").uri)
     files = manifest.where((F.col("last_doc") >= lowest_id) & (F.col("first_doc") <= highest_id))
-    shares = files.select("file", "start").repartitionByRange(max(1, files.count()), "file")
+    shares = files.select("file", "start", "n_tokens").repartitionByRange(max(1, files.count()), "file")
     read = partial(_read_files, (root / "shards").uri, lowest_id, highest_id)
     return shares.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -128,6 +128,8 @@ def _read_files(folder: str, lowest: int, highest: int, batches: Iterator[pa.Rec
                     }
                 )
             before += documents.offsets[-1]
+        if (n_tokens := before - entry["start"]) != entry["n_tokens"]:
+            raise ValueError(f"{entry['file']} holds {n_tokens} ids, but the manifest lists {entry['n_tokens']}")
 
 
 def _stored_frames(storage: fs.FileSystem, path: str) -> Iterator[tuple[_Documents, Coded]]:

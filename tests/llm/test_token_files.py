@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from forkline.llm.queries import token_file_index
 from forkline.llm.simple8b import ESCAPE, decode, encode
-from forkline.llm.token_files import read_token_files, write_token_files
+from forkline.llm.token_files import MAGIC, read_token_files, write_token_files
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.helpers import document_order, token_bytes
 
@@ -59,3 +60,12 @@ def test_odd_rows_over_many_files(spark, corpus, odd_texts, prose, configured, t
     assert_same_rows(tuples(read_token_files(spark, str(folder), -3, 10)), expected[47:61])
     with pytest.raises(FileExistsError):
         write_token_files(corpus(rows), str(folder), end_id=2)
+
+
+def test_a_file_that_lost_whole_frames_is_refused(spark, corpus, prose, tmp_path):
+    write_token_files(corpus([(1, prose(20))]), str(tmp_path), end_id=2)
+    # The file is cut off on purpose, for the test.
+    (file,) = tmp_path.glob("shards/*.s8b")
+    file.write_bytes(MAGIC)
+    with pytest.raises(PythonException, match="holds 0 ids"):
+        read_token_files(spark, str(tmp_path)).collect()
