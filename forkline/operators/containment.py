@@ -103,12 +103,12 @@ class PolygonIndex:
         """
         # Spark's size estimate ignores that a polygon becomes many bands, so it must not broadcast them.
         bands = self.bands if self.is_stored else self.bands.hint("merge")
-        candidates = salted_join(self._probes(points, x, y), bands, ["_cell", *on], rows_per_task)
+        candidates = salted_join(self._probes(points, x, y), bands.drop("_tier"), ["_cell", *on], rows_per_task)
         test = _is_in_band(x, y) if condition is None else condition & _is_in_band(x, y)
         return (
             candidates.where(test)
             .withColumn("_is_odd", once(_crosses_plain_edges_oddly(x, y)))
-            .drop("_tier", "_cell", *_BAND_LIMITS, *_unpacked_edges())
+            .drop("_cell", *_BAND_LIMITS, *_unpacked_edges())
             .where(F.col("_is_odd") != _crosses_more_edges_oddly(x, y))
             .drop("_is_odd", "_more_edges")
         )
