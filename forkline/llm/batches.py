@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,22 @@ def expand_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schem
     return rows.mapInArrow(expand, schema)
 
 
+def expand_groups(
+    rows: DataFrame, keys: list[str], order: list[str], function: Callable[..., Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Replace each group by the tuples that a function yields for its rows, which come in order and without keys."""
+    row_type, n_keys = to_arrow_type(DataType.fromDDL(schema)), len(keys)
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((row for batch in batches for row in _rows(batch.columns)), lambda row: row[:n_keys])
+        made = (result for _, group in groups for result in function(row[n_keys:] for row in group))
+        for results in batched(made, ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+
+    arranged = rows.select(*keys, *(name for name in rows.columns if name not in keys))
+    return arranged.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(expand, schema)
+
+
 def bounded_groups[Item](items: Iterable[Item], weight: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
     """Group consecutive items up to a total weight. A heavier item forms a group of its own."""
     group, total = [], 0

@@ -4,49 +4,56 @@ A passage is `min_words` consecutive words; longer ones are found as a series of
 if their sets of word shingles reach a Jaccard similarity.
 
 1. Under each of several hash functions, compact windows group the passages that share a min-hash.
-2. Windows with one signature collide. Each is aligned with the earliest of them, so a passage that
-   a million documents share costs a million comparisons and not their square.
+2. Windows with one signature collide. Each is first aligned with the earliest of them, so a passage that
+   a million documents share is settled by a million comparisons and not their square.
 3. An interval join within each document finds the passages that collide under enough hash functions.
 4. Those are verified on their shingles, against every passage that one of their windows is aligned with.
-5. The earliest holders of a passage's signatures may all be mere fragments of it. Passages that
-   collide under every hash function and yet fail are therefore matched among themselves, by content.
+5. The earliest holders may be mere fragments or older versions of a passage. One that collides often enough
+   and still has a word left is therefore searched for in all other earlier holders of its signatures.
+   Identical holders count once, and a signature with many is cut into tiles that cover all its pairs.
 
-So an exact repeat is always found, and a near one with high probability. A passage that its own
+So an exact repeat is always found, and a near one whenever enough min-hashes collide. A passage that its own
 document has had before is not examined again, but shares the fate of that first occurrence.
 """
 
 from __future__ import annotations
 
+import re
 from array import array
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, compress
-from operator import ne
+from functools import partial, reduce
+from itertools import accumulate, batched, compress
+from operator import ne, not_, or_
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.llm.batches import bounded_groups, expand_rows, row_function
+from forkline.llm.batches import bounded_groups, expand_groups, expand_rows, row_function
 from forkline.llm.compact_windows import compact_windows
 from forkline.llm.corpus import KEY, NO_ID, attach, keyed, put_back, text_bytes
 from forkline.llm.minima import combine, mix, repeated_signatures, sightings
+from forkline.llm.shingle_index import ShingleIndex
 from forkline.llm.words import Span, cut_words, merge_spans, normal_words
 from forkline.operators.skew import lookup
 from forkline.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCAN_SHINGLES = 2**16
+_TILE_WINDOWS = 2**13
 _EXCERPT = [*KEY, "begin", "end"]
 _SOURCE_EXCERPT = [f"source_{name}" for name in _EXCERPT]
 _WINDOWS = "doc long, version long, centre int, signature long, lead short, count short, sighting byte"
 _CANDIDATES = f"{', '.join(f'{name} long' for name in _EXCERPT + _SOURCE_EXCERPT)}, votes binary"
-_VERDICTS = "doc long, version long, start int, end int, source long, content long"
+_VERDICTS = "doc long, version long, start int, end int, source long"
+_UNSETTLED = "doc long, version long, signature long, centre int, lead short, count short, is_cut binary"
+_STRETCHES = "doc long, version long, signature long, centre int, lead short, shingles binary, is_cut binary"
+_UNSET = re.compile(rb"\x00+")
 _CUTS = "spans array<struct<start: int, end: int>>, n_words long, rest binary"
 
 
@@ -79,7 +86,11 @@ def remove_near_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     rows = keyed(docs)
     texts = rows.select("doc_id", "text", *KEY)
-    passages = _verified(texts, _candidates(texts, likeness), likeness)
+    windows = texts.select(*KEY, text_bytes().alias("text")).mapInArrow(partial(_window_rows, likeness), _WINDOWS)
+    colliding = _stored(repeated_signatures(windows))
+    verdicts = _verified(texts, _candidates(colliding, likeness), likeness)
+    further = _searched(_contested(texts, colliding, verdicts, likeness), likeness)
+    passages = verdicts.dropna(subset="source").union(further)
     found = passages.groupBy(*KEY).agg(
         F.collect_set(F.struct("start", "end")).alias("spans"),
         F.sort_array(F.collect_set(F.nullif("source", F.lit(NO_ID)))).alias("sources"),
@@ -95,10 +106,8 @@ def remove_near_passages(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return put_back(edited.withColumns(results), docs, *results)
 
 
-def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _candidates(colliding: DataFrame, likeness: Likeness) -> DataFrame:
     """Pair stretches of documents with the equally long stretches that they are to be compared with."""
-    windows = texts.select(*KEY, text_bytes().alias("text")).mapInArrow(partial(_window_rows, likeness), _WINDOWS)
-    colliding = _stored(repeated_signatures(windows))
     place = F.struct(*KEY, "centre")
     earliest = colliding.groupBy("signature").agg(F.min(place).alias("source"))
     first = F.col("centre") - F.col("lead")
@@ -119,12 +128,55 @@ def _verified(texts: DataFrame, candidates: DataFrame, likeness: Likeness) -> Da
         schema = f"{', '.join(f'{column} long' for column in columns)}, {name} binary"
         compared = lookup(compared, expand_rows(holders, partial(_excerpts, likeness), schema), columns)
     pairs = compared.select(*KEY, "begin", "source_doc", "source_version", "source_begin", "votes", "own", "other")
-    verdicts = _stored(expand_rows(pairs, partial(_verify, likeness), _VERDICTS))
+    return _stored(expand_rows(pairs, partial(_verify, likeness), _VERDICTS))
 
-    undecided, holder = verdicts.where("source IS NULL"), F.struct(*KEY)
-    originals = undecided.groupBy("content").agg(F.min(holder).alias("original"))
-    equal = lookup(undecided, originals, "content").where(F.col("original") < holder)
-    return verdicts.dropna(subset="source").union(equal.select(*KEY, "start", "end", "original.doc", "content"))
+
+def _contested(texts: DataFrame, colliding: DataFrame, verdicts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Fetch the shingles of the unsettled windows, and of all earlier ones that they have not been compared with.
+
+    Only the unsettled ones have `is_cut`, with a flag for each of their words.
+    """
+    place, holder, window = F.struct(*KEY, "centre"), F.struct(*KEY), ["signature", "centre", "lead", "count"]
+    crowds = colliding.groupBy("signature").agg(F.min(place).alias("earliest"), F.count("*").alias("size"))
+    others = lookup(colliding, crowds.where("size > 2"), "signature").where(place != F.col("earliest"))
+    others = _stored(others.select(*KEY, *window))
+
+    def ranges(condition: str) -> Column:
+        return F.flatten(F.collect_set(F.when(F.expr(condition), F.array("start", "end"))))
+
+    states = verdicts.groupBy(*KEY).agg(ranges("source IS NULL").alias("open"), ranges("source IS NOT NULL"))
+    own = others.groupBy(*KEY).agg(F.flatten(F.collect_list(F.array(*window))))
+    in_doubt = states.where(F.size("open") > 0).join(own, list(KEY)).toDF(*KEY, "open", "spans", "windows")
+    unsettled = _stored(expand_rows(in_doubt, partial(_unsettled_windows, likeness), _UNSETTLED))
+
+    latest = unsettled.groupBy("signature").agg(F.max(holder).alias("latest"))
+    earlier = lookup(others, latest, "signature").where(holder < F.col("latest")).drop("latest")
+    needed = unsettled.unionByName(earlier, allowMissingColumns=True)
+    requests = needed.groupBy(*KEY, *window).agg(F.max("is_cut").alias("is_cut"))
+    wanted = requests.groupBy(*KEY).agg(F.collect_list(F.struct(F.array(*window).alias("at"), "is_cut")).alias("all"))
+    wanted = _stored(wanted.select(*KEY, F.flatten("all.at").alias("windows"), "all.is_cut"))
+    holders = attach(texts, wanted, "inner").select(*KEY, text_bytes(), "windows", "is_cut")
+    return _stored(expand_rows(holders, partial(_stretches, likeness), _STRETCHES))
+
+
+def _searched(stretches: DataFrame, likeness: Likeness) -> DataFrame:
+    """Let each unsettled window meet every distinct holder of its signature, in exactly one tile."""
+    content, salts = ["lead", "shingles"], ["seeker_salt", "holder_salt"]
+    counts = (F.count("is_cut"), F.count_distinct(F.xxhash64(*content)))
+    sides = (F.greatest(F.ceil(count / _TILE_WINDOWS), F.lit(1)).alias(salt) for count, salt in zip(counts, salts))
+    tiled = _stored(stretches.groupBy("signature").agg(*sides).where("seeker_salt * holder_salt > 1"))
+
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = lookup(side, tiled, "signature", "left").fillna(1, salts)
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64(*KEY, *content), F.col(own)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    distinct = stretches.groupBy("signature", *content).agg(F.min(F.struct(*KEY)).alias("first"))
+    holders = salted(distinct.select("first.*", "signature", *content), *reversed(salts))
+    seekers = salted(stretches.dropna(subset="is_cut"), *salts)
+    both = seekers.unionByName(holders, allowMissingColumns=True).withColumn("is_holder", F.isnull("is_cut"))
+    search = partial(_search_tile, likeness)
+    return _stored(expand_groups(both, ["signature", *salts], [*KEY, "is_holder"], search, _VERDICTS))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -146,6 +198,11 @@ def _shingles(text: bytes, likeness: Likeness) -> np.ndarray:
     return combine(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), likeness.shingle_words)
 
 
+def _short_shingles(text: bytes, likeness: Likeness) -> np.ndarray:
+    """Keep half of each hash, which is enough to compare stretches."""
+    return (_shingles(text, likeness) >> 32).astype(np.uint32)
+
+
 def _first_occurrences(shingles: np.ndarray, likeness: Likeness) -> np.ndarray:
     """Give for each passage of a text where the text first has it."""
     ordered = np.sort(shingles)
@@ -207,36 +264,111 @@ def _join_intervals(likeness: Likeness, doc: int, version: int, collisions: np.n
 
 
 def _excerpts(likeness: Likeness, doc: int, version: int, text: bytes, wanted: np.ndarray) -> Iterator[tuple]:
-    """Cut stretches, as far as they lie in the text, from its shingles. Half a hash is enough to compare those."""
-    shingles = (_shingles(text, likeness) >> 32).astype(np.uint32)
+    """Cut stretches, as far as they lie in the text, from its shingles."""
+    shingles = _short_shingles(text, likeness)
     for begin, end in batched(wanted.tolist(), 2):
         yield doc, version, begin, end, shingles[max(begin, 0) : end].tobytes()
 
 
 def _verify(likeness: Likeness, doc: int, version: int, begin: int, *pair) -> Iterator[tuple]:
-    """Yield the spans that are like the source, and without a source, the passages for the match by content."""
+    """Yield the spans that are like the source, and without a source, the ranges of passages that stay open."""
     source, source_version, source_begin, votes, own, other = pair
     own, other = array("I", own), array("I", other if (source, source_version) != (doc, version) else b"")
-    skipped, open_votes, spans = max(-source_begin, 0), bytearray(votes), []
-    for first, stop, (start, end) in _alike(own[skipped : skipped + len(other)].tolist(), other.tolist(), likeness):
-        open_votes[skipped + first : skipped + stop] = bytes(stop - first)
-        spans.append((begin + skipped + start, begin + skipped + end))
-    for start, end in merge_spans(spans):
-        yield doc, version, start, end, source, None
-    start = -1
-    while (start := open_votes.find(likeness.hashes, start + 1)) >= 0:
-        content = xxhash.xxh3_64_intdigest(own[start : start + likeness.shingles]) >> 1
-        yield doc, version, begin + start, begin + start + likeness.min_words, None, content
-
-
-def _alike(own: list[int], other: list[int], likeness: Likeness) -> Iterator[tuple[int, int, Span]]:
-    """Compare the passages at equal places of two stretches. Yield ranges of alike ones, with their shared words."""
+    skipped, is_closed = max(-source_begin, 0), np.frombuffer(votes, np.uint8) < likeness.min_collisions
+    alike = _alike(own[skipped : skipped + len(other)].tolist(), other.tolist(), likeness)
+    for start, end in merge_spans((skipped + start, skipped + end) for start, end in alike):
+        is_closed[start : max(start, end - likeness.min_words + 1)] = True
+        yield doc, version, begin + start, begin + end, source
+    for run in _UNSET.finditer(is_closed.tobytes()):
+        yield doc, version, begin + run.start(), begin + run.end(), None
+
+
+def _unsettled_windows(
+    likeness: Likeness, doc: int, version: int, open_ranges: np.ndarray, spans: np.ndarray, windows: np.ndarray
+) -> Iterator[tuple]:
+    """Pick the windows with an open passage of which no comparison has cut every word."""
+    windows, size = windows.reshape(-1, 4), likeness.min_words
+    first = windows[:, 1] - windows[:, 2]
+    stop = first + windows[:, 3]
+    is_open, is_cut = np.zeros(stop.max(), bool), np.zeros(stop.max() + size - 1, bool)
+    for flags, ranges in ((is_open, open_ranges), (is_cut, spans)):
+        for start, end in batched(ranges.tolist(), 2):
+            flags[start:end] = True
+    cut_before = _running_count(is_cut)
+    open_before = _running_count(is_open & (cut_before[size:] - cut_before[:-size] < size))
+    for signature, centre, lead, count in windows[open_before[stop] > open_before[first]].tolist():
+        yield doc, version, signature, centre, lead, count, is_cut[centre - lead :][: count + size - 1].tobytes()
+
+
+def _stretches(
+    likeness: Likeness, doc: int, version: int, text: bytes, windows: np.ndarray, cuts: list[bytes | None]
+) -> Iterator[tuple]:
+    shingles = _short_shingles(text, likeness)
+    for (signature, centre, lead, count), is_cut in zip(batched(windows.tolist(), 4), cuts):
+        stretch = shingles[centre - lead : centre - lead + count + likeness.shingles - 1]
+        yield doc, version, signature, centre, lead, stretch.tobytes(), is_cut
+
+
+def _search_tile(likeness: Likeness, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Go through the documents in order. Each seeks before it is indexed, and so finds only earlier ones."""
+    index, holders = ShingleIndex(likeness.shingles, likeness.similarity), []
+    for doc, version, centre, lead, stretch, is_cut, is_holder in rows:
+        shingles = array("I", stretch)
+        if is_holder:
+            index.add(shingles)
+            holders.append((doc, lead, shingles))
+        elif holders:
+            for start, end, source in _seek(likeness, index, holders, lead, shingles.tolist(), bytearray(is_cut)):
+                yield doc, version, centre - lead + start, centre - lead + end, source
+
+
+def _seek(
+    likeness: Likeness, index: ShingleIndex, holders: list[tuple], lead: int, own: list[int], is_cut: bytearray
+) -> Iterator[tuple[int, int, int]]:
+    """Compare a stretch with each holder that might cut another of its words. Yield new spans with their sources."""
+    having, width, tried = index.holders(own), likeness.shingles, 0
+    unknown = [0, *accumulate(map(not_, having))]
+    max_unknown = index.max_lacking + len(own) - len(set(own))
+    starts = [at for at in range(len(own) - width + 1) if unknown[at + width] - unknown[at] <= max_unknown]
+
+    def reaching(start: int, stop: int) -> int:
+        """Find the holders whose shingles within a range span a word that is not cut."""
+        found = 0
+        for left in _UNSET.finditer(is_cut, start, stop + likeness.shingle_words - 1):
+            before = having[start : min(stop, left.end())]
+            after = having[max(start, left.start() - likeness.shingle_words + 1) : stop]
+            found |= reduce(or_, before) & reduce(or_, after)
+        return found
+
+    useful = reaching(0, len(own)) if starts else 0
+    for at in starts:
+        if not useful & ~tried:
+            break
+        partners = reaching(at, at + width) & ~tried
+        partners = partners and index.close_to(own[at : at + width], partners)
+        while partners := partners & ~tried:
+            earliest = partners & -partners
+            tried |= earliest
+            source, source_lead, other = holders[earliest.bit_length() - 1]
+            skipped = max(lead - source_lead, 0)
+            other = other[max(source_lead - lead, 0) :].tolist()
+            for start, end in merge_spans(_alike(own[skipped : skipped + len(other)], other, likeness)):
+                start, end = skipped + start, skipped + end
+                if 0 in is_cut[start:end]:
+                    is_cut[start:end] = b"\x01" * (end - start)
+                    partners &= reaching(at, at + width)
+                    useful = reaching(0, len(own))
+                    yield start, end, source
+
+
+def _alike(own: list[int], other: list[int], likeness: Likeness) -> Iterator[Span]:
+    """Compare the passages at equal places of two stretches. Yield the words that alike ones share."""
     width, start = likeness.shingles, 0
     differences = [*compress(range(len(own)), map(ne, own, other)), len(own)]
     while start + width <= len(own):
         equal_until = differences[bisect_left(differences, start)]
         if equal_until >= start + width:
-            yield start, equal_until - width + 1, (start, equal_until + likeness.shingle_words - 1)
+            yield start, equal_until + likeness.shingle_words - 1
             start = equal_until - width + 1
             continue
         mine, theirs = set(own[start : start + width]), set(other[start : start + width])
@@ -248,7 +380,7 @@ def _alike(own: list[int], other: list[int], likeness: Likeness) -> Iterator[tup
                 first += 1
             while own[last] not in theirs:
                 last -= 1
-            yield start, start + 1, (first, last + likeness.shingle_words)
+            yield first, last + likeness.shingle_words
         # A step adds at most two common shingles and takes at most two from all, so some passages need no look.
         start += max(1, int((likeness.similarity * n_all - n_common) / (2 + 2 * likeness.similarity)))
 

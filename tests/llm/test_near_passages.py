@@ -2,12 +2,15 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from forkline.llm import near_passages
 from forkline.llm.compact_windows import compact_windows
 from forkline.llm.corpus import read_table
-from forkline.llm.near_passages import remove_near_passages
+from forkline.llm.minima import mix
+from forkline.llm.near_passages import Likeness, remove_near_passages
 from forkline.llm.queries import near_passage_report
 from tests.comparison import assert_same_rows, records, tuples
 from tests.llm.helpers import plain_words, sha256, windows
@@ -43,6 +46,17 @@ def slow_repeated_places(rows):
     return places
 
 
+def collide(*passages):
+    """Tell whether two passages have at least two of their five min-hashes in common."""
+    one, other = (near_passages._shingles(passage.encode(), Likeness()) for passage in passages)
+    return sum(mix(one, seed).min() == mix(other, seed).min() for seed in range(5)) >= 2
+
+
+def with_word(passage, at, word):
+    words = passage.split()
+    return " ".join([*words[:at], word, *words[at + 1 :]])
+
+
 def tree_nodes(values, left, right, min_length):
     if right - left >= min_length:
         centre = min(range(left, right), key=values.__getitem__)
@@ -96,6 +110,42 @@ def test_earlier_fragments_do_not_hide_an_exact_repeat(corpus, prose):
     assert repeated_places(corpus(rows)) == {(1_001, place) for place in range(60)}
 
 
+def test_each_link_of_an_edit_chain_is_found_with_its_source(corpus, prose):
+    rows, links = [], set()
+    for chain in range(0, 600, 10):
+        rows.append((chain, prose(50)))
+        for doc_id, at in enumerate((8, 19, 30, 41), chain + 1):
+            rows.append((doc_id, with_word(rows[-1][1], at, prose(1))))
+            if collide(rows[-2][1], rows[-1][1]):
+                links.add((doc_id, 50, doc_id - 1))
+    cut = remove_near_passages(corpus(rows)).selectExpr("doc_id", "n_repeated_words", "explode(source_ids)")
+    expected = {(doc_id, 50, doc_id - 1) for doc_id, _ in slow_repeated_places(rows)}
+    assert links and links <= set(tuples(cut)) <= expected
+
+
+@pytest.mark.parametrize("tile_windows", [2**13, 2])
+def test_earlier_fragments_do_not_hide_an_edited_passage(corpus, prose, monkeypatch, tile_windows):
+    monkeypatch.setattr(near_passages, "_TILE_WINDOWS", tile_windows)
+    texts, colliding = [], set()
+    for _ in range(6):
+        passage = prose(50)
+        texts += [f"{prose(25)} {' '.join(part)} {prose(25)}" for part in windows(passage.split(), 30)]
+        texts.append(passage)
+        for at in (10, 20, 30, 40):
+            texts.append(with_word(passage, at, prose(1)))
+            if collide(passage, texts[-1]):
+                colliding.update((len(texts) - 1, place) for place in range(50))
+    rows = list(enumerate(texts))
+    found, expected = repeated_places(corpus(rows)), slow_repeated_places(rows)
+    assert colliding and colliding <= found <= expected
+
+
+def test_a_later_holder_extends_the_cut_of_the_earliest(corpus, prose):
+    passage, openings = prose(70), [prose(3) for _ in range(5)]
+    rows = [(n, f"{prose(30)} {openings[n % 5]} {passage} {prose(30)}") for n in range(20)]
+    assert repeated_places(corpus(rows)) == slow_repeated_places(rows)
+
+
 def test_a_borrowed_passage_goes_as_often_as_its_document_repeats_it(corpus, prose):
     passage, refrain = prose(55), prose(7)
     rows = [(1, f"{passage} {f'{refrain} ' * 10}"), (2, f"{passage} {prose(20)} {passage} {prose(9)}")]
