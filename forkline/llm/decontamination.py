@@ -4,8 +4,10 @@ Every document is streamed word by word through a suffix automaton of the normal
 tracks the longest match that ends at each word. A match counts if it reaches `min_words`, or if it
 covers a shorter item whole.
 
-Items are broadcast in blocks of a checked size. With one block the documents are never shuffled.
-Each further block costs one more scan, whose few findings are joined to the documents.
+Items that fit into one block of a checked size are broadcast, and the documents are never shuffled.
+More items stay on the executors. A join on the hashes of word windows then routes each document to
+the blocks that it may match, and their automata are built inside the tasks. The number of scans does
+not depend on the number of blocks.
 """
 
 from __future__ import annotations
@@ -13,18 +15,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
+import numpy as np
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.llm.batches import bounded_groups, row_function
+from forkline.llm.batches import bounded_groups, expand_groups, expand_rows, row_function
 from forkline.llm.corpus import KEY, attach, keyed, put_back, text_bytes, with_text
+from forkline.llm.minima import combine
 from forkline.llm.suffix_automaton import ItemAutomaton
 from forkline.llm.words import cut_words, merge_spans, normal_words
+from forkline.operators.skew import lookup, salted_join
 from forkline.sources.scratch import materialize
 
+_SHARE_BYTES = 32 * 2**20
+_HITS = "doc long, version long, item_ids array<string>, hit_spans array<struct<start: int, end: int>>"
 _FINDINGS = """n_words long, n_hit long, item_ids array<string>,
     hit_spans array<struct<start: int, end: int>>, rest binary, rest_matches boolean"""
 
@@ -49,7 +57,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, limits: OverlapLimits
     and `clean_text`, which lacks the spans. Null and empty texts have no words and match nothing.
     An item with a null id is matched but not listed. Every row is judged on its own.
     """
-    found = _scan(keyed(docs), list(_matchers(items, limits)))
+    found = _scan(keyed(docs), *_item_texts(items, limits), limits)
     return put_back(found, docs, "n_words", "n_hit", "hit_spans", "item_ids", "clean_text")
 
 
@@ -58,51 +66,102 @@ def decontaminate(docs: DataFrame, items: DataFrame, limits: OverlapLimits = Ove
 
     A document goes if it exceeds the coverage limit, or if the words around a cut join to a new match.
     """
-    matchers = list(_matchers(items, limits))
+    texts, n_blocks = _item_texts(items, limits)
     is_mendable = (F.col("n_hit") <= limits.max_coverage * F.col("n_words")) & ~F.col("rest_matches")
-    mended = _scan(keyed(docs), matchers).where(is_mendable).drop("clean_text")
-    for match in matchers[1:]:
-        # Storing the rows in between keeps a task from holding more than one automaton.
-        mended = materialize(mended).where(match("rest")["n_hit"] == 0)
+    mended = _scan(keyed(docs), texts, n_blocks, limits).where(is_mendable).drop("clean_text")
+    if n_blocks > 1:
+        mended = materialize(mended)
+        rests = mended.dropna(subset="rest").select(*KEY, F.col("rest").alias("text"))
+        mended = attach(mended, _routed_hits(rests, texts, n_blocks, limits), "anti")
     return with_text(mended, docs, F.col("rest").cast("string"))
 
 
-def _scan(docs: DataFrame, matchers: list[Callable[..., Column]]) -> DataFrame:
-    first, *others = matchers
-    arguments = [text_bytes()]
-    if others:
-        scans = (docs.select(*KEY, match(text_bytes()).alias("found")).where("found.n_hit > 0") for match in others)
-        hits = reduce(DataFrame.union, scans).select(*KEY, F.struct("found.item_ids", "found.hit_spans").alias("hit"))
-        docs = attach(docs, hits.groupBy(*KEY).agg(F.collect_set("hit").alias("other_blocks")))
-        arguments.append(F.col("other_blocks"))
-    found = docs.withColumn("found", first(*arguments)).select("*", "found.*").drop("found")
-    return found.withColumn("clean_text", F.coalesce(F.col("rest").cast("string"), "text"))
+def _item_texts(items: DataFrame, limits: OverlapLimits) -> tuple[DataFrame, int]:
+    """Give the items that have a text, and the number of blocks that they fill."""
+    texts = items.select(F.col("item_id").cast("string"), text_bytes().alias("text")).where(F.length("text") > 0)
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    return texts, math.ceil(size / limits.block_bytes)
 
 
-def _matchers(items: DataFrame, limits: OverlapLimits) -> Iterator[Callable[..., Column]]:
-    for block in _item_blocks(items, limits.block_bytes):
-        shipped = items.sparkSession.sparkContext.broadcast(block)
-        yield row_function(partial(_matcher, shipped, limits.min_words), _FINDINGS)
+def _scan(docs: DataFrame, items: DataFrame, n_blocks: int, limits: OverlapLimits) -> DataFrame:
+    block, arguments = [], [text_bytes()]
+    if n_blocks > 1:
+        docs = attach(docs, _routed_hits(docs.select(*KEY, text_bytes().alias("text")), items, n_blocks, limits))
+        arguments.append(F.col("routed_hits"))
+    else:
+        block = list(map(tuple, items.collect()))
+    shipped = docs.sparkSession.sparkContext.broadcast(block)
+    match = row_function(partial(_matcher, shipped, limits.min_words), _FINDINGS)
+    found = docs.withColumn("found", match(*arguments)).select("*", "found.*").drop("found")
+    return found.withColumn("clean_text", F.coalesce(F.col("rest").cast("string"), "text"))
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """Fetch the items a block at a time. There is always at least one block."""
-    texts = items.select(F.col("item_id").cast("string"), text_bytes().alias("text")).where(F.length("text") > 0)
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size <= block_bytes:
-        yield list(map(tuple, texts.collect()))
-    else:
-        shares = texts.distinct().repartition(math.ceil(size / block_bytes), "item_id", "text")
-        yield from bounded_groups(map(tuple, shares.toLocalIterator()), lambda item: len(item[1]), block_bytes)
+def _routed_hits(texts: DataFrame, items: DataFrame, n_blocks: int, limits: OverlapLimits) -> DataFrame:
+    """Match each text with the blocks that it shares a window with. A block with much to match is salted."""
+    blocks = materialize(items.distinct().withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))))
+    routes = _routes(texts, blocks, limits.min_words)
+    shares = materialize(routes.groupBy("block").agg(F.ceil(F.sum("size") / _SHARE_BYTES).alias("n_salts")))
+    salted = lookup(routes, shares, "block").withColumn("salt", F.pmod(F.xxhash64(*KEY), F.col("n_salts")))
+    targets = salted.groupBy(*KEY).agg(F.collect_list(F.struct("block", "salt")).alias("targets"))
+    sent = texts.join(targets, list(KEY)).dropDuplicates(list(KEY)).select(F.inline("targets"), *KEY, "text")
+    copies = lookup(blocks, shares, "block").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    both = sent.unionByName(copies.drop("n_salts"), allowMissingColumns=True)
+    hits = expand_groups(both, ["block", "salt"], [], partial(_match_share, limits), _HITS)
+    return materialize(hits.groupBy(*KEY).agg(F.collect_set(F.struct("item_ids", "hit_spans")).alias("routed_hits")))
+
+
+def _routes(texts: DataFrame, blocks: DataFrame, min_words: int) -> DataFrame:
+    """Pair texts with blocks by the hashes of windows and of whole short items. A chance pair only costs time."""
+    schema = "block long, width int, hash long"
+    anchors = materialize(expand_rows(blocks, partial(_item_windows, min_words), schema).distinct())
+    widths = anchors.agg(F.collect_set("width")).first()[0]
+    hashes = row_function(lambda: partial(_text_windows, widths), "array<long>")
+    windows = texts.select(*KEY, F.length("text").alias("size"), hashes("text").alias("hashes"))
+    windows = windows.select(*KEY, "size", F.explode("hashes").alias("hash"))
+    shared = lookup(windows, anchors.select("hash").distinct(), "hash", "semi")
+    pairs = salted_join(materialize(shared), anchors.drop("width"), ["hash"])
+    return materialize(pairs.select(*KEY, "size", "block").distinct())
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, normal_words(text)), np.uint64)
+
+
+def _item_windows(min_words: int, _: str | None, text: bytes, block: int) -> Iterator[tuple]:
+    words = _word_hashes(text)
+    if width := min(len(words), min_words):
+        yield from ((block, width, value) for value in combine(words, width).view(np.int64).tolist())
+
+
+def _text_windows(widths: list[int], text: bytes) -> np.ndarray:
+    words = _word_hashes(text)
+    return np.unique(np.concatenate([words[:0], *(combine(words, width) for width in widths)])).view(np.int64)
+
+
+def _match_share(limits: OverlapLimits, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Match a block's items with some texts. Hashing fills blocks unevenly, so one may need several automata."""
+    items, texts = [], []
+    for doc, version, text, item in rows:
+        if doc is None:
+            items.append((item, text))
+        else:
+            texts.append((doc, version, text))
+    for group in bounded_groups(items, lambda item: len(item[1]), limits.block_bytes):
+        automaton = ItemAutomaton(((item, normal_words(text)) for item, text in group), limits.min_words)
+        for doc, version, text in texts:
+            spans, item_ids = automaton.matches(normal_words(text))
+            if spans:
+                yield doc, version, sorted(item_ids - {None}), merge_spans(spans)
+        del automaton
 
 
 def _matcher(block: Broadcast, min_words: int) -> Callable[..., tuple]:
     automaton = ItemAutomaton(((item, normal_words(bytes(text))) for item, text in block.value), min_words)
 
-    def match(text: bytes | None, other_blocks: list[dict] | None = None) -> tuple:
+    def match(text: bytes | None, routed_hits: list[dict] | None = None) -> tuple:
         words = normal_words(text or b"")
         spans, item_ids = automaton.matches(words)
-        for found in other_blocks or ():
+        for found in routed_hits or ():
             spans += [(span["start"], span["end"]) for span in found["hit_spans"]]
             item_ids.update(found["item_ids"])
         spans = merge_spans(spans)

@@ -4,6 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forkline.llm import decontamination
+from forkline.llm.corpus import read_table
 from forkline.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from forkline.llm.queries import contamination_report
 from forkline.llm.suffix_automaton import ItemAutomaton
@@ -78,6 +80,23 @@ def test_spans_are_cut_and_hopeless_documents_go(frame, corpus, prose, block_byt
     assert tuples(kept.drop("source")) == [(1, f"{before}. ! {after}"), (4, before), (5, None)]
 
 
+def test_items_of_several_blocks_stay_on_the_executors(spark, frame, corpus, prose, monkeypatch):
+    texts, rest, shipped = [prose(12) for _ in range(8)], prose(40), []
+    docs, items = corpus([(1, f"{texts[2]}, {texts[7]}. {rest}"), (2, rest)]), frame(ITEMS, list(enumerate(texts)))
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: shipped.append(value) or broadcast(value))
+    kept = decontaminate(docs, items, OverlapLimits(block_bytes=200))
+    assert_same_rows(tuples(kept.drop("source")), [(1, f". {rest}"), (2, rest)])
+    assert not any(shipped)
+
+
+def test_salted_blocks_find_what_one_block_finds(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SHARE_BYTES", 2_000)
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    routed = find_contamination(docs, items, OverlapLimits(block_bytes=2_000))
+    assert_same_rows(tuples(routed), tuples(find_contamination(docs, items)))
+
+
 def test_without_items_nothing_is_found(frame, corpus):
     found = find_contamination(corpus([(1, "some words")]), frame(ITEMS, []))
     assert tuples(found.select("n_words", "n_hit", "item_ids", "clean_text")) == [(2, 0, [], "some words")]
