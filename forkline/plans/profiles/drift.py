@@ -10,16 +10,13 @@ from forkline.functions.members import json_type, members_of, read_members
 from forkline.operators.flatten import KnownKeys
 from forkline.plans.profiles.schema import PROFILE_LAYOUT, PROFILE_SCHEMA
 from forkline.plans.profiles.staging import archived_lines, exported_lines
-from forkline.sources.json_lines import field_paths, infer_schema, read_records
-from forkline.sources.scratch import scratch_scope
-from forkline.sources.tables import Source, report_frame
+from forkline.sources.json_lines import infer_fields, infer_schema, read_records
+from forkline.sources.tables import Source
 
 
 def infer_profile_schema(spark: SparkSession, source: Source) -> DataFrame:
     """Infer the nested schema of the export files, as one row per field or array element."""
-    with scratch_scope():
-        schema = infer_schema(exported_lines(spark, source))
-    return report_frame(spark, field_paths(schema), "field_path string, data_type string")
+    return infer_fields(exported_lines(spark, source))
 
 
 def inferred_profiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,16 +6,20 @@ tables of archived lines share the same parsing. Lines are rows of `file_path` a
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.functions.columns import first_match, once
 from forkline.functions.documents import is_blank, is_record, read_typed
+from forkline.operators.skew import lookup
+from forkline.sources.scratch import materialize
 from forkline.sources.storage import Folder
 
 _ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
@@ -24,6 +28,8 @@ _CHARACTERS_PER_FOLDER = 60
 _CONTINUATION = r"/more\d+=-"
 _PART_OF_FILE = rf"(?:^|/)file_path=([^/]+(?:{_CONTINUATION}[^/]*)*)/[^/]+\z"
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
+_LINES_AT_ONCE = 512
+_TYPE_NAMES = {dict: "struct", list: "array", str: "string", bool: "boolean", int: "bigint", float: "double"}
 
 
 def read_lines(spark: SparkSession, roots: str | Sequence[str], locations: Sequence[str] | None = None) -> DataFrame:
@@ -89,10 +95,30 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     return schema if isinstance(schema, T.StructType) else T.StructType()
 
 
+def infer_fields(lines: DataFrame) -> DataFrame:
+    """Infer types like `infer_schema`, as one row of `field_path` and `data_type` per field or array element.
+
+    No process holds all the paths, so there may be any number of distinct keys.
+    """
+    texts = lines.where(is_record("json_text")).select(F.col("json_text").cast("binary"))
+    seen = texts.mapInArrow(_typed_path_rows, "field_path string, data_type string")
+    paths = materialize(seen.groupBy("field_path").agg(F.sort_array(F.collect_set("data_type")).alias("types")))
+    types = F.col("types")
+    # A path of mixed kinds is read as text, so nothing below it is a field.
+    mixed = paths.where(F.size(types) > 1).select(F.col("field_path").alias("ancestor"))
+    depths = F.sequence(F.lit(1), F.regexp_count("field_path", F.lit("/")))
+    lineage = paths.select("field_path", F.explode(depths).alias("depth"))
+    lineage = lineage.withColumn("ancestor", F.expr("substring_index(field_path, '/', depth)"))
+    hidden = lookup(lineage, mixed, "ancestor", "semi").select("field_path")
+    cases = [(F.size(types) == 1, types[0]), (types == F.lit(["bigint", "double"]), "double")]
+    fields = lookup(paths, hidden, "field_path", "anti")
+    return fields.select("field_path", first_match(cases, "string").alias("data_type"))
+
+
 def field_paths(data_type: T.DataType, path: str = "") -> Iterator[tuple[str, str]]:
     """List every field and array element below a type as a JSON Pointer and a type name."""
     if isinstance(data_type, T.StructType):
-        children = [(f.name.replace("~", "~0").replace("/", "~1"), f.dataType) for f in data_type]
+        children = [(_pointer_step(f.name), f.dataType) for f in data_type]
     elif isinstance(data_type, T.ArrayType):
         children = [("[]", data_type.elementType)]
     else:
@@ -102,6 +128,40 @@ def field_paths(data_type: T.DataType, path: str = "") -> Iterator[tuple[str, st
         yield from field_paths(child, f"{path}/{step}")
 
 
+def _pointer_step(key: str) -> str:
+    return key.replace("~", "~0").replace("/", "~1")
+
+
+def _typed_path_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, len(batch), _LINES_AT_ONCE):
+            texts = batch.column(0).slice(begin, _LINES_AT_ONCE).to_pylist()
+            if found := {pair for text in texts for pair in _typed_paths(text.decode(errors="replace"))}:
+                paths = pa.array([path.encode(errors="replace") for path, _ in found], pa.string())
+                names = pa.array([name for _, name in found], pa.string())
+                yield pa.record_batch({"field_path": paths, "data_type": names})
+
+
+def _typed_paths(record: str) -> Iterator[tuple[str, str | None]]:
+    """List every value in a record by its JSON Pointer and type name. A null has no type."""
+    try:
+        pending = [("", json.loads(record, parse_int=_whole_number))]
+    except json.JSONDecodeError:
+        return
+    while pending:
+        path, value = pending.pop()
+        if path:
+            yield path, _TYPE_NAMES.get(type(value))
+        if isinstance(value, dict):
+            pending += [(f"{path}/{_pointer_step(key)}", member) for key, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}/[]", element) for element in value or [None]]
+
+
+def _whole_number(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 20 and -(2**63) <= int(digits) < 2**63 else float(digits)
+
+
 def _widen(data_type: T.DataType) -> T.DataType:
     match data_type:
         case T.StructType():

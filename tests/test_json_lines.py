@@ -12,7 +12,7 @@ from forkline.functions.documents import first_misfit, is_record, read_record, r
 from forkline.functions.members import json_type, member_text, read_members, write_object
 from forkline.operators.flatten import flatten, promote_from_overflow
 from forkline.plans.profiles.schema import PROFILE_LAYOUT
-from forkline.sources.json_lines import field_paths, infer_schema, land_lines, read_lines, read_records
+from forkline.sources.json_lines import field_paths, infer_fields, infer_schema, land_lines, read_lines, read_records
 from tests.comparison import records, tuples
 
 # Deliberately damaged lines, made up for the test.
@@ -160,6 +160,17 @@ def test_inference_widens_numbers_and_gives_up_on_mixed_kinds(lines):
     assert infer_schema(lines(*BROKEN)) == StructType()
 
 
+def test_inferred_fields_are_those_of_the_inferred_schema(lines):
+    rows = lines(
+        '{"n":1,"x":1,"mixed":{"a":{"b":1},"[]":1},"never":null,"a/b~":[],"OBJECT<`":[[{"k":true}]],"empty":{}}',
+        '{"n":{"replaced":1},"n":2,"x":1.0,"mixed":[1],"N":1e3,"list":[1,{"a":1},null],"late":null,"flag":1}',
+        '{"long":9223372036854775807,"longer":9223372036854775808,"late":{"é":[null,1,2.5]},"flag":true}',
+        *BROKEN,
+    )
+    assert sorted(tuples(infer_fields(rows))) == sorted(field_paths(infer_schema(rows)))
+    assert infer_fields(lines(*BROKEN)).isEmpty()
+
+
 def test_lines_know_their_file_whether_it_is_whole_or_in_parts(spark, frame, tmp_path):
     paths = ["a b/c+d.json", "100%/x=1/[2].json", "top.json", "d/" * 110 + "x.json", "more60=-/%" * 9 + "é.json"]
     expected = sorted((path, text) for path in paths for text in ("{}", "junk"))

@@ -50,6 +50,17 @@ def test_inference_agrees_with_sparks_reader_and_loses_no_value(spark, data_dir,
     assert_same_rows(records(drift.inferred_profiles(spark, data_dir)), expected)
 
 
+def test_keys_that_carry_ids_are_reported_without_being_fetched(spark, exports, monkeypatch):
+    source = exports([{"visits": {f"visit_{n}": n}} for n in range(2_000)])
+    frame_type, fetched = type(source["profile_lines"]), []
+    collect = frame_type.collect
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+        report = drift.infer_profile_schema(spark, source)
+    assert repr(fetched).count("visit_") == 0
+    assert_same_rows(tuples(report), [("/visits", "struct"), *((f"/visits/visit_{n}", "bigint") for n in range(2_000))])
+
+
 def test_flattened_profiles_hold_every_value(spark, data_dir, lines):
     columns = (TOP_COLUMNS, ["zip_code", "source_first", "last_login_date"], ["date_created", "last_order_date"])
     expected = [brute_force.flat_profile(line["raw"] or {}, *columns) for line in lines]
