@@ -87,7 +87,8 @@ def close_pairs(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, **totals: Column) -> DataFrame:
     of_text = row_function(lambda: partial(fingerprint, shingle_words=shingle_words), "long")
     prints = materialize(keyed(docs).select("doc_id", *KEY, of_text(text_bytes()).alias("fingerprint")))
-    return with_component_totals(prints, "fingerprint", close_pairs(prints, max_distance), **totals)
+    links = close_pairs(prints, max_distance)
+    return with_component_totals(prints, "fingerprint", links, join=_shuffled_lookup, **totals)
 
 
 def _variants(max_distance: int) -> Column:
@@ -106,13 +107,22 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     signed = entries.withColumn("signature", F.expr("fingerprint & mask"))
     varied = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)")
     buckets = signed.groupBy(*_BUCKET).agg(F.count("*").alias("size"), varied.alias("varied"))
-    return lookup(signed, buckets.where("size > 1 AND varied & wildcard = wildcard"), _BUCKET)
+    return _shuffled_lookup(signed, buckets.where("size > 1 AND varied & wildcard = wildcard"), _BUCKET)
+
+
+def _shuffled_lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Do a `lookup` that broadcasts neither side.
+
+    Both sides grow with the corpus but look small: Spark judges them by the compressed fingerprints,
+    and estimates one index entry for each where there are dozens.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     left, right = (members.select(*_BUCKET, F.col("fingerprint").alias(side)) for side in "ab")
     close = f"a < b AND (a ^ b) & wildcard = wildcard AND bit_count(a ^ b) <= {max_distance}"
-    return left.join(right, _BUCKET).where(close).select("a", "b")
+    return left.join(right.hint("merge"), _BUCKET).where(close).select("a", "b")
 
 
 def _longer_masks(max_distance: int) -> Column:

@@ -9,7 +9,7 @@ needs a whole component or all links of one node.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, count
 
@@ -33,20 +33,22 @@ def shared_key_links(memberships: DataFrame, node: str, keys: list[str]) -> Data
     return links.where("a <> b").distinct()
 
 
-def with_component_totals(nodes: DataFrame, node: str, links: DataFrame, **totals: Column) -> DataFrame:
+def with_component_totals(
+    nodes: DataFrame, node: str, links: DataFrame, *, join: Callable[..., DataFrame] = lookup, **totals: Column
+) -> DataFrame:
     """Add to each row of `nodes` some aggregates over all rows of its connected component.
 
     `links` has two columns of non-null node ids, which are integers or text. A node without
-    links is a component of its own.
+    links is a component of its own. `join` is `lookup` or a variant of it.
     """
-    roots = _component_roots(links.toDF("a", "b")).toDF(node, "_root")
-    rooted = lookup(nodes, roots, node, "left").withColumn("_root", F.coalesce("_root", node))
+    roots = _component_roots(links.toDF("a", "b"), join).toDF(node, "_root")
+    rooted = join(nodes, roots, node, "left").withColumn("_root", F.coalesce("_root", node))
     members = materialize(rooted)
     summary = members.groupBy("_root").agg(*(total.alias(name) for name, total in totals.items()))
-    return lookup(members, summary, "_root").drop("_root")
+    return join(members, summary, "_root").drop("_root")
 
 
-def _component_roots(links: DataFrame) -> DataFrame:
+def _component_roots(links: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     schema = links.toDF("node", "root").schema
     passes = []
     for seed in count():
@@ -57,12 +59,12 @@ def _component_roots(links: DataFrame) -> DataFrame:
         disputed = choices.where("b <> rival")
         if disputed.isEmpty():
             break
-        proofs = lookup(votes, disputed, "node").selectExpr("root AS a", "b")
+        proofs = join(votes, disputed, "node").selectExpr("root AS a", "b")
         links = proofs.where("a <> b").distinct()
 
     roots = passes.pop()
     for earlier in reversed(passes):
-        followed = lookup(earlier, roots.toDF("root", "final"), "root", "left")
+        followed = join(earlier, roots.toDF("root", "final"), "root", "left")
         roots = materialize(followed.select("node", F.coalesce("final", "root").alias("root")))
     return roots
 

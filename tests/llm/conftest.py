@@ -5,7 +5,9 @@ from collections.abc import Callable
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tests.comparison import plan_of
 
 
 @pytest.fixture
@@ -49,6 +51,19 @@ def odd_texts(prose) -> list[tuple]:
     ]
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """Collect the plans of all the steps that are written to storage during a test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def stored(data_dir) -> Callable[..., list[tuple]]:
     """Read some columns of a corpus table as tuples."""

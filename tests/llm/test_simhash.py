@@ -6,7 +6,7 @@ import xxhash
 
 from forkline.llm.queries import near_duplicate_groups
 from forkline.llm.simhash import close_pairs, drop_near_duplicates, simhash_groups
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, plan_of, tuples
 from tests.llm.helpers import ascii_lower, spaced_words, windows
 
 
@@ -59,3 +59,10 @@ def test_exactly_one_row_of_each_group_stays(corpus, prose):
     rows = [*copies, (7, f"{text} more"), (7, f"{text} more", "mirror"), (8, other), (None, other), (5, None), (6, "")]
     kept = drop_near_duplicates(corpus([*rows, (None, orphan), (None, orphan)]))
     assert_same_rows(tuples(kept.drop("source")), [(5, None), (7, f"{text} more"), (8, other), (None, orphan)])
+
+
+def test_grouping_broadcasts_nothing(corpus, prose, stored_plans):
+    texts = [prose(30) for _ in range(5)]
+    groups = simhash_groups(corpus(list(enumerate(texts * 2))))
+    assert_same_rows(tuples(groups.drop("fingerprint")), [(n, n % 5) for n in range(10)])
+    assert stored_plans and not any("Broadcast" in plan for plan in [*stored_plans, plan_of(groups)])
