@@ -51,7 +51,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     grouped = _grouped(docs, shingle_words, max_distance, first=F.min(F.struct(*KEY)))
     rows = keyed(docs)
     unrepeated = top_k(rows, KEY, [F.xxhash64(F.struct(*rows.drop("text").columns).cast("string"))], 1, "copy")
-    return put_back(unrepeated.join(grouped.select("first.*").distinct(), list(KEY), "semi"), docs)
+    # Nearly every document is the first of its group, which is too many to broadcast.
+    firsts = grouped.select("first.*").distinct().hint("merge")
+    return put_back(unrepeated.join(firsts, list(KEY), "semi"), docs)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -1,10 +1,10 @@
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, near_dedup, run
 from forkline.llm.corpus import read_table
 from forkline.llm.decontamination import find_contamination
 from forkline.sources.scratch import materialize
-from tests.comparison import records
+from tests.comparison import plan_of, records, tuples
 from tests.llm.helpers import token_bytes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -47,3 +47,10 @@ def test_stages_keep_the_columns_and_most_of_the_corpus(spark, data_dir):
         assert kept.where("n_chars <> length(text)").isEmpty()
         docs = kept
     assert find_contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").isEmpty()
+
+
+def test_near_dedup_broadcasts_nothing(spark, corpus, prose, stored_plans, tmp_path):
+    texts = [prose(30) for _ in range(5)]
+    kept = near_dedup(spark, corpus(list(enumerate(texts * 2))), str(tmp_path))
+    assert tuples(kept) == [(n, text, "site") for n, text in enumerate(texts)]
+    assert stored_plans and not any("Broadcast" in plan for plan in [*stored_plans, plan_of(kept)])
