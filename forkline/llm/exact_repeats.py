@@ -6,7 +6,7 @@ Shards of whole documents would each have to be merged with all others. So shard
    equal anchors. Consecutive windows with one anchor form a segment.
 2. Segments whose anchor occurs again are sorted by it and cut into shards of even size.
 3. In each shard, a suffix array and its common prefixes group the equal windows. All but the earliest
-   of a group are repeats.
+   of a group are repeats. Identical segments have identical suffixes, so only the earliest is sorted.
 4. An anchor may go on in the next shard, and a hot one fills many. Each shard passes on the distinct
    windows of such anchors as a sorted run, and the runs are merged by binary search.
 
@@ -121,7 +121,10 @@ def _cut_segments(doc: int, version: int, text: bytes, wanted: list[dict]) -> It
 
 
 def _search_shards(min_bytes: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, shard in enumerate(bounded_slices(batches, "bytes", shard_bytes)):
+    for number, segments in enumerate(bounded_slices(batches, "bytes", shard_bytes)):
+        shard, copies = _split_off_copies(segments)
+        yield _findings(_places(copies), np.diff(flat_bytes(copies["bytes"])[1]) - min_bytes + 1)
+
         data, offsets = flat_bytes(shard["bytes"])
         segment_at = np.repeat(np.arange(len(shard)), np.diff(offsets))
         remaining = offsets[1:][segment_at] - np.arange(len(data))
@@ -141,6 +144,13 @@ def _search_shards(min_bytes: int, shard_bytes: int, batches: Iterator[pa.Record
         yield _sorted_run(places[:, undecided], windows, TaskContext.get().partitionId() << 32 | number)
 
 
+def _split_off_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Divide sorted segments into the first with each content, and those that have it again in a later place."""
+    content = np.asarray(segments["bytes"].dictionary_encode().indices)
+    firsts, places = np.unique(content, return_index=True)[1], _places(segments)
+    return segments.take(np.sort(firsts)), segments.filter((places != places[:, firsts[content]]).any(axis=0))
+
+
 def _merge_shards(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _whole_routes(batches):
         yield block.filter(block["window"].is_null()).drop_columns("route")
@@ -181,13 +191,20 @@ def _repeats(places: np.ndarray) -> pa.RecordBatch:
     places = places[:, np.lexsort(places[::-1])]
     follows = (np.diff(places, prepend=places[:, :1]) == [[0], [0], [1]]).all(axis=0)
     opens = np.flatnonzero(~follows)
+    return _findings(places[:, opens], np.diff(opens, append=len(follows)))
+
+
+def _findings(places: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     unused = {"shard": pa.int64(), "place": pa.int64(), "window": pa.binary()}
     return pa.record_batch(
-        dict(zip(_PLACE, places[:, opens]), count=np.diff(opens, append=len(follows)))
-        | {name: pa.nulls(len(opens), kind) for name, kind in unused.items()}
+        dict(zip(_PLACE, places), count=counts) | {name: pa.nulls(len(counts), kind) for name, kind in unused.items()}
     )
 
 
+def _places(rows: pa.RecordBatch) -> np.ndarray:
+    return np.stack([np.asarray(rows[name]) for name in _PLACE])
+
+
 def _sorted_run(places: np.ndarray, windows: np.ndarray, shard: int) -> pa.RecordBatch:
     size, width = windows.shape
     return pa.record_batch(

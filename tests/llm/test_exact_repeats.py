@@ -1,11 +1,14 @@
 import os
 import re
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forkline.llm import exact_repeats
 from forkline.llm.exact_repeats import remove_exact_repeats
 from forkline.llm.queries import exact_repeat_report
 from forkline.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
@@ -76,6 +79,17 @@ def test_a_hot_passage_is_merged_across_shards_and_tasks(corpus, prose, configur
     assert_same_rows(removal(corpus(rows), width, shard_bytes), slow_removal(rows, width))
 
 
+def test_identical_segments_are_sorted_once(monkeypatch):
+    monkeypatch.setattr(exact_repeats, "suffix_array", sorter := Mock(wraps=suffix_array))
+    monkeypatch.setattr(exact_repeats.TaskContext, "get", lambda: Mock(partitionId=lambda: 0))
+    docs, segments = [1, 1, 2, 3, 4], [b"0123456789"] * 3 + [b"-012345678"] * 2
+    shard = pa.record_batch(dict(doc=docs, version=[0] * 5, start=[5] * 5, signature=[7] * 5, bytes=segments))
+    found = [row for batch in exact_repeats._search_shards(8, 1_000, [shard]) for row in batch.to_pylist()]
+    repeats = sorted((row["doc"], row["start"], row["count"]) for row in found if row["window"] is None)
+    assert repeats == [(2, 5, 3), (3, 6, 2), (4, 5, 3)]
+    assert [call.args[0].tobytes() for call in sorter.call_args_list] == [b"0123456789-012345678"]
+
+
 def test_clean_text_has_no_half_characters(corpus):
     found = remove_exact_repeats(corpus([(1, "é01234567è"), (2, "xũ01234567éy"), (3, None)]), min_bytes=8)
     assert tuples(found.select("doc_id", "kept_bytes", "clean_text"))[1:] == [(2, b"x\xc5\xa9y", "xy"), (3, b"", None)]
