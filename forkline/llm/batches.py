@@ -30,12 +30,14 @@ def row_function(make: Callable[[], Callable], result: str) -> Callable[..., Col
     return lambda *columns: udf(F.struct(*columns))
 
 
-def expand_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Replace each row by the tuples that a function yields for its values."""
+def expand_rows(
+    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str, prepare: Callable = iter
+) -> DataFrame:
+    """Replace each row by the tuples that a function yields for its values. `prepare` maps the batches first."""
     row_type = to_arrow_type(DataType.fromDDL(schema))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (result for batch in batches for row in _rows(batch.columns) for result in function(*row))
+        made = (result for batch in prepare(batches) for row in _rows(batch.columns) for result in function(*row))
         for results in batched(made, ROWS_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
@@ -101,5 +103,8 @@ def _rows(columns: list[pa.Array]) -> Iterator[tuple]:
 
 
 def _values(column: pa.Array) -> Iterable:
+    if pa.types.is_binary(column.type) or (pa.types.is_integer(column.type) and not column.null_count):
+        # This gives the values of `to_pylist` without making an Arrow scalar for each.
+        return column.to_numpy(zero_copy_only=False).tolist()
     is_numeric_list = pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)
     return column.to_numpy(zero_copy_only=False) if is_numeric_list else column.to_pylist()

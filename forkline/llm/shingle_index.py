@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby, repeat
+from itertools import accumulate, groupby, repeat, zip_longest
+from operator import or_
 
 # Keeps a rounding error from tightening a bound.
 _SLACK = 1e-9
@@ -19,6 +20,7 @@ class ShingleIndex:
         self._next = 1
         self._by_shingle: dict[int, int] = {}
         self._by_least_size: dict[int, int] = defaultdict(int)
+        self._known_allowances: dict[int, list[int]] = {}
 
     def add(self, shingles: Sequence[int]) -> None:
         """Add a stretch, and note how few distinct shingles a passage of it may have."""
@@ -26,6 +28,7 @@ class ShingleIndex:
         for shingle in distinct:
             known[shingle] = known[shingle] | bit if shingle in known else bit
         self._by_least_size[max(1, self.width - len(shingles) + len(distinct))] |= bit
+        self._known_allowances.clear()
         self._next <<= 1
 
     def holders(self, shingles: Sequence[int]) -> list[int]:
@@ -34,18 +37,27 @@ class ShingleIndex:
 
     def close_to(self, passage: Sequence[int], among: int) -> int:
         """Keep the stretches that lack so few of a passage's shingles that the Jaccard similarity is within reach."""
-        holders = self.holders(list(dict.fromkeys(passage)))
-        # Entry n has the stretches that lack at most n of the shingles so far.
-        lacking = [among] * (self.max_lacking + 1)
-        for having, run in groupby(map(among.__and__, holders)):
-            if having != among:
-                fewer = [0] * len(list(run)) + lacking
-                lacking = [same & having | less for same, less in zip(lacking, fewer)]
-                if not lacking[-1]:
+        distinct = list(dict.fromkeys(passage))
+        # Entry n has the stretches that may lack n further shingles.
+        spare = list(filter(None, map(among.__and__, self._allowances(len(distinct)))))
+        if not spare:
+            return 0
+        rarest_first = sorted(map(among.__and__, self.holders(distinct)), key=int.bit_count)
+        for having, run in groupby(rarest_first):
+            if spare[0] & having != spare[0]:
+                levels = zip_longest(spare, spare[len(list(run)) :], fillvalue=0)
+                spare = [left for same, more in levels if (left := same & having | more)]
+                if not spare:
                     return 0
-        close = 0
-        for size, stretches in self._by_least_size.items():
-            allowed = (len(holders) - self.similarity * size) / (1 + self.similarity) + _SLACK
-            if allowed >= 0:
-                close |= stretches & lacking[min(int(allowed), self.max_lacking)]
-        return close
+        return spare[0]
+
+    def _allowances(self, n_distinct: int) -> list[int]:
+        """Give as entry n the stretches that may lack n shingles of a passage with so many distinct ones."""
+        if n_distinct not in self._known_allowances:
+            exactly = [0] * (self.max_lacking + 1)
+            for size, stretches in self._by_least_size.items():
+                allowed = (n_distinct - self.similarity * size) / (1 + self.similarity) + _SLACK
+                if allowed >= 0:
+                    exactly[min(int(allowed), self.max_lacking)] |= stretches
+            self._known_allowances[n_distinct] = list(accumulate(reversed(exactly), or_))[::-1]
+        return self._known_allowances[n_distinct]

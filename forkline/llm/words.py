@@ -19,6 +19,13 @@ def normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_FORM).split()
 
 
+def normal_word_spans(text: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Give the text with spaces for all but its `normal_words`, and the bytes at which those start and end."""
+    normal = text.translate(_NORMAL_FORM)
+    borders = np.flatnonzero(np.diff(np.frombuffer(normal, np.uint8) != ord(" "), prepend=False, append=False))
+    return normal, borders[::2], borders[1::2]
+
+
 def merge_spans(spans: Iterable[Span]) -> list[Span]:
     """Unite the spans that overlap or touch, in ascending order."""
     merged = []
@@ -40,6 +47,5 @@ def cut_words(text: bytes, spans: Sequence[Span]) -> bytes:
     """Remove merged spans of words. What stands around a span stays, so its neighbours never fuse."""
     if not spans:
         return text
-    in_word = np.frombuffer(text.translate(_NORMAL_FORM), np.uint8) != ord(" ")
-    borders = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    return cut_bytes(text, [(borders[2 * start], borders[2 * end - 1]) for start, end in spans])
+    _, starts, ends = normal_word_spans(text)
+    return cut_bytes(text, [(starts[start], ends[end - 1]) for start, end in spans])

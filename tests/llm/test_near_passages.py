@@ -2,16 +2,21 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from forkline.llm import near_passages
+from forkline.llm.aligned_passages import alike_passages
 from forkline.llm.compact_windows import compact_windows
 from forkline.llm.corpus import read_table
 from forkline.llm.minima import mix
 from forkline.llm.near_passages import Likeness, remove_near_passages
 from forkline.llm.queries import near_passage_report
+from forkline.llm.shingle_index import ShingleIndex
+from forkline.llm.word_hashes import word_hashes
 from tests.comparison import assert_same_rows, records, tuples
 from tests.llm.helpers import plain_words, sha256, windows
 
@@ -76,6 +81,42 @@ def test_compact_windows_are_the_wide_nodes_of_cartesian_trees(sequences, min_le
     assert list(zip(*compact_windows(np.array(values, np.uint64) << 32, offsets, min_length))) == expected
 
 
+@given(st.lists(st.text() | st.text("abcXYZ019é, ", max_size=80), max_size=5))
+def test_words_hashed_together_get_the_hashes_of_the_library(texts):
+    texts = [*texts, " ".join("Zyxwvutsrqponmlkjihg"[:length] for length in range(21))]
+    hashes, offsets = word_hashes([text.encode() for text in texts])
+    expected = [[xxhash.xxh3_64_intdigest(word.encode()) for word in plain_words(text)] for text in texts]
+    assert [part.tolist() for part in np.split(hashes, offsets[1:-1])] == expected
+
+
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=6), st.sampled_from([0.3, 0.8, 1.0]))
+def test_passages_compared_together_get_the_verdicts_of_sets(pairs, similarity):
+    own, other = zip(*pairs)
+    expected = []
+    for start, (mine, theirs) in enumerate(zip(windows(own, 6), windows(other, 6))):
+        if len({*mine} & {*theirs}) / len({*mine, *theirs}) >= similarity:
+            shared = [start + step for step, shingle in enumerate(mine) if shingle in theirs]
+            expected.append((shared[0], shared[-1]))
+    found = alike_passages(np.uint32(own), np.uint32(other), np.arange(len(own) - 5), 6, similarity)
+    assert list(zip(*found)) == expected
+
+
+def test_ordinary_words_cost_no_call_of_their_own(prose, monkeypatch):
+    calls, hash_word = [], xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda word: calls.append(word) or hash_word(word))
+    batch = pa.record_batch({"doc": [1], "version": [1], "text": [f"{prose(200)} {'x' * 17}".encode()]})
+    assert list(near_passages._window_rows(Likeness(), [batch])) and calls == [b"x" * 17]
+
+
+def test_holders_after_the_last_seeker_are_not_indexed(monkeypatch):
+    added, add = [], ShingleIndex.add
+    monkeypatch.setattr(ShingleIndex, "add", lambda index, shingles: added.append(shingles[0]) or add(index, shingles))
+    stretches = [np.arange(first, first + 46, dtype=np.uint32).tobytes() for first in (0, 100)]
+    rows = [(1, 0, 0, 0, stretches[0], None, True), (2, 0, 0, 0, stretches[0], bytes(50), False)]
+    rows.append((3, 0, 0, 0, stretches[1], None, True))
+    assert list(near_passages._search_tile(Likeness(), rows)) == [(2, 0, 0, 50, 1)] and added == [0]
+
+
 def test_recall_and_precision_on_the_corpus(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     found, expected = repeated_places(docs), slow_repeated_places(tuples(docs.select("doc_id", "text")))
